@@ -1,0 +1,53 @@
+"""The pair of hourly and daily tables from which alerts and summaries are drawn."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vitalframe.alerts.rules import all_alerts
+from vitalframe.serving.users import known_users, summaries
+from vitalframe.settings import DEFAULTS, Settings
+from vitalframe.sources.tables import read_table, split_by_arrival
+from vitalframe.tiers.baselines import closing_baselines, with_baselines
+from vitalframe.tiers.feeds import current_days, current_hours
+
+
+@dataclass(frozen=True)
+class Figures:
+    """Hourly rows with baselines and daily rows with sleep hours, from tiers or from feeds."""
+
+    hourly: DataFrame
+    daily: DataFrame
+    settings: Settings = DEFAULTS
+
+    @classmethod
+    def from_feeds(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        received_before: date | None = None,
+    ) -> "Figures":
+        """From the two report tables, as they stand or as they stood at the start of a day."""
+
+        def reports(table: str) -> DataFrame:
+            rows = read_table(spark, data_dir, table)
+            return split_by_arrival(rows, [received_before])[0] if received_before else rows
+
+        hourly = with_baselines(current_hours(reports("hourly_feed")), settings)
+        return cls(hourly, current_days(reports("daily_feed")), settings)
+
+    def alerts(self) -> DataFrame:
+        """The alerts of all five rules, in no particular order."""
+        return all_alerts(self.hourly, self.daily, self.settings)
+
+    def summaries(self) -> DataFrame:
+        """One summary per user. Daily reports carry no baseline, so the hourly rows supply it."""
+        if "hr_baseline" in self.daily.columns:
+            return summaries(self.daily)
+        return summaries(self.daily, closing_baselines(self.hourly))
+
+    def users(self) -> DataFrame:
+        """The users that the read service knows: those with daily rows."""
+        return known_users(self.daily)
