@@ -61,7 +61,7 @@ def trailing_slopes(days: str, value: str) -> str:
 
 
 def alerts_of(hourly: str, daily: str) -> str:
-    """All alerts, with the exact fractions ``total / n`` and ``rise / run`` behind their figures."""
+    """All alerts, with the exact ``total / n`` and ``rise / run`` behind their figures."""
 
     def latest_below(value: str, rows: int, limit: int, keep: int) -> str:
         return f"""

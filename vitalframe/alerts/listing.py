@@ -68,16 +68,15 @@ def first_page(
     """The ``limit`` most urgent matching alerts, each with the ``total`` before the limit."""
     if not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"limit must be from 1 to {MAX_PAGE_SIZE}, not {limit}")
-    matches = filter_alerts(alerts, user_id, severity, alert_type).selectExpr(*ALERTS.names)
-    matches = materialize(matches)
-    page = in_priority_order(f"struct({', '.join(ALERTS.names)})", settings)
-    return (
+    matches = materialize(filter_alerts(alerts, user_id, severity, alert_type))
+    page = (
         matches.orderBy(*_sort_keys(settings))
         .limit(limit)
-        .selectExpr(f"posexplode({page}) AS (place, alert)")
+        .selectExpr(f"posexplode({in_priority_order('struct(*)', settings)}) AS (place, alert)")
         .selectExpr("place + 1L AS position", "alert.*")
         .withColumn("total", matches.selectExpr("count(1)").scalar())
     )
+    return with_messages(page, settings).selectExpr("position", *ALERTS.names, "total", "message")
 
 
 def count_by_filter(alerts: DataFrame) -> DataFrame:
@@ -85,12 +84,8 @@ def count_by_filter(alerts: DataFrame) -> DataFrame:
 
     Null stands for any value. The grand total is present even without alerts.
     """
-    per_user = alerts.groupingSets(
-        [["user_id", "type", "severity"], ["user_id", "type"], ["user_id", "severity"], ["user_id"]],
-        "user_id",
-        "type",
-        "severity",
-    ).agg(
+    levels = [["user_id", *rest] for rest in (["type", "severity"], ["type"], ["severity"], [])]
+    per_user = alerts.groupingSets(levels, "user_id", "type", "severity").agg(
         *named(
             alert_count="count(1)",
             user_count="1L",

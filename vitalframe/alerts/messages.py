@@ -47,6 +47,7 @@ def with_messages(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
                 || 'and is now changing by ' || slope_text || ' hours a day.'
             WHEN 'rhr_rising_trend' THEN
                 'Resting heart rate has climbed ' || slope_text || ' bpm a day over '
-                || '{settings.rising_hr_rows} days, as it can with illness, strain or hard training.'
+                || '{settings.rising_hr_rows} days, '
+                || 'as it can with illness, strain or hard training.'
         END"""
     return alerts.withColumns(derived(**_PIECES)).withColumns(derived(message=message))

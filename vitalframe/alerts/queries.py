@@ -6,8 +6,8 @@ from vitalframe.alerts import history
 from vitalframe.alerts.listing import count_by_filter, first_page
 from vitalframe.alerts.messages import MESSAGE_PIECES, with_messages
 from vitalframe.alerts.rules import daily_alerts, hourly_alerts
+from vitalframe.figures import Figures
 from vitalframe.schemas import ALERT_KEY
-from vitalframe.serving.figures import Figures
 from vitalframe.tiers.baselines import with_baselines
 from vitalframe.tiers.days import with_moving_averages
 from vitalframe.tiers.feeds import read_days, read_hours
@@ -59,7 +59,7 @@ def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_page(spark: SparkSession, data_dir: str, **request: int | str) -> DataFrame:
     """The first page of the alert list. ``request`` holds the limit and filters of the page."""
-    return first_page(Figures.from_feeds(spark, data_dir).alerts(), **request)
+    return first_page(Figures.from_feeds(spark, data_dir).alerts(), **request).drop("message")
 
 
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,16 +62,20 @@ def raise_alerts(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     )
 
 
-def hourly_alerts(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def spike_rule(settings: Settings = DEFAULTS) -> Rule:
     """Hours whose peak heart rate is high, or whose mean is far from the baseline either way."""
-    spike = Rule(
+    return Rule(
         fires=f"max_hr >= {settings.spike_hr} OR abs(hr_z) >= {settings.spike_z}",
         critical=f"max_hr >= {settings.critical_hr}",
         statistic="max_hr",
         local_hour="local_hour",
         hr_z="hr_z",
     )
-    return raise_alerts(hourly, {"hr_spike": spike})
+
+
+def hourly_alerts(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``hr_spike`` alerts of hourly rows with baselines."""
+    return raise_alerts(hourly, {"hr_spike": spike_rule(settings)})
 
 
 def daily_alerts(

@@ -19,7 +19,9 @@ WITH starts AS (
 ), sessions AS (
     SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples,
            epoch_us(max(ts)) - epoch_us(min(ts)) AS span
-    FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM starts)
+    FROM (
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM starts
+    )
     GROUP BY user_id, n
 )
 SELECT user_id, start_ts, end_ts, samples, {half_even("span", "3600000000", 2)} AS span_hrs,
@@ -105,7 +107,8 @@ WITH RECURSIVE steps AS (
     HAVING count(*) >= 24
     UNION ALL
     SELECT user_id, hours, rounds + 1,
-           [x FOR x IN kept IF (n * x - s) * (n * x - s) * (n - 1) < 9 * n * (n * q - s * s)] AS rest
+           [x FOR x IN kept IF (n * x - s) * (n * x - s) * (n - 1) < 9 * n * (n * q - s * s)]
+               AS rest
     FROM (
         SELECT *, len(kept) AS n, list_sum(kept) AS s, list_sum([x * x FOR x IN kept]) AS q
         FROM steps

@@ -23,11 +23,9 @@ def deviating_hours(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     }
     totals = with_trailing_moments(hours, BY_HOUR, settings.baseline_rows, *moments.values())
     deviating = " + ".join(f"IF(abs({score}) >= {settings.spike_z}, 1, 0)" for score in moments)
-    return (
-        totals.select(*USER_HOUR, *named(**{score: each.z_score for score, each in moments.items()}))
-        .withColumns(derived(deviating=deviating))
-        .where("deviating > 0")
-    )
+    scores = named(**{score: each.z_score for score, each in moments.items()})
+    scored = totals.select(*USER_HOUR, *scores).withColumns(derived(deviating=deviating))
+    return scored.where("deviating > 0")
 
 
 def rhythm(hours: DataFrame) -> DataFrame:
@@ -82,7 +80,9 @@ def clipped_baselines(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             (state, _) -> IF(
                 size(state.bins) = state.size_before,
                 state,
-                struct({clipped} AS bins, size(state.bins) AS size_before, state.rounds + 1 AS rounds)
+                struct(
+                    {clipped} AS bins, size(state.bins) AS size_before, state.rounds + 1 AS rounds
+                )
             )
         )"""
 

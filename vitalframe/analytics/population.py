@@ -146,6 +146,8 @@ def heavy_accounts(readings: DataFrame, share: float = 0.01, margin: float = 0.0
         readings.selectExpr("user_id", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
         .groupBy("merger")
         .agg(*named(sketch=f"approx_top_k_accumulate(user_id, {_TRACKED_ACCOUNTS})", n="count(1)"))
+        # An ungrouped merge would fail in every task that receives no sketch.
+        .groupBy(*named(everyone="true"))
         .agg(*named(sketch=merged, total_rows="sum(n)"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {_TRACKED_ACCOUNTS}))")
         .where(f"count >= {cutoff}D * total_rows")

@@ -1,15 +1,19 @@
 """The pair of hourly and daily tables from which alerts and summaries are drawn."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalframe.alerts.rules import all_alerts
-from vitalframe.serving.users import known_users, summaries
+from vitalframe.alerts.rules import all_alerts, spike_rule
+from vitalframe.functions import derived
+from vitalframe.schemas import USER_HOUR
+from vitalframe.serving.users import UnknownUserError, known_users, summaries
 from vitalframe.settings import DEFAULTS, Settings
+from vitalframe.sources.folders import materialize
 from vitalframe.sources.tables import read_table, split_by_arrival
-from vitalframe.tiers.baselines import closing_baselines, with_baselines
+from vitalframe.tiers.baselines import BY_HOUR, closing_baselines, with_baselines
 from vitalframe.tiers.feeds import current_days, current_hours
 
 
@@ -38,6 +42,34 @@ class Figures:
         hourly = with_baselines(current_hours(reports("hourly_feed")), settings)
         return cls(hourly, current_days(reports("daily_feed")), settings)
 
+    def of_user(self, user_id: str | None) -> "Figures":
+        """One known user's rows, or everyone's for None or empty text.
+
+        The filter reaches the scans through every per-user window and aggregate.
+        """
+        if not user_id:
+            return self
+        own = F.col("user_id") == user_id
+        if self.daily.where(own).isEmpty():
+            raise UnknownUserError(f"no daily data for user {user_id!r}")
+        return replace(self, hourly=self.hourly.where(own), daily=self.daily.where(own))
+
+    def condensed(self) -> "Figures":
+        """The same alerts and summaries from one pass over the hourly rows, for a job needing both.
+
+        The few hours that matter to either are checkpointed: spikes, and those that can close
+        their day's baseline. Stored tiers need none of this, as their days hold the baseline.
+        """
+        if "hr_baseline" in self.daily.columns:
+            return self
+        next_day = f"lead(IF(hr_baseline IS NULL, NULL, local_date)) OVER ({BY_HOUR})"
+        notable = (
+            self.hourly.withColumns(derived(closes=f"{next_day} IS DISTINCT FROM local_date"))
+            .where(f"closes AND hr_baseline IS NOT NULL OR {spike_rule(self.settings).fires}")
+            .selectExpr(*USER_HOUR, "max_hr", "hr_z", "hr_baseline")
+        )
+        return replace(self, hourly=materialize(notable))
+
     def alerts(self) -> DataFrame:
         """The alerts of all five rules, in no particular order."""
         return all_alerts(self.hourly, self.daily, self.settings)

@@ -20,8 +20,3 @@ def slot(ts: str, minutes: int = 1) -> str:
 def slot_start(number: str, minutes: int = 1) -> str:
     """The time at which the period with a ``slot`` number begins."""
     return f"({_ORIGIN} + ({number}) * INTERVAL {minutes} MINUTES)"
-
-
-def midnight(day: str) -> str:
-    """The time at which a date begins."""
-    return f"CAST({day} AS TIMESTAMP_NTZ)"

@@ -25,6 +25,11 @@ def iso_date(day: str) -> str:
     return f"CAST({day} AS STRING)"
 
 
+def iso_time(ts: str) -> str:
+    """A time as ``YYYY-MM-DDTHH:MM:SS``, with the fraction of a second if it has one."""
+    return f"replace(CAST({ts} AS STRING), ' ', 'T')"
+
+
 def month_day(day: str) -> str:
     """A date as ``MM-DD``."""
     return f"right({iso_date(day)}, 5)"

@@ -3,9 +3,8 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.functions import named
 from vitalframe.ingest import lines
 from vitalframe.sources.datasets import Dataset
 from vitalframe.sources.uploads import read_upload_files
@@ -23,26 +22,22 @@ class LoadedUploads(NamedTuple):
 
 
 def store_uploads(judged: DataFrame, folder: str) -> LoadedUploads:
-    """Write readings and quarantine below ``folder``, replacing earlier output.
+    """Write readings and quarantine to ``<folder>/lines``, replacing earlier output.
 
     They are the two partitions ``rejected=false`` and ``rejected=true`` of one write, so lines
     are parsed once and neither table can be stored without the other.
     """
-    counts = Observation()
-    rows = (
-        judged.where("outcome <> 'header'")
-        .selectExpr(*lines.JUDGED_FILE_LINES.names, f"{lines.REJECTED} AS rejected")
-        .observe(counts, *named(loaded="count_if(NOT rejected)", rejected="count_if(rejected)"))
+    rows = judged.where("outcome <> 'header'").selectExpr(
+        *lines.JUDGED_FILE_LINES.names, f"{lines.REJECTED} AS rejected"
     )
-    dataset = Dataset(judged.sparkSession, folder, rows.schema)
+    dataset = Dataset(judged.sparkSession, f"{folder}/lines", rows.schema)
     dataset.write(rows, partition_by=["rejected"])
-    log.info("Loaded %(loaded)d lines and rejected %(rejected)d.", counts.get)
+
     stored = dataset.read()
-    return LoadedUploads(
-        lines.accepted(stored.where("NOT rejected")),
-        lines.quarantined(stored.where("rejected")),
-        **counts.get,
-    )
+    loaded, rejected = stored.selectExpr("count_if(NOT rejected)", "count_if(rejected)").first()
+    log.info("Loaded %d lines and rejected %d.", loaded, rejected)
+    readings, quarantine = stored.where("NOT rejected"), stored.where("rejected")
+    return LoadedUploads(lines.accepted(readings), lines.quarantined(quarantine), loaded, rejected)
 
 
 def load_csv_folder(

@@ -14,8 +14,7 @@ def _judged_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_drifted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load uploads of any column order into one typed table, and quarantine the rest."""
-    folder = f"{work_folder(spark, 'ingest')}/uploads"
-    return store_uploads(_judged_by_name(spark, data_dir), folder).readings
+    return store_uploads(_judged_by_name(spark, data_dir), work_folder(spark, "ingest")).readings
 
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def score_unusual_hours(hours: DataFrame, verdicts: DataFrame, folder: str) -> m
 
     centred = [f"({name} - {at!r}D)" for name, at in zip(model.features, model.centre, strict=True)]
     score = " + ".join(f"power({models.weighted_sum(axis, centred)}, 2)" for axis in model.axes)
-    ranked = with_position(rows.select(*USER_HOUR, *named(score=score)), [F.desc("score"), *USER_HOUR])
+    scores = rows.select(*USER_HOUR, *named(score=score))
+    ranked = with_position(scores, [F.desc("score"), *USER_HOUR])
     flagged = -(-count * FLAGGED_PERCENT // 100)
     scored = ranked.selectExpr(*USER_HOUR, "score", f"position <= {flagged} AS flagged")
 

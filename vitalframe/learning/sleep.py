@@ -59,7 +59,7 @@ def detect_sleep(
             awake="count_if(is_sleep = 0)",
         )
     )
-    described = slots.select("user_id", "slot", "is_earlier", "asleep", "awake", *named(**_FEATURES))
+    described = slots.withColumns(derived(**_FEATURES)).drop("rate", "moved", "hour")
     described = store(described, f"{folder}/slots")
 
     examples = (

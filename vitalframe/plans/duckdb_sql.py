@@ -39,7 +39,8 @@ GROUP BY user_id
 DAILY_TIER_WITH_LOADS = f"""
 WITH loads AS (
     SELECT user_id, ts::DATE AS local_date,
-           1 + (received_at >= DATE '2025-03-31')::INT + (received_at >= DATE '2025-04-05')::INT AS n
+           1 + (received_at >= DATE '2025-03-31')::INT + (received_at >= DATE '2025-04-05')::INT
+               AS n
     FROM readings
 )
 SELECT * FROM ({DAILY_TIER})

@@ -5,11 +5,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from vitalframe.functions import derived, named
+from vitalframe.figures import Figures
+from vitalframe.functions import derived, named, text
 from vitalframe.ingest.lines import CSV_COLUMNS
-from vitalframe.schemas import SAMPLES, conform
+from vitalframe.schemas import SAMPLES, STRING, conform, struct
 from vitalframe.serving import documents
-from vitalframe.serving.figures import Figures
 from vitalframe.sources.datasets import Dataset
 
 # A digest makes a valid folder name of any id, and keeps ids apart that differ only in case.
@@ -20,7 +20,7 @@ def export_readings(readings: DataFrame, folder: str) -> dict[str, Dataset]:
     """Write the readings as headed CSV: ``per_user`` in a folder for each, and ``combined``.
 
     Rows are spread by ranges of user and time, so a very large user is written by many tasks,
-    into files whose names sort in time order.
+    into files whose names sort in time order. The input split parts rows of one moment.
     """
     spark = readings.sparkSession
     rows = conform(readings, SAMPLES, "readings").toDF(*CSV_COLUMNS)
@@ -29,13 +29,18 @@ def export_readings(readings: DataFrame, folder: str) -> dict[str, Dataset]:
         .repartitionByRange("user_id", "timestamp", "origin")
         .selectExpr(*CSV_COLUMNS, f"{USER_FOLDER} AS user")
         .sortWithinPartitions("user", "timestamp")
+        .withColumns(derived(timestamp=text.iso_time("timestamp")))
     )
     Dataset(spark, f"{folder}/per_user", ordered.schema, "csv").write(ordered, ["user"])
 
-    per_user = Dataset(spark, f"{folder}/per_user", rows.schema, "csv")
-    combined = Dataset(spark, f"{folder}/combined", rows.schema, "csv")
-    combined.write(per_user.read())
-    return {"per_user": per_user, "combined": combined}
+    # Fields are carried over as text, which spares parsing and printing them again.
+    verbatim = struct(**dict.fromkeys(CSV_COLUMNS, STRING))
+    united = Dataset(spark, f"{folder}/per_user", verbatim, "csv").read()
+    Dataset(spark, f"{folder}/combined", verbatim, "csv").write(united)
+    return {
+        copy: Dataset(spark, f"{folder}/{copy}", rows.schema, "csv")
+        for copy in ("per_user", "combined")
+    }
 
 
 def export_manifest(copies: Mapping[str, Dataset]) -> DataFrame:
@@ -60,6 +65,7 @@ def export_manifest(copies: Mapping[str, Dataset]) -> DataFrame:
 
 def export_documents(figures: Figures, folder: str) -> dict[str, Dataset]:
     """Write one folder of JSON lines per kind of document, replacing earlier output."""
+    figures = figures.condensed()
     contents = {
         "profile": documents.profile_documents(
             figures.summaries(), figures.alerts(), figures.settings

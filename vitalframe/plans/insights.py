@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.alerts.listing import prioritise
+from vitalframe.figures import Figures
 from vitalframe.plans.processing import Tiers, ensure_tiers
 from vitalframe.schemas import PRIORITISED_ALERTS, SUMMARIES
-from vitalframe.serving.figures import Figures
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.datasets import Dataset, is_current
 
@@ -32,13 +32,15 @@ class Insights(NamedTuple):
 
 def write_alerts(figures: Figures, alerts: Dataset) -> int:
     """Store the alerts of all rules in priority order, and return their number."""
-    total = alerts.write(prioritise(figures.alerts(), figures.settings))
+    alerts.write(prioritise(figures.alerts(), figures.settings))
+    total = alerts.read().count()
     log.info("Raised %d alerts.", total)
     return total
 
 
 def write_insights(figures: Figures, insights: Insights) -> int:
-    """Store the alerts and one summary per user, replacing earlier output. Returns the alerts."""
+    """Replace the stored alerts and summaries, and return the number of alerts."""
+    figures = figures.condensed()
     total = write_alerts(figures, insights.alerts)
     insights.summaries.write(figures.summaries())
     return total

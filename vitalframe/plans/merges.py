@@ -14,6 +14,7 @@ from vitalframe.schemas import (
     HOURLY_REPORTS,
     STRING,
     USER_DAY,
+    USER_HOUR,
     conform,
     struct,
     without,
@@ -36,17 +37,28 @@ _ALERT_STATUS = """
 """
 
 
-class DailyReportStore:
-    """The current daily report of every user and date, kept up to date load by load."""
+class ReportStore:
+    """The current report of every user and period, kept up to date load by load."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, DAILY_REPORTS, USER_DAY)
+    def __init__(self, table: KeyedTable) -> None:
+        self.table = table
+
+    @classmethod
+    def daily(cls, spark: SparkSession, folder: str) -> "ReportStore":
+        """The store of daily reports below ``folder``."""
+        return cls(KeyedTable(spark, f"{folder}/daily_reports", DAILY_REPORTS, USER_DAY))
+
+    @classmethod
+    def hourly(cls, spark: SparkSession, folder: str) -> "ReportStore":
+        """The store of hourly reports below ``folder``."""
+        return cls(KeyedTable(spark, f"{folder}/hourly_reports", HOURLY_REPORTS, USER_HOUR))
 
     def merge(self, reports: DataFrame, load: int) -> None:
         """Store the reports that are new or outrank the stored ones. Others change nothing."""
-        reports = conform(reports, DAILY_REPORTS, "daily reports")
-        stored = self.table.read(on_dates_of(reports)).selectExpr(*USER_DAY, "report_id AS held")
-        offered = current_reports(reports, USER_DAY).join(stored, list(USER_DAY), "left")
+        period = self.table.key
+        reports = conform(reports, self.table.schema, "reports")
+        stored = self.table.read(on_dates_of(reports)).selectExpr(*period, "report_id AS held")
+        offered = current_reports(reports, period).join(stored, period, "left")
         self.table.upsert(load, offered.where("held IS NULL OR report_id > held"))
 
     def read(self) -> DataFrame:
@@ -91,13 +103,13 @@ class BaselineStore:
         self.dataset = Dataset(spark, f"{folder}/baselines", HOURLY_BASELINES)
         self.settings = settings
 
-    def rebuild(self, reports: DataFrame) -> int:
-        """Replace all dates, and return the rows written."""
+    def rebuild(self, reports: DataFrame) -> None:
+        """Replace all dates."""
         rows = self._baselines(reports)
-        return self.dataset.write(rows.hint("rebalance", "local_date"), ["local_date"])
+        self.dataset.write(rows.hint("rebalance", "local_date"), ["local_date"])
 
-    def backfill(self, reports: DataFrame, first: date, last: date) -> int:
-        """Replace the dates from ``first`` to ``last`` only, and return the rows written.
+    def backfill(self, reports: DataFrame, first: date, last: date) -> None:
+        """Replace the dates from ``first`` to ``last``, and leave all others as they are.
 
         Later reports are not read. All earlier ones are, since a frame counts rows and so can
         reach back across a gap of any length.
@@ -106,7 +118,7 @@ class BaselineStore:
             raise ValueError(f"the first date {first} lies after the last date {last}")
         history = self._baselines(reports.where(f"local_date <= DATE '{last.isoformat()}'"))
         rows = history.where(f"local_date >= DATE '{first.isoformat()}'")
-        return self.dataset.replace_partitions(rows.hint("rebalance", "local_date"), ["local_date"])
+        self.dataset.replace_partitions(rows.hint("rebalance", "local_date"), ["local_date"])
 
     def _baselines(self, reports: DataFrame) -> DataFrame:
         hours = current_hours(conform(reports, HOURLY_REPORTS, "hourly reports"))

@@ -1,6 +1,7 @@
 """The main batch job: from raw readings to stored minute, hourly and daily tiers."""
 
 import logging
+from collections.abc import Collection
 from functools import reduce
 from typing import NamedTuple
 
@@ -63,10 +64,10 @@ def build_tiers(
     tiers: Tiers,
     settings: Settings = DEFAULTS,
     *,
-    only: list[str] | None = None,
+    only: Collection[str] = Tiers._fields,
     row_count: int | None = None,
-) -> dict[str, int]:
-    """Write all tiers, or ``only`` some, replacing earlier output. Returns the rows of each.
+) -> int:
+    """Write all tiers, or ``only`` some, replacing earlier output. Returns the readings loaded.
 
     Each tier is computed from the stored one before it, so a lost executor or a restart never
     repeats the cleaning.
@@ -84,23 +85,22 @@ def build_tiers(
         "hourly": lambda: gathered(hourly_tier(tiers.minute.read(), settings)),
         "daily": lambda: gathered(daily_tier(tiers.hourly.read())),
     }
-    written = {}
     for name, tier in tiers._asdict().items():
-        if only is None or name in only:
-            written[name] = tier.write(stages[name](), ["local_date"] if by_date else [])
-            log.info("Wrote %d rows to %s.", written[name], tier.path)
-    return written
+        if name in only:
+            tier.write(stages[name](), ["local_date"] if by_date else [])
+            log.info("Wrote the %s tier to %s.", name, tier.path)
+    return row_count
 
 
-def ensure_tiers(
-    readings: DataFrame, tiers: Tiers, settings: Settings = DEFAULTS
-) -> dict[str, int]:
-    """Write only the tiers that an earlier run did not finish. Returns the rows of each.
+def ensure_tiers(readings: DataFrame, tiers: Tiers, settings: Settings = DEFAULTS) -> list[str]:
+    """Write only the tiers that an earlier run did not finish, and return their names.
 
     Complete tiers are trusted as they are; use ``build_tiers`` when the readings have changed.
     """
     unfinished = tiers.unfinished()
-    return build_tiers(readings, tiers, settings, only=unfinished) if unfinished else {}
+    if unfinished:
+        build_tiers(readings, tiers, settings, only=unfinished)
+    return unfinished
 
 
 def process_csv_folder(
@@ -111,7 +111,7 @@ def process_csv_folder(
     file_format: str = "csv",
 ) -> tuple[Tiers, LoadedUploads]:
     """Load all CSV files of ``raw_folder``, quarantine bad lines, and build the tiers."""
-    uploads = load_csv_folder(spark, raw_folder, f"{folder}/uploads")
+    uploads = load_csv_folder(spark, raw_folder, folder)
     tiers = Tiers.at(spark, folder, file_format)
     build_tiers(uploads.readings, tiers, settings, row_count=uploads.loaded)
     return tiers, uploads

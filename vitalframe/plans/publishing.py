@@ -5,26 +5,20 @@ in a single step: readers never see the alerts of one run beside the summaries o
 release stores only what changed, which is also the feed for loading a database or a cache.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.alerts.messages import with_messages
+from vitalframe.figures import Figures
 from vitalframe.functions import named
 from vitalframe.operators.changes import compare
-from vitalframe.schemas import (
-    ALERTS,
-    DATE,
-    DAYS,
-    HOURLY_TIER,
-    STRING,
-    SUMMARIES,
-    struct,
-)
+from vitalframe.schemas import ALERTS, DATE, DAYS, HOURLY_TIER, STRING, SUMMARIES, struct
 from vitalframe.serving.documents import as_json
-from vitalframe.serving.figures import Figures
 from vitalframe.sources.batch_tables import KeyedTable
+from vitalframe.sources.folders import materialize
 
 # Summaries are the service's cache: one expires this long after the user's newest day.
 SUMMARY_LIFETIME_DAYS = 14
@@ -39,7 +33,7 @@ class ServingStore:
     """Documents by ``collection``, ``user_id`` and ``entry``, such as a date or an alert's key."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, _ENTRIES, _KEY)
+        self.table = KeyedTable(spark, f"{folder}/entries", _ENTRIES, _KEY)
 
     def publish(self, figures: Figures, release: int, today: date) -> None:
         """Make the store equal to ``figures``, less what has expired by ``today``.
@@ -69,6 +63,7 @@ def _entries(figures: Figures) -> DataFrame:
             )
         )
 
+    figures = replace(figures, hourly=materialize(figures.hourly), daily=materialize(figures.daily))
     alerts = with_messages(figures.alerts(), figures.settings)
     expiry = f"date_add(last_updated, {SUMMARY_LIFETIME_DAYS})"
     collections = [

@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalframe.figures import Figures
 from vitalframe.plans import exports
 from vitalframe.plans.insights import Insights, run_end_to_end, write_insights
-from vitalframe.plans.merges import AlertStore, BaselineStore, DailyReportStore
+from vitalframe.plans.merges import AlertStore, BaselineStore, ReportStore
 from vitalframe.plans.processing import Tiers, build_tiers
 from vitalframe.plans.publishing import ServingStore
 from vitalframe.plans.refresh import IncrementalTiers
-from vitalframe.serving.figures import Figures
 from vitalframe.sources.folders import work_folder
 from vitalframe.sources.tables import read_table, split_by_arrival
 
@@ -82,7 +82,7 @@ def upsert_daily_feed(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = (date(2025, 3, 1), PREVIOUS_RUN)
 ) -> DataFrame:
     """Merge the daily reports load by load, and return the current table."""
-    reports = DailyReportStore(spark, work_folder(spark, "reports"))
+    reports = ReportStore.daily(spark, work_folder(spark, "reports"))
     loads = split_by_arrival(read_table(spark, data_dir, "daily_feed"), cuts)
     for number, load in enumerate(loads, start=1):
         reports.merge(load, number)

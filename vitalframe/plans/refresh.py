@@ -21,6 +21,7 @@ from vitalframe.schemas import (
     USER_HOUR,
     conform,
     struct,
+    without,
 )
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.batch_tables import (
@@ -48,7 +49,7 @@ class IncrementalMinuteTier:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.raw = AppendTable(spark, f"{folder}/raw", MINUTE_TIER)
+        self.raw = AppendTable(spark, f"{folder}/raw", without(MINUTE_TIER, "weekday"))
         self.index = KeyedTable(spark, f"{folder}/index", _HOUR_INDEX, USER_HOUR)
         self.minute = GroupedTable(spark, f"{folder}/minute", MINUTE_TIER, USER_HOUR)
 
@@ -57,16 +58,18 @@ class IncrementalMinuteTier:
         return self.minute.batches()
 
     def apply(self, readings: DataFrame, load: int) -> None:
-        """Take in a load of readings. Load numbers must rise; a repeated load changes nothing."""
-        received = self.raw.batches()
-        for stopped in sorted(set(received) - set(self.applied_loads())):
-            self._propagate(stopped)
-        if load in received:
-            return
-        if received and load < received[-1]:
-            raise ValueError(f"load {load} comes after load {received[-1]}: numbers must rise")
+        """Take in a load of readings, after finishing any that was stopped.
+
+        Load numbers must rise, and a load that is applied again changes nothing.
+        """
+        self._finish_pending()
         self.raw.append(load, with_calendar(conform(readings, SAMPLES, "readings")))
-        self._propagate(load)
+        self._finish_pending()
+
+    def _finish_pending(self) -> None:
+        newest = self.raw.batches()[-1:]
+        if newest != self.applied_loads()[-1:]:
+            self._propagate(*newest)
 
     def _propagate(self, load: int) -> None:
         self.index.upsert(load, self._hours_to_read(load))
@@ -75,9 +78,9 @@ class IncrementalMinuteTier:
 
         # Stretches of hours that are not adjacent get cleaned as if they were. That only
         # touches their outermost rows, which serve as context and are not rewritten.
-        nearby = on_dates(samples_by_date)(self.raw.read()).join(hours, list(USER_HOUR), "left_semi")
+        nearby = _within(on_dates(samples_by_date)(self.raw.read()), hours)
         cleaned = clean(nearby, self.settings, row_count=sum(samples_by_date.values()))
-        self.minute.upsert(load, cleaned.join(hours.where("rewritten"), list(USER_HOUR), "left_semi"))
+        self.minute.upsert(load, _within(cleaned, hours.where("rewritten")))
 
     def _hours_to_read(self, load: int) -> DataFrame:
         """The hours that a load makes ``rewritten``, and the hours needed as their context."""
@@ -159,3 +162,8 @@ class IncrementalTiers(IncrementalMinuteTier):
             .withColumns(derived(changed="max(changed) OVER (PARTITION BY user_id, local_date)"))
             .where("changed")
         )
+
+
+def _within(minutes: DataFrame, hours: DataFrame) -> DataFrame:
+    """The rows of the given hours. ``hours`` is a plain scan, so Spark can split a hot one."""
+    return minutes.join(hours, list(USER_HOUR), "left_semi")

@@ -1,6 +1,6 @@
 """The quality jobs stated as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from vitalframe.tiers.duckdb_sql import READINGS
+from vitalframe.tiers.duckdb_sql import READINGS, filled
 
 FAULTS_PER_USER = f"""
 SELECT user_id, count(*) AS row_count,
@@ -77,12 +77,6 @@ WINDOW moment AS (PARTITION BY user_id, ts)
 QUALIFY row_number() OVER (moment ORDER BY received_at DESC, heart_rate, spo2, steps, is_sleep) = 1
 """
 
-
-def _borrowed(sensor: str) -> str:
-    neighbours = (f"{side}({sensor}, {n}) OVER w" for side in ("lag", "lead") for n in range(1, 6))
-    return f"coalesce({sensor}, {', '.join(neighbours)}) AS {sensor}"
-
-
 MINUTE_GRID = f"""
 WITH minutes AS (
     SELECT user_id, date_trunc('minute', ts) AS minute_ts, count(*) AS samples,
@@ -97,7 +91,7 @@ WITH minutes AS (
     GROUP BY user_id
 )
 SELECT user_id, minute_ts, coalesce(samples, 0) AS samples,
-       {_borrowed("heart_rate")}, {_borrowed("spo2")}
+       {filled("heart_rate")}, {filled("spo2")}
 FROM grid
 LEFT JOIN minutes USING (user_id, minute_ts)
 WINDOW w AS (PARTITION BY user_id ORDER BY minute_ts)

@@ -73,9 +73,8 @@ def minute_grid(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .selectExpr("*", f"explode(sequence(day, {day_end})) AS cell")
         .select(
             "user_id",
-            *named(
-                minute_ts=clock.slot_start("cell"), samples="IF(cell = minute, samples, 0)", **filled
-            ),
+            *named(minute_ts=clock.slot_start("cell"), samples="IF(cell = minute, samples, 0)"),
+            *named(**filled),
         )
     )
 

@@ -45,7 +45,7 @@ def cards(user_summaries: DataFrame) -> DataFrame:
 
 
 def chart_series(days: DataFrame, count: int = CHART_DAYS) -> DataFrame:
-    """Each user's newest days per metric, oldest first, scaled to the axis and sparsely labelled."""
+    """Each user's newest days per metric, oldest first, scaled to the axis, some with labels."""
 
     def series(metric: str) -> str:
         value = f"CAST({METRICS[metric]} AS DOUBLE)"

@@ -73,6 +73,11 @@ DOCUMENT_KINDS = {
 }
 
 
+def summary_documents(user_summaries: DataFrame) -> DataFrame:
+    """Each user's summary on its own."""
+    return user_summaries.selectExpr(*_keyed(SUMMARIES.names))
+
+
 def profile_documents(
     user_summaries: DataFrame, alerts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -98,8 +103,8 @@ def daily_documents(days: DataFrame, count: int = users.DEFAULT_RECENT_DAYS) ->
 
 def trend_documents(days: DataFrame) -> DataFrame:
     """Each user's slopes, nested by metric."""
-    metrics = [
+    metrics = ", ".join(
         f"struct({', '.join(_keyed(_SLOPES.names, f'{metric}.'))}) AS {metric}"
         for metric in users.METRICS
-    ]
-    return users.trend_columns(days).selectExpr("user_id", f"struct({', '.join(metrics)}) AS trends")
+    )
+    return users.trend_columns(days).selectExpr("user_id", f"struct({metrics}) AS trends")

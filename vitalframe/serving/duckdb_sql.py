@@ -195,7 +195,8 @@ WHERE recency <= 10
 """
 
 ALERT_LISTS = f"""
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY {PRIORITY}))::INT AS list_position,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY {PRIORITY}))::INT AS list_position,
        type, severity,
        concat_ws(' · ', local_date, printf('%02d:00', local_hour), {_fixed("value", 1)}) AS caption
 FROM ({ALERTS})

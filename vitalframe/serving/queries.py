@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.schemas import SUMMARIES
+from vitalframe.figures import Figures
 from vitalframe.serving import dashboard, requests, users
-from vitalframe.serving.figures import Figures
-from vitalframe.sources.datasets import Dataset
+from vitalframe.sources.datasets import store
 from vitalframe.sources.folders import work_folder
 from vitalframe.sources.tables import read_table
 from vitalframe.tiers.feeds import read_days
@@ -27,7 +26,7 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's summary with all their alerts nested in priority order."""
-    figures = Figures.from_feeds(spark, data_dir)
+    figures = Figures.from_feeds(spark, data_dir).condensed()
     return users.profiles(figures.summaries(), figures.alerts())
 
 
@@ -60,10 +59,8 @@ def answer_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all summaries once, and answer every summary request from them."""
-    stored = Dataset(spark, f"{work_folder(spark, 'requests')}/summaries", SUMMARIES)
-    user_count = stored.write(user_summary(spark, data_dir))
-    asked = read_table(spark, data_dir, "api_requests")
-    return requests.answer_summaries(asked, stored.read(), user_count)
+    stored = store(user_summary(spark, data_dir), f"{work_folder(spark, 'requests')}/summaries")
+    return requests.answer_summaries(read_table(spark, data_dir, "api_requests"), stored)
 
 
 def answer_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def check_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def answer_summaries(requests: DataFrame, user_summaries: DataFrame, user_count: int) -> DataFrame:
+def answer_summaries(requests: DataFrame, user_summaries: DataFrame) -> DataFrame:
     """Answer each ``summary`` request with the named user's snapshot.
 
     A request for everyone is answered by the stored summaries, so it gets only their number.
@@ -62,11 +62,12 @@ def answer_summaries(requests: DataFrame, user_summaries: DataFrame, user_count:
         asked, user_summaries.where("user_id <> ''"), ["user_id"], "left", salt="request_id"
     )
     known = "last_updated IS NOT NULL"
-    return found.selectExpr(
+    user_count = user_summaries.selectExpr("count(1)").scalar()
+    return found.withColumn("user_count", user_count).selectExpr(
         "request_id",
         "user_id",
         f"IF({_FOR_EVERYONE} OR {known}, 200, 404) AS status",
-        f"IF({_FOR_EVERYONE}, {user_count}L, CAST({known} AS BIGINT)) AS users_returned",
+        f"IF({_FOR_EVERYONE}, user_count, CAST({known} AS BIGINT)) AS users_returned",
         *SUMMARY_FIELDS.names,
     )
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitalframe.alerts.listing import in_priority_order
 from vitalframe.functions import derived, exact, named
@@ -29,20 +28,7 @@ TREND_ROWS = {"slope_7d": 7, "slope_30d": 30}
 
 
 class UnknownUserError(LookupError):
-    """A view was asked for a user that it has no row for."""
-
-
-def for_user(view: DataFrame, user_id: str | None) -> DataFrame:
-    """One user's rows of a view, or all rows for None or empty text.
-
-    The filter reaches the scan through every per-user window and aggregate.
-    """
-    if not user_id:
-        return view
-    own = view.where(F.col("user_id") == user_id)
-    if own.isEmpty():
-        raise UnknownUserError(f"no data for user {user_id!r}")
-    return own
+    """A user was asked for who has no daily rows."""
 
 
 def known_users(days: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parquet tables that change by numbered batches, exactly once.
 
-Each batch is an ordinary Spark write into a folder of its own, ``batch=<number>``, and counts
-only once that write has finished. So a stop leaves the last complete table readable, a retry
-replaces the unfinished folder, and a batch that is applied again is skipped. A batch writes only
-the rows that change. One job at a time may write to a table.
+Each batch is an ordinary Spark write into a numbered folder of its own, and counts only once
+that write has finished. So a stop leaves the last complete table readable, a retry replaces the
+unfinished folder, and a batch that is applied again is skipped. A batch writes only the rows
+that change. One job at a time may write to a table.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -19,60 +19,56 @@ from vitalframe.sources.folders import Folder
 
 Scope = Callable[[DataFrame], DataFrame]
 
-MIN_BATCHES_PER_SNAPSHOT = 16
+# A snapshot is considered after every so many batches, and always taken after this many.
+SNAPSHOT_INTERVAL = 16
+MAX_BATCHES_PER_SNAPSHOT = 256
 
 
 class AppendTable:
     """A table to which each batch adds rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark = spark
-        self.path = path
         self.schema = schema
+        self._root = Folder(spark, path)
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
-        names = Folder(self.spark, self.path).completed_children()
-        return sorted(int(name.removeprefix("batch=")) for name in names)
-
-    def has(self, batch: int) -> bool:
-        """Whether the batch has been applied."""
-        return self._folder(batch).completed_at() is not None
+        return sorted(map(int, self._root.completed_children()))
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add ``rows``, unless the batch has been applied.
+        """Add ``rows``, unless the batch has been applied. New batch numbers must rise.
 
         Dated rows are stored in date order, so that Parquet's statistics let a reader skip the
         dates it does not ask for.
         """
-        if self.has(batch):
+        applied = self.batches()
+        if batch in applied:
             return
+        if applied and batch < applied[-1]:
+            raise ValueError(f"batch {batch} comes after batch {applied[-1]}: numbers must rise")
         if "local_date" in self.schema.names:
             rows = rows.sortWithinPartitions("local_date")
-        Dataset(self.spark, self._folder(batch).path, self.schema).write(rows)
+        Dataset(*self._folder(batch), self.schema).write(rows)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with the ``batch`` that brought them."""
-        schema = struct(self.schema, batch=LONG)
-        numbers = self.batches() if batches is None else batches
-        paths = [self._folder(number).path for number in numbers]
-        rows = self.spark.read.schema(schema)
-        if not paths:
-            return rows.parquet().limit(0)
-        return rows.option("basePath", self.path).parquet(*paths)
+        """The rows of the given batches, or of all."""
+        batches = self.batches() if batches is None else batches
+        paths = [self._folder(each).path for each in batches]
+        rows = self._root.spark.read.schema(self.schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def size(self, batches: Iterable[int]) -> int:
         """The bytes stored for the given batches."""
-        return sum(self._folder(number).size() for number in batches)
+        return sum(self._folder(each).size() for each in batches)
 
     def _folder(self, batch: int) -> Folder:
-        return Folder(self.spark, self.path).child(f"batch={batch}")
+        return self._root.child(f"{batch:08d}")
 
 
 class KeyedTable:
     """A table with one row per key, in which each batch inserts, replaces and deletes rows.
 
-    Reading merges the batches since the last snapshot. A snapshot is written whenever they have
+    Reading merges the batches since the last snapshot. A snapshot is written once they have
     outgrown the one before, which bounds both the merging and the rewriting. Nothing is removed:
     folders numbered below the newest snapshot are no longer read and can be expired.
     """
@@ -82,7 +78,7 @@ class KeyedTable:
     ) -> None:
         self.schema = schema
         self.key = list(key)
-        stored = struct(schema, deleted=BOOLEAN)
+        stored = struct(schema, batch=LONG, deleted=BOOLEAN)
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
 
@@ -90,16 +86,12 @@ class KeyedTable:
         """The numbers of the batches applied so far, ascending."""
         return self._changes.batches()
 
-    def has(self, batch: int) -> bool:
-        """Whether the batch has been applied."""
-        return self._changes.has(batch)
-
     def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Let ``rows`` replace what is stored under their keys, unless the batch has been applied."""
+        """Let ``rows`` replace what is stored under their keys, unless the batch was applied."""
         self._commit(batch, rows.withColumns(derived(deleted="false")))
 
     def apply_changes(self, batch: int, changes: DataFrame) -> None:
-        """Carry out the result of ``compare``, unless the batch has been applied."""
+        """Carry out the result of ``compare``, unless the batch was applied."""
         changed = changes.where("change <> 'unchanged'")
         self._commit(batch, changed.selectExpr(*self.key, "new.*", "new IS NULL AS deleted"))
 
@@ -116,7 +108,7 @@ class KeyedTable:
             rows = scope(rows)
         if len(snapshot + changes) > 1:
             rows = self._newest(rows)
-        return self._visible(rows, *(["batch"] if with_batch else []))
+        return self._visible(rows, with_batch)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
@@ -124,33 +116,32 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, from which later reads start."""
-        for batch in self.batches()[-1:]:
-            rows = self.read().withColumns(derived(deleted="false"))
-            if "local_date" in self.key:
-                rows = rows.hint("rebalance", "local_date")
-            self._snapshots.append(batch, rows)
+        applied = self.batches()
+        if applied:
+            rows = self.read(with_batch=True).withColumns(derived(deleted="false"))
+            clustering = "local_date" if "local_date" in self.key else self.key[0]
+            self._snapshots.append(applied[-1], rows.hint("rebalance", clustering))
 
     def _commit(self, batch: int, rows: DataFrame) -> None:
+        self._changes.append(batch, rows.withColumns(derived(batch=f"{batch}L")))
         snapshot, changes = self._live_batches()
-        newest = max(snapshot + changes, default=batch)
-        if batch < newest and not self.has(batch):
-            raise ValueError(f"batch {batch} comes after batch {newest}: numbers must rise")
-        self._changes.append(batch, rows)
-        many = len(changes) >= MIN_BATCHES_PER_SNAPSHOT
-        if many and self._changes.size(changes) > self._snapshots.size(snapshot):
-            self.compact()
+        if len(changes) % SNAPSHOT_INTERVAL == 0:
+            outgrown = self._changes.size(changes) > self._snapshots.size(snapshot)
+            if outgrown or len(changes) >= MAX_BATCHES_PER_SNAPSHOT:
+                self.compact()
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches after it."""
         snapshot = self._snapshots.batches()[-1:]
         return snapshot, [each for each in self.batches() if not snapshot or each > snapshot[0]]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in self.key]
-        newest = {name: f"max_by({name}, batch)" for name in others}
+        newest = {name: f"max_by({name}, batch)" for name in rows.columns if name not in self.key}
         return rows.groupBy(*self.key).agg(*named(**newest))
 
-    def _visible(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.where("NOT deleted").selectExpr(*self.schema.names, *extra)
+    def _visible(self, rows: DataFrame, with_batch: bool = False) -> DataFrame:
+        columns = self.schema.names + (["batch"] if with_batch else [])
+        return rows.where("NOT deleted").selectExpr(*columns)
 
 
 class GroupedTable(KeyedTable):

@@ -3,28 +3,31 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vitalframe.functions import named
 from vitalframe.sources.folders import Folder
 
-# CSV that gives back what was written: nothing is trimmed, quotes are doubled, a quoted field
-# may span lines, and times keep their fraction of a second.
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+# CSV gives back what was written: nothing is trimmed, quotes are doubled, and a quoted field may
+# span lines. JSON spells out missing values.
+FORMATS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    "json": {"ignoreNullFields": "false"},
 }
-FORMATS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": "false"}}
 
-_WRITE = {
+# With a null marker that no field holds, an empty field is still null but "" stays empty text.
+_READING = {"mode": "FAILFAST", "nullValue": "\0"}
+_WRITING = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "partitionOverwriteMode": "static",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
@@ -41,30 +44,30 @@ class Dataset:
         if self.file_format not in FORMATS:
             raise ValueError(f"format must be one of {sorted(FORMATS)}, not {self.file_format!r}")
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Replace the dataset with ``rows``, and return how many were written."""
-        return self._save(rows, partition_by, _WRITE)
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace earlier output with ``rows``. A folder that holds anything else is refused."""
+        self._save(rows, partition_by, overwrite="static")
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``rows`` has data for, leaving all others untouched."""
-        return self._save(rows, partition_by, {**_WRITE, "partitionOverwriteMode": "dynamic"})
+        self._save(rows, partition_by, overwrite="dynamic")
 
     def read(self) -> DataFrame:
         """The stored rows, typed by the declared schema."""
-        reader = self.spark.read.schema(self.schema).options(**FORMATS[self.file_format])
-        stored = reader.format(self.file_format).load(self.path)
+        options = FORMATS[self.file_format] | _READING
+        stored = self.spark.read.load(self.path, self.file_format, self.schema, **options)
         return stored.selectExpr(*self.schema.names)
 
     def completed_at(self) -> int | None:
         """When the last write finished; None if there was none, or if it was stopped."""
         return Folder(self.spark, self.path).completed_at()
 
-    def _save(self, rows: DataFrame, partition_by: Sequence[str], options: dict[str, str]) -> int:
-        written = Observation()
-        counted = rows.selectExpr(*self.schema.names).observe(written, *named(rows="count(1)"))
-        writer = counted.write.options(**FORMATS[self.file_format], **options)
-        writer.save(self.path, self.file_format, "overwrite", list(partition_by) or None)
-        return written.get["rows"]
+    def _save(self, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
+        if Folder(self.spark, self.path).holds_foreign_files():
+            raise FileExistsError(f"{self.path} holds files that are not earlier output")
+        options = FORMATS[self.file_format] | _WRITING | {"partitionOverwriteMode": overwrite}
+        writer = rows.selectExpr(*self.schema.names).write
+        writer.save(self.path, self.file_format, "overwrite", list(partition_by) or None, **options)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -30,6 +30,14 @@ class Folder(NamedTuple):
         files, marker = self.child(_MARKER)._open()
         return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else None
 
+    def holds_foreign_files(self) -> bool:
+        """Whether there is anything here other than what a Spark write leaves."""
+        files, path = self._open()
+        if not files.exists(path):
+            return False
+        _, written = self.child("{part-*,_*,.*,*=*}")._open()
+        return len(files.listStatus(path)) > len(files.globStatus(written) or ())
+
     def size(self) -> int:
         """The bytes stored in and below the folder."""
         files, path = self._open()

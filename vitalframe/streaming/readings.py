@@ -151,7 +151,9 @@ class LiveOxygenAlerts(TableJob):
     @cached_property
     def notifications(self) -> AppendTable:
         """One ``raised`` event per alert, and an ``escalated`` one if it turns critical later."""
-        schema = struct(user_id=STRING, local_date=DATE, event=STRING, severity=STRING, value=DOUBLE)
+        schema = struct(
+            user_id=STRING, local_date=DATE, event=STRING, severity=STRING, value=DOUBLE
+        )
         return AppendTable(self.spark, f"{self.folder}/notifications", schema)
 
     def apply(self, rows: DataFrame, batch: int) -> None:

@@ -1,7 +1,6 @@
 """Live jobs on the streams of hourly and daily reports, which may correct earlier ones."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from vitalframe.alerts.rules import TREND_TYPES, daily_alerts, hourly_alerts
 from vitalframe.operators.changes import compare
+from vitalframe.plans.merges import ReportStore
 from vitalframe.schemas import (
     ALERT_KEY,
     ALERTS,
@@ -17,15 +17,14 @@ from vitalframe.schemas import (
     HOURLY_REPORTS,
     SUMMARIES,
     USER_DAY,
-    USER_HOUR,
     struct,
     without,
 )
 from vitalframe.serving.users import snapshots
-from vitalframe.sources.batch_tables import AppendTable, KeyedTable, matching, on_dates_of
+from vitalframe.sources.batch_tables import KeyedTable, matching, on_dates_of
 from vitalframe.streaming.live import TableJob
 from vitalframe.tiers.baselines import with_baselines
-from vitalframe.tiers.feeds import current_days, current_hours, current_reports
+from vitalframe.tiers.feeds import current_days, current_hours
 from vitalframe.tiers.rollups import roll_up_days, with_sleep_hours
 
 
@@ -87,17 +86,14 @@ class LiveSummaries(TableJob):
 class _LiveRules(TableJob):
     """Judges again the history of every user that a batch touches, and stores what changed."""
 
-    report_schema: StructType
-    period: Sequence[str]
+    @property
+    @abstractmethod
+    def reports(self) -> ReportStore:
+        """The current report of every period."""
 
     @abstractmethod
     def judge(self, reports: DataFrame) -> DataFrame:
-        """The alerts that stand for some users, given one current report per period."""
-
-    @cached_property
-    def reports(self) -> AppendTable:
-        """The highest report of each period in each batch."""
-        return AppendTable(self.spark, f"{self.folder}/reports", self.report_schema)
+        """The alerts that stand for some users, given all their current reports."""
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -106,19 +102,21 @@ class _LiveRules(TableJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Raise, revise and withdraw the alerts of the users that the batch touches."""
-        self.reports.append(batch, current_reports(rows, self.period))
-        touched = matching(self.reports.read([batch]), "user_id")
-        history = current_reports(touched(self.reports.read()), self.period)
-        changes = compare(self.table.read(touched), self.judge(history), ALERT_KEY)
-        self.table.apply_changes(batch, changes)
+        self.reports.merge(rows, batch)
+        touched = matching(self.reports.table.written_by(batch), "user_id")
+        standing = self.judge(self.reports.table.read(touched))
+        self.table.apply_changes(batch, compare(self.table.read(touched), standing, ALERT_KEY))
 
 
 class LiveSpikeAlerts(_LiveRules):
     """Keeps heart-rate spike alerts. A late report shifts the baselines of the hours after it."""
 
     input_table = "hourly_feed"
-    report_schema = HOURLY_REPORTS
-    period = USER_HOUR
+
+    @property
+    def reports(self) -> ReportStore:
+        """The current report of every user and hour."""
+        return ReportStore.hourly(self.spark, self.folder)
 
     def judge(self, reports: DataFrame) -> DataFrame:
         """The spikes against each user's running baseline."""
@@ -133,8 +131,11 @@ class LiveTrendAlerts(_LiveRules):
     """Keeps the low-activity, short-sleep and rising-heart-rate alerts, which new days displace."""
 
     input_table = "daily_feed"
-    report_schema = DAILY_REPORTS
-    period = USER_DAY
+
+    @property
+    def reports(self) -> ReportStore:
+        """The current report of every user and day."""
+        return ReportStore.daily(self.spark, self.folder)
 
     def judge(self, reports: DataFrame) -> DataFrame:
         """The alerts of the three trend rules."""

@@ -17,8 +17,9 @@ def hundredths(value: str) -> str:
 
 
 def rounded_mean(value: str, places: int, over: str = "") -> str:
-    """The exact mean of a measure, rounded half-even."""
-    return half_even(f"sum({hundredths(value)}) {over}", f"100 * count({value}) {over}", places)
+    """The exact mean of values with up to six decimal places, rounded half-even."""
+    millionths = f"sum(({value}::DECIMAL(28, 6) * 1000000)::HUGEINT) {over}"
+    return half_even(millionths, f"1000000 * count({value}) {over}", places)
 
 
 def z_score(value: str, frame: str = "week") -> str:
@@ -31,7 +32,7 @@ def z_score(value: str, frame: str = "week") -> str:
 
 def clamped(value: str, low: int, high: int) -> str:
     """A value held to a range; null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def _without_nan(*columns: str) -> str:
@@ -59,13 +60,14 @@ QUALIFY row_number() OVER (PARTITION BY user_id, local_date ORDER BY report_id D
 """
 
 
-def minute_tier_of(readings: str) -> str:
-    """The cleaned rows of a statement's readings."""
+def filled(sensor: str) -> str:
+    """A sensor's value, or the nearest of five before, or of five after, in the window ``w``."""
+    neighbours = (f"{side}({sensor}, {n}) OVER w" for side in ("lag", "lead") for n in range(1, 6))
+    return f"coalesce({sensor}, {', '.join(neighbours)}) AS {sensor}"
 
-    def filled(sensor: str) -> str:
-        neighbours = (f"{side}({sensor}, {n}) OVER w" for side in ("lag", "lead") for n in range(1, 6))
-        return f"coalesce({sensor}, {', '.join(neighbours)}) AS {sensor}"
 
+def minute_tier_of(readings: str) -> str:
+    """The cleaned rows of a statement's readings."""
     return f"""
 WITH numbered AS MATERIALIZED (
     SELECT *, row_number() OVER (
@@ -180,7 +182,8 @@ WINDOW week AS (
 
 MOVING_AVERAGES = f"""
 SELECT user_id, local_date, total_steps, sleep_hrs,
-       CASE WHEN count(total_steps) OVER seven >= 3 THEN avg(total_steps) OVER seven END AS steps_7d,
+       CASE WHEN count(total_steps) OVER seven >= 3 THEN avg(total_steps) OVER seven END
+           AS steps_7d,
        CASE WHEN count(sleep_hrs) OVER five >= 3
             THEN sum({hundredths("sleep_hrs")}) OVER five / (100 * count(sleep_hrs) OVER five)
        END AS sleep_5d
