@@ -205,6 +205,7 @@ def test_a_refresh_raises_changes_and_withdraws_alerts(spark, folder):
     assert statuses == ["unchanged", "changed", "withdrawn", "raised"]
     assert column(store.table.read(), "value", "local_date") == [92, 80, 91]
     assert column(store.outcome(3), "status") == ["unchanged"] * 3
+    assert [store.notifications(number).count() for number in (2, 3)] == [3, 0]
     assert store.table.written_by(3).isEmpty()
 
 

@@ -23,6 +23,7 @@ from vitalframe.tiers import queries as tiers
 STATEMENTS = {
     ingest.ingest_drifted_csv: ingest_sql.READINGS_BY_NAME,
     ingest.upload_validation_report: ingest_sql.FILE_REPORT,
+    ingest.upload_quarantine: ingest_sql.QUARANTINE,
     tiers.clean_readings: tiers_sql.MINUTE_TIER,
     tiers.hourly_features: tiers_sql.HOURLY_TIER,
     tiers.label_day_periods: tiers_sql.DAY_PERIODS,
@@ -44,6 +45,7 @@ STATEMENTS = {
     alerts.threshold_backtest: alerts_sql.THRESHOLD_BACKTEST,
     serving.list_users: serving_sql.USERS,
     serving.user_summary: serving_sql.SUMMARIES,
+    serving.readings_to_summaries: serving_sql.SUMMARIES_OF_READINGS,
     serving.user_profiles: serving_sql.PROFILES,
     serving.recent_days: serving_sql.RECENT_DAYS,
     serving.metric_trends: serving_sql.TRENDS,
@@ -51,6 +53,8 @@ STATEMENTS = {
     serving.answer_alert_requests: serving_sql.ALERT_ANSWERS,
     serving.answer_summary_requests: serving_sql.SUMMARY_ANSWERS,
     serving.answer_daily_requests: serving_sql.DAILY_ANSWERS,
+    serving.answer_profile_requests: serving_sql.PROFILE_ANSWERS,
+    serving.answer_trend_requests: serving_sql.TREND_ANSWERS,
     serving.dashboard_kpis: serving_sql.CARDS,
     serving.dashboard_chart_series: serving_sql.CHART_SERIES,
     serving.dashboard_daily_log: serving_sql.DAILY_LOG,

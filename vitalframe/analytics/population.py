@@ -54,6 +54,8 @@ def cohort_weeks(days: DataFrame, wearers: DataFrame, settings: Settings = DEFAU
         .groupingSets(levels, *cell, "total_steps")
         .agg(*named(**{name: f"sum({name})" for name in counts}))
     )
+    overall = days.sparkSession.range(1).select(*named(**dict.fromkeys(counts, "0")))
+    histogram = histogram.unionByName(overall, allowMissingColumns=True)
     return (
         with_cumulative_counts(histogram, cell, "total_steps")
         .groupBy(*cell)

@@ -231,7 +231,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--by-name", action="store_true", help="accept any order of columns")
     process = command("process", _process, target, stored_as, tuned)
     process.add_argument("--if-missing", action="store_true", help="keep complete tiers")
-    command("process-csv", _process_csv, target, stored_as, tuned)
+    process_csv = command("process-csv", _process_csv, target, tuned)
+    process_csv.add_argument("--format", choices=list(FORMATS), default="csv", help="of the output")
     command("insights", _insights, figures, target, stored_as, tuned)
     command("run-all", _run_all, target, stored_as, tuned)
 

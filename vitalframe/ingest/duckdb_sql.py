@@ -63,6 +63,12 @@ READINGS_BY_NAME = f"""
 SELECT file_id, line_no, {_READING} FROM ({_JUDGED_LINES}) WHERE outcome = 'accepted'
 """
 
+QUARANTINE = f"""
+SELECT file_id, line_no, line_text, coalesce(outcome, 'bad_header') AS reason
+FROM ({_JUDGED_LINES})
+WHERE NOT usable OR outcome <> 'accepted'
+"""
+
 FILE_REPORT = f"""
 SELECT file_id,
        coalesce(array_to_string(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.ingest.lines import judge_numbered_lines, report_per_file
+from vitalframe.ingest.lines import judge_numbered_lines, quarantined, report_per_file
 from vitalframe.ingest.loading import store_uploads
 from vitalframe.sources.folders import work_folder
 from vitalframe.sources.tables import read_table
@@ -17,6 +17,11 @@ def ingest_drifted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_uploads(_judged_by_name(spark, data_dir), work_folder(spark, "ingest")).readings
 
 
+def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that loading by column name rejects, with its text and reason, for repair."""
+    return quarantined(_judged_by_name(spark, data_dir))
+
+
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload: whether its header is usable, and why its lines fail."""
     return report_per_file(_judged_by_name(spark, data_dir))

@@ -50,17 +50,13 @@ def score_unusual_hours(hours: DataFrame, verdicts: DataFrame, folder: str) -> m
     unusual at rest but not in a workout. ``verdicts`` serve only to report the quality.
     """
     rows = departures(hours)
-    pairs = [f"covar_pop({first}, {second})" for first in _DEPARTURES for second in _DEPARTURES]
-    means = [f"avg({name})" for name in _DEPARTURES]
-    count, centre, covariance = rows.selectExpr(
-        "count(1)", f"array({', '.join(means)})", f"array({', '.join(pairs)})"
-    ).first()
+    count, centre, covariance = _fit_gaussian(rows)
     model = models.store_model(
         rows.sparkSession,
         f"{folder}/model",
         features=_DEPARTURES,
-        centre=[value or 0.0 for value in centre],
-        axes=_unexplained_axes(np.nan_to_num(np.array(covariance, dtype=float))).tolist(),
+        centre=centre,
+        axes=_unexplained_axes(covariance).tolist(),
     )
 
     centred = [f"({name} - {at!r}D)" for name, at in zip(model.features, model.centre, strict=True)]
@@ -105,14 +101,24 @@ def _quality(scored: DataFrame, verdicts: DataFrame, probability: str) -> float
     return models.area_under_curve(judged, probability, "label = 1", "weight")
 
 
+def _fit_gaussian(rows: DataFrame) -> tuple[int, list[float], np.ndarray]:
+    """The number of rows, and the mean and covariance of their departures."""
+
+    def means(terms: list[str]) -> str:
+        return f"array({', '.join(f'coalesce(avg({term}), 0)' for term in terms)})"
+
+    products = [means([f"{name} * {other}" for other in _DEPARTURES]) for name in _DEPARTURES]
+    count, centre, *moments = rows.selectExpr("count(1)", means(_DEPARTURES), *products).first()
+    return count, centre, np.array(moments) - np.outer(centre, centre)
+
+
 def _unexplained_axes(covariance: np.ndarray) -> np.ndarray:
     """Rows that map departures to independent, unit-variance surprises in the vitals.
 
     Whitening by a Cholesky factor with the context first leaves, in its last rows, the part of
     the vitals that the context does not predict. The ridge allows for constant measures.
     """
-    size = len(_DEPARTURES)
-    context_first = covariance.reshape(size, size)[::-1, ::-1]
+    context_first = covariance[::-1, ::-1]
     ridge = models.RIDGE * np.diag(np.diag(context_first) + models.RIDGE)
     whitening = np.linalg.inv(np.linalg.cholesky(context_first + ridge))
     return whitening[len(_CONTEXT) :, ::-1]

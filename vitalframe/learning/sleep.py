@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from vitalframe.functions import clock, derived, exact, named
 from vitalframe.functions.values import plausible
 from vitalframe.learning import models
+from vitalframe.operators.joins import INPUT_SPLIT, salted_join
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.datasets import store
 
@@ -55,6 +56,7 @@ def detect_sleep(
             moved=f"signum(max({plausible('steps', settings.steps_range)}))",
             hour=f"slot * {SLOT_MINUTES} div 60 % 24",
             is_earlier=f"max({earlier})",
+            count="count(1)",
             asleep="count_if(is_sleep = 1)",
             awake="count_if(is_sleep = 0)",
         )
@@ -75,6 +77,7 @@ def detect_sleep(
     (agreement,) = later.selectExpr(f"try_divide({agreeing}, sum(asleep + awake))").first()
     log.info("Agreement with the later sleep flags: %s", agreement)
 
-    # Both sides are plain scans, so adaptive execution can split a slot with very many readings.
-    wanted = slotted.where(f"NOT {earlier} OR is_sleep IS NULL").join(scored, ["user_id", "slot"])
-    return models.Scored(wanted.select("user_id", "ts", "is_sleep", "sleep_probability"), agreement)
+    wanted = slotted.where(f"NOT {earlier} OR is_sleep IS NULL")
+    needed = scored.where("NOT is_earlier OR asleep + awake < count")
+    rows = salted_join(wanted, needed, ["user_id", "slot"], salt=INPUT_SPLIT, counts=needed)
+    return models.Scored(rows.select("user_id", "ts", "is_sleep", "sleep_probability"), agreement)

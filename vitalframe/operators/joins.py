@@ -11,6 +11,10 @@ ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 10_000
 MAX_HOT_KEYS = 10_000
 
+# A salt for scanned rows without an id. It parts even exact copies, and a retried task, which
+# reads the same split, salts its rows the same way.
+INPUT_SPLIT = "spark_partition_id()"
+
 
 def salted_join(
     rows: DataFrame,
@@ -19,6 +23,7 @@ def salted_join(
     how: str = "inner",
     *,
     salt: str,
+    counts: DataFrame | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of each hot key over several tasks.
@@ -27,14 +32,15 @@ def salted_join(
     gets shards in proportion to its rows, and only its ``lookup`` rows are repeated. Just the
     list of hot keys is broadcast, and it holds ``MAX_HOT_KEYS`` at most; every other key joins
     in one shard. The result is that of a plain ``inner`` or ``left`` join.
+
+    ``counts`` saves a pass over ``rows`` where each key's ``count`` is roughly known already.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     keys = list(keys)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
     hot = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {rows_per_shard}")
+        counts.where(f"count > {rows_per_shard}")
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"least(ceil(count / {rows_per_shard}), {MAX_SHARDS}) AS _shards")

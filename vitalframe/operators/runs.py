@@ -58,10 +58,17 @@ def flagged_runs(
         return f"{same} AND {start} - lag({end}) OVER ({series}) <= INTERVAL {gap_minutes} MINUTES"
 
     in_hour = f"PARTITION BY {', '.join(keys)}, _hour ORDER BY ts"
-    hours = samples.withColumns(derived(_hour=clock.slot("ts", 60)))
-    hours = hours.withColumns(derived(next_ts=f"lead(ts) OVER ({in_hour})"))
+    neighbours = derived(
+        next_ts=f"lead(ts) OVER ({in_hour})", _follows=follows(in_hour, "ts", "ts")
+    )
+    # Of the unflagged samples, only those that open or close an hour are needed from here on.
+    telling = (
+        samples.withColumns(derived(_hour=clock.slot("ts", 60)))
+        .withColumns(neighbours)
+        .where(f"{flag} OR _follows IS NULL OR next_ts IS NULL")
+    )
     pieces = (
-        _number_runs(hours, in_hour, follows(in_hour, "ts", "ts"), "_piece")
+        _number_runs(telling, in_hour, "_follows", "_piece")
         .groupBy(*keys, "_hour", "_piece", flag)
         .agg(
             *named(start_ts="min(ts)", end_ts="max(ts)", samples="count(1)"),

@@ -95,6 +95,10 @@ class AlertStore:
             ),
         )
 
+    def notifications(self, number: int) -> DataFrame:
+        """What users should be told after a refresh: its outcome less the unchanged alerts."""
+        return self.outcome(number).where("status <> 'unchanged'")
+
 
 class BaselineStore:
     """The hourly baselines of a report feed, in one folder per date."""

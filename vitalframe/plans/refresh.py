@@ -8,6 +8,7 @@ begins, so a load that was stopped resumes where it was.
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.functions import derived, named
+from vitalframe.operators.joins import INPUT_SPLIT, salted_join
 from vitalframe.schemas import (
     BOOLEAN,
     DAILY_TIER,
@@ -73,14 +74,16 @@ class IncrementalMinuteTier:
 
     def _propagate(self, load: int) -> None:
         self.index.upsert(load, self._hours_to_read(load))
-        hours = self.index.written_by(load)
-        samples_by_date = dict(hours.groupBy("local_date").sum("samples").collect())
+        hours = self.index.written_by(load).selectExpr(*USER_HOUR, "rewritten", "samples AS count")
+        rows_by_date = dict(hours.groupBy("local_date").sum("count").collect())
+        raw = on_dates(rows_by_date)(self.raw.read())
+        nearby = salted_join(raw, hours, USER_HOUR, salt=INPUT_SPLIT, counts=hours)
 
         # Stretches of hours that are not adjacent get cleaned as if they were. That only
         # touches their outermost rows, which serve as context and are not rewritten.
-        nearby = _within(on_dates(samples_by_date)(self.raw.read()), hours)
-        cleaned = clean(nearby, self.settings, row_count=sum(samples_by_date.values()))
-        self.minute.upsert(load, _within(cleaned, hours.where("rewritten")))
+        row_count = sum(rows_by_date.values())
+        cleaned = clean(nearby, self.settings, keep=["rewritten"], row_count=row_count)
+        self.minute.upsert(load, cleaned.where("rewritten"))
 
     def _hours_to_read(self, load: int) -> DataFrame:
         """The hours that a load makes ``rewritten``, and the hours needed as their context."""
@@ -162,8 +165,3 @@ class IncrementalTiers(IncrementalMinuteTier):
             .withColumns(derived(changed="max(changed) OVER (PARTITION BY user_id, local_date)"))
             .where("changed")
         )
-
-
-def _within(minutes: DataFrame, hours: DataFrame) -> DataFrame:
-    """The rows of the given hours. ``hours`` is a plain scan, so Spark can split a hot one."""
-    return minutes.join(hours, list(USER_HOUR), "left_semi")

@@ -2,7 +2,9 @@
 
 from vitalframe.alerts.duckdb_sql import ALERTS, PRIORITY, latest_slopes, printed
 from vitalframe.tiers.duckdb_sql import (
+    DAILY_TIER,
     DAYS,
+    HOURLY_TIER,
     HOURS,
     WEEK_WINDOW,
     half_even,
@@ -31,20 +33,24 @@ SELECT user_id, row_number() OVER (ORDER BY user_id) AS position
 FROM (SELECT DISTINCT user_id FROM daily_feed)
 """
 
-SNAPSHOTS = f"""
+
+def _snapshots(days: str) -> str:
+    return f"""
 SELECT user_id, local_date AS last_updated, avg_hr AS avg_hr_today, avg_spo2 AS avg_spo2_today,
        total_steps AS total_steps_today, sleep_hrs AS sleep_hrs_last_night,
        trunc(avg(total_steps) OVER seven)::BIGINT AS seven_day_avg_steps,
        {rounded_mean("sleep_hrs", 2, "OVER seven")} AS seven_day_avg_sleep_hrs
-FROM ({_RANKED_DAYS})
+FROM ({days})
 WINDOW seven AS (PARTITION BY user_id ORDER BY local_date ROWS 6 PRECEDING)
-QUALIFY recency = 1
+QUALIFY local_date = max(local_date) OVER (PARTITION BY user_id)
 """
 
-SUMMARIES = f"""
+
+def _summaries(hours: str, days: str) -> str:
+    return f"""
 WITH baselines AS (
     SELECT user_id, local_date, local_hour, {rounded_mean("avg_hr", 1, "OVER week")} AS baseline
-    FROM ({HOURS})
+    FROM ({hours})
     WINDOW {WEEK_WINDOW}
     QUALIFY count(avg_hr) OVER week >= 24
 ), closing AS (
@@ -53,10 +59,15 @@ WITH baselines AS (
     GROUP BY ALL
 )
 SELECT user_id, {_SUMMARY_COLUMNS}
-FROM ({SNAPSHOTS})
+FROM ({_snapshots(days)})
 LEFT JOIN closing USING (user_id, last_updated)
 """
 
+
+SNAPSHOTS = _snapshots(DAYS)
+SUMMARIES = _summaries(HOURS, DAYS)
+SUMMARIES_OF_READINGS = _summaries(HOURLY_TIER, DAILY_TIER)
+
 PROFILES = f"""
 SELECT user_id, struct_pack({_SUMMARY_COLUMNS}) AS summary,
        coalesce(len(listed), 0) AS alert_count, coalesce(listed, []) AS alerts
@@ -151,6 +162,20 @@ JOIN ({_RANKED_DAYS}) USING (user_id)
 WHERE endpoint = 'daily' AND coalesce(max_days, 7) BETWEEN recency AND 30
 """
 
+PROFILE_ANSWERS = f"""
+SELECT request_id, profiles.*
+FROM api_requests
+JOIN ({PROFILES}) AS profiles USING (user_id)
+WHERE endpoint = 'profile' AND user_id <> ''
+"""
+
+TREND_ANSWERS = f"""
+SELECT request_id, trends.*
+FROM api_requests
+JOIN ({TRENDS}) AS trends USING (user_id)
+WHERE endpoint = 'trend' AND user_id <> ''
+"""
+
 CARDS = f"""
 WITH summaries AS ({SUMMARIES}), cards (user_id, card, value, unit, compare) AS (
     SELECT user_id, 'heart_rate', avg_hr_today, 'bpm', hr_baseline FROM summaries

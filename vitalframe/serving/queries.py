@@ -1,4 +1,4 @@
-"""The read service's and the dashboard's views of the reports in ``data_dir``."""
+"""The read service's and the dashboard's views of the tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,9 @@ from vitalframe.serving import dashboard, requests, users
 from vitalframe.sources.datasets import store
 from vitalframe.sources.folders import work_folder
 from vitalframe.sources.tables import read_table
+from vitalframe.tiers.cleaning import clean
 from vitalframe.tiers.feeds import read_days
+from vitalframe.tiers.rollups import daily_tier, hourly_tier
 
 
 def _known_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,11 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Figures.from_feeds(spark, data_dir).summaries()
 
 
+def readings_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary for wearers of minute devices, from their raw readings."""
+    return users.summaries(daily_tier(hourly_tier(clean(read_table(spark, data_dir, "readings")))))
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's summary with all their alerts nested in priority order."""
     figures = Figures.from_feeds(spark, data_dir).condensed()
@@ -69,6 +76,18 @@ def answer_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_days(asked, read_days(spark, data_dir))
 
 
+def answer_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary and all alerts for every valid request of a user's profile."""
+    asked = read_table(spark, data_dir, "api_requests")
+    return requests.answer_from_view(asked, "profile", user_profiles(spark, data_dir))
+
+
+def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slopes of the four metrics for every valid request of a user's trends."""
+    asked = read_table(spark, data_dir, "api_requests")
+    return requests.answer_from_view(asked, "trend", metric_trends(spark, data_dir))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's four headline cards."""
     return dashboard.cards(user_summary(spark, data_dir))

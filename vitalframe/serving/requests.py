@@ -5,6 +5,7 @@ draw most requests, so that last join is salted.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalframe.alerts.listing import (
     DEFAULT_PAGE_SIZE,
@@ -72,6 +73,13 @@ def answer_summaries(requests: DataFrame, user_summaries: DataFrame) -> DataFram
     )
 
 
+def answer_from_view(requests: DataFrame, endpoint: str, view: DataFrame) -> DataFrame:
+    """Answer each request to an endpoint that takes only a user with that user's rows of a view."""
+    asked = requests.where(F.col("endpoint") == endpoint).select("request_id", "user_id")
+    answers = salted_join(asked.where("user_id <> ''"), view, ["user_id"], salt="request_id")
+    return answers.select("request_id", *view.columns)
+
+
 def answer_days(requests: DataFrame, days: DataFrame) -> DataFrame:
     """Answer each valid ``daily`` request with its user's newest days, one row each."""
     asked = requests.where(f"endpoint = 'daily' AND {_VALID_DAY_COUNT}").selectExpr(

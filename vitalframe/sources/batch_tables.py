@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitalframe.functions import derived, named
+from vitalframe.operators.joins import INPUT_SPLIT, salted_join
 from vitalframe.schemas import BOOLEAN, LONG, struct
 from vitalframe.sources.datasets import Dataset
 from vitalframe.sources.folders import Folder
@@ -148,8 +149,10 @@ class GroupedTable(KeyedTable):
     """A table with any number of rows per key, which a batch replaces together."""
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*self.key).agg(*named(batch="max(batch)"))
-        return rows.join(newest, [*self.key, "batch"], "left_semi")
+        version = [*self.key, "batch"]
+        counts = rows.groupBy(*version).count()
+        newest = counts.groupBy(*self.key).agg(*named(batch="max(batch)"))
+        return salted_join(rows, newest, version, salt=INPUT_SPLIT, counts=counts)
 
 
 def matching(rows: DataFrame, *columns: str) -> Scope:

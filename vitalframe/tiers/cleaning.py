@@ -1,11 +1,13 @@
 """The minute tier: fill short sensor gaps, smooth heart rate, then clamp to plausible ranges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from vitalframe.functions import derived, named
 from vitalframe.functions.values import clamp, median_of
 from vitalframe.operators.series import over_series
-from vitalframe.schemas import SAMPLES, conform
+from vitalframe.schemas import SAMPLES, conform, struct
 from vitalframe.settings import DEFAULTS, Settings
 
 # Readings of one moment are ordered by their values, so input order never matters.
@@ -18,13 +20,28 @@ ACTIVE_PERIOD_HOURS = (7, 8, 9, 17, 18, 19)
 
 def forward_fill(value: str, series: str, rows: int) -> str:
     """``value``, or else the nearest non-null one up to ``rows`` rows before."""
-    return f"last({value}) IGNORE NULLS OVER ({series} ROWS {rows} PRECEDING)"
+    nearest = f"last({value}) IGNORE NULLS OVER ({series} ROWS UNBOUNDED PRECEDING)"
+    return f"IF({_any_value(value, series, -rows, 0)}, {nearest}, NULL)"
 
 
 def backward_fill(value: str, series: str, rows: int) -> str:
     """``value``, or else the nearest non-null one up to ``rows`` rows after."""
-    frame = f"ROWS BETWEEN CURRENT ROW AND {rows} FOLLOWING"
-    return f"first({value}) IGNORE NULLS OVER ({series} {frame})"
+    nearest = f"lead({value}) IGNORE NULLS OVER ({series})"
+    return f"coalesce({value}, IF({_any_value(value, series, 1, rows)}, {nearest}, NULL))"
+
+
+def _any_value(value: str, series: str, first: int, last: int) -> str:
+    """Whether a value is non-null between two row offsets, both included.
+
+    Two running counts cost less than one sliding frame, which Spark scans anew for every row.
+    """
+
+    def count_to(offset: int) -> str:
+        end = f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end if offset else 'CURRENT ROW'}"
+        return f"count({value}) OVER ({series} {frame})"
+
+    return f"{count_to(last)} > {count_to(first - 1)}"
 
 
 def with_rolling_median(
@@ -51,6 +68,7 @@ def cleaning_stages(
     readings: DataFrame,
     settings: Settings = DEFAULTS,
     *,
+    keep: Sequence[str] = (),
     row_count: int | None = None,
     block_rows: int | None = None,
 ) -> DataFrame:
@@ -58,7 +76,8 @@ def cleaning_stages(
 
     The stages of a sensor are the columns ``<sensor>_forward``, ``_filled``, ``_smoothed`` and
     ``_clean``. Only heart rate is really smoothed: one low oxygen sample is worth an alert.
-    ``row_count`` and ``block_rows`` are passed on to ``over_series``.
+    ``keep`` names further columns to carry along; ``row_count`` and ``block_rows`` are passed on
+    to ``over_series``.
     """
 
     def fill_and_smooth(rows: DataFrame, series: str) -> DataFrame:
@@ -79,9 +98,9 @@ def cleaning_stages(
         )
 
     smoothed = over_series(
-        conform(readings, SAMPLES, "readings"),
+        conform(readings, struct(SAMPLES, (readings.schema[name] for name in keep)), "readings"),
         "user_id",
-        READING_ORDER,
+        [*READING_ORDER, *keep],
         settings.cleaning_reach,
         fill_and_smooth,
         row_count=row_count,
@@ -101,13 +120,16 @@ def clean(
     readings: DataFrame,
     settings: Settings = DEFAULTS,
     *,
+    keep: Sequence[str] = (),
     row_count: int | None = None,
     block_rows: int | None = None,
 ) -> DataFrame:
     """The minute tier: one cleaned row per reading, repeats included, with calendar fields."""
-    stages = cleaning_stages(readings, settings, row_count=row_count, block_rows=block_rows)
+    stages = cleaning_stages(
+        readings, settings, keep=keep, row_count=row_count, block_rows=block_rows
+    )
     values = named(heart_rate="heart_rate_clean", spo2="spo2_clean", steps="steps_clean")
-    return with_calendar(stages.select("user_id", "ts", *values, "is_sleep"))
+    return with_calendar(stages.select("user_id", "ts", *values, "is_sleep", *keep))
 
 
 def with_day_periods(readings: DataFrame) -> DataFrame:
