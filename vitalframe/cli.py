@@ -162,8 +162,15 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a folder of input tables, and write its result."""
-    result = named_queries()[args.name](spark, args.input)
+    """Run a named query on a folder of input tables, and write its result and any model."""
+    query = named_queries()[args.name]
+    accepted = inspect.signature(query).parameters
+    options = {"folder": f"{args.output}/{args.name}_model"} if "folder" in accepted else {}
+    if args.cutoff:
+        if "cutoff" not in accepted:
+            raise ValueError(f"{args.name} takes no cutoff")
+        options["cutoff"] = args.cutoff
+    result = query(spark, args.input, **options)
     Dataset(spark, f"{args.output}/{args.name}", result.schema, args.format).write(result)
 
 
@@ -262,4 +269,5 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, target, stored_as)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="a model learns from before it")
     return parser

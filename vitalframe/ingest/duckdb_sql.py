@@ -16,7 +16,7 @@ _NAMED_FIELDS = ", ".join(
     f"coalesce(fields[list_position(names, '{name}')], '') AS {name}_text" for name in _COLUMNS
 )
 
-_JUDGED_LINES = rf"""
+JUDGED_LINES = rf"""
 WITH headers AS (
     SELECT file_id, regexp_replace(line_text, '^\x{{FEFF}}', '') AS header
     FROM upload_lines
@@ -47,25 +47,20 @@ SELECT *, CASE
 FROM picked
 """
 
-_READING = """
+READING_COLUMNS = """
     user_id_text AS user_id, try_cast(timestamp_text AS TIMESTAMP) AS ts,
     try_cast(nullif(heart_rate_text, 'NaN') AS DOUBLE) AS heart_rate,
     try_cast(nullif(spo2_text, 'NaN') AS DOUBLE) AS spo2,
     try_cast(steps_text AS BIGINT) AS steps, try_cast(is_sleep_text AS INT) AS is_sleep
 """
 
-STANDARD_READINGS = f"""
-SELECT {_READING} FROM ({_JUDGED_LINES})
-WHERE outcome = 'accepted' AND header = '{",".join(_COLUMNS)}'
-"""
-
 READINGS_BY_NAME = f"""
-SELECT file_id, line_no, {_READING} FROM ({_JUDGED_LINES}) WHERE outcome = 'accepted'
+SELECT file_id, line_no, {READING_COLUMNS} FROM ({JUDGED_LINES}) WHERE outcome = 'accepted'
 """
 
 QUARANTINE = f"""
 SELECT file_id, line_no, line_text, coalesce(outcome, 'bad_header') AS reason
-FROM ({_JUDGED_LINES})
+FROM ({JUDGED_LINES})
 WHERE NOT usable OR outcome <> 'accepted'
 """
 
@@ -81,6 +76,6 @@ SELECT file_id,
        count(*) FILTER (outcome = 'bad_key') AS bad_key,
        count(*) FILTER (outcome = 'bad_value') AS bad_value,
        count(*) FILTER (outcome = 'accepted') AS accepted
-FROM ({_JUDGED_LINES})
+FROM ({JUDGED_LINES})
 GROUP BY file_id, names, usable
 """

@@ -51,20 +51,13 @@ def score_unusual_hours(hours: DataFrame, verdicts: DataFrame, folder: str) -> m
     """
     rows = departures(hours)
     count, centre, covariance = _fit_gaussian(rows)
-    model = models.store_model(
-        rows.sparkSession,
-        f"{folder}/model",
-        features=_DEPARTURES,
-        centre=centre,
-        axes=_unexplained_axes(covariance).tolist(),
-    )
+    axes = _unexplained_axes(covariance).tolist()
+    models.save_model(rows.sparkSession, folder, features=_DEPARTURES, centre=centre, axes=axes)
 
+    model = models.load_model(rows.sparkSession, folder)
     centred = [f"({name} - {at!r}D)" for name, at in zip(model.features, model.centre, strict=True)]
     score = " + ".join(f"power({models.weighted_sum(axis, centred)}, 2)" for axis in model.axes)
-    scores = rows.select(*USER_HOUR, *named(score=score))
-    ranked = with_position(scores, [F.desc("score"), *USER_HOUR])
-    flagged = -(-count * FLAGGED_PERCENT // 100)
-    scored = ranked.selectExpr(*USER_HOUR, "score", f"position <= {flagged} AS flagged")
+    scored = _flag_highest(rows.select(*USER_HOUR, *named(score=score)), count)
 
     squashed = f"score / (score + {len(_VITALS)})"
     quality = _quality(scored, verdicts, squashed)
@@ -82,7 +75,8 @@ def classify_hours(
     earlier = f"local_date < DATE '{cutoff.isoformat()}'"
 
     examples = rows.join(_tallied(verdicts.where(earlier)), list(USER_HOUR))
-    probability = models.fit_classifier(examples, [*_DEPARTURES, *inputs], f"{folder}/model")
+    models.fit_classifier(examples, [*_DEPARTURES, *inputs], folder)
+    probability = models.stored_probability(rows.sparkSession, folder)
     scored = rows.where(f"NOT {earlier}").select(*USER_HOUR, *named(probability=probability))
 
     quality = _quality(scored, verdicts, "probability")
@@ -90,6 +84,20 @@ def classify_hours(
     return models.Scored(scored, quality)
 
 
+def _flag_highest(scores: DataFrame, count: int) -> DataFrame:
+    """Flag exactly the top share of ``count`` rows, rounded up, ties going to the lowest key.
+
+    A quantile sketch gives a score that the top share is sure to reach, so only the few rows
+    above it are sorted.
+    """
+    share = FLAGGED_PERCENT / 100
+    (floor,) = scores.approxQuantile("score", [1 - 2 * share], share / 2) or [0.0]
+    ranked = with_position(scores.where(F.col("score") >= floor), [F.desc("score"), *USER_HOUR])
+    in_top = f"(position - 1) * 100 < {count * FLAGGED_PERCENT} AS flagged"
+    others = scores.where(F.col("score") < floor).selectExpr("*", "false AS flagged")
+    return ranked.selectExpr(*scores.columns, in_top).unionByName(others)
+
+
 def _tallied(verdicts: DataFrame) -> DataFrame:
     """At most two rows per hour, however many verdicts name it: a ``label`` and its ``weight``."""
     decided = verdicts.where("is_anomaly IN (0, 1)")

@@ -150,8 +150,8 @@ def low_activity_risk(
             ),
         )
     )
-    examples = rows.where("label IS NOT NULL")
-    risk = models.fit_classifier(examples, list(_STEP_MEMORIES), f"{folder}/model")
+    models.fit_classifier(rows.where("label IS NOT NULL"), list(_STEP_MEMORIES), folder)
+    risk = models.stored_probability(rows.sparkSession, folder)
     scored = rows.where(f"NOT {earlier}").select(*USER_DAY, "outcome", *named(risk=risk))
 
     quality = models.area_under_curve(scored, "risk", "outcome")

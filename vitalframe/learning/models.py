@@ -25,10 +25,14 @@ class Scored(NamedTuple):
     quality: float | None
 
 
-def store_model(spark: SparkSession, path: str, **parameters: object) -> Row:
-    """Write a model's parameters, and return them as read back."""
-    table = pa.Table.from_pylist([parameters])
-    return store(spark.createDataFrame(table), path).first()
+def save_model(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Write a model's parameters to ``<folder>/model``, replacing an earlier model."""
+    store(spark.createDataFrame(pa.Table.from_pylist([parameters])), f"{folder}/model")
+
+
+def load_model(spark: SparkSession, folder: str) -> Row:
+    """The parameters that ``save_model`` wrote."""
+    return spark.read.parquet(f"{folder}/model").first()
 
 
 def literal_array(values: Iterable[float]) -> str:
@@ -47,8 +51,8 @@ def as_features(array: str) -> Column:
     return array_to_vector(F.expr(array)).alias("features")
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], path: str) -> str:
-    """Fit and store a logistic regression; return the stored model's probability expression.
+def fit_classifier(examples: DataFrame, features: Sequence[str], folder: str) -> None:
+    """Fit a logistic regression, and store it in ``folder``.
 
     ``examples`` has the non-null ``features``, a 0/1 ``label`` and a ``weight``. Without examples
     of both labels, the model is the smoothed share of ones.
@@ -64,9 +68,14 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], path: str) -> s
     else:
         intercept, weights = float(np.log((ones + 1) / (zeros + 1))), [0.0] * len(features)
 
-    model = store_model(
-        examples.sparkSession, path, features=list(features), weights=weights, intercept=intercept
+    save_model(
+        examples.sparkSession, folder, features=list(features), weights=weights, intercept=intercept
     )
+
+
+def stored_probability(spark: SparkSession, folder: str) -> str:
+    """The expression that turns a row's features into the stored classifier's probability."""
+    model = load_model(spark, folder)
     log_odds = weighted_sum([model.intercept, *model.weights], ["1", *model.features])
     return f"1 / (1 + exp(-{log_odds}))"
 

@@ -1,6 +1,7 @@
-"""The models trained on the tables in ``data_dir``, each stored in a work folder of its own.
+"""The models trained on the tables in ``data_dir``.
 
-The day that parts past from future is an argument, and defaults to the weeks of spring 2025.
+A model is stored in ``folder``, or else in a work folder of its own. The ``cutoff`` that parts
+past from future defaults to the weeks of spring 2025.
 """
 
 from datetime import date
@@ -16,53 +17,63 @@ LAST_WEEK = date(2025, 3, 31)
 LAST_TWO_WEEKS = date(2025, 3, 24)
 
 
-def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_anomaly_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """How unusual every reported hour is across all measures, learned without labels."""
+    folder = folder or work_folder(spark, "unusual")
     hours, verdicts = read_hours(spark, data_dir), read_table(spark, data_dir, "hour_labels")
-    return anomalies.score_unusual_hours(hours, verdicts, work_folder(spark, "unusual")).rows
+    return anomalies.score_unusual_hours(hours, verdicts, folder).rows
 
 
 def anomaly_classifier(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS, folder: str | None = None
 ) -> DataFrame:
     """The chance that each hour from ``cutoff`` on is a health episode, from earlier verdicts."""
+    folder = folder or work_folder(spark, "episodes")
     hours, verdicts = read_hours(spark, data_dir), read_table(spark, data_dir, "hour_labels")
-    return anomalies.classify_hours(hours, verdicts, cutoff, work_folder(spark, "episodes")).rows
+    return anomalies.classify_hours(hours, verdicts, cutoff, folder).rows
 
 
-def sequence_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_anomaly_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """How unusual the course of heart rate is in every well-covered half hour."""
-    readings = read_table(spark, data_dir, "readings")
-    return shapes.score_half_hours(readings, work_folder(spark, "shapes"))
+    folder = folder or work_folder(spark, "shapes")
+    return shapes.score_half_hours(read_table(spark, data_dir, "readings"), folder)
 
 
-def sleep_classifier(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:
+def sleep_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK, folder: str | None = None
+) -> DataFrame:
     """The chance of sleep for every reading that has no flag or dates from ``cutoff`` on."""
-    readings = read_table(spark, data_dir, "readings")
-    return sleep.detect_sleep(readings, cutoff, work_folder(spark, "sleep")).rows
+    folder = folder or work_folder(spark, "sleep")
+    return sleep.detect_sleep(read_table(spark, data_dir, "readings"), cutoff, folder).rows
 
 
 def forecast_daily_metrics(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK, folder: str | None = None
 ) -> DataFrame:
     """Every user's heart rate, oxygen, steps and sleep for the week from ``cutoff`` on."""
-    folder = work_folder(spark, "forecasts")
+    folder = folder or work_folder(spark, "forecasts")
     return forecasts.forecast_week(read_days(spark, data_dir), cutoff, folder).rows
 
 
 def predict_low_activity(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS, folder: str | None = None
 ) -> DataFrame:
     """For every user and day from ``cutoff`` on, the risk that the coming week is inactive."""
-    folder = work_folder(spark, "activity")
+    folder = folder or work_folder(spark, "activity")
     return forecasts.low_activity_risk(read_days(spark, data_dir), cutoff, folder).rows
 
 
-def wearer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def wearer_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every user's peer group by heart rate, activity and sleep."""
-    return peers.group_peers(read_days(spark, data_dir), work_folder(spark, "peers"))
+    folder = folder or work_folder(spark, "peers")
+    return peers.group_peers(read_days(spark, data_dir), folder)
 
 
-def federated_hr_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def federated_hr_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The shared heart-rate model and its error after each round of federated averaging."""
-    return federated.train_shared_model(read_hours(spark, data_dir), work_folder(spark, "shared"))
+    folder = folder or work_folder(spark, "shared")
+    return federated.train_shared_model(read_hours(spark, data_dir), folder)

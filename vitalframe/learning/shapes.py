@@ -49,9 +49,9 @@ def score_half_hours(readings: DataFrame, folder: str, settings: Settings = DEFA
     """Learn the principal shapes, and ``score`` each half hour by its mean squared error."""
     windows = materialize(half_hours(readings, settings))
     windows = windows.withColumns(derived(filled=_per_minute("coalesce(course[{}], 0)")))
-    shapes = _principal_shapes(windows).tolist()
-    model = models.store_model(windows.sparkSession, f"{folder}/model", shapes=shapes)
+    models.save_model(windows.sparkSession, folder, shapes=_principal_shapes(windows).tolist())
 
+    model = models.load_model(windows.sparkSession, folder)
     by_shape = ", ".join(map(models.literal_array, model.shapes))
     by_minute = ", ".join(map(models.literal_array, np.transpose(model.shapes)))
     errors = f"zip_with(course, array({by_minute}), (rate, at) -> rate - {_dot('at', 'shares')})"

@@ -69,7 +69,8 @@ def detect_sleep(
         .selectExpr("*", "stack(2, 1, asleep, 0, awake) AS (label, weight)")
         .where("weight > 0")
     )
-    probability = models.fit_classifier(examples, list(_FEATURES), f"{folder}/model")
+    models.fit_classifier(examples, list(_FEATURES), folder)
+    probability = models.stored_probability(readings.sparkSession, folder)
     scored = described.withColumns(derived(sleep_probability=probability))
 
     agreeing = "sum(IF(sleep_probability >= 0.5, asleep, awake))"

@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named
+from vitalframe.sources.folders import materialize
 
-MIN_BLOCK_ROWS = 100_000
+# Several blocks share a shuffle partition, so that hashing balances them.
 BLOCKS_PER_PARTITION = 4
+MIN_BLOCK_ROWS = 100_000
+AMPLE_BLOCK_ROWS = 10_000_000
 
 # These three bound what is collected and broadcast, whatever the size of the table: the sample
 # has about MAX_BLOCKS * SAMPLES_PER_BLOCK rows, one in SAMPLES_PER_BLOCK of them becomes a cut,
@@ -28,6 +31,8 @@ MAX_BLOCKS = 65_536
 SAMPLES_PER_BLOCK = 128
 CROWDED_SAMPLES = 12
 
+_MAX_COPIES_PER_PIECE = 1_000_000
+
 
 class _Marks(NamedTuple):
     """Per long series, its sorted ``_cuts`` and its ``_crowded`` rows."""
@@ -85,8 +90,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _block_rows(rows: DataFrame, row_count: int) -> int:
-    blocks = min(BLOCKS_PER_PARTITION * _shuffle_partitions(rows), MAX_BLOCKS)
-    return max(MIN_BLOCK_ROWS, row_count // blocks)
+    wanted = max(BLOCKS_PER_PARTITION * _shuffle_partitions(rows), row_count // AMPLE_BLOCK_ROWS)
+    return max(MIN_BLOCK_ROWS, row_count // min(wanted, MAX_BLOCKS))
 
 
 def _find_marks(
@@ -155,11 +160,10 @@ def _number_copies(
     """
     crowded = F.broadcast(marks.per_key.selectExpr(key, "explode(_crowded) AS _place"))
     placed = rows.withColumns(derived(_place=_place(order)))
-    piece = min(block_rows, 1_000_000)
+    piece = min(block_rows, _MAX_COPIES_PER_PIECE)
+    counted = placed.join(crowded, [key, "_place"], "left_semi").groupBy(key, *order).count()
     numbered = (
-        placed.join(crowded, [key, "_place"], "left_semi")
-        .groupBy(key, *order)
-        .count()
+        materialize(counted)
         .selectExpr("*", f"explode(sequence(1, count, {piece})) AS _first")
         .repartition(_shuffle_partitions(rows), key, *order, "_first")
         .selectExpr(
