@@ -17,16 +17,21 @@ from vitalframe.schemas import BOOLEAN, LONG, STRING, WALL_CLOCK, struct
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keep small data in many partitions, as large data would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
+def as_if_large(spark):
+    """Shuffle small data and keep it in many partitions, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield spark
-    spark.conf.unset(setting)
+    for name in settings:
+        spark.conf.unset(name)
 
 
-def test_positions_run_through_all_partitions(uncoalesced):
-    numbered = with_position(uncoalesced.range(5000).repartition(7), [F.desc("id")])
+def test_positions_run_through_all_partitions(as_if_large):
+    numbered = with_position(as_if_large.range(5000).repartition(7), [F.desc("id")])
     assert numbered.rdd.getNumPartitions() > 1
     assert tuples(numbered, "position", "id") == [(n + 1, 4999 - n) for n in range(5000)]
 
@@ -40,10 +45,18 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 10 THEN id % 301 END AS key"
     rows = spark.range(4000).selectExpr("id", key)
     lookup = spark.range(250).selectExpr("id % 200 AS key", "id AS found")
-    joined = salted_join(rows, lookup, ["key"], how, salt="id", rows_per_shard=100)
+    joined = salted_join(rows, lookup, ["key"], how, rows_per_shard=100)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(as_if_large):
+    rows = as_if_large.range(0, 8000, numPartitions=40).selectExpr("0L AS key")
+    joined = salted_join(rows, as_if_large.range(9).toDF("key"), ["key"], rows_per_shard=100)
+    rows_per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 8000
+    assert max(rows_per_task) < 8000 / 3
+
+
 def test_flagged_runs_cross_hours_and_end_at_gaps(spark):
     chance = random.Random(3)
     rows, at = [], 0

@@ -18,7 +18,7 @@ from tests.support import (
     tuples,
 )
 from vitalframe.operators.changes import compare
-from vitalframe.schemas import DATE, LONG, SAMPLES, struct
+from vitalframe.schemas import DATE, LONG, SAMPLES, SchemaError, struct
 from vitalframe.sources import batch_tables
 from vitalframe.sources.batch_tables import GroupedTable, KeyedTable, on_dates
 from vitalframe.sources.datasets import FORMATS, Dataset
@@ -52,6 +52,11 @@ def test_a_folder_with_other_files_is_never_replaced(spark, folder):
     assert notes.read_text() == "keep"
 
 
+def test_rows_of_another_type_are_not_stored(spark, folder):
+    with pytest.raises(SchemaError, match="steps:string"):
+        Dataset(spark, folder, COUNTS).write(counts(spark).selectExpr("local_date", "'9' AS steps"))
+
+
 def test_batches_apply_once_and_in_order(spark, folder):
     table = KeyedTable(spark, folder, COUNTS, ["local_date"])
     assert table.read().count() == 0

@@ -6,6 +6,7 @@ from vitalframe.tiers.duckdb_sql import (
     HOURS,
     READINGS,
     WEEK_WINDOW,
+    count_so_far,
     half_even,
     hundredths,
     rounded_mean,
@@ -13,15 +14,13 @@ from vitalframe.tiers.duckdb_sql import (
 )
 
 SLEEP_SESSIONS = f"""
-WITH starts AS (
+WITH moments AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTES AS starts
     FROM (SELECT DISTINCT user_id, ts FROM readings WHERE is_sleep = 1)
 ), sessions AS (
     SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples,
            epoch_us(max(ts)) - epoch_us(min(ts)) AS span
-    FROM (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM starts
-    )
+    FROM (SELECT *, {count_so_far("starts")} AS n FROM moments)
     GROUP BY user_id, n
 )
 SELECT user_id, start_ts, end_ts, samples, {half_even("span", "3600000000", 2)} AS span_hrs,
@@ -59,7 +58,7 @@ WITH samples AS (
 )
 SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples, min(spo2) AS min_spo2,
        IF(min(spo2) < 90, 'critical', 'warning') AS severity
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM lows)
+FROM (SELECT *, {count_so_far("starts")} AS n FROM lows)
 GROUP BY user_id, n
 """
 

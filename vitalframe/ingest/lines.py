@@ -60,7 +60,7 @@ def judge_numbered_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:
     """Judge uploads that are kept as a table of ``file_id``, ``line_no`` and ``line_text``."""
     header = f"regexp_replace(line_text, '^{_BYTE_ORDER_MARK}', '') AS header"
     layouts = _with_layout(lines.where("line_no = 1").selectExpr("file_id", header), by_name)
-    return _judge(salted_join(lines, layouts, ["file_id"], "left", salt="line_no"))
+    return _judge(salted_join(lines, layouts, ["file_id"], "left"))
 
 
 def judge_file_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:

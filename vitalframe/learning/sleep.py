@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from vitalframe.functions import clock, derived, exact, named
 from vitalframe.functions.values import plausible
 from vitalframe.learning import models
-from vitalframe.operators.joins import INPUT_SPLIT, salted_join
+from vitalframe.operators.joins import salted_join
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.datasets import store
 
@@ -78,7 +78,9 @@ def detect_sleep(
     (agreement,) = later.selectExpr(f"try_divide({agreeing}, sum(asleep + awake))").first()
     log.info("Agreement with the later sleep flags: %s", agreement)
 
-    wanted = slotted.where(f"NOT {earlier} OR is_sleep IS NULL")
+    wanted = slotted.where(f"NOT {earlier} OR is_sleep IS NULL").select(
+        "user_id", "slot", "ts", "is_sleep"
+    )
     needed = scored.where("NOT is_earlier OR asleep + awake < count")
-    rows = salted_join(wanted, needed, ["user_id", "slot"], salt=INPUT_SPLIT, counts=needed)
+    rows = salted_join(wanted, needed, ["user_id", "slot"], counts=needed)
     return models.Scored(rows.select("user_id", "ts", "is_sleep", "sleep_probability"), agreement)

@@ -11,10 +11,6 @@ ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 10_000
 MAX_HOT_KEYS = 10_000
 
-# A salt for scanned rows without an id. It parts even exact copies, and a retried task, which
-# reads the same split, salts its rows the same way.
-INPUT_SPLIT = "spark_partition_id()"
-
 
 def salted_join(
     rows: DataFrame,
@@ -22,16 +18,17 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    salt: str,
     counts: DataFrame | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of each hot key over several tasks.
 
-    ``salt`` is an expression that differs between rows of one key, such as their id. A hot key
-    gets shards in proportion to its rows, and only its ``lookup`` rows are repeated. Just the
-    list of hot keys is broadcast, and it holds ``MAX_HOT_KEYS`` at most; every other key joins
-    in one shard. The result is that of a plain ``inner`` or ``left`` join.
+    A hot key gets shards in proportion to its rows, and only its ``lookup`` rows are repeated.
+    Just the list of hot keys is broadcast, and it holds ``MAX_HOT_KEYS`` at most; every other key
+    joins in one shard. The result is that of a plain ``inner`` or ``left`` join.
+
+    A row's shard follows from its values and its partition. Unlike a random salt, that is the
+    same when a task is retried, and exact copies from many partitions still do not meet.
 
     ``counts`` saves a pass over ``rows`` where each key's ``count`` is roughly known already.
     """
@@ -49,6 +46,8 @@ def salted_join(
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
         return side.join(hot, keys, "left").withColumns(derived(_shard=shard)).drop("_shards")
 
-    spread = with_shard(rows, f"pmod(xxhash64({salt}), coalesce(_shards, 1))")
+    salt = f"xxhash64({', '.join(rows.columns)}, _origin)"
+    marked = rows.withColumns(derived(_origin="spark_partition_id()"))
+    spread = with_shard(marked, f"IF(_shards IS NULL, 0, pmod({salt}, _shards))").drop("_origin")
     repeated = with_shard(lookup, "explode(sequence(0, coalesce(_shards, 1) - 1))")
     return spread.join(repeated, [*keys, "_shard"], how).drop("_shard")

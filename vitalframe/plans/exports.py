@@ -20,13 +20,13 @@ def export_readings(readings: DataFrame, folder: str) -> dict[str, Dataset]:
     """Write the readings as headed CSV: ``per_user`` in a folder for each, and ``combined``.
 
     Rows are spread by ranges of user and time, so a very large user is written by many tasks,
-    into files whose names sort in time order. The input split parts rows of one moment.
+    into files whose names sort in time order. Exact copies are parted by their input split.
     """
     spark = readings.sparkSession
     rows = conform(readings, SAMPLES, "readings").toDF(*CSV_COLUMNS)
     ordered = (
         rows.withColumns(derived(origin="spark_partition_id()"))
-        .repartitionByRange("user_id", "timestamp", "origin")
+        .repartitionByRange(*CSV_COLUMNS, "origin")
         .selectExpr(*CSV_COLUMNS, f"{USER_FOLDER} AS user")
         .sortWithinPartitions("user", "timestamp")
         .withColumns(derived(timestamp=text.iso_time("timestamp")))

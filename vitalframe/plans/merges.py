@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.functions import derived, named
+from vitalframe.functions import named
 from vitalframe.operators.changes import compare
 from vitalframe.schemas import (
     ALERT_KEY,
@@ -63,8 +63,7 @@ class ReportStore:
 
     def read(self) -> DataFrame:
         """The current reports, with the load that brought each as ``stored_in_load``."""
-        rows = self.table.read(with_batch=True)
-        return rows.withColumns(derived(stored_in_load="CAST(batch AS INT)")).drop("batch")
+        return self.table.read(with_batch=True).withColumnRenamed("batch", "stored_in_load")
 
 
 class AlertStore:

@@ -75,7 +75,7 @@ def incremental_tier_refresh(
     loads = split_by_arrival(read_table(spark, data_dir, "readings"), cuts)
     for number, load in enumerate(loads, start=1):
         tiers.apply(load, number)
-    return tiers.days_with_loads()
+    return _as_int(tiers.days_with_loads(), "first_load", "last_load")
 
 
 def upsert_daily_feed(
@@ -86,7 +86,7 @@ def upsert_daily_feed(
     loads = split_by_arrival(read_table(spark, data_dir, "daily_feed"), cuts)
     for number, load in enumerate(loads, start=1):
         reports.merge(load, number)
-    return reports.read()
+    return _as_int(reports.read(), "stored_in_load")
 
 
 def reconcile_alert_store(
@@ -113,3 +113,7 @@ def backfill_baselines(
     baselines.backfill(reports, first, last)
     backfilled = F.col("local_date").between(first.isoformat(), last.isoformat())
     return baselines.dataset.read().withColumn("backfilled", backfilled)
+
+
+def _as_int(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast("int") for name in names})

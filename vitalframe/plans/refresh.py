@@ -8,12 +8,11 @@ begins, so a load that was stopped resumes where it was.
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.functions import derived, named
-from vitalframe.operators.joins import INPUT_SPLIT, salted_join
+from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import (
     BOOLEAN,
     DAILY_TIER,
     HOURLY_TIER,
-    INT,
     LONG,
     MEASURES,
     MINUTE_TIER,
@@ -30,8 +29,9 @@ from vitalframe.sources.batch_tables import (
     GroupedTable,
     KeyedTable,
     matching,
-    on_dates,
+    on_dates_of,
 )
+from vitalframe.sources.folders import materialize
 from vitalframe.tiers.baselines import BY_HOUR, with_baselines
 from vitalframe.tiers.cleaning import clean, with_calendar
 from vitalframe.tiers.rollups import daily_tier, roll_up_hours
@@ -39,8 +39,8 @@ from vitalframe.tiers.rollups import daily_tier, roll_up_hours
 _HOUR_INDEX = struct(
     [HOURLY_TIER[name] for name in USER_HOUR],
     samples=LONG,
-    first_load=INT,
-    last_load=INT,
+    first_load=LONG,
+    last_load=LONG,
     rewritten=BOOLEAN,
 )
 
@@ -74,23 +74,28 @@ class IncrementalMinuteTier:
 
     def _propagate(self, load: int) -> None:
         self.index.upsert(load, self._hours_to_read(load))
-        hours = self.index.written_by(load).selectExpr(*USER_HOUR, "rewritten", "samples AS count")
-        rows_by_date = dict(hours.groupBy("local_date").sum("count").collect())
-        raw = on_dates(rows_by_date)(self.raw.read())
-        nearby = salted_join(raw, hours, USER_HOUR, salt=INPUT_SPLIT, counts=hours)
+        arrived = self.raw.read([load]).selectExpr(*SAMPLES.names, "true AS rewritten")
+        nearby = arrived.unionByName(self._earlier_readings_near(load))
 
         # Stretches of hours that are not adjacent get cleaned as if they were. That only
         # touches their outermost rows, which serve as context and are not rewritten.
-        row_count = sum(rows_by_date.values())
-        cleaned = clean(nearby, self.settings, keep=["rewritten"], row_count=row_count)
+        cleaned = clean(nearby, self.settings, keep=["rewritten"])
         self.minute.upsert(load, cleaned.where("rewritten"))
 
+    def _earlier_readings_near(self, load: int) -> DataFrame:
+        """The readings of earlier loads in the hours that this load rewrites or needs."""
+        hours = self.index.written_by(load).where(f"first_load < {load}")
+        hours = hours.selectExpr(*USER_HOUR, "rewritten", "samples AS count")
+        earlier = on_dates_of(hours)(self.raw.read(n for n in self.raw.batches() if n < load))
+        near = salted_join(earlier, hours, USER_HOUR, counts=hours)
+        return materialize(near.selectExpr(*SAMPLES.names, "rewritten"))
+
     def _hours_to_read(self, load: int) -> DataFrame:
         """The hours that a load makes ``rewritten``, and the hours needed as their context."""
         arrived = (
             self.raw.read([load])
             .groupBy(*USER_HOUR)
-            .agg(*named(samples="count(1)", first_load=str(load), last_load=str(load)))
+            .agg(*named(samples="count(1)", first_load=f"{load}L", last_load=f"{load}L"))
         )
         hours = (
             self.index.read(matching(arrived, "user_id"))

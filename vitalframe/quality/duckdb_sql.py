@@ -1,6 +1,6 @@
 """The quality jobs stated as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from vitalframe.tiers.duckdb_sql import READINGS, filled
+from vitalframe.tiers.duckdb_sql import READINGS, count_so_far, filled
 
 FAULTS_PER_USER = f"""
 SELECT user_id, count(*) AS row_count,
@@ -56,9 +56,9 @@ WITH samples AS (
     FROM ({READINGS})
     GROUP BY user_id, ts
 ), islands AS (
-    SELECT *, count(*) FILTER (NOT missing) OVER series AS island, lead(ts) OVER series AS next_ts
+    SELECT *, {count_so_far("NOT missing", "user_id, sensor")} AS island,
+           lead(ts) OVER (PARTITION BY user_id, sensor ORDER BY ts) AS next_ts
     FROM samples
-    WINDOW series AS (PARTITION BY user_id, sensor ORDER BY ts)
 )
 SELECT user_id, sensor, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples,
        last(next_ts ORDER BY ts) AS recovered_ts

@@ -47,7 +47,7 @@ def check_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The ``status`` and ``reason`` of every request, given the distinct known ``users``."""
     known = users.selectExpr("user_id", "true AS known")
     return (
-        salted_join(requests, known, ["user_id"], "left", salt="request_id")
+        salted_join(requests.drop("severity", "alert_type"), known, ["user_id"], "left")
         .selectExpr("request_id", f"{_REASON} AS reason")
         .selectExpr("request_id", f"{_STATUS} AS status", "reason")
     )
@@ -59,9 +59,7 @@ def answer_summaries(requests: DataFrame, user_summaries: DataFrame) -> DataFram
     A request for everyone is answered by the stored summaries, so it gets only their number.
     """
     asked = requests.where("endpoint = 'summary'").select("request_id", "user_id")
-    found = salted_join(
-        asked, user_summaries.where("user_id <> ''"), ["user_id"], "left", salt="request_id"
-    )
+    found = salted_join(asked, user_summaries.where("user_id <> ''"), ["user_id"], "left")
     known = "last_updated IS NOT NULL"
     user_count = user_summaries.selectExpr("count(1)").scalar()
     return found.withColumn("user_count", user_count).selectExpr(
@@ -76,7 +74,7 @@ def answer_summaries(requests: DataFrame, user_summaries: DataFrame) -> DataFram
 def answer_from_view(requests: DataFrame, endpoint: str, view: DataFrame) -> DataFrame:
     """Answer each request to an endpoint that takes only a user with that user's rows of a view."""
     asked = requests.where(F.col("endpoint") == endpoint).select("request_id", "user_id")
-    answers = salted_join(asked.where("user_id <> ''"), view, ["user_id"], salt="request_id")
+    answers = salted_join(asked.where("user_id <> ''"), view, ["user_id"])
     return answers.select("request_id", *view.columns)
 
 
@@ -91,7 +89,7 @@ def answer_days(requests: DataFrame, days: DataFrame) -> DataFrame:
         .agg(*named(history=f"sort_array(collect_list(struct(recency, {', '.join(DAY_FIELDS)})))"))
     )
     return (
-        salted_join(asked, histories, ["user_id"], salt="request_id")
+        salted_join(asked, histories, ["user_id"])
         .selectExpr(
             "request_id",
             "user_id",
@@ -128,7 +126,7 @@ def answer_alerts(
         .join(_longest_pages(alerts, settings), _FILTERS, "left")
     )
     return (
-        salted_join(asked, answers, _FILTERS, salt="request_id")
+        salted_join(asked, answers, _FILTERS)
         .selectExpr(
             "request_id", "total", "posexplode_outer(slice(page, 1, wanted)) AS (place, alert)"
         )

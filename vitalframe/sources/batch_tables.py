@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitalframe.functions import derived, named
-from vitalframe.operators.joins import INPUT_SPLIT, salted_join
+from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import BOOLEAN, LONG, struct
 from vitalframe.sources.datasets import Dataset
 from vitalframe.sources.folders import Folder
@@ -152,7 +152,7 @@ class GroupedTable(KeyedTable):
         version = [*self.key, "batch"]
         counts = rows.groupBy(*version).count()
         newest = counts.groupBy(*self.key).agg(*named(batch="max(batch)"))
-        return salted_join(rows, newest, version, salt=INPUT_SPLIT, counts=counts)
+        return salted_join(rows, newest, version, counts=counts)
 
 
 def matching(rows: DataFrame, *columns: str) -> Scope:

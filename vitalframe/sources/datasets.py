@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitalframe.schemas import SchemaError
 from vitalframe.sources.folders import Folder
 
 # CSV gives back what was written: nothing is trimmed, quotes are doubled, and a quoted field may
@@ -65,9 +66,13 @@ class Dataset:
     def _save(self, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
         if Folder(self.spark, self.path).holds_foreign_files():
             raise FileExistsError(f"{self.path} holds files that are not earlier output")
+        rows = rows.selectExpr(*self.schema.names)
+        found, declared = rows.schema.simpleString(), self.schema.simpleString()
+        if found != declared:
+            raise SchemaError(f"{self.path} is declared as {declared}, but got {found}")
         options = FORMATS[self.file_format] | _WRITING | {"partitionOverwriteMode": overwrite}
-        writer = rows.selectExpr(*self.schema.names).write
-        writer.save(self.path, self.file_format, "overwrite", list(partition_by) or None, **options)
+        writer = rows.write.format(self.file_format).mode("overwrite").options(**options)
+        writer.save(self.path, partitionBy=list(partition_by) or None)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from vitalframe.tiers.duckdb_sql import (
     MINUTE_TIER,
     READINGS,
     clamped,
+    count_so_far,
 )
 
 _SAMPLE = "user_id, ts, heart_rate, spo2, steps, is_sleep"
@@ -42,15 +43,16 @@ WHERE spo2 < 93
 GROUP BY user_id, ts::DATE
 """
 
-WEAR_SESSIONS = """
-WITH starts AS (
-    SELECT user_id, ts,
+WEAR_SESSIONS = f"""
+WITH moments AS (
+    SELECT user_id, ts, count(*) AS copies,
            ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTES AS starts
     FROM readings
+    GROUP BY user_id, ts
 )
-SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples,
+SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, sum(copies)::BIGINT AS samples,
        lead(min(ts)) OVER (PARTITION BY user_id ORDER BY n) AS next_start_ts
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM starts)
+FROM (SELECT *, {count_so_far("starts")} AS n FROM moments)
 GROUP BY user_id, n
 """
 

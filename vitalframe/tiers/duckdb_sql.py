@@ -35,6 +35,12 @@ def clamped(value: str, low: int, high: int) -> str:
     return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
+def count_so_far(condition: str, series: str = "user_id") -> str:
+    """How many rows of a series have met a condition, up to and including this one by ``ts``."""
+    frame = f"PARTITION BY {series} ORDER BY ts ROWS UNBOUNDED PRECEDING"
+    return f"sum(IF({condition}, 1, 0)) OVER ({frame})"
+
+
 def _without_nan(*columns: str) -> str:
     return ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in columns)
 
