@@ -8,6 +8,16 @@ import pytest
 from tests.odd_tables import write_odd_tables
 from vitalframe.session import start_session
 
+# Hundreds of tiny jobs spend their time compiling and describing plans, not running them.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks in this zone skip an hour on 2025-03-09, which must not move any reading.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            **QUICK_ON_SMALL_DATA,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

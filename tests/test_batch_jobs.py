@@ -28,6 +28,7 @@ from tests.support import (
     stopped_inside,
     tuples,
 )
+from vitalframe import Range, Settings
 from vitalframe.alerts.rules import daily_alerts
 from vitalframe.figures import Figures
 from vitalframe.plans import processing, queries
@@ -74,7 +75,7 @@ def test_large_tiers_get_a_folder_per_date(spark, folder, monkeypatch):
     assert tiers.unfinished() == []
 
 
-def test_a_restart_of_the_whole_run_reuses_finished_stages(spark, folder):
+def test_a_restart_reuses_finished_stages_unless_the_settings_differ(spark, folder):
     rows = readings(spark, heart_rate=[155] * 60 + [170] * 60, spo2=[92] * 120)
     with stopped_inside("/alerts"), pytest.raises(Stopped):
         run_end_to_end(rows, folder)
@@ -85,6 +86,9 @@ def test_a_restart_of_the_whole_run_reuses_finished_stages(spark, folder):
     assert pq.read_table(f"{folder}/alerts")["value"].to_pylist() == [170, 155, 92]
     assert column(insights.summaries.read(), "avg_hr_today") == [162.5]
 
+    run_end_to_end(rows, folder, Settings(heart_rate_range=Range(30, 140)))
+    assert column(insights.alerts.read(), "value") == [92]
+
 
 def test_exports_keep_users_apart_and_in_time_order(spark, folder):
     export_readings(readings(spark, *reading_rows("gone", steps=[1])), folder)

@@ -53,6 +53,7 @@ def test_views_print_json(spark, tiers, capsys, view, key, value):
         (["summary", "--user", "nobody"], "no daily data for user 'nobody'"),
         (["profile"], "needs --user"),
         (["alerts", "--limit", "0"], "from 1 to 500"),
+        (["daily", "--user", "ann", "--days", "31"], "from 1 to 30"),
         (["alerts", "--set", "spike=1"], "unknown setting"),
         (["alerts", "--set", "spike_hr=high"], "takes a number"),
     ],

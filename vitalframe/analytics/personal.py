@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vitalframe.functions import derived, exact, named
+from vitalframe.functions import derived, exact, named, once
 from vitalframe.functions.values import within
 from vitalframe.operators.moments import Moments, with_trailing_moments
 from vitalframe.operators.quantiles import quantiles
@@ -24,7 +24,7 @@ def deviating_hours(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     totals = with_trailing_moments(hours, BY_HOUR, settings.baseline_rows, *moments.values())
     deviating = " + ".join(f"IF(abs({score}) >= {settings.spike_z}, 1, 0)" for score in moments)
     scores = named(**{score: each.z_score for score, each in moments.items()})
-    scored = totals.select(*USER_HOUR, *scores).withColumns(derived(deviating=deviating))
+    scored = totals.select(*USER_HOUR, *scores).withColumns(derived(deviating=once(deviating)))
     return scored.where("deviating > 0")
 
 
@@ -90,13 +90,13 @@ def clipped_baselines(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     variance = f"coalesce(try_divide({spread}, m.n * (m.n - 1D)), 0)"
     kept = f"struct(m.n, m.total / (m.n * {scale}) AS mean, sqrt({variance}) / {scale} AS std)"
     return (
-        histograms.selectExpr("user_id", "hours", f"inline(array({settled}))")
-        .withColumns(derived(kept=_with_totals("bins", kept)))
+        histograms.withColumns(derived(settled=once(settled)))
+        .withColumns(derived(kept=_with_totals("settled.bins", kept)))
         .selectExpr(
             "user_id",
             "hours",
             "kept.n AS kept_hours",
-            "rounds",
+            "settled.rounds",
             "kept.mean AS robust_mean",
             "kept.std AS robust_std",
         )

@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.alerts.listing import DEFAULT_PAGE_SIZE, first_page
@@ -38,6 +39,7 @@ LIVE_JOBS = {
 _QUERY_PACKAGES = "ingest tiers alerts serving plans quality analytics streaming learning".split()
 
 Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -60,7 +62,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         args.settings = _settings(args.overrides)
         args.run(spark or start_session(), args)
-    except (ValueError, FileExistsError, users.UnknownUserError) as problem:
+    except (ValueError, FileExistsError, AnalysisException, users.UnknownUserError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
 
 
@@ -78,7 +80,9 @@ def _process(spark: SparkSession, args: Arguments) -> None:
 
 def _process_csv(spark: SparkSession, args: Arguments) -> None:
     """Build the three tiers from a folder of CSV uploads."""
-    processing.process_csv_folder(spark, args.input, args.output, args.settings, args.format)
+    processing.process_csv_folder(
+        spark, args.input, args.output, args.settings, args.format, args.by_name
+    )
 
 
 def _run_all(spark: SparkSession, args: Arguments) -> None:
@@ -184,6 +188,10 @@ def _figures(spark: SparkSession, args: Arguments) -> Figures:
     return Figures(tiers.hourly.read(), tiers.daily.read(), args.settings)
 
 
+def _location(text: str) -> str:
+    return text.rstrip("/") or text
+
+
 def _settings(overrides: Sequence[str]) -> Settings:
     changes = {}
     for override in overrides:
@@ -198,15 +206,16 @@ def _settings(overrides: Sequence[str]) -> Settings:
     return replace(DEFAULTS, **changes)
 
 
-def _parser() -> argparse.ArgumentParser:
-    def option(*names: str, **details: object) -> argparse.ArgumentParser:
-        shared = argparse.ArgumentParser(add_help=False)
+def _parser() -> Parser:
+    def option(*names: str, **details: object) -> Parser:
+        shared = Parser(add_help=False)
         shared.add_argument(*names, **details)
         return shared
 
-    source = option("--input", required=True, help="file or folder to read")
-    target = option("--output", required=True, help="folder to write below")
+    source = option("--input", type=_location, required=True, help="file or folder to read")
+    target = option("--output", type=_location, required=True, help="folder to write below")
     stored_as = option("--format", choices=list(FORMATS), default="parquet", help="of the output")
+    by_name = option("--by-name", action="store_true", help="accept any order of columns")
     numbered = option("--number", type=int, required=True, help="rises with every load or release")
     tuned = option(
         "--set",
@@ -223,22 +232,21 @@ def _parser() -> argparse.ArgumentParser:
         help="the input holds tiers of this format, tiers kept by refresh, or the report tables",
     )
 
-    parser = argparse.ArgumentParser(prog="vitalframe", description=__doc__)
+    parser = Parser(prog="vitalframe", description=__doc__)
     parser.set_defaults(overrides=[])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
+    def command(name: str, run: Callable, *shared: Parser) -> Parser:
         added = commands.add_parser(
             name, parents=[source, *shared], help=run.__doc__, description=run.__doc__
         )
         added.set_defaults(run=run)
         return added
 
-    ingest = command("ingest", _ingest, target)
-    ingest.add_argument("--by-name", action="store_true", help="accept any order of columns")
+    command("ingest", _ingest, target, by_name)
     process = command("process", _process, target, stored_as, tuned)
     process.add_argument("--if-missing", action="store_true", help="keep complete tiers")
-    process_csv = command("process-csv", _process_csv, target, tuned)
+    process_csv = command("process-csv", _process_csv, target, by_name, tuned)
     process_csv.add_argument("--format", choices=list(FORMATS), default="csv", help="of the output")
     command("insights", _insights, figures, target, stored_as, tuned)
     command("run-all", _run_all, target, stored_as, tuned)

@@ -18,3 +18,12 @@ def named(**expressions: str) -> list[Column]:
 def derived(**expressions: str) -> dict[str, Column]:
     """Columns for ``withColumns``, each named after its keyword."""
     return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def once(expression: str) -> str:
+    """``expression`` as the value of a column that Spark computes exactly once per row.
+
+    The optimiser copies a plain column's expression into every filter and lambda that uses it,
+    which is ruinous for a costly one. It leaves the output of a generator alone.
+    """
+    return f"explode(array({expression}))"

@@ -7,7 +7,7 @@ then gets one ``outcome``: ``header``, ``accepted``, or the first of the ``REASO
 
 from pyspark.sql import DataFrame
 
-from vitalframe.functions import derived, named
+from vitalframe.functions import derived, named, once
 from vitalframe.functions.csv_fields import matches, split_fields, unquote
 from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import LONG, SAMPLES, STRING, struct
@@ -131,9 +131,7 @@ def _judge(lines: DataFrame) -> DataFrame:
         lines.withColumns(derived(fields=f"IF(usable, {split_fields('line_text')}, NULL)"))
         .withColumns(derived(**fields))
         .withColumns(derived(**_VALUES))
-        # As a generator's output the outcome is computed once. A filter on a plain column would
-        # be pushed down with all the parsing above written out again for every test in it.
-        .withColumns(derived(outcome=f"explode(array({_OUTCOME}))"))
+        .withColumns(derived(outcome=once(_OUTCOME)))
         .selectExpr(
             "file_id",
             "line_no",

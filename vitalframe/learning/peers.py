@@ -22,39 +22,46 @@ def group_peers(days: DataFrame, folder: str, groups: int = PEER_GROUPS) -> Data
     Clusters are numbered by the heart rate of their centre.
     """
     means = named(**{name: exact.mean(value) for name, value in _HABITS.items()})
-    users = materialize(days.groupBy("user_id").agg(*means).dropna())
-    count, variety, *scales = users.selectExpr(
-        "count(1)",
-        f"approx_count_distinct(struct({', '.join(_HABITS)}))",
-        *(f"struct(avg({name}), stddev_pop({name}))" for name in _HABITS),
-    ).first()
-    point = [
-        f"(({name} - {mean!r}D) / {deviation!r}D)" if deviation else "0D"
-        for name, (mean, deviation) in zip(_HABITS, scales, strict=True)
-    ]
-    points = users.selectExpr("user_id", f"array({', '.join(point)}) AS point")
-
-    distances = [
-        " + ".join(f"power({axis} - {at!r}D, 2)" for axis, at in zip(point, centre, strict=True))
-        for centre in _find_centres(points, count, variety, groups) or [[0.0] * len(point)]
-    ]
-    nearest = ", ".join(f"struct({far} AS far, {n} AS cluster)" for n, far in enumerate(distances))
-    members = users.withColumns(derived(cluster=f"array_min(array({nearest})).cluster"))
+    users = _with_point(materialize(days.groupBy("user_id").agg(*means).dropna()))
+    nearest = _nearest(_find_centres(users, groups))
+    members = users.withColumns(derived(cluster=nearest)).drop("point")
 
     averages = named(users="count(1)", **{name: f"avg({name})" for name in _HABITS})
     store(members.groupBy("cluster").agg(*averages), f"{folder}/centres")
     return members
 
 
-def _find_centres(points: DataFrame, count: int, variety: int, groups: int) -> list[list[float]]:
-    """``variety`` estimates the distinct points. MLlib fails if they are fewer than the groups."""
+def _with_point(users: DataFrame) -> DataFrame:
+    """Add ``point``: the habits in deviations from everyone's mean, or 0 where all are equal."""
+    scales = users.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _HABITS))
+    axes = [
+        f"({name} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+        for name, (mean, deviation) in zip(_HABITS, scales.first(), strict=True)
+    ]
+    return users.withColumns(derived(point=f"array({', '.join(axes)})"))
+
+
+def _find_centres(users: DataFrame, groups: int) -> list[list[float]]:
+    count, variety = users.selectExpr("count(1)", "approx_count_distinct(point)").first()
+    # MLlib fails on fewer distinct points than groups. Each is then a centre of its own.
     if variety <= 2 * groups:
-        distinct = [row.point for row in points.select("point").distinct().take(groups + 1)]
+        distinct = [row.point for row in users.select("point").distinct().take(groups + 1)]
         if len(distinct) <= groups:
-            return sorted(distinct)
+            return sorted(distinct) or [[0.0] * len(_HABITS)]
 
     # The seeded start depends on how rows are laid out, so the layout is fixed by the data alone.
-    laid_out = points.repartition(math.ceil(count / _USERS_PER_TASK), "user_id")
+    laid_out = users.repartition(math.ceil(count / _USERS_PER_TASK), "user_id")
     vectors = laid_out.sortWithinPartitions("user_id").select(models.as_features("point"))
     fitted = KMeans(k=groups, seed=0, tol=0.005, maxIter=200).fit(vectors)
     return sorted(centre.tolist() for centre in fitted.clusterCenters())
+
+
+def _nearest(centres: list[list[float]]) -> str:
+    """The expression for the number of the centre nearest to ``point``."""
+
+    def candidate(number: int, centre: list[float]) -> str:
+        squares = (f"power(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
+        return f"struct({' + '.join(squares)} AS distance, {number} AS number)"
+
+    candidates = ", ".join(candidate(number, centre) for number, centre in enumerate(centres))
+    return f"array_min(array({candidates})).number"

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 
-from vitalframe.functions import clock, derived, exact, named
+from vitalframe.functions import clock, derived, exact, named, once
 from vitalframe.functions.values import within
 from vitalframe.learning import models
 from vitalframe.settings import DEFAULTS, Settings
@@ -57,8 +57,7 @@ def score_half_hours(readings: DataFrame, folder: str, settings: Settings = DEFA
     errors = f"zip_with(course, array({by_minute}), (rate, at) -> rate - {_dot('at', 'shares')})"
     squared = f"aggregate({errors}, 0D, (total, error) -> total + coalesce(error * error, 0))"
     shares = f"transform(array({by_shape}), shape -> {_dot('shape', 'filled')})"
-    # The generator keeps the shares from being worked out again for every minute.
-    return windows.selectExpr("*", f"explode(array({shares})) AS shares").selectExpr(
+    return windows.withColumns(derived(shares=once(shares))).selectExpr(
         "user_id", "window_start", "minutes", "min_hr", "max_hr", f"{squared} / minutes AS score"
     )
 

@@ -4,11 +4,12 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalframe.alerts.listing import prioritise
 from vitalframe.figures import Figures
 from vitalframe.plans.processing import Tiers, ensure_tiers
-from vitalframe.schemas import PRIORITISED_ALERTS, SUMMARIES
+from vitalframe.schemas import PRIORITISED_ALERTS, STRING, SUMMARIES, struct
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.datasets import Dataset, is_current
 
@@ -51,12 +52,12 @@ def run_end_to_end(
 ) -> Insights:
     """From raw readings to tiers, alerts and summaries below ``folder``.
 
-    A restart on the same folder reuses every stage that finished, so other readings or other
-    settings need a folder of their own.
+    A restart on the same folder reuses every stage that finished under the same settings, so
+    other readings need a folder of their own.
     """
     spark = readings.sparkSession
     tiers = Tiers.at(spark, folder, file_format)
-    ensure_tiers(readings, tiers, settings)
+    ensure_tiers(readings, tiers, settings, newer_than=[_record(spark, settings, folder)])
 
     figures = Figures(tiers.hourly.read(), tiers.daily.read(), settings)
     insights = Insights.at(spark, folder, file_format)
@@ -65,3 +66,11 @@ def run_end_to_end(
     if not is_current(insights.summaries, tiers.daily):
         insights.summaries.write(figures.summaries())
     return insights
+
+
+def _record(spark: SparkSession, settings: Settings, folder: str) -> Dataset:
+    """The stored record of a run's settings, which is rewritten only when they change."""
+    record = Dataset(spark, f"{folder}/settings", struct(settings=STRING), "json")
+    if record.completed_at() is None or record.read().first().settings != repr(settings):
+        record.write(spark.range(1, numPartitions=1).withColumn("settings", F.lit(repr(settings))))
+    return record

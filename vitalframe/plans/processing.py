@@ -37,10 +37,10 @@ class Tiers(NamedTuple):
             Dataset(spark, f"{folder}/daily", DAILY_TIER, file_format),
         )
 
-    def unfinished(self) -> list[str]:
-        """The tiers from the first that is missing, half written or older than its input."""
+    def unfinished(self, *inputs: Dataset) -> list[str]:
+        """The tiers from the first that is missing, half written or older than its inputs."""
         for place, tier in enumerate(self):
-            if not is_current(tier, *self[:place]):
+            if not is_current(tier, *self[:place], *inputs):
                 return list(self._fields[place:])
         return []
 
@@ -92,12 +92,19 @@ def build_tiers(
     return row_count
 
 
-def ensure_tiers(readings: DataFrame, tiers: Tiers, settings: Settings = DEFAULTS) -> list[str]:
+def ensure_tiers(
+    readings: DataFrame,
+    tiers: Tiers,
+    settings: Settings = DEFAULTS,
+    *,
+    newer_than: Collection[Dataset] = (),
+) -> list[str]:
     """Write only the tiers that an earlier run did not finish, and return their names.
 
-    Complete tiers are trusted as they are; use ``build_tiers`` when the readings have changed.
+    Complete tiers that are ``newer_than`` the given datasets are trusted as they are; use
+    ``build_tiers`` when the readings have changed.
     """
-    unfinished = tiers.unfinished()
+    unfinished = tiers.unfinished(*newer_than)
     if unfinished:
         build_tiers(readings, tiers, settings, only=unfinished)
     return unfinished
@@ -109,9 +116,10 @@ def process_csv_folder(
     folder: str,
     settings: Settings = DEFAULTS,
     file_format: str = "csv",
+    by_name: bool = False,
 ) -> tuple[Tiers, LoadedUploads]:
     """Load all CSV files of ``raw_folder``, quarantine bad lines, and build the tiers."""
-    uploads = load_csv_folder(spark, raw_folder, folder)
+    uploads = load_csv_folder(spark, raw_folder, folder, by_name)
     tiers = Tiers.at(spark, folder, file_format)
     build_tiers(uploads.readings, tiers, settings, row_count=uploads.loaded)
     return tiers, uploads

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these: any session will do, in any time zone.
+# These keep long-running jobs tidy and quick to plan. Results never depend on them: any session
+# will do, in any time zone.
 _OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

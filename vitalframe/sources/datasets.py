@@ -10,13 +10,15 @@ from vitalframe.schemas import SchemaError
 from vitalframe.sources.folders import Folder
 
 # CSV gives back what was written: nothing is trimmed, quotes are doubled, and a quoted field may
-# span lines. JSON spells out missing values.
+# span lines. A reader cannot split such a file, so a long one continues in the next.
+# JSON spells out missing values.
 FORMATS = {
     "parquet": {},
     "csv": {
         "header": "true",
         "escape": '"',
         "multiLine": "true",
+        "maxRecordsPerFile": "2000000",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
