@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, frame, minute, tuples
+from vitalframe.operators import joins
 from vitalframe.operators.changes import compare
 from vitalframe.operators.joins import salted_join
 from vitalframe.operators.numbering import with_position
@@ -57,6 +58,15 @@ def test_a_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(as_if_large
     assert max(rows_per_task) < 8000 / 3
 
 
+def test_the_hottest_key_is_split_however_few_keys_may_be_listed(as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 50)
+    rows = as_if_large.range(9000).selectExpr("id", "IF(id % 3 > 0, 999, id % 900) AS key")
+    joined = salted_join(rows, as_if_large.range(1000).toDF("key"), ["key"], rows_per_shard=1)
+    rows_per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 9000
+    assert max(rows_per_task) < 9000 / 3
+
+
 def test_flagged_runs_cross_hours_and_end_at_gaps(spark):
     chance = random.Random(3)
     rows, at = [], 0

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from vitalframe.functions import derived
 
 ROWS_PER_SHARD = 100_000
-MAX_SHARDS = 10_000
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000
 
 
 def salted_join(
@@ -24,8 +23,9 @@ def salted_join(
     """Join ``rows`` to ``lookup``, spreading the rows of each hot key over several tasks.
 
     A hot key gets shards in proportion to its rows, and only its ``lookup`` rows are repeated.
-    Just the list of hot keys is broadcast, and it holds ``MAX_HOT_KEYS`` at most; every other key
-    joins in one shard. The result is that of a plain ``inner`` or ``left`` join.
+    A shard has ``rows_per_shard`` rows, or one ``MAX_HOT_KEYS``-th of all rows if that is more. So
+    every key larger than a shard is split, and the list of those keys, which alone is broadcast,
+    cannot be longer than that. The result is that of a plain ``inner`` or ``left`` join.
 
     A row's shard follows from its values and its partition. Unlike a random salt, that is the
     same when a task is retried, and exact copies from many partitions still do not meet.
@@ -36,12 +36,10 @@ def salted_join(
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     keys = list(keys)
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    hot = F.broadcast(
-        counts.where(f"count > {rows_per_shard}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(count / {rows_per_shard}), {MAX_SHARDS}) AS _shards")
-    )
+    counts = counts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    shard_rows = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {rows_per_shard})")
+    shards = F.ceil(F.col("count") / shard_rows.scalar()).alias("_shards")
+    hot = F.broadcast(counts.select(*keys, shards).where("_shards > 1"))
 
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
         return side.join(hot, keys, "left").withColumns(derived(_shard=shard)).drop("_shards")
