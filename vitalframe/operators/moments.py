@@ -3,6 +3,9 @@
 Spark re-aggregates a sliding frame for every row. Here a frame's total is the difference of two
 running totals, which costs the same however long the frame is. The totals are whole numbers, so
 the difference is exact and a flat series has a deviation of exactly zero.
+
+A huge value, such as an error code, would overflow those totals or blur them for ever. Such values
+are kept beside the totals instead, and count in double precision for as long as they are in a frame.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from vitalframe.functions import derived, exact
 
+_HUGE_UNITS = "1e9"
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -30,17 +35,35 @@ class Moments:
     @property
     def terms(self) -> dict[str, str]:
         """What is summed, by the name of the column that holds the sum."""
-        wide = f"CAST({self._units} AS DECIMAL(18, 0))"
+        units = exact.units(self.measure)
+        ordinary = f"CAST(IF(abs({units}) < {_HUGE_UNITS}, {units}, 0) AS BIGINT)"
         return {
             self.count: f"CAST({self.measure} IS NOT NULL AS INT)",
-            self._total: self._units,
-            self._squares: f"{wide} * {wide}",
+            self.huge_count: f"CAST({self.huge_value} IS NOT NULL AS INT)",
+            self._total: ordinary,
+            self._squares: f"CAST({ordinary} * {ordinary} AS DECIMAL(18, 0))",
         }
 
+    @property
+    def huge_value(self) -> str:
+        """The row's value in units if it is too large for the totals, else null."""
+        units = exact.units(self.measure)
+        return f"IF(abs({units}) < {_HUGE_UNITS}, NULL, {units})"
+
+    @property
+    def huge_count(self) -> str:
+        """The number of huge values."""
+        return f"_{self.measure}_huge_count"
+
+    @property
+    def huge(self) -> str:
+        """A struct with the ``mean`` and ``variance`` of the huge values; null without any."""
+        return f"_{self.measure}_huge"
+
     @property
     def mean(self) -> str:
         """The mean."""
-        return self._if_enough(f"{self._total} / ({self.count} * 1e{exact.MEASURE_PLACES})")
+        return self._if_enough(f"{self._whole} / ({self.count} * 1e{exact.MEASURE_PLACES})")
 
     @property
     def deviation(self) -> str:
@@ -54,29 +77,34 @@ class Moments:
 
         Dividing before the one square root keeps a score that lies on a rounding tie there.
         """
-        offset = f"({exact.units(self.measure)} * {self.count} - {self._total})"
+        offset = f"({exact.units(self.measure)} * {self.count} - {self._whole})"
         squared = (
             f"try_divide(1e4 * {offset} * {offset} * ({self.count} - 1), "
             f"{self.count} * {self._spread})"
         )
-        return self._if_enough(f"CAST(rint(signum({offset}) * sqrt({squared})) AS BIGINT) / 100")
-
-    @property
-    def _units(self) -> str:
-        return f"CAST({exact.units(self.measure)} AS BIGINT)"
+        return self._if_enough(f"nanvl(rint(signum({offset}) * sqrt({squared})) + 0, NULL) / 100")
 
     @property
     def _total(self) -> str:
         return f"_{self.measure}_total"
 
+    @property
+    def _whole(self) -> str:
+        return f"({self._total} + coalesce({self.huge_count} * {self.huge}.mean, 0))"
+
     @property
     def _squares(self) -> str:
         return f"_{self.measure}_squares"
 
     @property
     def _spread(self) -> str:
-        total = f"CAST({self._total} AS DECIMAL(19, 0))"
-        return f"CAST({self.count} * {self._squares} - {total} * {total} AS DOUBLE)"
+        """The count times the sum of squared deviations: within each kind of value, and between."""
+        count, total = f"({self.count} - {self.huge_count})", f"CAST({self._total} AS DECIMAL(19, 0))"
+        ordinary = f"CAST({count} * {self._squares} - {total} * {total} AS DOUBLE)"
+        divisor = f"greatest({count}, 1)"
+        gap = f"({self.huge}.mean - {self._total} / {divisor})"
+        huge = f"{self.huge_count} * ({self.count} * {self.huge}.variance + {count} * {gap} * {gap})"
+        return f"({ordinary} * ({self.count} / {divisor}) + coalesce({huge}, 0))"
 
     def _if_enough(self, statistic: str) -> str:
         return f"IF({self.count} >= {self.min_values}, {statistic}, NULL)"
@@ -94,11 +122,28 @@ def with_trailing_moments(
     expired = f"OVER ({series} {unit} BETWEEN UNBOUNDED PRECEDING AND {length} PRECEDING)"
     terms = {name: term for each in moments for name, term in each.terms.items()}
     totals = {name: f"sum({name}) {so_far} - coalesce(sum({name}) {expired}, 0)" for name in terms}
-    return rows.withColumns(derived(**terms)).withColumns(derived(**totals))
+    seen = {each.huge: f"collect_list({each.huge_value}) {so_far}" for each in moments}
+    in_frame = {each.huge: _mean_and_variance(each.huge, each.huge_count) for each in moments}
+    return (
+        rows.withColumns(derived(**terms))
+        .withColumns(derived(**totals, **seen))
+        .withColumns(derived(**in_frame))
+    )
 
 
 def with_overall_moments(rows: DataFrame, population: DataFrame, moments: Moments) -> DataFrame:
     """Add the totals behind ``moments``, taken over all rows of ``population``."""
     sums = ", ".join(f"sum({term}) AS {name}" for name, term in moments.terms.items())
-    totals = population.selectExpr(f"struct({sums})").scalar()
+    huge = f"struct(avg({moments.huge_value}) AS mean, var_pop({moments.huge_value}) AS variance)"
+    totals = population.selectExpr(f"struct({sums}, {huge} AS {moments.huge})").scalar()
     return rows.withColumn("_totals", totals).select(*rows.columns, "_totals.*")
+
+
+def _mean_and_variance(values: str, count: str) -> str:
+    """Of the last ``count`` of ``values``, measured from the very last so that equal ones cancel."""
+    last = f"element_at({values}, -1)"
+    return f"""IF({count} = 0, NULL, aggregate(
+        slice({values}, -int({count}), int({count})),
+        array(0D, 0D),
+        (m, value) -> array(m[0] + (value - {last}) / {count}, m[1] + pow(value - {last}, 2) / {count}),
+        m -> struct({last} + m[0] AS mean, greatest(m[1] - m[0] * m[0], 0) AS variance)))"""
