@@ -4,9 +4,9 @@ A window partitioned by user sends a user's whole series to one task, and a shar
 hold a third of all rows. ``over_series`` cuts long series into blocks and lends each block
 enough rows of its neighbours for every window to see what it would see in the whole series.
 
-The cuts come from a sample, but results do not depend on it. Sampled rows are real rows, so
-between a cut and the sampled row ``reach`` places away lie at least ``reach`` real rows. Lending
-that stretch is therefore always enough, and the data is still shuffled only once.
+The cuts come from a sample of the long series, but results do not depend on it. Sampled rows are
+real rows, so between a cut and the sampled row ``reach`` places away lie at least ``reach`` real
+rows. Lending that stretch is therefore always enough, and the data is still shuffled only once.
 """
 
 from collections.abc import Callable, Sequence
@@ -61,14 +61,16 @@ def over_series(
     rows = rows.selectExpr(key, *order)
     row_count = rows.count() if row_count is None else row_count
     block_rows = block_rows or _block_rows(rows, row_count)
-    if row_count <= block_rows:
+    long_keys = _long_keys(rows, key, block_rows) if row_count > block_rows else []
+    if not long_keys:
         return compute(rows, _window(key, order))
 
-    marks = _find_marks(rows, key, order, reach, block_rows)
+    is_long = F.col(key).isin(long_keys)
+    marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
     if marks.most_crowded:
         rows = _number_copies(rows, key, order, marks, block_rows)
         order = [*order, "_copy"]
-        marks = _find_marks(rows, key, order, reach, block_rows)
+        marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
     if not marks.most_cuts:
         return compute(rows, _window(key, order)).drop("_copy")
 
@@ -94,6 +96,11 @@ def _block_rows(rows: DataFrame, row_count: int) -> int:
     return max(MIN_BLOCK_ROWS, row_count // min(wanted, MAX_BLOCKS))
 
 
+def _long_keys(rows: DataFrame, key: str, block_rows: int) -> list:
+    """The keys with more rows than a block, read from their column alone. Blocks outnumber them."""
+    return [row[key] for row in rows.groupBy(key).count().where(f"count > {block_rows}").collect()]
+
+
 def _find_marks(
     rows: DataFrame, key: str, order: Sequence[str], reach: int, block_rows: int
 ) -> _Marks:
