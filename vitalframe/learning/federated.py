@@ -7,15 +7,16 @@ unit vector, in a single pass, and those four averages give the shared weights o
 rounds exactly. Only weights, and at the end losses, are combined across users.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalframe.functions import derived, named
 from vitalframe.functions.values import clamp
 from vitalframe.schemas import DOUBLE, INT, struct
 from vitalframe.settings import Range
-from vitalframe.sources.datasets import store
+from vitalframe.sources.datasets import Dataset
 from vitalframe.sources.folders import materialize
 
 ROUNDS = 10
@@ -32,13 +33,18 @@ _WEIGHTS = struct(round_no=INT, **dict.fromkeys(_INPUTS, DOUBLE))
 
 
 def train_shared_model(hours: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
-    """Store the shared weights after each round, and return them with their ``rmse``."""
+    """Store the shared weights as each round ends, and return them with their ``rmse``.
+
+    Round n is stored in ``<folder>/weights/<n>``, replacing that round of an earlier training.
+    """
     users = materialize(_moments_per_user(hours))
-    history = pa.Table.from_pylist(
-        [dict(zip(_WEIGHTS.names, row, strict=True)) for row in _shared_weights(users, rounds)],
-        pa.schema([("round_no", pa.int32()), *((name, pa.float64()) for name in _INPUTS)]),
-    )
-    weights = store(hours.sparkSession.createDataFrame(history), f"{folder}/weights")
+    spark, paths = hours.sparkSession, []
+    for round_no, shared in enumerate(_shared_weights(users, rounds), start=1):
+        values = {name: f"double('{value}')" for name, value in zip(_INPUTS, shared, strict=True)}
+        row = spark.range(1, numPartitions=1).select(*named(round_no=str(round_no), **values))
+        paths.append(f"{folder}/weights/{round_no}")
+        Dataset(spark, paths[-1], _WEIGHTS).write(row)
+    weights = spark.read.schema(_WEIGHTS).parquet(*paths)
 
     loss = " + ".join(f"{name} * ({_expected(name)} - 2 * {name}_hr)" for name in _INPUTS)
     every_round = weights.selectExpr("collect_list(struct(*))").scalar()
@@ -65,7 +71,7 @@ def _expected(name: str) -> str:
     return " + ".join(f"{name}_{other} * {other}" for other in _INPUTS)
 
 
-def _shared_weights(users: DataFrame, rounds: int) -> list[tuple]:
+def _shared_weights(users: DataFrame, rounds: int) -> Iterator[np.ndarray]:
     size = len(_INPUTS)
     starts = {name: f"IF(start = {place}, 1D, 0D)" for place, name in enumerate(_INPUTS, start=1)}
     trained = users.selectExpr("*", f"explode(sequence(0, {size})) AS start")
@@ -76,11 +82,10 @@ def _shared_weights(users: DataFrame, rounds: int) -> list[tuple]:
     averaged = named(**{name: f"sum(hours * {name}) / sum(hours)" for name in _INPUTS})
     averages = sorted(trained.groupBy("start").agg(*averaged).collect())
     if not averages:
-        return []
+        return
 
     from_zero, *from_units = np.array(averages)[:, 1:]
-    history, shared = [], np.zeros(size)
-    for round_no in range(1, rounds + 1):
+    shared = np.zeros(size)
+    for _ in range(rounds):
         shared = from_zero + shared @ (from_units - from_zero)
-        history.append((round_no, *shared))
-    return history
+        yield shared
