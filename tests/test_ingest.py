@@ -1,16 +1,19 @@
 """Loading real CSV files. All uploads here, the corrupted ones included, are made up."""
 
+import os
+import time
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from tests.odd_tables import FAULTY_LINES, HEADER
-from tests.support import Stopped, column, stopped_inside, tuples
-from vitalframe.ingest.loading import load_csv_folder
+from tests.support import Stopped, column, minute, readings, stopped_inside, tuples
+from vitalframe.ingest.loading import load_csv_folder, load_export
+from vitalframe.plans.exports import export_readings
 from vitalframe.plans.processing import process_csv_folder
 from vitalframe.schemas import SAMPLES
-from vitalframe.sources.uploads import read_upload_files
+from vitalframe.sources.uploads import HiddenUploadError, read_upload_files
 from vitalframe.streaming.uploads import LiveUploads
 
 GOOD = "ann,2025-03-09T02:30:00,70.5,97,3,1"
@@ -58,8 +61,8 @@ def test_every_other_line_is_quarantined_with_its_reason(spark, upload, folder):
 
 def test_loading_by_name_takes_the_first_of_equal_names(spark, upload, folder):
     raw = upload("a.csv", 'spo2,"timestamp",note,user_id,spo2', "96,2025-03-09T02:30:00,hi,ann,x")
-    readings = load_csv_folder(spark, raw, folder, by_name=True).readings
-    assert tuples(readings, "line_no", "user_id", "spo2", "heart_rate") == [(2, "ann", 96.0, None)]
+    loaded = load_csv_folder(spark, raw, folder, by_name=True).readings
+    assert tuples(loaded, "line_no", "user_id", "spo2", "heart_rate") == [(2, "ann", 96.0, None)]
 
 
 def test_a_file_that_is_split_between_tasks_keeps_header_and_line_numbers(spark, upload, folder):
@@ -69,10 +72,10 @@ def test_a_file_that_is_split_between_tasks_keeps_header_and_line_numbers(spark,
     spark.conf.set(setting, 4000)
     try:
         assert read_upload_files(spark, raw).rdd.getNumPartitions() > 5
-        readings = load_csv_folder(spark, raw, folder).readings
+        loaded = load_csv_folder(spark, raw, folder).readings
     finally:
         spark.conf.unset(setting)
-    assert tuples(readings, "line_no", "steps") == [(n, n) for n in range(2, 1000)]
+    assert tuples(loaded, "line_no", "steps") == [(n, n) for n in range(2, 1000)]
 
 
 def test_a_series_runs_across_files_into_csv_tiers(spark, upload, tmp_path):
@@ -96,3 +99,45 @@ def test_live_uploads_load_each_file_once_across_a_stop(spark, upload, tmp_path)
     assert job.readings().count() == 3
     assert tuples(job.result(), "user_id", "row_count") == [("ann", 3)]
     assert tuples(job.quarantine(), "line_no", "reason") == [(4, "wrong_width")]
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv", "deep/er/_x.csv", "_moved/x.csv"])
+def test_an_upload_that_spark_would_skip_is_refused(spark, upload, tmp_path, name):
+    upload("_SUCCESS")
+    raw = upload("a.csv", HEADER, GOOD)
+    read_upload_files(spark, raw)
+    (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+    upload(name, HEADER, GOOD)
+    with pytest.raises(HiddenUploadError, match="1 uploads"):
+        load_csv_folder(spark, raw, str(tmp_path / "out"))
+
+
+def test_live_uploads_report_a_hidden_file_and_load_an_old_one(spark, upload, tmp_path, caplog):
+    job = LiveUploads(spark, str(tmp_path / "live"))
+    upload("_x.csv", HEADER, GOOD)
+    job.catch_up(raw := upload("new.csv", HEADER, GOOD))
+    assert "_x.csv" in caplog.text
+
+    upload("restored.csv", HEADER, GOOD)
+    os.utime(f"{raw}/restored.csv", (time.time() - 31 * 86400,) * 2)
+    for _ in range(2):
+        job.catch_up(raw)
+    assert job.readings().count() == 2
+
+
+def test_an_export_loads_again_without_loss(spark, folder):
+    ids = ["\n", "a\n\nb", '"\r\n",', "\r", " ", "#", "\ufeffx", HEADER]
+    values = [1e-7, -1e22, -0.5, 12345678.9] * 2
+    rows = readings(
+        spark, *({"user_id": each, "ts": minute(1e-7), "spo2": v} for each, v in zip(ids, values))
+    )
+    loaded = load_export(spark, export_readings(rows, folder)["combined"].path, folder)
+    assert (loaded.loaded, loaded.rejected) == (len(ids), 0)
+    assert tuples(loaded.readings, *SAMPLES.names) == tuples(rows, *SAMPLES.names)
+
+
+def test_a_damaged_line_of_an_export_spoils_no_other(spark, upload, folder):
+    raw = upload("a.csv", HEADER, '"cut short', GOOD, '"two', 'lines"' + GOOD[3:], "", GOOD[:-2])
+    loaded = load_export(spark, raw, folder)
+    assert tuples(loaded.readings, "line_no", "user_id") == [(3, "ann"), (4, "two\nlines")]
+    assert column(loaded.quarantine, "reason", "line_no") == ["wrong_width", "blank", "wrong_width"]

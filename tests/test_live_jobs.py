@@ -1,5 +1,7 @@
 """Live jobs under late rows, corrections and stops. Their final results are checked against SQL."""
 
+import os
+import time
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,18 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    assert_same_rows,
     column,
     day,
     day_rows,
     hour_rows,
+    hours,
     minute,
     reading_rows,
     stopped_inside,
     table,
     tuples,
 )
+from vitalframe.alerts.rules import hourly_alerts
+from vitalframe.plans.day_index import DayIndex
 from vitalframe.schemas import INPUT_TABLES
 from vitalframe.streaming import readings, reports
+from vitalframe.tiers.baselines import with_baselines
 
 
 @pytest.fixture
@@ -27,8 +34,10 @@ def deliver(tmp_path):
     landing, numbers = tmp_path / "landing", count()
     landing.mkdir()
 
-    def run(job, rows, stop_in=None):
-        pq.write_table(table(INPUT_TABLES[job.input_table], rows), landing / f"{next(numbers)}")
+    def run(job, rows, stop_in=None, days_old=0):
+        file = landing / f"{next(numbers)}"
+        pq.write_table(table(INPUT_TABLES[job.input_table], rows), file)
+        os.utime(file, (time.time() - days_old * 86400,) * 2)
         if stop_in:
             with stopped_inside(stop_in), pytest.raises(StreamingQueryException, match="Stopped"):
                 job.catch_up(str(landing))
@@ -92,3 +101,48 @@ def test_the_newest_day_is_found_by_date_and_not_by_arrival(spark, folder, deliv
     deliver(job, ten_days[5:])
     deliver(job, ten_days[:5])
     assert tuples(job.result(), "last_updated", "seven_day_avg_steps") == [(day(10), 6)]
+
+
+def test_a_file_dated_a_month_back_is_loaded_exactly_once(spark, folder, deliver):
+    job = readings.LiveHourlyRollup(spark, folder)
+    deliver(job, reading_rows(spo2=[97]))
+    deliver(job, reading_rows(spo2=[80]), days_old=31)
+    deliver(job, [])
+    assert tuples(job.result(), "samples", "min_spo2") == [(2, 80.0)]
+
+
+def test_deduplication_resumes_inside_a_batch(spark, folder, deliver):
+    job = readings.LiveDeduplication(spark, folder)
+    deliver(job, reading_rows(steps=[1, None]))
+    deliver(job, reading_rows(steps=[2, None, 3]) * 2, stop_in="/readings")
+    assert column(job.result(), "steps", "ts") == [1, 2, None, 3]
+
+
+def test_the_daily_rollup_resumes_inside_a_correction(spark, folder, deliver):
+    job = reports.LiveDailyRollup(spark, folder)
+    deliver(job, hour_rows(total_steps=[10, 20], max_hr=[180, 90]))
+    deliver(job, hour_rows(report_id=[9], total_steps=[5], max_hr=[70]), stop_in="/days")
+    assert tuples(job.result(), "total_steps", "max_hr") == [(25, 90.0)]
+
+
+def test_trend_alerts_resume_between_reports_and_alerts(spark, folder, deliver):
+    job = reports.LiveTrendAlerts(spark, folder)
+    idle_days = day_rows(total_steps=[100] * 6)
+    deliver(job, idle_days[:5])
+    deliver(job, idle_days[5:], stop_in="/alerts")
+    assert column(job.result(), "local_date") == [day(4), day(5), day(6)]
+
+
+def test_a_late_hour_revises_spikes_across_a_long_gap_and_no_further(spark, folder, deliver):
+    rows = hour_rows(avg_hr=[60 + n % 7 for n in range(720)], max_hr=[155] * 720)
+    for row in rows[300:]:
+        row["local_date"] += day(101) - day(1)
+    late = rows.pop(290) | {"avg_hr": 190}
+    job = reports.LiveSpikeAlerts(spark, folder)
+    deliver(job, rows)
+    deliver(job, [late], stop_in="/days")
+
+    expected = hourly_alerts(with_baselines(hours(spark, *rows, late)))
+    assert_same_rows(job.result(), expected.select(job.result().columns))
+    read = DayIndex(spark, f"{folder}/days", 167).days_around(hours(spark), batch=1)
+    assert column(read, "affected", "local_date") == [False] * 7 + [True] * 9

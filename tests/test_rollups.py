@@ -6,6 +6,7 @@ import statistics
 import pytest
 
 from tests.support import column, day, hour_rows, hours, plan_of, readings, records, tuples
+from vitalframe.analytics.personal import deviating_hours
 from vitalframe.tiers.baselines import baselines_by_clock, with_baselines
 from vitalframe.tiers.cleaning import with_calendar
 from vitalframe.tiers.queries import daily_rollup
@@ -44,6 +45,24 @@ def test_a_flat_week_has_no_deviation_even_after_a_huge_value(spark):
     assert without_it == (168, 70.1, 0.0, None)
 
 
+def test_the_largest_step_count_harms_no_other_user_and_leaves_no_trace(spark):
+    steps = [10, 20] * 15 + [2**63 - 1] + [10, 20] * 84
+    rows = hours(spark, *hour_rows("bob", total_steps=[7] * 24), total_steps=steps)
+    *own, bobs = filter(None, column(with_baselines(rows), "step_baseline", "user_id", "report_id"))
+    assert own[7] == pytest.approx(statistics.mean(steps[:31]))
+    assert own[-2] == pytest.approx(statistics.mean(steps[-169:-1]))
+    assert (own[-1], bobs) == (15.0, 7.0)
+    assert column(deviating_hours(rows), "steps_z") == [round(30 / math.sqrt(31), 2)]
+    assert column(roll_up_days(rows), "total_steps", "user_id", "local_date")[:3] == [360, None, 360]
+
+
+def test_a_stuck_error_code_has_no_deviation_and_no_double_is_too_large(spark):
+    rows = hours(spark, *hour_rows("bob", avg_hr=[70] * 23 + [1e300]), avg_hr=[4294967295.1] * 24)
+    figures = with_baselines(rows).where("report_id = 23")
+    assert tuples(figures, "user_id", "hr_std_baseline", "hr_z")[0] == ("ann", 0.0, None)
+    assert column(figures, "hr_baseline") == pytest.approx([4294967295.1, 1e300 / 24])
+
+
 def test_a_day_closes_with_its_last_known_baseline(spark):
     daily = daily_tier(with_baselines(hours(spark, avg_hr=[94] + [70] * 24 + [None] * 170)))
     assert column(daily, "hr_baseline", "local_date") == [71.0] + [70.96] * 6 + [70.0, None]

@@ -1,5 +1,6 @@
 """Datasets, batch tables and the shared folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -18,9 +19,9 @@ from tests.support import (
     tuples,
 )
 from vitalframe.operators.changes import compare
-from vitalframe.schemas import DATE, LONG, SAMPLES, SchemaError, struct
+from vitalframe.schemas import DATE, LONG, SAMPLES, STRING, USER_DAY, SchemaError, struct
 from vitalframe.sources import batch_tables
-from vitalframe.sources.batch_tables import GroupedTable, KeyedTable, on_dates
+from vitalframe.sources.batch_tables import GroupedTable, GrowingTable, KeyedTable, matching, on_dates
 from vitalframe.sources.datasets import FORMATS, Dataset
 from vitalframe.sources.folders import shared_folder, work_folder
 
@@ -90,8 +91,8 @@ def test_a_snapshot_takes_over_from_earlier_batches(spark, folder, monkeypatch):
 
     current = table.read(with_batch=True)
     assert tuples(current, "steps", "batch") == [(10, 1), (31, 3)]
-    read_from = {"/".join(Path(file).parts[-3:-1]) for file in current.inputFiles()}
-    assert read_from == {"snapshots/00000002", "changes/00000003"}
+    read_from = {"/".join(Path(file).parts[-4:-2]) for file in current.inputFiles()}
+    assert read_from == {"snapshots/number=00000002", "changes/number=00000003"}
 
 
 def test_a_group_is_replaced_together(spark, folder):
@@ -111,6 +112,27 @@ def test_a_date_scope_reaches_the_scan(spark, folder):
     assert tuples(scoped, "steps") == [(20,), (30,)]
 
 
+def test_a_scope_of_user_days_prunes_folders_by_week_and_bucket(spark, folder):
+    schema = struct(COUNTS, user_id=STRING)
+    rows = [{"user_id": user, "local_date": day(n), "steps": n} for user in "abc" for n in (1, 2)]
+    table = KeyedTable(spark, folder, schema, USER_DAY)
+    table.upsert(1, frame(spark, schema, rows))
+    table.upsert(2, frame(spark, schema, []))
+    scoped = table.read(matching(frame(spark, schema, rows[:1]), *USER_DAY))
+    assert re.search(r"PartitionFilters: \[[^]]*week[^]]*bucket", plan_of(scoped))
+    assert tuples(scoped, "user_id", "steps") == [("a", 1)]
+
+
+def test_a_growing_table_keeps_repeats_through_a_snapshot(spark, folder):
+    table = GrowingTable(spark, folder, COUNTS)
+    for batch in (1, 2):
+        table.append(batch, counts(spark, (1, 5)))
+    table.compact()
+    table.append(3, counts(spark, (1, 5)))
+    assert tuples(table.read(with_batch=True), "steps", "batch") == [(5, 1), (5, 2), (5, 3)]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
     assert first != second

@@ -36,7 +36,7 @@ def resting_hr_by_night(readings: DataFrame, settings: Settings = DEFAULTS) -> D
         .agg(
             *named(
                 samples="count(1)",
-                resting_hr=f"bround({exact.mean('heart_rate', places=exact.SENSOR_PLACES)}, 1)",
+                resting_hr=f"bround({exact.mean('heart_rate', places=settings.sensor_places)}, 1)",
             )
         )
         .where(f"samples >= {MIN_NIGHT_SAMPLES}")

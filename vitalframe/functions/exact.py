@@ -10,9 +10,8 @@ with a threshold is exact.
 clause.
 """
 
-# Decimal places kept when summing: tier measures have two at most, raw uploads may have more.
+# The most decimal places that a tier's or a report's measure has. Raw values have a setting.
 MEASURE_PLACES = 2
-SENSOR_PLACES = 6
 
 
 def units(value: str, places: int = MEASURE_PLACES) -> str:

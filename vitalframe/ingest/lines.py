@@ -3,9 +3,13 @@
 A file's first line gives its layout. With ``by_name`` any order of columns will do, as long as
 the user and the time are among them; otherwise only the standard header is usable. Every line
 then gets one ``outcome``: ``header``, ``accepted``, or the first of the ``REASONS`` that applies.
+
+Files that this library has ``exported`` may also hold fractions of a second, numbers with an
+exponent, and quoted ids with line breaks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named, once
 from vitalframe.functions.csv_fields import matches, split_fields, unquote
@@ -24,6 +28,14 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _NUMBER = r"-?\d++(?:\.\d++)?"
 _INTEGER = r"-?\d++"
+_EXPORTED_TIME = _TIME + r"(?:\.\d{1,6})?"
+_EXPORTED_NUMBER = _NUMBER + r"(?:E-?\d{1,3})?|-?Infinity"
+
+# A line that leaves a quote open or closes one, and how the last line of a broken id ends.
+_ODD_QUOTES = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
+_CLOSES_ID = r"""line_text RLIKE r'",\d{4}-[^",]++(?:,[^",]*+){4}\z'"""
+
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def _typed(field: str, pattern: str, column: str) -> str:
@@ -31,15 +43,18 @@ def _typed(field: str, pattern: str, column: str) -> str:
     return f"IF({matches(field, pattern)}, {cast}, NULL)"
 
 
-# Each column of a reading from its CSV field; null where the field is empty or faulty.
-_VALUES = {
-    "user_id": "IF(user_id_field = '', NULL, user_id_field)",
-    "ts": _typed("timestamp_field", _TIME, "ts"),
-    "heart_rate": _typed("heart_rate_field", _NUMBER, "heart_rate"),
-    "spo2": _typed("spo2_field", _NUMBER, "spo2"),
-    "steps": _typed("steps_field", _INTEGER, "steps"),
-    "is_sleep": "CASE is_sleep_field WHEN '0' THEN 0 WHEN '1' THEN 1 END",
-}
+def _values(exported: bool) -> dict[str, str]:
+    """Each column of a reading from its CSV field; null where the field is empty or faulty."""
+    time, number = (_EXPORTED_TIME, _EXPORTED_NUMBER) if exported else (_TIME, _NUMBER)
+    return {
+        "user_id": "IF(user_id_field = '', NULL, user_id_field)",
+        "ts": _typed("timestamp_field", time, "ts"),
+        "heart_rate": _typed("heart_rate_field", number, "heart_rate"),
+        "spo2": _typed("spo2_field", number, "spo2"),
+        "steps": _typed("steps_field", _INTEGER, "steps"),
+        "is_sleep": "CASE is_sleep_field WHEN '0' THEN 0 WHEN '1' THEN 1 END",
+    }
+
 
 _OUTCOME = """
     CASE WHEN usable IS NOT TRUE THEN 'bad_header'
@@ -63,26 +78,39 @@ def judge_numbered_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:
     return _judge(salted_join(lines, layouts, ["file_id"], "left"))
 
 
-def judge_file_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:
+def judge_file_lines(lines: DataFrame, by_name: bool = False, exported: bool = False) -> DataFrame:
     """Judge uploads straight from ``sources.uploads``; ``file_id`` is then the file's path.
 
-    The lines are checkpointed with their order of reading, so each file is opened only once.
-    Line numbers and headers are worked out from one row per split, never from a whole file.
+    A first pass reduces every split to one row, from which headers and line numbers follow. The
+    second parses from the files again, so no copy of them is stored. Both must see the same splits,
+    as those of a micro-batch and those under ``steady_splits`` are.
     """
-    lines = materialize(lines.withColumns(derived(serial="monotonically_increasing_id()")))
+    lines = lines.withColumns(derived(serial="monotonically_increasing_id()"))
     in_file = "OVER (PARTITION BY file_id ORDER BY split ROWS UNBOUNDED PRECEDING)"
-    splits = (
+    extents = named(
+        start="min(serial)",
+        size="count(1)",
+        top="min_by(line_text, serial)",
+        ragged=f"bool_or({_ODD_QUOTES})" if exported else "false",
+    )
+    splits = materialize(
         lines.groupBy("file_id", "split")
-        .agg(*named(start="min(serial)", size="count(1)", top="min_by(line_text, serial)"))
+        .agg(*extents)
         .selectExpr(
             "file_id",
             "split",
             f"sum(size) {in_file} - size + 1 - start AS shift",
             f"first(top) {in_file} AS header",
+            "bool_or(ragged) OVER (PARTITION BY file_id) AS ragged",
         )
     )
-    placed = lines.join(_with_layout(splits, by_name), ["file_id", "split"])
-    return _judge(placed.withColumns(derived(line_no="serial + shift")))
+    n_splits, n_ragged = splits.selectExpr("count(1)", "count_if(ragged)").first()
+    layouts = _with_layout(splits, by_name)
+    layouts = F.broadcast(layouts) if n_splits <= MAX_BROADCAST_SPLITS else layouts
+    placed = lines.join(layouts, ["file_id", "split"]).withColumns(derived(line_no="serial + shift"))
+    if n_ragged:
+        placed = placed.where("NOT ragged").unionByName(_rejoin_ids(placed.where("ragged")))
+    return _judge(placed, exported)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -125,12 +153,32 @@ def _with_layout(headers: DataFrame, by_name: bool) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _rejoin_ids(lines: DataFrame) -> DataFrame:
+    """Make one record of the lines from one that opens a quoted id to the one that closes it.
+
+    A quote that is never closed in that way spoils only its own line.
+    """
+    role = f"""
+        CASE WHEN NOT {_ODD_QUOTES} THEN NULL
+             WHEN {_CLOSES_ID} THEN 0
+             WHEN startswith(line_text, '"') THEN line_no
+             ELSE -1 END"""
+    in_file = "IGNORE NULLS OVER (PARTITION BY file_id ORDER BY line_no)"
+    opened, closed = f"lag(role) {in_file}", f"coalesce(role, lead(role) {in_file}) = 0"
+    record = f"IF({opened} > 0 AND {closed}, {opened}, line_no)"
+    merged = {name: f"min({name})" for name in lines.columns if name != "file_id"} | {
+        "line_text": r"concat_ws('\n', sort_array(collect_list(struct(line_no, line_text))).line_text)"
+    }
+    numbered = lines.withColumns(derived(role=role)).withColumns(derived(record=record))
+    return numbered.groupBy("file_id", "record").agg(*named(**merged)).drop("record")
+
+
+def _judge(lines: DataFrame, exported: bool = False) -> DataFrame:
     fields = {f"{name}_field": unquote(f"get(fields, {name}_at - 1)") for name in CSV_COLUMNS}
     return (
         lines.withColumns(derived(fields=f"IF(usable, {split_fields('line_text')}, NULL)"))
         .withColumns(derived(**fields))
-        .withColumns(derived(**_VALUES))
+        .withColumns(derived(**_values(exported)))
         .withColumns(derived(outcome=once(_OUTCOME)))
         .selectExpr(
             "file_id",

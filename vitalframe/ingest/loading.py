@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.ingest import lines
 from vitalframe.sources.datasets import Dataset
-from vitalframe.sources.uploads import read_upload_files
+from vitalframe.sources.uploads import read_upload_files, steady_splits
 
 log = logging.getLogger(__name__)
 
@@ -44,5 +44,13 @@ def load_csv_folder(
     spark: SparkSession, raw_folder: str, folder: str, by_name: bool = False
 ) -> LoadedUploads:
     """Load every CSV file in and below ``raw_folder``; see ``lines`` for what is accepted."""
-    judged = lines.judge_file_lines(read_upload_files(spark, raw_folder), by_name)
-    return store_uploads(judged, folder)
+    with steady_splits(spark):
+        judged = lines.judge_file_lines(read_upload_files(spark, raw_folder), by_name)
+        return store_uploads(judged, folder)
+
+
+def load_export(spark: SparkSession, export_folder: str, folder: str) -> LoadedUploads:
+    """Load a CSV export of readings without loss. Only damaged lines are quarantined."""
+    with steady_splits(spark):
+        text = read_upload_files(spark, export_folder, line_end="\n")
+        return store_uploads(lines.judge_file_lines(text, exported=True), folder)

@@ -25,7 +25,7 @@ def half_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     minutes = (
         readings.where(within("heart_rate", settings.heart_rate_range))
         .groupBy("user_id", *named(minute=clock.slot("ts")))
-        .agg(*named(rate=exact.mean("heart_rate", places=exact.SENSOR_PLACES)))
+        .agg(*named(rate=exact.mean("heart_rate", places=settings.sensor_places)))
     )
     return (
         minutes.groupBy("user_id", *named(slot=f"minute div {WINDOW_MINUTES}"))

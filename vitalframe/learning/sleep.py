@@ -52,7 +52,7 @@ def detect_sleep(
     heart_rate = plausible("heart_rate", settings.heart_rate_range)
     slots = slotted.groupBy("user_id", "slot").agg(
         *named(
-            rate=exact.mean(heart_rate, places=exact.SENSOR_PLACES),
+            rate=exact.mean(heart_rate, places=settings.sensor_places),
             moved=f"signum(max({plausible('steps', settings.steps_range)}))",
             hour=f"slot * {SLOT_MINUTES} div 60 % 24",
             is_earlier=f"max({earlier})",

@@ -1,17 +1,17 @@
 """Storing the prioritised alert list and the user summaries."""
 
+import hashlib
 import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalframe.alerts.listing import prioritise
 from vitalframe.figures import Figures
-from vitalframe.plans.processing import Tiers, ensure_tiers
-from vitalframe.schemas import PRIORITISED_ALERTS, STRING, SUMMARIES, struct
+from vitalframe.plans.processing import Tiers, build_tiers
+from vitalframe.schemas import PRIORITISED_ALERTS, SAMPLES, SUMMARIES, conform
 from vitalframe.settings import DEFAULTS, Settings
-from vitalframe.sources.datasets import Dataset, is_current
+from vitalframe.sources.datasets import Dataset
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,9 @@ class Insights(NamedTuple):
         )
 
 
-def write_alerts(figures: Figures, alerts: Dataset) -> int:
+def write_alerts(figures: Figures, alerts: Dataset, run: str | None = None) -> int:
     """Store the alerts of all rules in priority order, and return their number."""
-    alerts.write(prioritise(figures.alerts(), figures.settings))
+    alerts.write(prioritise(figures.alerts(), figures.settings), run=run)
     total = alerts.read().count()
     log.info("Raised %d alerts.", total)
     return total
@@ -52,25 +52,27 @@ def run_end_to_end(
 ) -> Insights:
     """From raw readings to tiers, alerts and summaries below ``folder``.
 
-    A restart on the same folder reuses every stage that finished under the same settings, so
-    other readings need a folder of their own.
+    A run is named after the content of its readings and its settings. A restart reuses every stage
+    that finished under that name, and writes all others anew.
     """
     spark = readings.sparkSession
+    row_count, run = _identify(conform(readings, SAMPLES, "readings"), settings, file_format)
     tiers = Tiers.at(spark, folder, file_format)
-    ensure_tiers(readings, tiers, settings, newer_than=[_record(spark, settings, folder)])
+    if outdated := [name for name, tier in tiers._asdict().items() if tier.run() != run]:
+        build_tiers(readings, tiers, settings, only=outdated, row_count=row_count, run=run)
 
     figures = Figures(tiers.hourly.read(), tiers.daily.read(), settings)
     insights = Insights.at(spark, folder, file_format)
-    if not is_current(insights.alerts, tiers.daily):
-        write_alerts(figures, insights.alerts)
-    if not is_current(insights.summaries, tiers.daily):
-        insights.summaries.write(figures.summaries())
+    if insights.alerts.run() != run:
+        write_alerts(figures, insights.alerts, run)
+    if insights.summaries.run() != run:
+        insights.summaries.write(figures.summaries(), run=run)
     return insights
 
 
-def _record(spark: SparkSession, settings: Settings, folder: str) -> Dataset:
-    """The stored record of a run's settings, which is rewritten only when they change."""
-    record = Dataset(spark, f"{folder}/settings", struct(settings=STRING), "json")
-    if record.completed_at() is None or record.read().first().settings != repr(settings):
-        record.write(spark.range(1, numPartitions=1).withColumn("settings", F.lit(repr(settings))))
-    return record
+def _identify(readings: DataFrame, *options: object) -> tuple[int, str]:
+    """The number of readings, and a digest of them and ``options`` that ignores their order."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in readings.columns)
+    hashes = readings.selectExpr(f"xxhash64({values}) AS hash")
+    totals = hashes.selectExpr("count(1)", "bit_xor(hash)", "sum(hash % 1000003)").first()
+    return totals[0], hashlib.sha256(repr((*totals, *options)).encode()).hexdigest()[:32]

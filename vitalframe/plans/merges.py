@@ -20,7 +20,7 @@ from vitalframe.schemas import (
     without,
 )
 from vitalframe.settings import DEFAULTS, Settings
-from vitalframe.sources.batch_tables import AppendTable, KeyedTable, on_dates_of
+from vitalframe.sources.batch_tables import AppendTable, KeyedTable, matching
 from vitalframe.sources.datasets import Dataset
 from vitalframe.tiers.baselines import with_baselines
 from vitalframe.tiers.feeds import current_hours, current_reports
@@ -57,8 +57,9 @@ class ReportStore:
         """Store the reports that are new or outrank the stored ones. Others change nothing."""
         period = self.table.key
         reports = conform(reports, self.table.schema, "reports")
-        stored = self.table.read(on_dates_of(reports)).selectExpr(*period, "report_id AS held")
-        offered = current_reports(reports, period).join(stored, period, "left")
+        stored = self.table.read(matching(reports, *USER_DAY))
+        held = stored.selectExpr(*period, "report_id AS held")
+        offered = current_reports(reports, period).join(held, period, "left")
         self.table.upsert(load, offered.where("held IS NULL OR report_id > held"))
 
     def read(self) -> DataFrame:

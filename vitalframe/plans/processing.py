@@ -1,6 +1,7 @@
 """The main batch job: from raw readings to stored minute, hourly and daily tiers."""
 
 import logging
+import uuid
 from collections.abc import Collection
 from functools import reduce
 from typing import NamedTuple
@@ -10,19 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalframe.ingest.loading import LoadedUploads, load_csv_folder
 from vitalframe.schemas import DAILY_TIER, HOURLY_TIER, MINUTE_TIER, SAMPLES, conform
 from vitalframe.settings import DEFAULTS, Settings
-from vitalframe.sources.datasets import Dataset, is_current
+from vitalframe.sources.datasets import Dataset
 from vitalframe.tiers.cleaning import clean
 from vitalframe.tiers.rollups import daily_tier, hourly_tier
 
 log = logging.getLogger(__name__)
 
-# From this many readings on, Parquet tiers get one folder per date, so that readers can skip
-# dates. With fewer, the folders would hold nothing but tiny files.
-DATE_FOLDERS_FROM_ROWS = 500_000_000
-
 
 class Tiers(NamedTuple):
-    """The three stored tiers."""
+    """The three stored tiers. As Parquet they have a folder per date, which readers can skip."""
 
     minute: Dataset
     hourly: Dataset
@@ -37,12 +34,15 @@ class Tiers(NamedTuple):
             Dataset(spark, f"{folder}/daily", DAILY_TIER, file_format),
         )
 
-    def unfinished(self, *inputs: Dataset) -> list[str]:
-        """The tiers from the first that is missing, half written or older than its inputs."""
-        for place, tier in enumerate(self):
-            if not is_current(tier, *self[:place], *inputs):
-                return list(self._fields[place:])
-        return []
+    def unfinished(self) -> list[str]:
+        """The tiers that still have to be written for a complete daily tier.
+
+        Every tier carries the run of the one it was made from. A complete daily tier needs nothing,
+        unless a finer tier shows that another run has since begun and was stopped.
+        """
+        complete = [place for place, tier in enumerate(self) if tier.is_complete()]
+        current = [place for place in complete if self[place].run() == self[complete[0]].run()]
+        return list(self._fields[max(current, default=-1) + 1 :])
 
     def totals(self) -> DataFrame:
         """Rows, users and steps of each stored tier. Users and steps must agree across tiers."""
@@ -66,45 +66,32 @@ def build_tiers(
     *,
     only: Collection[str] = Tiers._fields,
     row_count: int | None = None,
+    run: str | None = None,
 ) -> int:
     """Write all tiers, or ``only`` some, replacing earlier output. Returns the readings loaded.
 
     Each tier is computed from the stored one before it, so a lost executor or a restart never
-    repeats the cleaning.
+    repeats the cleaning. A new minute tier begins a new ``run``, by default with a random name.
     """
     readings = conform(readings, SAMPLES, "readings")
     row_count = readings.count() if row_count is None else row_count
     log.info("Loaded %d readings.", row_count)
-    by_date = row_count >= DATE_FOLDERS_FROM_ROWS and tiers.minute.file_format == "parquet"
-
-    def gathered(rollup: DataFrame) -> DataFrame:
-        return rollup.hint("rebalance", "local_date") if by_date else rollup
-
-    stages = {
-        "minute": lambda: clean(readings, settings, row_count=row_count),
-        "hourly": lambda: gathered(hourly_tier(tiers.minute.read(), settings)),
-        "daily": lambda: gathered(daily_tier(tiers.hourly.read())),
-    }
-    for name, tier in tiers._asdict().items():
-        if name in only:
-            tier.write(stages[name](), ["local_date"] if by_date else [])
-            log.info("Wrote the %s tier to %s.", name, tier.path)
+    if "minute" in only:
+        _write(tiers.minute, clean(readings, settings, row_count=row_count), run or uuid.uuid4().hex)
+    if "hourly" in only:
+        _write(tiers.hourly, hourly_tier(tiers.minute.read(), settings), tiers.minute.run())
+    if "daily" in only:
+        _write(tiers.daily, daily_tier(tiers.hourly.read()), tiers.hourly.run())
     return row_count
 
 
-def ensure_tiers(
-    readings: DataFrame,
-    tiers: Tiers,
-    settings: Settings = DEFAULTS,
-    *,
-    newer_than: Collection[Dataset] = (),
-) -> list[str]:
+def ensure_tiers(readings: DataFrame, tiers: Tiers, settings: Settings = DEFAULTS) -> list[str]:
     """Write only the tiers that an earlier run did not finish, and return their names.
 
-    Complete tiers that are ``newer_than`` the given datasets are trusted as they are; use
-    ``build_tiers`` when the readings have changed.
+    Complete tiers are trusted as they are. Use ``build_tiers`` when the readings have changed, and
+    ``audit_tiers`` to find out whether they have.
     """
-    unfinished = tiers.unfinished(*newer_than)
+    unfinished = tiers.unfinished()
     if unfinished:
         build_tiers(readings, tiers, settings, only=unfinished)
     return unfinished
@@ -123,3 +110,12 @@ def process_csv_folder(
     tiers = Tiers.at(spark, folder, file_format)
     build_tiers(uploads.readings, tiers, settings, row_count=uploads.loaded)
     return tiers, uploads
+
+
+def _write(tier: Dataset, rows: DataFrame, run: str | None) -> None:
+    """Gathering rows by date gives few, full files; Spark splits a large date between tasks."""
+    if tier.file_format == "parquet":
+        tier.write(rows.hint("rebalance", "local_date"), ["local_date"], run)
+    else:
+        tier.write(rows, run=run)
+    log.info("Wrote %s.", tier.path)

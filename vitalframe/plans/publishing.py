@@ -5,7 +5,6 @@ in a single step: readers never see the alerts of one run beside the summaries o
 release stores only what changed, which is also the feed for loading a database or a cache.
 """
 
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -14,18 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalframe.alerts.messages import with_messages
 from vitalframe.figures import Figures
 from vitalframe.functions import named
-from vitalframe.operators.changes import compare
-from vitalframe.schemas import ALERTS, DATE, DAYS, HOURLY_TIER, STRING, SUMMARIES, struct
+from vitalframe.schemas import ALERTS, DATE, DAYS, HOURLY_TIER, LONG, STRING, SUMMARIES, struct
 from vitalframe.serving.documents import as_json
 from vitalframe.sources.batch_tables import KeyedTable
-from vitalframe.sources.folders import materialize
 
 # Summaries are the service's cache: one expires this long after the user's newest day.
 SUMMARY_LIFETIME_DAYS = 14
 
 _KEY = ("collection", "user_id", "entry")
 _ENTRIES = struct(
-    collection=STRING, user_id=STRING, entry=STRING, document=STRING, expires_on=DATE
+    collection=STRING, user_id=STRING, entry=STRING, document=STRING, expires_on=DATE, digest=LONG
 )
 
 
@@ -40,36 +37,53 @@ class ServingStore:
 
         Publishing a release again changes nothing.
         """
-        fresh = f"expires_on IS NULL OR expires_on > DATE '{today.isoformat()}'"
-        wanted = _entries(figures).where(fresh)
-        self.table.apply_changes(release, compare(self.table.read(), wanted, _KEY))
+        if release in self.table.batches():
+            return
+        condensed = figures.condensed()
+        alerts = with_messages(condensed.alerts(), figures.settings).select(*ALERTS.names, "message")
+        expiry = f"date_add(last_updated, {SUMMARY_LIFETIME_DAYS})"
+        fresh = condensed.summaries().where(f"{expiry} > DATE '{today.isoformat()}'")
+        changes = [
+            self._changes("hourly", figures.hourly.select(HOURLY_TIER.names), "local_date, local_hour"),
+            self._changes("daily", figures.daily.select(DAYS.names), "local_date"),
+            self._changes("alerts", alerts, "type, local_date, local_hour"),
+            self._changes("summaries", fresh.select(SUMMARIES.names), "'latest'", expiry),
+        ]
+        self.table.commit(release, reduce(DataFrame.unionByName, changes))
 
     def read(self) -> DataFrame:
         """The current entries, with the ``release`` that last wrote each."""
-        return self.table.read(with_batch=True).withColumnRenamed("batch", "release")
+        return self.table.read(with_batch=True).drop("digest").withColumnRenamed("batch", "release")
 
-
-def _entries(figures: Figures) -> DataFrame:
-    def collection(
-        name: str, rows: DataFrame, fields: list[str], entry: str, expires_on: str = "NULL"
+    def _changes(
+        self, collection: str, rows: DataFrame, entry: str, expires_on: str = "NULL"
     ) -> DataFrame:
-        return rows.select(
+        """What makes a collection equal to ``rows``.
+
+        Only the keys and digests of stored entries are read, and only changed rows become JSON.
+        """
+        values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+        wanted = rows.select(
+            "user_id",
             *named(
-                collection=f"'{name}'",
-                user_id="user_id",
                 entry=f"concat_ws('/', {entry})",
-                document=as_json(*fields),
+                fields="struct(*)",
                 expires_on=f"CAST({expires_on} AS DATE)",
+                digest=f"xxhash64({values})",
+            ),
+        )
+        stored = self.table.read(lambda entries: entries.where(f"collection = '{collection}'"))
+        held = stored.selectExpr("user_id", "entry", "digest AS held")
+        return (
+            wanted.join(held, ["user_id", "entry"], "full")
+            .where("digest IS DISTINCT FROM held")
+            .selectExpr(
+                f"'{collection}' AS collection",
+                "user_id",
+                "entry",
+                f"IF(digest IS NULL, NULL, {as_json('fields.*')}) AS document",
+                "expires_on",
+                "digest",
+                "digest IS NULL AS deleted",
             )
         )
-
-    figures = replace(figures, hourly=materialize(figures.hourly), daily=materialize(figures.daily))
-    alerts = with_messages(figures.alerts(), figures.settings)
-    expiry = f"date_add(last_updated, {SUMMARY_LIFETIME_DAYS})"
-    collections = [
-        collection("hourly", figures.hourly, HOURLY_TIER.names, "local_date, local_hour"),
-        collection("daily", figures.daily, DAYS.names, "local_date"),
-        collection("alerts", alerts, [*ALERTS.names, "message"], "type, local_date, local_hour"),
-        collection("summaries", figures.summaries(), SUMMARIES.names, "'latest'", expiry),
-    ]
-    return reduce(DataFrame.unionByName, collections)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.functions import derived, named
 from vitalframe.operators.joins import salted_join
+from vitalframe.plans.day_index import DayIndex
 from vitalframe.schemas import (
     BOOLEAN,
     DAILY_TIER,
@@ -24,13 +25,7 @@ from vitalframe.schemas import (
     without,
 )
 from vitalframe.settings import DEFAULTS, Settings
-from vitalframe.sources.batch_tables import (
-    AppendTable,
-    GroupedTable,
-    KeyedTable,
-    matching,
-    on_dates_of,
-)
+from vitalframe.sources.batch_tables import GroupedTable, GrowingTable, KeyedTable, matching
 from vitalframe.sources.folders import materialize
 from vitalframe.tiers.baselines import BY_HOUR, with_baselines
 from vitalframe.tiers.cleaning import clean, with_calendar
@@ -50,9 +45,11 @@ class IncrementalMinuteTier:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.raw = AppendTable(spark, f"{folder}/raw", without(MINUTE_TIER, "weekday"))
+        self.raw = GrowingTable(spark, f"{folder}/raw", without(MINUTE_TIER, "weekday"))
         self.index = KeyedTable(spark, f"{folder}/index", _HOUR_INDEX, USER_HOUR)
         self.minute = GroupedTable(spark, f"{folder}/minute", MINUTE_TIER, USER_HOUR)
+        # An hour has at least one reading, so this spans the rewritten rows and their context.
+        self._reading_days = DayIndex(spark, f"{folder}/reading_days", 2 * settings.cleaning_reach)
 
     def applied_loads(self) -> list[int]:
         """The loads that have been applied in full."""
@@ -74,7 +71,7 @@ class IncrementalMinuteTier:
 
     def _propagate(self, load: int) -> None:
         self.index.upsert(load, self._hours_to_read(load))
-        arrived = self.raw.read([load]).selectExpr(*SAMPLES.names, "true AS rewritten")
+        arrived = self.raw.written_by(load).selectExpr(*SAMPLES.names, "true AS rewritten")
         nearby = arrived.unionByName(self._earlier_readings_near(load))
 
         # Stretches of hours that are not adjacent get cleaned as if they were. That only
@@ -86,19 +83,20 @@ class IncrementalMinuteTier:
         """The readings of earlier loads in the hours that this load rewrites or needs."""
         hours = self.index.written_by(load).where(f"first_load < {load}")
         hours = hours.selectExpr(*USER_HOUR, "rewritten", "samples AS count")
-        earlier = on_dates_of(hours)(self.raw.read(n for n in self.raw.batches() if n < load))
-        near = salted_join(earlier, hours, USER_HOUR, counts=hours)
+        stored = self.raw.read(matching(hours, *USER_HOUR), with_batch=True)
+        near = salted_join(stored.where(f"batch < {load}"), hours, USER_HOUR, counts=hours)
         return materialize(near.selectExpr(*SAMPLES.names, "rewritten"))
 
     def _hours_to_read(self, load: int) -> DataFrame:
         """The hours that a load makes ``rewritten``, and the hours needed as their context."""
         arrived = (
-            self.raw.read([load])
+            self.raw.written_by(load)
             .groupBy(*USER_HOUR)
             .agg(*named(samples="count(1)", first_load=f"{load}L", last_load=f"{load}L"))
         )
+        arrived = materialize(arrived)
         hours = (
-            self.index.read(matching(arrived, "user_id"))
+            self.index.read(matching(self._reading_days.days_around(arrived, load), *USER_DAY))
             .drop("rewritten")
             .unionByName(arrived)
             .repartition("user_id")
@@ -133,6 +131,7 @@ class IncrementalTiers(IncrementalMinuteTier):
         super().__init__(spark, folder, settings)
         self.hourly = KeyedTable(spark, f"{folder}/hourly", HOURLY_TIER, USER_HOUR)
         self.daily = KeyedTable(spark, f"{folder}/daily", DAILY_TIER, USER_DAY)
+        self._baseline_days = DayIndex(spark, f"{folder}/baseline_days", settings.baseline_rows - 1)
 
     def applied_loads(self) -> list[int]:
         """The loads that have been applied in full."""
@@ -151,8 +150,9 @@ class IncrementalTiers(IncrementalMinuteTier):
 
     def _hours_of_changed_days(self, load: int) -> DataFrame:
         """All hours of the days on which a measure or a baseline may have changed."""
-        fresh = roll_up_hours(self.minute.written_by(load)).withColumns(derived(fresh="true"))
-        stored = self.hourly.read(matching(self.index.written_by(load), "user_id"))
+        fresh = roll_up_hours(self.minute.written_by(load), self.settings, fresh="true")
+        days = self._baseline_days.days_around(self.index.written_by(load).where("rewritten"), load)
+        stored = self.hourly.read(matching(days, *USER_DAY))
         newest = {name: f"max_by({name}, fresh)" for name in MEASURES.names}
         hours = (
             stored.selectExpr(*USER_HOUR, *MEASURES.names, "false AS fresh")

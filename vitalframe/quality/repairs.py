@@ -49,7 +49,7 @@ def minute_grid(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     means, neighbours, filled = {}, {}, {}
     for sensor, bounds in ranges.items():
-        means[sensor] = exact.mean(plausible(sensor, bounds), places=exact.SENSOR_PLACES)
+        means[sensor] = exact.mean(plausible(sensor, bounds), places=settings.sensor_places)
         measured_at = f"IF({sensor} IS NULL, NULL, minute)"
         neighbours |= {
             f"{sensor}_before": f"last({sensor}) {earlier}",

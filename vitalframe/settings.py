@@ -26,6 +26,10 @@ class Settings:
     spo2_range: Range = Range(70, 100)
     steps_range: Range = Range(0, 300)
 
+    # Decimal places of a sensor value that count towards a mean; any further ones are rounded.
+    # Means are exact while a group's sum stays below 2 ** 53 units of the last place.
+    sensor_places: int = 6
+
     # Personal baselines: a week of hours, of which a day must hold a value.
     baseline_rows: int = 168
     baseline_min_values: int = 24

@@ -4,17 +4,21 @@ Each batch is an ordinary Spark write into a numbered folder of its own, and cou
 that write has finished. So a stop leaves the last complete table readable, a retry replaces the
 unfinished folder, and a batch that is applied again is skipped. A batch writes only the rows
 that change. One job at a time may write to a table.
+
+Tables that serve as state keep a batch's rows in one folder per week and per bucket of users. A
+*scope* names the weeks and buckets it needs as literals, so the scan never opens the others.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalframe.functions import derived, named
+from vitalframe.functions import clock, derived, named
 from vitalframe.operators.joins import salted_join
-from vitalframe.schemas import BOOLEAN, LONG, struct
+from vitalframe.schemas import BOOLEAN, DATE, INT, LONG, struct
 from vitalframe.sources.datasets import Dataset
 from vitalframe.sources.folders import Folder
 
@@ -24,17 +28,31 @@ Scope = Callable[[DataFrame], DataFrame]
 SNAPSHOT_INTERVAL = 16
 MAX_BATCHES_PER_SNAPSHOT = 256
 
+# Part of the stored layout: a table must be read with the number that it was written with.
+USER_BUCKETS = 16
+MAX_BROADCAST_KEY_BYTES = 32 << 20
+
+_USER_BUCKET = f"pmod(hash(user_id), {USER_BUCKETS})"
+_KEY_BYTES = "octet_length(user_id) + 48"
+
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows, if ``partitioned`` in folders by week and user."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partitioned: bool = False
+    ) -> None:
         self.schema = schema
         self._root = Folder(spark, path)
+        self._stored, self._folders = schema, {}
+        if partitioned and "local_date" in schema.names:
+            self._stored, self._folders["week"] = struct(self._stored, week=DATE), clock.WEEK_START
+        if partitioned and "user_id" in schema.names:
+            self._stored, self._folders["bucket"] = struct(self._stored, bucket=INT), _USER_BUCKET
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
-        return sorted(map(int, self._root.completed_children()))
+        return sorted(int(name.removeprefix("number=")) for name in self._root.completed_children())
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add ``rows``, unless the batch has been applied. New batch numbers must rise.
@@ -47,23 +65,28 @@ class AppendTable:
             return
         if applied and batch < applied[-1]:
             raise ValueError(f"batch {batch} comes after batch {applied[-1]}: numbers must rise")
+        if self._folders:
+            rows = rows.withColumns(derived(**self._folders)).hint("rebalance", *self._folders)
         if "local_date" in self.schema.names:
-            rows = rows.sortWithinPartitions("local_date")
-        Dataset(*self._folder(batch), self.schema).write(rows)
+            rows = rows.sortWithinPartitions(*self._folders, "local_date")
+        Dataset(*self._folder(batch), self._stored).write(rows, list(self._folders))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
+        """The rows of the given batches, or of all, with any ``week`` and ``bucket`` they lie in."""
         batches = self.batches() if batches is None else batches
         paths = [self._folder(each).path for each in batches]
-        rows = self._root.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        reader = self._root.spark.read.schema(self._stored)
+        if not paths:
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self._root.path).parquet(*paths)
+        return rows.selectExpr(*self._stored.names)
 
     def size(self, batches: Iterable[int]) -> int:
         """The bytes stored for the given batches."""
         return sum(self._folder(each).size() for each in batches)
 
     def _folder(self, batch: int) -> Folder:
-        return self._root.child(f"{batch:08d}")
+        return self._root.child(f"number={batch:08d}")
 
 
 class KeyedTable:
@@ -80,8 +103,8 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         stored = struct(schema, batch=LONG, deleted=BOOLEAN)
-        self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
+        self._changes = AppendTable(spark, f"{path}/changes", stored, partitioned=True)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, partitioned=True)
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
@@ -89,12 +112,12 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Let ``rows`` replace what is stored under their keys, unless the batch was applied."""
-        self._commit(batch, rows.withColumns(derived(deleted="false")))
+        self.commit(batch, rows.withColumns(derived(deleted="false")))
 
     def apply_changes(self, batch: int, changes: DataFrame) -> None:
         """Carry out the result of ``compare``, unless the batch was applied."""
         changed = changes.where("change <> 'unchanged'")
-        self._commit(batch, changed.selectExpr(*self.key, "new.*", "new IS NULL AS deleted"))
+        self.commit(batch, changed.selectExpr(*self.key, "new.*", "new IS NULL AS deleted"))
 
     def read(self, *scopes: Scope, with_batch: bool = False) -> DataFrame:
         """The current rows, if wished with the ``batch`` that last wrote each.
@@ -108,7 +131,7 @@ class KeyedTable:
         for scope in scopes:
             rows = scope(rows)
         if len(snapshot + changes) > 1:
-            rows = self._newest(rows)
+            rows = self._newest(rows.drop("week", "bucket"))
         return self._visible(rows, with_batch)
 
     def written_by(self, batch: int) -> DataFrame:
@@ -120,10 +143,10 @@ class KeyedTable:
         applied = self.batches()
         if applied:
             rows = self.read(with_batch=True).withColumns(derived(deleted="false"))
-            clustering = "local_date" if "local_date" in self.key else self.key[0]
-            self._snapshots.append(applied[-1], rows.hint("rebalance", clustering))
+            self._snapshots.append(applied[-1], rows)
 
-    def _commit(self, batch: int, rows: DataFrame) -> None:
+    def commit(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows``, or remove those marked ``deleted``, unless the batch was applied."""
         self._changes.append(batch, rows.withColumns(derived(batch=f"{batch}L")))
         snapshot, changes = self._live_batches()
         if len(changes) % SNAPSHOT_INTERVAL == 0:
@@ -155,18 +178,51 @@ class GroupedTable(KeyedTable):
         return salted_join(rows, newest, version, counts=counts)
 
 
+class GrowingTable(KeyedTable):
+    """A table whose rows are never replaced. Snapshots only gather its many small batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema, key=())
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add ``rows``, unless the batch has been applied."""
+        self.upsert(batch, rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 def matching(rows: DataFrame, *columns: str) -> Scope:
-    """A scope of the stored rows that agree with one of ``rows`` in ``columns``."""
+    """A scope of the stored rows that agree with one of ``rows`` in ``columns``, a user among them.
+
+    The buckets and dates that occur, which a constant and the calendar bound, prune the scan. The
+    keys are measured, and broadcast if they are few, so that other rows are not even shuffled.
+    """
     wanted = rows.select(*columns).distinct()
-    return lambda stored: stored.join(wanted, list(columns), "left_semi")
+    dated = "local_date" in columns
+    size, buckets, days = wanted.selectExpr(
+        f"coalesce(sum({_KEY_BYTES}), 0)",
+        f"collect_set({_USER_BUCKET})",
+        "collect_set(local_date)" if dated else "NULL",
+    ).first()
+    keys = F.broadcast(wanted) if size <= MAX_BROADCAST_KEY_BYTES else wanted
+
+    def scope(stored: DataFrame) -> DataFrame:
+        nearby = (on_dates(days)(stored) if dated else stored).where(_among("bucket", buckets))
+        return nearby.join(keys, list(columns), "left_semi")
+
+    return scope
 
 
-def on_dates(days: Iterable[date]) -> Scope:
+def on_dates(days: Sequence[date]) -> Scope:
     """A scope of the stored rows of some dates. It reaches the scan, which skips the others."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return lambda stored: stored.where(f"local_date IN ({literals})" if literals else "false")
+    weeks = {day - timedelta(days=day.weekday()) for day in days}
+    tests = [
+        _among(name, [f"DATE '{day.isoformat()}'" for day in values])
+        for name, values in (("week", weeks), ("local_date", days))
+    ]
+    return lambda stored: stored.where(" AND ".join(tests))
 
 
-def on_dates_of(rows: DataFrame) -> Scope:
-    """``on_dates`` for the dates that occur in ``rows``; the calendar bounds their number."""
-    return on_dates(row.local_date for row in rows.select("local_date").distinct().collect())
+def _among(column: str, literals: Sequence[object]) -> str:
+    return f"{column} IN ({', '.join(map(str, literals))})" if literals else "false"

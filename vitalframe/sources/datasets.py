@@ -47,9 +47,16 @@ class Dataset:
         if self.file_format not in FORMATS:
             raise ValueError(f"format must be one of {sorted(FORMATS)}, not {self.file_format!r}")
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace earlier output with ``rows``. A folder that holds anything else is refused."""
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), run: str | None = None
+    ) -> None:
+        """Replace earlier output with ``rows``, and note the ``run`` that they belong to.
+
+        A folder that holds anything else is refused.
+        """
         self._save(rows, partition_by, overwrite="static")
+        if run:
+            Folder(self.spark, self.path).stamp(run)
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``rows`` has data for, leaving all others untouched."""
@@ -61,9 +68,13 @@ class Dataset:
         stored = self.spark.read.load(self.path, self.file_format, self.schema, **options)
         return stored.selectExpr(*self.schema.names)
 
-    def completed_at(self) -> int | None:
-        """When the last write finished; None if there was none, or if it was stopped."""
-        return Folder(self.spark, self.path).completed_at()
+    def is_complete(self) -> bool:
+        """Whether there was a write, and the last one was not stopped."""
+        return Folder(self.spark, self.path).is_complete()
+
+    def run(self) -> str | None:
+        """The run that wrote the rows; None if the write was stopped or named no run."""
+        return Folder(self.spark, self.path).run() if self.is_complete() else None
 
     def _save(self, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
         if Folder(self.spark, self.path).holds_foreign_files():
@@ -82,9 +93,3 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     dataset = Dataset(rows.sparkSession, path, rows.schema)
     dataset.write(rows)
     return dataset.read()
-
-
-def is_current(dataset: Dataset, *inputs: Dataset) -> bool:
-    """Whether ``dataset`` is complete and no older than the complete ``inputs`` it is made from."""
-    times = [each.completed_at() for each in (dataset, *inputs)]
-    return None not in times and times[0] == max(times)

@@ -1,5 +1,8 @@
 """Folders on whatever file system Spark is configured for: completion markers and work space."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from typing import NamedTuple
@@ -8,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MARKER = "_SUCCESS"
+_RUN_PREFIX = "_RUN_"
+
+# Markers, checksums and staging folders that Spark, Hadoop and this library leave beside data.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_RUN_\w+|_temporary|_spark_metadata|\.spark-staging-.+|\..+\.crc"
+)
 
 
 class Folder(NamedTuple):
@@ -22,21 +31,38 @@ class Folder(NamedTuple):
 
     def completed_children(self) -> list[str]:
         """The names of the folders inside this one into which a Spark write has finished."""
-        files, markers = self.child(f"*/{_MARKER}")._open()
-        return [each.getPath().getParent().getName() for each in files.globStatus(markers) or ()]
+        return [each.getPath().getParent().getName() for each in self._glob(f"*/{_MARKER}")]
 
-    def completed_at(self) -> int | None:
-        """When a Spark write into the folder finished, in epoch milliseconds, or None."""
+    def is_complete(self) -> bool:
+        """Whether a Spark write into the folder has finished."""
         files, marker = self.child(_MARKER)._open()
-        return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else None
+        return files.exists(marker)
+
+    def stamp(self, run: str) -> None:
+        """Note which run the contents belong to. The note lasts through copies, not overwrites."""
+        files, path = self.child(_RUN_PREFIX + run)._open()
+        files.create(path).close()
+
+    def run(self) -> str | None:
+        """The run that the folder is stamped with, if any."""
+        stamps = self._glob(f"{_RUN_PREFIX}*")
+        return stamps[0].getPath().getName().removeprefix(_RUN_PREFIX) if len(stamps) else None
 
     def holds_foreign_files(self) -> bool:
         """Whether there is anything here other than what a Spark write leaves."""
         files, path = self._open()
         if not files.exists(path):
             return False
-        _, written = self.child("{part-*,_*,.*,*=*}")._open()
-        return len(files.listStatus(path)) > len(files.globStatus(written) or ())
+        return len(files.listStatus(path)) > len(self._glob("{part-*,_*,.*,*=*}"))
+
+    def hidden_entries(self) -> list[str]:
+        """The paths in and below the folder that Spark's readers skip, bookkeeping apart."""
+        hidden, level = [], ""
+        while len(self._glob(f"{level}[^_.]*")) + len(found := self._glob(f"{level}[_.]*")):
+            paths = (each.getPath() for each in found)
+            hidden += [str(path) for path in paths if not _BOOKKEEPING.fullmatch(path.getName())]
+            level += "[^_.]*/"
+        return hidden
 
     def size(self) -> int:
         """The bytes stored in and below the folder."""
@@ -51,6 +77,10 @@ class Folder(NamedTuple):
         files.deleteOnExit(path)
         return child
 
+    def _glob(self, pattern: str):
+        files, path = self.child(pattern)._open()
+        return files.globStatus(path) or ()
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -59,7 +89,7 @@ class Folder(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which outlives any executor.
 
-    Only a session on a single machine may fall back on a temporary folder.
+    Only a session on a single machine may fall back on a temporary folder, which goes at exit.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -67,7 +97,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="vitalframe-")
+        folder = _temporary_folder()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -82,3 +112,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that every later use sees the same rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="vitalframe-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

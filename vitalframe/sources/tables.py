@@ -4,9 +4,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from vitalframe.schemas import INPUT_TABLES, conform
 
+# By default Spark skips a file whose time lies a week behind the newest, as a restored one's does.
+_ANY_FILE_AGE = "365000d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -19,15 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(frame, INPUT_TABLES[table], table)
 
 
+def landing_reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A stream reader that takes every file in and below a folder once, however old it is."""
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files of an input table land."""
     schema = INPUT_TABLES[table]
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), schema, table)
+    return conform(landing_reader(spark, schema, files_per_batch).parquet(folder), schema, table)
 
 
 def split_by_arrival(rows: DataFrame, cuts: Sequence[date | datetime]) -> list[DataFrame]:

@@ -1,16 +1,39 @@
 """Folders of uploaded CSV files, read line by line so that a large file is split between tasks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.schemas import STRING, struct
+from vitalframe.sources.folders import Folder
+from vitalframe.sources.tables import landing_reader
 
 _TEXT = struct(line_text=STRING)
 _COLUMNS = ("_metadata.file_path AS file_id", "_metadata.file_block_start AS split", "line_text")
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+class HiddenUploadError(ValueError):
+    """A folder of uploads holds files that Spark would pass over because of their names."""
+
 
+def check_for_hidden_uploads(spark: SparkSession, folder: str) -> None:
+    """Raise ``HiddenUploadError`` if a name in or below the folder starts with ``_`` or ``.``."""
+    if hidden := Folder(spark, folder).hidden_entries():
+        raise HiddenUploadError(
+            f"{len(hidden)} uploads cannot be read until they are renamed without a leading"
+            f" _ or dot: {', '.join(hidden[:10])}"
+        )
 
-def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in and below a folder, with their file and the ``split`` of it."""
-    lines = spark.read.schema(_TEXT).text(folder, recursiveFileLookup=True)
+
+def read_upload_files(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The lines of all files in and below a folder, with their file and the ``split`` of it.
+
+    Any usual line break ends a line, unless ``line_end`` names one. Hidden uploads are refused.
+    """
+    lines = spark.read.schema(_TEXT).text(folder, recursiveFileLookup=True, lineSep=line_end)
+    check_for_hidden_uploads(spark, folder)
     return lines.selectExpr(*_COLUMNS)
 
 
@@ -18,7 +41,17 @@ def stream_upload_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same for files as they land. A file always arrives whole in one batch."""
-    reader = spark.readStream.schema(_TEXT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, recursiveFileLookup=True).selectExpr(*_COLUMNS)
+    return landing_reader(spark, _TEXT, files_per_batch).text(folder).selectExpr(*_COLUMNS)
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every scan meanwhile cut files at the same places, even if executors come or go."""
+    if spark.conf.get(_LEAST_SPLITS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_SPLITS)

@@ -22,7 +22,7 @@ from vitalframe.schemas import (
     WALL_CLOCK,
     struct,
 )
-from vitalframe.sources.batch_tables import AppendTable, KeyedTable, matching, on_dates_of
+from vitalframe.sources.batch_tables import AppendTable, GrowingTable, KeyedTable, matching
 from vitalframe.streaming.live import TableJob
 from vitalframe.tiers.cleaning import with_calendar
 
@@ -35,14 +35,15 @@ class LiveDeduplication(TableJob):
     input_table = "readings"
 
     @cached_property
-    def table(self) -> AppendTable:
+    def table(self) -> GrowingTable:
         """The distinct readings."""
-        return AppendTable(self.spark, f"{self.folder}/readings", struct(SAMPLES, local_date=DATE))
+        schema = struct(SAMPLES, local_date=DATE, local_hour=INT)
+        return GrowingTable(self.spark, f"{self.folder}/readings", schema)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Append the batch's readings that are not yet stored under their date."""
+        """Append the batch's readings that are not yet stored under their user and hour."""
         offered = with_calendar(rows).select(*self.table.schema.names)
-        stored = on_dates_of(offered)(self.table.read()).drop("batch")
+        stored = self.table.read(matching(offered, *USER_HOUR))
         self.table.append(batch, offered.distinct().subtract(stored))
 
     def result(self) -> DataFrame:
@@ -106,11 +107,11 @@ class LiveHourlyRollup(TableJob):
             *named(
                 samples="1L",
                 late_samples=f"CAST({clock.LATE_ARRIVAL} AS BIGINT)",
-                hr_units=exact.units(heart_rate, exact.SENSOR_PLACES),
+                hr_units=exact.units(heart_rate, self.settings.sensor_places),
                 hr_values="CAST(heart_rate IS NOT NULL AS BIGINT)",
                 max_hr=heart_rate,
                 min_spo2=spo2,
-                spo2_units=exact.units(spo2, exact.SENSOR_PLACES),
+                spo2_units=exact.units(spo2, self.settings.sensor_places),
                 spo2_values="CAST(spo2 IS NOT NULL AS BIGINT)",
                 total_steps=f"coalesce(CAST({steps} AS BIGINT), 0)",
                 sleep_mins="coalesce(is_sleep, 0L)",
@@ -121,7 +122,7 @@ class LiveHourlyRollup(TableJob):
 
     def result(self) -> DataFrame:
         """Per user and hour: samples, late samples and the six measures."""
-        scale = f"1e{exact.SENSOR_PLACES}"
+        scale = f"1e{self.settings.sensor_places}"
         means = derived(
             avg_hr=f"bround(try_divide(hr_units, hr_values * {scale}), 1)",
             avg_spo2=f"bround(try_divide(spo2_units, spo2_values * {scale}), 2)",
@@ -214,8 +215,14 @@ class LiveWearSessions(TableJob):
         return KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "start_ts"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Merge the batch into its users' sessions, deleting those that another one absorbs."""
-        stored = self.table.read(matching(rows, "user_id"))
+        """Merge the batch into its users' sessions, deleting those that another one absorbs.
+
+        Sessions only ever grow, so any version that ended well before the batch can be left unread.
+        A deletion has no end.
+        """
+        (horizon,) = rows.selectExpr(f"string(min(ts) - INTERVAL {WEAR_GAP_MINUTES} MINUTES)").first()
+        open_enough = f"end_ts IS NULL OR end_ts >= TIMESTAMP_NTZ '{horizon}'" if horizon else "false"
+        stored = self.table.read(matching(rows, "user_id"), lambda held: held.where(open_enough))
         spans = to_spans(rows, ["user_id"], WEAR_GAP_MINUTES).unionByName(stored)
         sessions = merge_spans(spans, ["user_id"], WEAR_GAP_MINUTES)
         self.table.apply_changes(batch, compare(stored, sessions, self.table.key))
@@ -228,11 +235,6 @@ class LiveWearSessions(TableJob):
 
 def _combine(arrived: DataFrame, table: KeyedTable, **aggregates: str) -> DataFrame:
     """Aggregate new rows with the stored row of their key; ``stored`` tells the two apart."""
-    before = table.read(on_dates_of(arrived)).selectExpr(*arrived.columns, "true AS stored")
-    return (
-        arrived.withColumns(derived(stored="false"))
-        .unionByName(before)
-        .groupBy(*table.key)
-        .agg(*named(untouched="min(stored)", **aggregates))
-        .where("NOT untouched")
-    )
+    before = table.read(matching(arrived, *table.key)).selectExpr(*arrived.columns, "true AS stored")
+    both = arrived.withColumns(derived(stored="false")).unionByName(before)
+    return both.groupBy(*table.key).agg(*named(**aggregates))

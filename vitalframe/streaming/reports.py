@@ -1,6 +1,5 @@
 """Live jobs on the streams of hourly and daily reports, which may correct earlier ones."""
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from vitalframe.alerts.rules import TREND_TYPES, daily_alerts, hourly_alerts
 from vitalframe.operators.changes import compare
+from vitalframe.plans.day_index import DayIndex
 from vitalframe.plans.merges import ReportStore
 from vitalframe.schemas import (
     ALERT_KEY,
@@ -21,7 +21,7 @@ from vitalframe.schemas import (
     without,
 )
 from vitalframe.serving.users import snapshots
-from vitalframe.sources.batch_tables import KeyedTable, matching, on_dates_of
+from vitalframe.sources.batch_tables import KeyedTable, Scope, matching
 from vitalframe.streaming.live import TableJob
 from vitalframe.tiers.baselines import with_baselines
 from vitalframe.tiers.feeds import current_days, current_hours
@@ -46,7 +46,7 @@ class LiveDailyRollup(TableJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Roll up again the days that the batch touches."""
-        stored = self.table.read(on_dates_of(rows), matching(rows, *USER_DAY))
+        stored = self.table.read(matching(rows, *USER_DAY))
         held = stored.selectExpr(*USER_DAY, "inline(reports)")
         hours = current_hours(rows.selectExpr(*held.columns).unionByName(held))
         self.table.upsert(batch, roll_up_days(hours, reports=_listed(self._REPORT)))
@@ -84,28 +84,15 @@ class LiveSummaries(TableJob):
 
 
 class _LiveRules(TableJob):
-    """Judges again the history of every user that a batch touches, and stores what changed."""
-
-    @property
-    @abstractmethod
-    def reports(self) -> ReportStore:
-        """The current report of every period."""
-
-    @abstractmethod
-    def judge(self, reports: DataFrame) -> DataFrame:
-        """The alerts that stand for some users, given all their current reports."""
+    """A job that judges anew what a batch may have changed, and stores the difference."""
 
     @cached_property
     def table(self) -> KeyedTable:
         """The alerts that stand."""
         return KeyedTable(self.spark, f"{self.folder}/alerts", ALERTS, ALERT_KEY)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Raise, revise and withdraw the alerts of the users that the batch touches."""
-        self.reports.merge(rows, batch)
-        touched = matching(self.reports.table.written_by(batch), "user_id")
-        standing = self.judge(self.reports.table.read(touched))
-        self.table.apply_changes(batch, compare(self.table.read(touched), standing, ALERT_KEY))
+    def _replace(self, scope: Scope, standing: DataFrame, batch: int) -> None:
+        self.table.apply_changes(batch, compare(self.table.read(scope), standing, ALERT_KEY))
 
 
 class LiveSpikeAlerts(_LiveRules):
@@ -113,14 +100,16 @@ class LiveSpikeAlerts(_LiveRules):
 
     input_table = "hourly_feed"
 
-    @property
-    def reports(self) -> ReportStore:
-        """The current report of every user and hour."""
-        return ReportStore.hourly(self.spark, self.folder)
-
-    def judge(self, reports: DataFrame) -> DataFrame:
-        """The spikes against each user's running baseline."""
-        return hourly_alerts(with_baselines(reports, self.settings), self.settings)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Raise, revise and withdraw the alerts of the days whose baselines the batch reaches."""
+        reports = ReportStore.hourly(self.spark, self.folder)
+        reports.merge(rows, batch)
+        index = DayIndex(self.spark, f"{self.folder}/days", self.settings.baseline_rows - 1)
+        days = index.days_around(reports.table.written_by(batch), batch)
+        hours = with_baselines(reports.table.read(matching(days, *USER_DAY)), self.settings)
+        affected = days.where("affected")
+        standing = hourly_alerts(hours, self.settings).join(affected, list(USER_DAY), "left_semi")
+        self._replace(matching(affected, *USER_DAY), standing, batch)
 
     def result(self) -> DataFrame:
         """The spike alerts that stand."""
@@ -128,18 +117,20 @@ class LiveSpikeAlerts(_LiveRules):
 
 
 class LiveTrendAlerts(_LiveRules):
-    """Keeps the low-activity, short-sleep and rising-heart-rate alerts, which new days displace."""
+    """Keeps the low-activity, short-sleep and rising-heart-rate alerts, which new days displace.
 
-    input_table = "daily_feed"
+    A correction can bring back a low day of any age, so a touched user's days are all judged.
+    """
 
-    @property
-    def reports(self) -> ReportStore:
-        """The current report of every user and day."""
-        return ReportStore.daily(self.spark, self.folder)
+    input_table = "daily_feed"
 
-    def judge(self, reports: DataFrame) -> DataFrame:
-        """The alerts of the three trend rules."""
-        return daily_alerts(with_sleep_hours(reports), self.settings, TREND_TYPES)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Raise, revise and withdraw the alerts of the users whose reports the batch changes."""
+        reports = ReportStore.daily(self.spark, self.folder)
+        reports.merge(rows, batch)
+        touched = matching(reports.table.written_by(batch), "user_id")
+        days = with_sleep_hours(reports.table.read(touched))
+        self._replace(touched, daily_alerts(days, self.settings, TREND_TYPES), batch)
 
     def result(self) -> DataFrame:
         """The trend alerts that stand."""

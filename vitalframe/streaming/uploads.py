@@ -1,5 +1,6 @@
 """The live job that loads CSV uploads as they land."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,16 @@ from vitalframe.functions import named
 from vitalframe.ingest import lines
 from vitalframe.schemas import DATE, LONG, STRING, USER_DAY, WALL_CLOCK, struct
 from vitalframe.sources.batch_tables import AppendTable
-from vitalframe.sources.uploads import stream_upload_files
+from vitalframe.sources.uploads import (
+    HiddenUploadError,
+    check_for_hidden_uploads,
+    stream_upload_files,
+)
 from vitalframe.streaming.live import LiveJob
 from vitalframe.tiers.cleaning import with_calendar
 
+log = logging.getLogger(__name__)
+
 _COUNTS = struct(
     user_id=STRING,
     local_date=DATE,
@@ -24,7 +31,13 @@ _COUNTS = struct(
 
 
 class LiveUploads(LiveJob):
-    """Loads each CSV file exactly once, with a quarantine and running counts."""
+    """Loads each CSV file exactly once, with a quarantine and running counts.
+
+    Spark cannot read a file whose name starts with ``_`` or a dot. Such a file does not hold up the
+    others: it is logged as an error at the start and with every batch, and loaded once renamed.
+    """
+
+    _landing_folder: str | None = None
 
     @cached_property
     def _lines(self) -> AppendTable:
@@ -36,11 +49,15 @@ class LiveUploads(LiveJob):
 
     def source(self, landing_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that land in a folder."""
+        self._landing_folder = landing_folder
+        self._report_hidden_files()
         return stream_upload_files(self.spark, landing_folder, files_per_batch)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Judge and store the batch's lines, then count what it loaded."""
-        self._lines.append(batch, lines.judge_file_lines(rows))
+        self._report_hidden_files()
+        if batch not in self._lines.batches():
+            self._lines.append(batch, lines.judge_file_lines(rows))
         loaded = with_calendar(lines.accepted(self._lines.read([batch])))
         counts = loaded.groupBy(*USER_DAY).agg(
             *named(
@@ -76,3 +93,10 @@ class LiveUploads(LiveJob):
                 )
             )
         )
+
+    def _report_hidden_files(self) -> None:
+        try:
+            if self._landing_folder:
+                check_for_hidden_uploads(self.spark, self._landing_folder)
+        except HiddenUploadError as problem:
+            log.error("%s", problem)

@@ -13,14 +13,14 @@ from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.tiers.baselines import CLOSING_BASELINE, with_baselines
 
 
-def roll_up_hours(minutes: DataFrame, **extra: str) -> DataFrame:
+def roll_up_hours(minutes: DataFrame, settings: Settings = DEFAULTS, **extra: str) -> DataFrame:
     """The six measures of every user and clock hour, and any ``extra`` aggregates."""
     return minutes.groupBy(*USER_HOUR).agg(
         *named(
-            avg_hr=f"bround({exact.mean('heart_rate', places=exact.SENSOR_PLACES)}, 1)",
+            avg_hr=f"bround({exact.mean('heart_rate', places=settings.sensor_places)}, 1)",
             max_hr="max(heart_rate)",
             min_spo2="min(spo2)",
-            avg_spo2=f"bround({exact.mean('spo2', places=exact.SENSOR_PLACES)}, 2)",
+            avg_spo2=f"bround({exact.mean('spo2', places=settings.sensor_places)}, 2)",
             total_steps="coalesce(sum(steps), 0)",
             sleep_mins="coalesce(sum(is_sleep), 0)",
             **extra,
@@ -32,6 +32,7 @@ def roll_up_days(hours: DataFrame, **extra: str) -> DataFrame:
     """The six measures and ``sleep_hrs`` of every user and day, and any ``extra`` aggregates.
 
     Daily means average the hourly means: every hour weighs the same, however many samples it has.
+    A total of reported error codes that no 64-bit number can hold is null.
     """
     days = hours.groupBy(*USER_DAY).agg(
         *named(
@@ -39,8 +40,8 @@ def roll_up_days(hours: DataFrame, **extra: str) -> DataFrame:
             max_hr="max(max_hr)",
             min_spo2="min(min_spo2)",
             avg_spo2=f"bround({exact.mean('avg_spo2')}, 2)",
-            total_steps="coalesce(sum(total_steps), 0)",
-            sleep_mins="coalesce(sum(sleep_mins), 0)",
+            total_steps="IF(count(total_steps) = 0, 0, try_sum(total_steps))",
+            sleep_mins="IF(count(sleep_mins) = 0, 0, try_sum(sleep_mins))",
             **extra,
         )
     )
@@ -54,7 +55,7 @@ def with_sleep_hours(days: DataFrame) -> DataFrame:
 
 def hourly_tier(minutes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The hourly tier of a minute tier: measures, personal baselines and the z-score."""
-    return with_baselines(roll_up_hours(minutes), settings)
+    return with_baselines(roll_up_hours(minutes, settings), settings)
 
 
 def daily_tier(hourly: DataFrame) -> DataFrame:
