@@ -1,6 +1,12 @@
 """The served views stated as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from vitalframe.alerts.duckdb_sql import ALERTS, PRIORITY, latest_slopes, printed
+from vitalframe.alerts.duckdb_sql import (
+    ALERTS,
+    ALERTS_WITH_MESSAGES,
+    PRIORITY,
+    latest_slopes,
+    printed,
+)
 from vitalframe.tiers.duckdb_sql import (
     DAILY_TIER,
     DAYS,
@@ -68,20 +74,26 @@ SNAPSHOTS = _snapshots(DAYS)
 SUMMARIES = _summaries(HOURS, DAYS)
 SUMMARIES_OF_READINGS = _summaries(HOURLY_TIER, DAILY_TIER)
 
-PROFILES = f"""
+
+def _profiles(alerts: str, more_fields: str = "") -> str:
+    return f"""
 SELECT user_id, struct_pack({_SUMMARY_COLUMNS}) AS summary,
        coalesce(len(listed), 0) AS alert_count, coalesce(listed, []) AS alerts
 FROM ({SUMMARIES})
 LEFT JOIN (
     SELECT user_id, list(
-        struct_pack(type, severity, local_date, local_hour, value, hr_z, trend_slope)
+        struct_pack(type, severity, local_date, local_hour, value, hr_z, trend_slope{more_fields})
         ORDER BY {PRIORITY}
     ) AS listed
-    FROM ({ALERTS})
+    FROM ({alerts})
     GROUP BY user_id
 ) USING (user_id)
 """
 
+
+PROFILES = _profiles(ALERTS)
+_WORDED_PROFILES = _profiles(f"WITH alerts AS ({ALERTS}) FROM ({ALERTS_WITH_MESSAGES})", ", message")
+
 RECENT_DAYS = f"SELECT user_id, recency, {_DAY_COLUMNS} FROM ({_RANKED_DAYS}) WHERE recency <= 7"
 
 _METRICS = {
@@ -142,6 +154,15 @@ LEFT JOIN matches USING (request_id)
 QUALIFY page_position <= asked.page_size
 """
 
+USER_LIST_ANSWERS = f"""
+WITH listed AS ({USERS})
+SELECT request_id, 200 AS status, (SELECT count(*) FROM listed) AS users_returned,
+       (SELECT arg_min(user_id, position) FROM listed) AS first_user_id,
+       (SELECT arg_max(user_id, position) FROM listed) AS last_user_id
+FROM api_requests
+WHERE endpoint = 'users'
+"""
+
 SUMMARY_ANSWERS = f"""
 WITH summaries AS ({SUMMARIES})
 SELECT request_id, asked.user_id,
@@ -165,7 +186,7 @@ WHERE endpoint = 'daily' AND coalesce(max_days, 7) BETWEEN recency AND 30
 PROFILE_ANSWERS = f"""
 SELECT request_id, profiles.*
 FROM api_requests
-JOIN ({PROFILES}) AS profiles USING (user_id)
+JOIN ({_WORDED_PROFILES}) AS profiles USING (user_id)
 WHERE endpoint = 'profile' AND user_id <> ''
 """
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalframe.alerts.messages import with_messages
 from vitalframe.figures import Figures
+from vitalframe.schemas import ALERT_FIELDS
 from vitalframe.serving import dashboard, requests, users
 from vitalframe.sources.datasets import store
 from vitalframe.sources.folders import work_folder
@@ -64,6 +66,12 @@ def answer_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_users_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sorted list of users once, and answer every request for it from there."""
+    stored = store(list_users(spark, data_dir), f"{work_folder(spark, 'requests')}/users")
+    return requests.answer_users(read_table(spark, data_dir, "api_requests"), stored)
+
+
 def answer_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all summaries once, and answer every summary request from them."""
     stored = store(user_summary(spark, data_dir), f"{work_folder(spark, 'requests')}/summaries")
@@ -77,9 +85,11 @@ def answer_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary and all alerts for every valid request of a user's profile."""
-    asked = read_table(spark, data_dir, "api_requests")
-    return requests.answer_from_view(asked, "profile", user_profiles(spark, data_dir))
+    """The summary and all alerts with their messages, for every valid request of a profile."""
+    figures = Figures.from_feeds(spark, data_dir).condensed()
+    fields = (*ALERT_FIELDS.names, "message")
+    view = users.profiles(figures.summaries(), with_messages(figures.alerts()), alert_fields=fields)
+    return requests.answer_from_view(read_table(spark, data_dir, "api_requests"), "profile", view)
 
 
 def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:

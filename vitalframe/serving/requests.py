@@ -13,6 +13,7 @@ from vitalframe.alerts.listing import (
     in_priority_order,
     rank_within,
 )
+from vitalframe.alerts.rules import ALERT_TYPES
 from vitalframe.functions import derived, named
 from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import SUMMARY_FIELDS
@@ -41,6 +42,8 @@ _STATUS = "CASE reason WHEN 'ok' THEN 200 WHEN 'bad_range' THEN 422 ELSE 404 END
 # A request's filters, in which empty text stands for any value.
 _FILTERS = ["user_filter", "severity_filter", "type_filter"]
 _PAGE_FIELDS = ("user_id", "type", "severity", "local_date", "local_hour", "value")
+_SEVERITIES = ("critical", "warning", "info")
+_PAGE_SHARDS = 256
 
 
 def check_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -53,6 +56,14 @@ def check_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def answer_users(requests: DataFrame, user_list: DataFrame) -> DataFrame:
+    """Answer each ``users`` request with the length and the ends of the one list they all share."""
+    ends = "count(1) AS users_returned, min(user_id) AS first_user_id, max(user_id) AS last_user_id"
+    asked = requests.where("endpoint = 'users'")
+    answered = asked.withColumn("answer", user_list.selectExpr(f"struct({ends})").scalar())
+    return answered.selectExpr("request_id", "200 AS status", "answer.*")
+
+
 def answer_summaries(requests: DataFrame, user_summaries: DataFrame) -> DataFrame:
     """Answer each ``summary`` request with the named user's snapshot.
 
@@ -118,15 +129,16 @@ def answer_alerts(
         ),
     )
     known = users.selectExpr("user_id AS user_filter", "true AS known")
-    answers = (
-        asked.select(*_FILTERS)
-        .distinct()
+    filters = materialize(
+        asked.groupBy(*_FILTERS)
+        .agg(*named(longest="max(wanted)", count="count(1)"))
         .join(known, "user_filter", "left")
         .where("known OR user_filter = ''")
-        .join(_longest_pages(alerts, settings), _FILTERS, "left")
     )
+    pages = _longest_pages(alerts, filters, settings)
+    answers = filters.select(*_FILTERS).join(pages, _FILTERS, "left")
     return (
-        salted_join(asked, answers, _FILTERS)
+        salted_join(asked, answers, _FILTERS, counts=filters)
         .selectExpr(
             "request_id", "total", "posexplode_outer(slice(page, 1, wanted)) AS (place, alert)"
         )
@@ -139,20 +151,33 @@ def answer_alerts(
     )
 
 
-def _longest_pages(alerts: DataFrame, settings: Settings) -> DataFrame:
-    """For every filter that matches an alert: its ``total``, and the longest allowed ``page``.
+def _longest_pages(alerts: DataFrame, filters: DataFrame, settings: Settings) -> DataFrame:
+    """For each of ``filters`` that matches an alert: its ``total``, and its ``longest`` ``page``.
 
-    Filters without a user match a large share of all alerts. Their count and their top rows are
-    both reduced in every task before the shuffle.
+    A filter is spelt out into the severities and types that it admits, so an alert is paired only
+    with filters that want it. One without a user matches a large share of all alerts. It is
+    therefore dealt to many shards, and only the top of each shard is ranked again.
     """
-    matches = materialize(alerts.selectExpr(*_PAGE_FIELDS))
-    for name, column in zip(_FILTERS, ("user_id", "severity", "type"), strict=True):
-        matches = matches.selectExpr("*", f"explode(array_distinct(array({column}, ''))) AS {name}")
-    totals = matches.groupBy(*_FILTERS).agg(*named(total="count(1)"))
-    pages = (
-        matches.withColumns(derived(place=rank_within(", ".join(_FILTERS), settings)))
-        .where(f"place <= {MAX_PAGE_SIZE}")
-        .groupBy(*_FILTERS)
-        .agg(*named(page=in_priority_order(f"struct({', '.join(_PAGE_FIELDS)})", settings)))
+
+    def admitted(name: str, values: tuple[str, ...]) -> str:
+        return f"explode(filter(array{values}, value -> {name}_filter IN ('', value)))"
+
+    wanted = (
+        filters.selectExpr(*_FILTERS, "longest", f"{admitted('severity', _SEVERITIES)} AS severity")
+        .selectExpr("*", f"{admitted('type', ALERT_TYPES)} AS type")
+        .selectExpr("*", f"explode(sequence(0, IF(user_filter = '', {_PAGE_SHARDS - 1}, 0))) AS shard")
+    )
+    shard = f"IF(user_filter = '', pmod(hash(user_id), {_PAGE_SHARDS}), 0)"
+    group = ", ".join([*_FILTERS, "shard"])
+    tops = (
+        alerts.selectExpr(*_PAGE_FIELDS, "explode(array_distinct(array(user_id, ''))) AS user_filter")
+        .withColumns(derived(shard=shard))
+        .join(wanted, ["user_filter", "severity", "type", "shard"])
+        .withColumns(
+            derived(place=rank_within(group, settings), size=f"count(1) OVER (PARTITION BY {group})")
+        )
+        .where("place <= longest")
     )
-    return pages.join(totals, _FILTERS)
+    listed = in_priority_order(f"struct({', '.join(_PAGE_FIELDS)})", settings)
+    page = named(total="sum(IF(place = 1, size, 0))", page=f"slice({listed}, 1, max(longest))")
+    return tops.groupBy(*_FILTERS).agg(*page)
