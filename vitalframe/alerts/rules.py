@@ -62,10 +62,15 @@ def raise_alerts(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     )
 
 
+def spike_tests(settings: Settings = DEFAULTS) -> dict[str, str]:
+    """The absolute and the personal test of an hour, of which either makes a spike."""
+    return {"hr_max": f"max_hr >= {settings.spike_hr}", "hr_z": f"abs(hr_z) >= {settings.spike_z}"}
+
+
 def spike_rule(settings: Settings = DEFAULTS) -> Rule:
     """Hours whose peak heart rate is high, or whose mean is far from the baseline either way."""
     return Rule(
-        fires=f"max_hr >= {settings.spike_hr} OR abs(hr_z) >= {settings.spike_z}",
+        fires=" OR ".join(spike_tests(settings).values()),
         critical=f"max_hr >= {settings.critical_hr}",
         statistic="max_hr",
         local_hour="local_hour",

@@ -10,6 +10,7 @@ from vitalframe.tiers.duckdb_sql import (
     half_even,
     hundredths,
     rounded_mean,
+    with_baselines,
     z_score,
 )
 
@@ -152,6 +153,32 @@ WHERE personal IS NOT NULL
 GROUP BY 1
 """
 
+SPIKE_RULE_SCORES = f"""
+WITH cases AS (
+    SELECT coalesce(wearers.cohort, 'unknown') AS cohort, is_anomaly = 1 AS episode, max_hr, hr_z
+    FROM hour_labels
+    JOIN ({with_baselines(HOURS)}) USING (user_id, local_date, local_hour)
+    LEFT JOIN wearers USING (user_id)
+    WHERE is_anomaly IN (0, 1)
+)""" + " UNION ALL ".join(
+    f"""
+SELECT '{rule}' AS rule, cohort,
+       count(*) FILTER (({test}) IS TRUE AND episode) AS true_alarms,
+       count(*) FILTER (({test}) IS TRUE AND NOT episode) AS false_alarms,
+       count(*) FILTER (({test}) IS NOT TRUE AND episode) AS missed,
+       count(*) FILTER (({test}) IS NOT TRUE AND NOT episode) AS true_quiet,
+       true_alarms / nullif(true_alarms + false_alarms, 0) AS alert_precision,
+       true_alarms / nullif(true_alarms + missed, 0) AS alert_recall
+FROM cases
+GROUP BY ROLLUP (cohort)
+"""
+    for rule, test in (
+        ("hr_max", "max_hr >= 150"),
+        ("hr_z", "abs(hr_z) >= 3"),
+        ("hr_spike", "max_hr >= 150 OR abs(hr_z) >= 3"),
+    )
+)
+
 USUAL_HEART_RATES = f"""
 SELECT user_id, coalesce(['awake', 'asleep'][is_sleep + 1], 'unknown') AS state,
        count(*) AS value_count, quantile_disc(heart_rate, 0.05) AS p05,

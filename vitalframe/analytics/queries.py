@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.analytics import episodes, personal, population
+from vitalframe.analytics import episodes, evaluation, personal, population
 from vitalframe.schemas import USER_DAY
 from vitalframe.sources.tables import read_table
+from vitalframe.tiers.baselines import with_baselines
 from vitalframe.tiers.cleaning import with_calendar
 from vitalframe.tiers.feeds import read_days, read_hours
 
@@ -61,6 +62,15 @@ def personal_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.compare_baselines(read_hours(spark, data_dir), wearers)
 
 
+def evaluate_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, the false alarms and missed episodes of the spike rule and of its two tests."""
+    return evaluation.evaluate_spikes(
+        with_baselines(read_hours(spark, data_dir)),
+        read_table(spark, data_dir, "hour_labels"),
+        read_table(spark, data_dir, "wearers"),
+    )
+
+
 def approx_vital_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population's percentiles of heart rate and oxygen for each hour of the day."""
     return population.normal_ranges(read_table(spark, data_dir, "readings"))
