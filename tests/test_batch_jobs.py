@@ -2,6 +2,8 @@
 
 import csv
 import json
+import os
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -31,7 +33,8 @@ from tests.support import (
 from vitalframe import Range, Settings
 from vitalframe.alerts.rules import daily_alerts
 from vitalframe.figures import Figures
-from vitalframe.plans import processing, queries
+from vitalframe.plans import queries
+from vitalframe.plans.audit import audit_tiers
 from vitalframe.plans.exports import export_readings
 from vitalframe.plans.insights import run_end_to_end
 from vitalframe.plans.merges import AlertStore, BaselineStore, ReportStore
@@ -66,8 +69,50 @@ def test_a_tier_left_over_from_an_earlier_run_is_rebuilt(spark, folder):
     assert column(tiers.daily.read(), "total_steps") == [7]
 
 
-def test_large_tiers_get_a_folder_per_date(spark, folder, monkeypatch):
-    monkeypatch.setattr(processing, "DATE_FOLDERS_FROM_ROWS", 1000)
+def test_copied_tiers_are_complete_whatever_their_file_times(spark, tmp_path):
+    rows = readings(spark, steps=[5])
+    build_tiers(rows, Tiers.at(spark, str(tmp_path / "first")))
+    for name, parts in (("whole", Tiers._fields), ("coarse", ("hourly", "daily"))):
+        for age, part in enumerate(parts):
+            shutil.copytree(tmp_path / "first" / part, tmp_path / name / part)
+            os.utime(tmp_path / name / part / "_SUCCESS", (0, 1000 - age))
+        before = files_of(tmp_path / name)
+        assert ensure_tiers(rows, Tiers.at(spark, str(tmp_path / name))) == []
+        assert files_of(tmp_path / name) == before
+
+
+def test_other_readings_on_the_same_folder_never_return_the_old_alerts(spark, folder):
+    assert run_end_to_end(readings(spark, spo2=[98, 97]), folder).alerts.read().isEmpty()
+    low = readings(spark, spo2=[98, 80])
+    assert column(run_end_to_end(low, folder).alerts.read(), "value") == [80]
+
+    before = files_of(folder)
+    run_end_to_end(low.repartition(2), folder)
+    assert files_of(folder) == before
+
+
+def test_an_audit_finds_missing_days_and_those_changed_from_another_day(spark, folder):
+    early = reading_rows(spo2=[None]) + reading_rows("bob", spo2=[97, 97], ts=[minute(0)] * 2)
+    late = reading_rows(spo2=[95], ts=[minute(1440)])
+    tiers = Tiers.at(spark, folder)
+    build_tiers(readings(spark, *early), tiers, only=["minute", "hourly"])
+    before = files_of(folder)
+    audit = audit_tiers(readings(spark, *early, *late), tiers)
+    assert tuples(audit, *audit.columns) == [
+        ("daily", "ann", day(1), 0, 1, "missing"),
+        ("daily", "ann", day(2), 0, 1, "missing"),
+        ("daily", "bob", day(1), 0, 1, "missing"),
+        ("hourly", "ann", day(1), 1, 1, "stale"),
+        ("hourly", "ann", day(2), 0, 1, "missing"),
+        ("hourly", "bob", day(1), 1, 1, "current"),
+        ("minute", "ann", day(1), 1, 1, "stale"),
+        ("minute", "ann", day(2), 0, 1, "missing"),
+        ("minute", "bob", day(1), 2, 2, "current"),
+    ]
+    assert files_of(folder) == before
+
+
+def test_tiers_of_any_size_get_a_folder_per_date(spark, folder):
     tiers = Tiers.at(spark, folder)
     build_tiers(readings(spark, steps=[1] * 1500), tiers)
     assert len(list(Path(folder).glob("*/local_date=*"))) == 6

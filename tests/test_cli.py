@@ -47,6 +47,12 @@ def test_views_print_json(spark, tiers, capsys, view, key, value):
     assert json.loads(capsys.readouterr().out)[key] == value
 
 
+@pytest.mark.parametrize("view", ["users", "summary"])
+def test_views_of_everyone(spark, tiers, capsys, view):
+    main(["show", view, *tiers], spark)
+    assert json.loads(capsys.readouterr().out)["user_id"] == "ann"
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

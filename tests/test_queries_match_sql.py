@@ -51,6 +51,7 @@ STATEMENTS = {
     serving.metric_trends: serving_sql.TRENDS,
     serving.validate_requests: serving_sql.REQUEST_STATUSES,
     serving.answer_alert_requests: serving_sql.ALERT_ANSWERS,
+    serving.answer_users_requests: serving_sql.USER_LIST_ANSWERS,
     serving.answer_summary_requests: serving_sql.SUMMARY_ANSWERS,
     serving.answer_daily_requests: serving_sql.DAILY_ANSWERS,
     serving.answer_profile_requests: serving_sql.PROFILE_ANSWERS,
@@ -64,6 +65,7 @@ STATEMENTS = {
     plans.readings_to_alerts: plans_sql.ALERTS_OF_READINGS,
     plans.generate_insights: plans_sql.PRIORITISED_ALERTS,
     plans.export_by_user: plans_sql.EXPORT_MANIFEST,
+    plans.reload_exported_readings: plans_sql.RAW_SAMPLES,
     plans.incremental_tier_refresh: plans_sql.DAILY_TIER_WITH_LOADS,
     plans.upsert_daily_feed: plans_sql.MERGED_DAILY_REPORTS,
     plans.reconcile_alert_store: plans_sql.RECONCILED_ALERTS,
@@ -83,6 +85,7 @@ STATEMENTS = {
     analytics.robust_baselines: analytics_sql.CLIPPED_BASELINES,
     analytics.cohort_weekly_report: analytics_sql.COHORT_WEEKS,
     analytics.personal_vs_population: analytics_sql.BASELINES_COMPARED,
+    analytics.evaluate_spike_alerts: analytics_sql.SPIKE_RULE_SCORES,
     analytics.approx_personal_ranges: analytics_sql.USUAL_HEART_RATES,
     analytics.approx_vital_percentiles: analytics_sql.NORMAL_RANGES,
     streaming.stream_dedupe_readings: streaming_sql.DISTINCT_READINGS,

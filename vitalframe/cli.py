@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.alerts.listing import DEFAULT_PAGE_SIZE, first_page
 from vitalframe.figures import Figures
-from vitalframe.ingest.loading import load_csv_folder
+from vitalframe.ingest.loading import load_csv_folder, load_export
 from vitalframe.plans import exports, insights, merges, processing
+from vitalframe.plans.audit import audit_tiers
 from vitalframe.plans.publishing import ServingStore
 from vitalframe.plans.refresh import IncrementalTiers
-from vitalframe.serving import documents, users
+from vitalframe.serving import documents, requests, users
 from vitalframe.session import start_session
 from vitalframe.settings import DEFAULTS, Range, Settings
 from vitalframe.sources.datasets import FORMATS, Dataset
@@ -71,6 +72,18 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     load_csv_folder(spark, args.input, args.output, args.by_name)
 
 
+def _reload(spark: SparkSession, args: Arguments) -> None:
+    """Load a CSV export of readings again, into a typed table and a quarantine."""
+    load_export(spark, args.input, args.output)
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Check stored tiers against Parquet readings, for days that are missing or stale."""
+    tiers = processing.Tiers.at(spark, args.tiers, args.tier_format)
+    found = audit_tiers(spark.read.parquet(args.input), tiers, args.settings)
+    Dataset(spark, f"{args.output}/audit", found.schema, args.format).write(found)
+
+
 def _process(spark: SparkSession, args: Arguments) -> None:
     """Build the minute, hourly and daily tiers from Parquet readings."""
     build = processing.ensure_tiers if args.if_missing else processing.build_tiers
@@ -97,11 +110,12 @@ def _insights(spark: SparkSession, args: Arguments) -> None:
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
-    """Print a page of alerts, or one user's summary, profile, days or trends, as JSON lines."""
-    if args.view != "alerts" and not args.user:
+    """Print users, summaries, a page of alerts, or a user's profile, days or trends, as JSON."""
+    if args.view in ("profile", "daily", "trend") and not args.user:
         raise ValueError(f"the {args.view} view needs --user")
-    figures = _figures(spark, args).of_user(args.user)
+    figures = _figures(spark, args).of_user(None if args.view == "users" else args.user)
     views = {
+        "users": lambda: figures.users().orderBy("user_id"),
         "summary": lambda: documents.summary_documents(figures.summaries()),
         "profile": lambda: documents.profile_documents(
             figures.summaries(), figures.alerts(), args.settings
@@ -116,7 +130,7 @@ def _show(spark: SparkSession, args: Arguments) -> None:
             settings=args.settings,
         ),
     }
-    for (line,) in views[args.view]().selectExpr(documents.as_json("*")).collect():
+    for (line,) in views[args.view]().selectExpr(documents.as_json("*")).toLocalIterator():
         print(line)
 
 
@@ -244,15 +258,19 @@ def _parser() -> Parser:
         return added
 
     command("ingest", _ingest, target, by_name)
+    command("reload", _reload, target)
     process = command("process", _process, target, stored_as, tuned)
     process.add_argument("--if-missing", action="store_true", help="keep complete tiers")
     process_csv = command("process-csv", _process_csv, target, by_name, tuned)
     process_csv.add_argument("--format", choices=list(FORMATS), default="csv", help="of the output")
     command("insights", _insights, figures, target, stored_as, tuned)
     command("run-all", _run_all, target, stored_as, tuned)
+    audit = command("audit", _audit, target, stored_as, tuned)
+    audit.add_argument("--tiers", type=_location, required=True, help="folder of the stored tiers")
+    audit.add_argument("--tier-format", choices=list(FORMATS), default="parquet")
 
     show = command("show", _show, figures, tuned)
-    show.add_argument("view", choices=["summary", "alerts", "profile", "daily", "trend"])
+    show.add_argument("view", choices=requests.ENDPOINTS)
     for name in ("--user", "--severity", "--type"):
         show.add_argument(name)
     show.add_argument("--limit", type=int, default=DEFAULT_PAGE_SIZE)

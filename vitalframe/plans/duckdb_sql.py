@@ -36,6 +36,8 @@ FROM ({tiers.READINGS})
 GROUP BY user_id
 """
 
+RAW_SAMPLES = f"SELECT user_id, ts, heart_rate, spo2, steps, is_sleep FROM ({tiers.READINGS})"
+
 DAILY_TIER_WITH_LOADS = f"""
 WITH loads AS (
     SELECT user_id, ts::DATE AS local_date,

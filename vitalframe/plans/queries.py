@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.figures import Figures
+from vitalframe.ingest.loading import load_export
 from vitalframe.plans import exports
 from vitalframe.plans.insights import Insights, run_end_to_end, write_insights
 from vitalframe.plans.merges import AlertStore, BaselineStore, ReportStore
 from vitalframe.plans.processing import Tiers, build_tiers
 from vitalframe.plans.publishing import ServingStore
 from vitalframe.plans.refresh import IncrementalTiers
+from vitalframe.schemas import SAMPLES
 from vitalframe.sources.folders import work_folder
 from vitalframe.sources.tables import read_table, split_by_arrival
 
@@ -49,6 +51,13 @@ def export_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_manifest(exports.export_readings(readings, work_folder(spark, "export")))
 
 
+def reload_exported_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the readings as CSV, and return them as loaded again from the combined copy."""
+    folder = work_folder(spark, "reload")
+    copies = exports.export_readings(read_table(spark, data_dir, "readings"), folder)
+    return load_export(spark, copies["combined"].path, folder).readings.select(*SAMPLES.names)
+
+
 def export_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every user's three JSON documents, and return them as read back."""
     figures = Figures.from_feeds(spark, data_dir)
