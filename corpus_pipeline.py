@@ -18,7 +18,7 @@ from vitalframe.llm.queries import (
     default_tokenizer_file,
     read_corpus_table,
 )
-from vitalframe.llm.secrets import bootstrap_samples, fit_secret_model, redact, scan_secrets
+from vitalframe.llm.secrets import bootstrap_samples, fit_secret_model, redact_secrets
 from vitalframe.llm.tokens import cut_into_pieces
 
 
@@ -32,10 +32,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return _as_documents(drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5)))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mark, keeping the document around it."""
-    scanned = scan_secrets(docs, fit_secret_model(bootstrap_samples(docs)))
-    return _as_documents(scanned.withColumn("text", redact("text", "secrets")))
+    return _as_documents(redact_secrets(docs, fit_secret_model(bootstrap_samples(docs))))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality_rules", filter_by_rules),
     ("near_duplicates", deduplicate),
-    ("secret_scan", redact_secrets),
+    ("secret_scan", redact),
     ("source_mixture", mix),
     ("packing", pack),
 ]
