@@ -53,7 +53,8 @@ def test_the_largest_step_count_harms_no_other_user_and_leaves_no_trace(spark):
     assert own[-2] == pytest.approx(statistics.mean(steps[-169:-1]))
     assert (own[-1], bobs) == (15.0, 7.0)
     assert column(deviating_hours(rows), "steps_z") == [round(30 / math.sqrt(31), 2)]
-    assert column(roll_up_days(rows), "total_steps", "user_id", "local_date")[:3] == [360, None, 360]
+    totals = column(roll_up_days(rows), "total_steps", "user_id", "local_date")
+    assert totals[:3] == [360, None, 360]
 
 
 def test_a_stuck_error_code_has_no_deviation_and_no_double_is_too_large(spark):

@@ -21,7 +21,13 @@ from tests.support import (
 from vitalframe.operators.changes import compare
 from vitalframe.schemas import DATE, LONG, SAMPLES, STRING, USER_DAY, SchemaError, struct
 from vitalframe.sources import batch_tables
-from vitalframe.sources.batch_tables import GroupedTable, GrowingTable, KeyedTable, matching, on_dates
+from vitalframe.sources.batch_tables import (
+    GroupedTable,
+    GrowingTable,
+    KeyedTable,
+    matching,
+    on_dates,
+)
 from vitalframe.sources.datasets import FORMATS, Dataset
 from vitalframe.sources.folders import shared_folder, work_folder
 

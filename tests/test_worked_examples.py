@@ -153,7 +153,8 @@ def test_cards_print_the_newest_day_only(run):
 
 def test_the_alert_list_has_twelve_captions_critical_first(run):
     spikes = hour_rows(max_hr=[150.5] * 13) + hour_rows("hourly only", max_hr=[170])
-    found = run(serving.dashboard_alert_list, hourly_feed=spikes, daily_feed=day_rows(min_spo2=[89]))
+    dips = day_rows(min_spo2=[89])
+    found = run(serving.dashboard_alert_list, hourly_feed=spikes, daily_feed=dips)
     assert column(found, "caption", "list_position") == [
         "2025-03-09 · 89.0",
         *(f"2025-03-09 · {hour:02}:00 · 150.5" for hour in range(11)),
@@ -175,8 +176,8 @@ def test_a_day_comes_whole_from_its_finest_source(run):
 
 
 def test_an_episode_crosses_midnight_and_ends_at_a_quiet_hour(run):
-    found = run(alerts.spike_episodes, hourly_feed=hour_rows(max_hr=[90] * 23 + [150, 161, 90, 155]))
-    assert whole(found) == [
+    feed = hour_rows(max_hr=[90] * 23 + [150, 161, 90, 155])
+    assert whole(run(alerts.spike_episodes, hourly_feed=feed)) == [
         ("ann", minute(23 * 60), minute(25 * 60), 2, 161, None, "critical"),
         ("ann", minute(26 * 60), minute(27 * 60), 1, 155, None, "warning"),
     ]
@@ -277,7 +278,10 @@ def test_wear_and_sleep_follow_the_sampling_interval(run):
         wearers=[{"user_id": "ann", "model_id": 7}],
         device_models=[{"model_id": 7, "sample_minutes": 5}],
     )
-    assert whole(found) == [("ann", day(1), 5, 3, 15 / 1440, 10), ("bob", day(1), 1, 1, 1 / 1440, None)]
+    assert whole(found) == [
+        ("ann", day(1), 5, 3, 15 / 1440, 10),
+        ("bob", day(1), 1, 1, 1 / 1440, None),
+    ]
 
 
 def test_a_night_needs_thirty_sleeping_readings_and_is_dated_by_its_morning(run):
@@ -323,7 +327,8 @@ def test_the_weekly_rhythm_skips_missing_values(run):
 
 
 def test_cohort_totals_count_a_user_of_two_weeks_once(run):
-    feed = day_rows(total_steps=[8000, 1000]) + day_rows("bob", total_steps=[2000], sleep_mins=[359])
+    feed = day_rows(total_steps=[8000, 1000])
+    feed += day_rows("bob", total_steps=[2000], sleep_mins=[359])
     wearers = [{"user_id": "ann", "cohort": "athlete"}]
     found = run(analytics.cohort_weekly_report, daily_feed=feed, wearers=wearers)
     figures = ("users", "user_days", "median_steps", "goal_days", "short_sleep_days")
@@ -357,7 +362,9 @@ def test_each_decided_verdict_on_a_reported_hour_is_a_case(run):
         "hr_spike": (2, 2, 0, 0, 0.5, 1),
         "hr_z": (1, 0, 1, 2, 1, 0.5),
     }
-    assert whole(found) == [(r, cohort, *s) for r, s in scores.items() for cohort in (None, "unknown")]
+    assert whole(found) == [
+        (rule, cohort, *figures) for rule, figures in scores.items() for cohort in (None, "unknown")
+    ]
 
 
 def test_the_totals_of_an_evaluation_stand_without_any_case(run):

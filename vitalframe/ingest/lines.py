@@ -107,7 +107,8 @@ def judge_file_lines(lines: DataFrame, by_name: bool = False, exported: bool = F
     n_splits, n_ragged = splits.selectExpr("count(1)", "count_if(ragged)").first()
     layouts = _with_layout(splits, by_name)
     layouts = F.broadcast(layouts) if n_splits <= MAX_BROADCAST_SPLITS else layouts
-    placed = lines.join(layouts, ["file_id", "split"]).withColumns(derived(line_no="serial + shift"))
+    placed = lines.join(layouts, ["file_id", "split"])
+    placed = placed.withColumns(derived(line_no="serial + shift"))
     if n_ragged:
         placed = placed.where("NOT ragged").unionByName(_rejoin_ids(placed.where("ragged")))
     return _judge(placed, exported)
@@ -166,9 +167,9 @@ def _rejoin_ids(lines: DataFrame) -> DataFrame:
     in_file = "IGNORE NULLS OVER (PARTITION BY file_id ORDER BY line_no)"
     opened, closed = f"lag(role) {in_file}", f"coalesce(role, lead(role) {in_file}) = 0"
     record = f"IF({opened} > 0 AND {closed}, {opened}, line_no)"
-    merged = {name: f"min({name})" for name in lines.columns if name != "file_id"} | {
-        "line_text": r"concat_ws('\n', sort_array(collect_list(struct(line_no, line_text))).line_text)"
-    }
+    in_order = "sort_array(collect_list(struct(line_no, line_text)))"
+    merged = {name: f"min({name})" for name in lines.columns if name != "file_id"}
+    merged["line_text"] = rf"concat_ws('\n', {in_order}.line_text)"
     numbered = lines.withColumns(derived(role=role)).withColumns(derived(record=record))
     return numbered.groupBy("file_id", "record").agg(*named(**merged)).drop("record")
 

@@ -5,7 +5,7 @@ running totals, which costs the same however long the frame is. The totals are w
 the difference is exact and a flat series has a deviation of exactly zero.
 
 A huge value, such as an error code, would overflow those totals or blur them for ever. Such values
-are kept beside the totals instead, and count in double precision for as long as they are in a frame.
+are kept beside the totals instead, and count in double precision while they are in a frame.
 """
 
 from dataclasses import dataclass
@@ -99,12 +99,14 @@ class Moments:
     @property
     def _spread(self) -> str:
         """The count times the sum of squared deviations: within each kind of value, and between."""
-        count, total = f"({self.count} - {self.huge_count})", f"CAST({self._total} AS DECIMAL(19, 0))"
+        count = f"({self.count} - {self.huge_count})"
+        total = f"CAST({self._total} AS DECIMAL(19, 0))"
         ordinary = f"CAST({count} * {self._squares} - {total} * {total} AS DOUBLE)"
         divisor = f"greatest({count}, 1)"
         gap = f"({self.huge}.mean - {self._total} / {divisor})"
-        huge = f"{self.huge_count} * ({self.count} * {self.huge}.variance + {count} * {gap} * {gap})"
-        return f"({ordinary} * ({self.count} / {divisor}) + coalesce({huge}, 0))"
+        per_huge = f"{self.count} * {self.huge}.variance + {count} * {gap} * {gap}"
+        huge = f"coalesce({self.huge_count} * ({per_huge}), 0)"
+        return f"({ordinary} * ({self.count} / {divisor}) + {huge})"
 
     def _if_enough(self, statistic: str) -> str:
         return f"IF({self.count} >= {self.min_values}, {statistic}, NULL)"
@@ -140,10 +142,10 @@ def with_overall_moments(rows: DataFrame, population: DataFrame, moments: Moment
 
 
 def _mean_and_variance(values: str, count: str) -> str:
-    """Of the last ``count`` of ``values``, measured from the very last so that equal ones cancel."""
+    """Of the last ``count`` of ``values``, measured from the last so that equal ones cancel."""
     last = f"element_at({values}, -1)"
     return f"""IF({count} = 0, NULL, aggregate(
         slice({values}, -int({count}), int({count})),
         array(0D, 0D),
-        (m, value) -> array(m[0] + (value - {last}) / {count}, m[1] + pow(value - {last}, 2) / {count}),
+        (m, x) -> array(m[0] + (x - {last}) / {count}, m[1] + pow(x - {last}, 2) / {count}),
         m -> struct({last} + m[0] AS mean, greatest(m[1] - m[0] * m[0], 0) AS variance)))"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vitalframe.functions import named
 from vitalframe.plans.processing import Tiers
-from vitalframe.schemas import DOUBLE, USER_DAY
+from vitalframe.schemas import DOUBLE, SAMPLES, USER_DAY
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.datasets import Dataset, store
 from vitalframe.sources.folders import work_folder
@@ -50,11 +50,8 @@ def _compare_days(tier: Dataset, expected: DataFrame) -> DataFrame:
     if tier.is_complete():
         rows = rows.union(tier.read().selectExpr(*names, "true AS is_stored"))
     doubles = [field.name for field in tier.schema if field.dataType == DOUBLE]
-    grid = {f"{name}_cell": f"rint({name} * 1e8)" for name in ("heart_rate", "spo2") if name in names}
-    alike = " AND ".join(
-        f"(count({name}) = 0 OR count({name}) = count(1) AND max({name}) - min({name}) <= {TOLERANCE})"
-        for name in doubles
-    )
+    grid = {f"{name}_cell": f"rint({name} * 1e8)" for name in doubles if name in SAMPLES.names}
+    alike = " AND ".join(map(_all_alike, doubles))
     return (
         rows.groupBy(*(name for name in names if name not in doubles), *named(**grid))
         .agg(*named(stored="count_if(is_stored)", expected="count_if(NOT is_stored)", alike=alike))
@@ -62,3 +59,8 @@ def _compare_days(tier: Dataset, expected: DataFrame) -> DataFrame:
         .agg(*named(stored_rows="sum(stored)", expected_rows="sum(expected)", status=_STATUS))
         .where("expected_rows > 0")
     )
+
+
+def _all_alike(value: str) -> str:
+    close = f"max({value}) - min({value}) <= {TOLERANCE}"
+    return f"(count({value}) = 0 OR count({value}) = count(1) AND {close})"

@@ -77,7 +77,8 @@ def build_tiers(
     row_count = readings.count() if row_count is None else row_count
     log.info("Loaded %d readings.", row_count)
     if "minute" in only:
-        _write(tiers.minute, clean(readings, settings, row_count=row_count), run or uuid.uuid4().hex)
+        minutes = clean(readings, settings, row_count=row_count)
+        _write(tiers.minute, minutes, run or uuid.uuid4().hex)
     if "hourly" in only:
         _write(tiers.hourly, hourly_tier(tiers.minute.read(), settings), tiers.minute.run())
     if "daily" in only:

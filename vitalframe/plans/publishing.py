@@ -40,11 +40,13 @@ class ServingStore:
         if release in self.table.batches():
             return
         condensed = figures.condensed()
-        alerts = with_messages(condensed.alerts(), figures.settings).select(*ALERTS.names, "message")
+        hourly = figures.hourly.select(HOURLY_TIER.names)
+        worded = with_messages(condensed.alerts(), figures.settings)
+        alerts = worded.select(*ALERTS.names, "message")
         expiry = f"date_add(last_updated, {SUMMARY_LIFETIME_DAYS})"
         fresh = condensed.summaries().where(f"{expiry} > DATE '{today.isoformat()}'")
         changes = [
-            self._changes("hourly", figures.hourly.select(HOURLY_TIER.names), "local_date, local_hour"),
+            self._changes("hourly", hourly, "local_date, local_hour"),
             self._changes("daily", figures.daily.select(DAYS.names), "local_date"),
             self._changes("alerts", alerts, "type, local_date, local_hour"),
             self._changes("summaries", fresh.select(SUMMARIES.names), "'latest'", expiry),

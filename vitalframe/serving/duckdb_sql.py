@@ -92,7 +92,8 @@ LEFT JOIN (
 
 
 PROFILES = _profiles(ALERTS)
-_WORDED_PROFILES = _profiles(f"WITH alerts AS ({ALERTS}) FROM ({ALERTS_WITH_MESSAGES})", ", message")
+_WORDED_ALERTS = f"WITH alerts AS ({ALERTS}) FROM ({ALERTS_WITH_MESSAGES})"
+_WORDED_PROFILES = _profiles(_WORDED_ALERTS, ", message")
 
 RECENT_DAYS = f"SELECT user_id, recency, {_DAY_COLUMNS} FROM ({_RANKED_DAYS}) WHERE recency <= 7"
 

@@ -162,20 +162,20 @@ def _longest_pages(alerts: DataFrame, filters: DataFrame, settings: Settings) ->
     def admitted(name: str, values: tuple[str, ...]) -> str:
         return f"explode(filter(array{values}, value -> {name}_filter IN ('', value)))"
 
+    last_shard = f"IF(user_filter = '', {_PAGE_SHARDS - 1}, 0)"
     wanted = (
         filters.selectExpr(*_FILTERS, "longest", f"{admitted('severity', _SEVERITIES)} AS severity")
         .selectExpr("*", f"{admitted('type', ALERT_TYPES)} AS type")
-        .selectExpr("*", f"explode(sequence(0, IF(user_filter = '', {_PAGE_SHARDS - 1}, 0))) AS shard")
+        .selectExpr("*", f"explode(sequence(0, {last_shard})) AS shard")
     )
-    shard = f"IF(user_filter = '', pmod(hash(user_id), {_PAGE_SHARDS}), 0)"
     group = ", ".join([*_FILTERS, "shard"])
+    size = f"count(1) OVER (PARTITION BY {group})"
     tops = (
-        alerts.selectExpr(*_PAGE_FIELDS, "explode(array_distinct(array(user_id, ''))) AS user_filter")
-        .withColumns(derived(shard=shard))
+        alerts.selectExpr(*_PAGE_FIELDS)
+        .withColumns(derived(user_filter="explode(array_distinct(array(user_id, '')))"))
+        .withColumns(derived(shard=f"pmod(hash(user_id), {last_shard} + 1)"))
         .join(wanted, ["user_filter", "severity", "type", "shard"])
-        .withColumns(
-            derived(place=rank_within(group, settings), size=f"count(1) OVER (PARTITION BY {group})")
-        )
+        .withColumns(derived(place=rank_within(group, settings), size=size))
         .where("place <= longest")
     )
     listed = in_priority_order(f"struct({', '.join(_PAGE_FIELDS)})", settings)

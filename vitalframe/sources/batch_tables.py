@@ -72,7 +72,7 @@ class AppendTable:
         Dataset(*self._folder(batch), self._stored).write(rows, list(self._folders))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with any ``week`` and ``bucket`` they lie in."""
+        """The rows of the given batches, or of all, with their ``week`` and ``bucket``, if any."""
         batches = self.batches() if batches is None else batches
         paths = [self._folder(each).path for each in batches]
         reader = self._root.spark.read.schema(self._stored)

@@ -220,9 +220,9 @@ class LiveWearSessions(TableJob):
         Sessions only ever grow, so any version that ended well before the batch can be left unread.
         A deletion has no end.
         """
-        (horizon,) = rows.selectExpr(f"string(min(ts) - INTERVAL {WEAR_GAP_MINUTES} MINUTES)").first()
-        open_enough = f"end_ts IS NULL OR end_ts >= TIMESTAMP_NTZ '{horizon}'" if horizon else "false"
-        stored = self.table.read(matching(rows, "user_id"), lambda held: held.where(open_enough))
+        (since,) = rows.selectExpr(f"string(min(ts) - INTERVAL {WEAR_GAP_MINUTES} MINUTES)").first()
+        recent = f"end_ts IS NULL OR end_ts >= TIMESTAMP_NTZ '{since}'" if since else "false"
+        stored = self.table.read(matching(rows, "user_id"), lambda held: held.where(recent))
         spans = to_spans(rows, ["user_id"], WEAR_GAP_MINUTES).unionByName(stored)
         sessions = merge_spans(spans, ["user_id"], WEAR_GAP_MINUTES)
         self.table.apply_changes(batch, compare(stored, sessions, self.table.key))
@@ -235,6 +235,7 @@ class LiveWearSessions(TableJob):
 
 def _combine(arrived: DataFrame, table: KeyedTable, **aggregates: str) -> DataFrame:
     """Aggregate new rows with the stored row of their key; ``stored`` tells the two apart."""
-    before = table.read(matching(arrived, *table.key)).selectExpr(*arrived.columns, "true AS stored")
+    held = table.read(matching(arrived, *table.key))
+    before = held.selectExpr(*arrived.columns, "true AS stored")
     both = arrived.withColumns(derived(stored="false")).unionByName(before)
     return both.groupBy(*table.key).agg(*named(**aggregates))
