@@ -31,7 +31,8 @@ def components(ids, links):
 
 
 def rule_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
     found = [(m.span(2), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
     found += [(m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
@@ -83,6 +84,24 @@ def text_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def words_in_frequent_lines(texts, hosts, max_documents):
+    """Per id, the words in lines that over so many distinct texts of its host have."""
+
+    def lines_of(text):
+        lines = re.sub("[0-9]+", "0", (text or "").lower()).split("\n")
+        return [tuple(words_of(line)) for line in lines]
+
+    holders = defaultdict(set)
+    for doc_id, text in texts.items():
+        for line in lines_of(text):
+            holders[hosts[doc_id], line].add(text)
+    frequent = {place for place, held in holders.items() if len(held) > max_documents}
+    return {
+        doc_id: sum(len(line) for line in lines_of(text) if (hosts[doc_id], line) in frequent)
+        for doc_id, text in texts.items()
+    }
+
+
 def words_not_seen_before(texts, width):
     """Per id, the words that no window of a smaller id covers."""
     seen, kept = set(), {}

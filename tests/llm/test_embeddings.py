@@ -21,7 +21,8 @@ def embeddings(spark, rows):
 
 def test_the_query_equals_all_pairs(spark, small_tables):
     vectors = stored_column(small_tables, "embeddings", "vec_id", "embedding")
-    found = by_id(embedding_duplicates(spark, small_tables), "n_links", "component_id", key="vec_id")
+    result = embedding_duplicates(spark, small_tables)
+    found = by_id(result, "n_links", "component_id", key="vec_id")
     assert found == brute_force.vector_groups(vectors, 0.95)
 
 

@@ -103,7 +103,7 @@ def test_blocks_of_faulty_markup(source, blocks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ p li td div a = ' \" & # ; 9 <!-- script x".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>pa='\"&#;9x ", "</", "li", "td", "div", "<!--", "script"])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(text and text == " ".join(text.split()) for text in texts_of("".join(pieces)))
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.support import documents, session_setting, with_clashing_columns
+from tests.llm.support import documents, session_setting, stored_column, with_clashing_columns
 from tests.support import column, plan_of, records, tuples
 from vitalframe.llm.mixing import mix_sources, one_period, tempered_weights
 from vitalframe.llm.queries import source_mixture
@@ -41,7 +41,7 @@ def test_no_prefix_strays_a_whole_block_and_the_mixture_is_as_long_as_it_can_be(
 def test_the_query_lays_each_source_end_to_end_under_any_partitioning(spark, small_tables):
     result = source_mixture(spark, small_tables)
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(result))
-    sizes = dict(spark.read.parquet(f"{small_tables}/documents.parquet")["doc_id", "n_chars"].collect())
+    sizes = stored_column(small_tables, "documents", "doc_id", "n_chars")
     ends = Counter()
     for row in sorted(records(result), key=lambda row: (row["slot"], row["block_offset"])):
         assert row["block"] * 4096 + row["block_offset"] == ends[row["source"]]
@@ -69,7 +69,8 @@ def test_odd_rows_unweighted_sources_and_absent_ones(spark):
 
 
 def test_a_very_long_document_takes_as_many_slots_as_it_fills(spark):
-    docs = sourced(spark, {"long": 2}, "x" * 100_000).union(sourced(spark, {"short": 300}, "x" * 1000))
+    docs = sourced(spark, {"long": 2}, "x" * 100_000)
+    docs = docs.union(sourced(spark, {"short": 300}, "x" * 1000))
     mixed = mix_sources(docs, {"long": 1, "short": 1}, block_size=1000).where("selected")
     assert Counter(column(mixed, "source")) == {"long": 2, "short": 200}
 

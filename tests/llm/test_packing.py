@@ -22,6 +22,8 @@ from vitalframe.llm.queries import default_tokenizer_file, packed_pieces
 from vitalframe.llm.tokens import TokenEncoder, cut_into_pieces
 from vitalframe.schemas import LONG, struct
 
+BLANKS_AND_MORE = " \n\xa0\u2003'sé1!"
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -118,7 +120,7 @@ def test_every_child_is_a_valid_packing_and_none_beats_the_bound(lengths):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x52F)) | st.text(" \n\xa0\u2003'sé1!")))
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x52F)) | st.text(BLANKS_AND_MORE)))
 def test_quick_encoding_gives_the_ids_of_the_tokenizer(tokenizer, encoder, texts):
     found = encoder.encode(pa.array(texts, pa.string()))
     assert [each.tolist() for each in found] == [ids_of(tokenizer, text) for text in texts]
@@ -129,4 +131,5 @@ def test_special_strings_long_runs_and_other_kinds_of_vocabulary(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     texts = ["a<|endoftext|>b", "x" * 50_000, " " * 1_100_000 + "x", "Plain text."]
     found = TokenEncoder(definition).encode(pa.array(texts))
-    assert [each.tolist() for each in found] == [ids_of(Tokenizer.from_str(definition), t) for t in texts]
+    tokenizer = Tokenizer.from_str(definition)
+    assert [each.tolist() for each in found] == [ids_of(tokenizer, text) for text in texts]

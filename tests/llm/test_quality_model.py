@@ -15,7 +15,8 @@ from vitalframe.schemas import INT, LONG, struct
 
 
 def labels(spark, rows):
-    return frame(spark, struct(doc_id=LONG, quality=INT), [{"doc_id": n, "quality": q} for n, q in rows])
+    schema = struct(doc_id=LONG, quality=INT)
+    return frame(spark, schema, [dict(zip(schema.names, row)) for row in rows])
 
 
 def is_held_out(doc_id):
@@ -28,8 +29,8 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, medium_table
     assert all(row == (is_held_out(n), row[1], row[1] >= 0.3) for n, row in found.items())
     assert np.mean([found[n][2] == label for n, label in truth.items() if is_held_out(n)]) > 0.95
 
-    flipped = [label ^ is_held_out(n) for n, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    flipped = [{"doc_id": n, "quality": label ^ is_held_out(n)} for n, label in truth.items()]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_tables}/documents.parquet")
     assert by_id(quality_scores(spark, str(tmp_path)), "held_out", "score", "predicted") == found
 
@@ -48,7 +49,8 @@ def test_a_pairwise_term_learns_what_no_single_feature_can():
 
 def test_odd_rows_and_junk_at_the_end_of_a_very_long_text(spark):
     rows = [(n, sentence(n, 80) if n % 2 else "BUY!! " * (40 + n)) for n in range(80)]
-    rows += [(None, None), (100, ""), (1, sentence(1, 80)), (101, sentence(1, 900) + " BUY!!" * 10**6)]
+    rows += [(None, None), (100, ""), (1, sentence(1, 80))]
+    rows += [(101, sentence(1, 900) + " BUY!!" * 10**6)]
     verdicts = [(n, n % 2) for n in range(80)] + [(None, 1), (1, None), (1, 1), (3, 7), (999, 0)]
     docs = with_clashing_columns(documents(spark, rows))
     model = fit_quality_model(docs, with_clashing_columns(labels(spark, verdicts)))
@@ -64,4 +66,5 @@ def test_nothing_to_learn_from_or_only_one_class(spark):
     blank = fit_quality_model(nothing, labels(spark, []))
     assert column(score_quality(docs, blank), "score") == [0.5]
     assert score_quality(nothing, blank).count() == 0
-    assert column(score_quality(docs, fit_quality_model(docs, labels(spark, [(1, 1)]))), "score")[0] > 0.5
+    hopeful = fit_quality_model(docs, labels(spark, [(1, 1)]))
+    assert column(score_quality(docs, hopeful), "score")[0] > 0.5

@@ -109,7 +109,7 @@ class _Composer:
         if kind == ["heading"]:
             return text + self._leaf(self._dice.choice(("h2", "h3", "h4")), 1, 8, MAIN)
         if kind == ["list"]:
-            outer, inner = self._dice.choice((("ul", "li"), ("ol", "li"), ("dl", "dd"), ("tr", "td")))
+            outer, inner = self._dice.choice(("ul li", "ol li", "dl dd", "tr td")).split()
             items = f"<{outer}>{self._several(2, 4, inner, 1, 15, MAIN)}</{outer}>"
             return text + (f"<table>{items}</table>" if outer == "tr" else items)
         if kind == ["quote"]:
@@ -181,7 +181,8 @@ class _Composer:
         return f"<ul>{self._several(2, 6, 'li', 1, longest, linked=1)}</ul>"
 
     def _several(self, fewest: int, most: int, *leaf, **options) -> str:
-        return "".join(self._leaf(*leaf, **options) for _ in range(self._dice.randint(fewest, most)))
+        count = self._dice.randint(fewest, most)
+        return "".join(self._leaf(*leaf, **options) for _ in range(count))
 
     def _leaf(self, tag, fewest, most, label=OTHER, linked=0.0, lead="") -> str:
         start, count = self._dice.randrange(len(self._prose)), self._dice.randint(fewest, most)

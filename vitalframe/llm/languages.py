@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from vitalframe.llm.frames import draw, nest, unnest
 from vitalframe.llm.words import offsets_of, ragged_range, run_starts, text_slices
@@ -59,7 +60,6 @@ _LANE_WORDS = 64
 
 _SPAN = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
-_VERDICT_SQL = "lang string, score double, spans array<struct<lang: string, start: long, end: long>>"
 
 
 class _Words(NamedTuple):
@@ -169,7 +169,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     letter, and any text under a model without languages, is ``und`` with score 0 and no spans.
     """
 
-    @F.arrow_udf(_VERDICT_SQL)
+    @F.arrow_udf(from_arrow_type(_VERDICT))
     def identify(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, (4 << 20) // max(len(model.languages), 8))
         verdicts = [each for part in parts for each in model.identify(texts[part].to_pylist())]

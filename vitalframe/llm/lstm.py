@@ -99,7 +99,9 @@ def gradients(
     }
 
 
-def train(weights: Weights, batches: Iterable[tuple], n_batches: int, rate: float = 0.02) -> Weights:
+def train(
+    weights: Weights, batches: Iterable[tuple], n_batches: int, rate: float = 0.02
+) -> Weights:
     """Adam on ``n_batches`` of the arguments of ``gradients``, at a rate that falls to zero."""
     weights = {name: values.copy() for name, values in weights.items()}
     means, squares = ({name: 0.0 for name in weights} for _ in range(2))

@@ -81,7 +81,8 @@ def fit_block_labeller(
     training works on any table, an empty one included. The same pages give the same network.
     """
     gold = F.col(gold_text) if gold_text else F.lit(None).cast("string")
-    usable = pages.select("html", gold.alias("gold")).where(F.octet_length("html") <= max_page_bytes)
+    usable = pages.select("html", gold.alias("gold"))
+    usable = usable.where(F.octet_length("html") <= max_page_bytes)
     real = []
     for source, text in bounded_sample(usable, max_pages, "html").collect():
         page = read_page(source)
@@ -151,7 +152,8 @@ def _vectors(pages: list[Page], cues: dict[str, int]) -> _Vectors:
 
     texts = pa.array([block.text for page in pages for block in page.blocks], pa.large_string())
     words = split_words(texts)
-    cells = ragged_range(words.counts)[0] * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).view("i8")
+    owners, _ = ragged_range(words.counts)
+    cells = owners * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).view(np.int64)
     counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     measures = [counts / (words.counts[:, None] + 4), np.log1p(np.reshape(shapes, (-1, 5)))]
     measures = np.minimum(np.hstack(measures, dtype=np.float32), 3)

@@ -18,7 +18,8 @@ from vitalframe.llm.frames import heavy_groups, nest, stash, unnest
 from vitalframe.llm.grouping_genetics import Island
 from vitalframe.operators.numbering import with_position
 
-_PACKINGS = "shard long, island int, rank int, bins int, spread double, packing binary, lengths binary"
+_PACKINGS = """shard long, island int, rank int, bins int, spread double, packing binary,
+    lengths binary"""
 
 
 @dataclass(frozen=True)

@@ -94,7 +94,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
     return score_quality(documents, fit_quality_model(documents, labels)).selectExpr(
-        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {GOOD_FROM_SCORE}) AS predicted"
+        "doc_id",
+        f"{held_out} AS held_out",
+        "score",
+        f"int(score >= {GOOD_FROM_SCORE}) AS predicted",
     )
 
 
