@@ -34,6 +34,10 @@ LAYOUTS = {
         <div>&copy; 2025 Example</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1><p>{ONE}<p>{TWO}</table>
         <div class="footer">{CHAT}</div>""",
+    "framed": f"""<form id="page"><nav>{LINKS}</nav><div class="layout with-sidebar"><article>
+        <h1>{TITLE}</h1><p>{ONE}<p>{TWO}</article><div class="sidebar">{CHAT}</div></div></form>""",
+    "logo in an aside": f"""<aside><h1>Site</h1><p>{CHAT}</p></aside>
+        <article><h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p></article>""",
     "bare": f"<h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p>",
 }
 

@@ -61,6 +61,25 @@ class Page(NamedTuple):
     blocks: list[Block]
     elements: list[Element]
 
+    def frames(self) -> set[int]:
+        """The plain containers that hold most of the text, and a headline or the ``main`` element.
+
+        They lay the page out, so they are no aside even as a ``form`` or named ``has-sidebar``.
+        """
+        chars = [0] * len(self.elements)
+        headed = [element.tag in ("h1", "main") for element in self.elements]
+        for block in self.blocks:
+            chars[block.element] += len(block.text)
+        for at in range(len(self.elements) - 1, 0, -1):
+            parent = self.elements[at].parent
+            chars[parent] += chars[at]
+            headed[parent] |= headed[at]
+        return {
+            at
+            for at, element in enumerate(self.elements)
+            if headed[at] and 2 * chars[at] > chars[0] and element.tag in ("div", "form", "section")
+        }
+
 
 def read_page(source: str | None) -> Page:
     """Split a page into blocks, with character references decoded and white space collapsed.

@@ -29,6 +29,7 @@ REGIONS = {
 # Names that say nothing about what an element holds.
 NEUTRAL_NAMES = "box col container content inner main page row section text wrap wrapper".split()
 
+_ASIDE_NAMES = [REGIONS[region][1] for region in ("sidebar", "menu", "advert", "comments")]
 _OTHER_CUES = {
     cue
     for region, (tag, names) in REGIONS.items()
@@ -47,10 +48,10 @@ class Example(NamedTuple):
 
 def labelled_by_markup(page: Page) -> Example:
     """What a page says about itself: an article is main text, except for its marked asides."""
-    paths = [frozenset()]
-    for element in page.elements[1:]:
-        cues = {cue for cue in element.cues if cue in _OTHER_CUES or cue in ("article", "main")}
-        paths.append(paths[element.parent] | cues)
+    paths, frames = [frozenset()], page.frames()
+    for at, element in enumerate(page.elements[1:], 1):
+        asides = set() if at in frames else _OTHER_CUES.intersection(element.cues)
+        paths.append(paths[element.parent] | asides | {element.tag} & {"article"})
 
     def label(element: int) -> int:
         path = paths[element]
@@ -87,11 +88,16 @@ class _Composer:
         middle += self._some(0.45, self._comments, self._sidebar, self._form, self._advert)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice, self._advert)
         middle = f"<main>{middle}</main>" if self._by(self._semantic / 3) else self._wrapped(middle)
+        if "<h1>" in middle and len(middle) > 2 * len(top + bottom) and self._by(0.25):
+            name = self._dice.choice(self._dice.choice(_ASIDE_NAMES).split())
+            middle = f'<div class="has-{name}">{middle}</div>'
         page = self._wrapped(top + middle + bottom)
+        if "<h1>" in middle and self._by(0.05):
+            page = f"<form>{page}</form>"
         return f"<html><body>{page}</body></html>" if self._by(0.9) else page
 
     def _article(self) -> str:
-        title = self._leaf("h1", 1, 12, MAIN) if self._by(0.9) else ""
+        title = self._leaf("h1" if self._by(0.8) else "h2", 1, 12, MAIN) if self._by(0.9) else ""
         parts = [self._paragraph() for _ in range(self._dice.choice((1, 1, 2, 3, 5, 8, 14)))]
         body = self._wrapped("".join(parts))
         if self._by(0.2):
@@ -124,8 +130,9 @@ class _Composer:
         return self._region("menu", self._links())
 
     def _header(self) -> str:
-        logo = self._leaf(self._dice.choice(("h1", "div")), 1, 4, linked=self._by(0.7))
-        return self._region("header", logo + self._several(0, 1, "p", 2, 10) + self._links())
+        logo = self._leaf(self._dice.choice(("h1", "div")), 1, 4, linked=self._by(0.5))
+        motto, links = self._several(0, 1, "p", 2, 10), self._links() if self._by(0.5) else ""
+        return self._region("header", logo + motto + links, marked=not links)
 
     def _footer(self, marked: bool = False) -> str:
         inner = (self._links() if self._by(0.5) else "") + self._leaf(self._bare(), 2, 40, lead="©")
@@ -147,8 +154,9 @@ class _Composer:
         return self._region("advert", inner, marked or not linked)
 
     def _form(self, marked: bool = False) -> str:
-        inner = self._several(0, 2, "p", 2, 25) + "<input>" + self._leaf("button", 1, 2)
-        return self._region("form", inner, True)
+        inner = self._several(0, 2, "p", 2, 25) + self._leaf(self._bare(), 1, 4) + "<input>"
+        form = f"<form>{inner}{self._several(0, 1, 'button', 1, 2)}</form>"
+        return self._region("form", form, marked) if self._by(0.5) else form
 
     def _comments(self, marked: bool = False) -> str:
         inner, signed = self._several(0, 1, self._dice.choice(("h2", "h3")), 1, 2), self._by(0.6)

@@ -71,8 +71,8 @@ def fit_block_labeller(
     gold_text: str | None = None,
     max_pages: int = 300,
     max_page_bytes: int = 200_000,
-    composed_pages: int = 2_000,
-    epochs: int = 8,
+    composed_pages: int = 3_000,
+    epochs: int = 6,
 ) -> BlockLabeller:
     """Train on up to ``max_pages`` of the ``html`` values that are no longer than the given size.
 
@@ -121,11 +121,19 @@ def _leaf_cue(tag: str) -> str:
     return f">{tag}"
 
 
+def _element_cues(page: Page) -> list[tuple[str, ...]]:
+    """The cues of each element. Those of a frame mean something else, and so are marked."""
+    cues = [element.cues for element in page.elements]
+    for at in page.frames():
+        cues[at] = tuple(f"^{cue}" for cue in cues[at])
+    return cues
+
+
 def _common_cues(examples: list[Example]) -> list[str]:
     """The cues that several pages use, the most widespread first."""
     counts = Counter()
     for page, _ in examples:
-        cues = {cue for element in page.elements for cue in element.cues}
+        cues = set().union(*_element_cues(page))
         counts.update(cues | {_leaf_cue(page.elements[each.element].tag) for each in page.blocks})
     return sorted((cue for cue in counts if counts[cue] >= 3), key=lambda cue: (-counts[cue], cue))
 
@@ -133,11 +141,12 @@ def _common_cues(examples: list[Example]) -> list[str]:
 def _vectors(pages: list[Page], cues: dict[str, int]) -> _Vectors:
     width = len(cues) // 8 + 1
     paths, shapes = bytearray(), []
-    for blocks, elements in pages:
+    for page in pages:
+        blocks, elements = page
         masks, chars = [0], [0] * len(elements)
-        for element in elements[1:]:
+        for element, own_cues in zip(elements[1:], _element_cues(page)[1:], strict=True):
             mask = masks[element.parent]
-            for cue in element.cues:
+            for cue in own_cues:
                 mask |= cues.get(cue, 0)
             masks.append(mask)
         for block in blocks:
