@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, documents, sentence, with_clashing_columns
 from tests.support import records, table
+from vitalframe.llm.__main__ import main
 from vitalframe.llm.queries import default_tokenizer_file
 
 
@@ -43,3 +44,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_an_empty_table_runs_through(spark, tmp_path):
     pq.write_table(table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_operator_runs_from_the_command_line(spark, small_tables, folder):
+    main(["document_languages", "--input", small_tables, "--output", folder], spark)
+    n_documents = pq.read_metadata(f"{small_tables}/documents.parquet").num_rows
+    assert pq.read_table(f"{folder}/document_languages").num_rows == n_documents
