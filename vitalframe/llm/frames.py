@@ -18,6 +18,15 @@ def stash(rows: DataFrame, name: str) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, name))
 
 
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id``, as a 64-bit number, and ``text``.
+
+    A needless cast would linger in the plan and keep Spark from reusing a shuffle of the texts.
+    """
+    is_long = dict(documents.dtypes).get("doc_id") == "bigint"
+    return documents.selectExpr("doc_id" if is_long else "bigint(doc_id) AS doc_id", "text")
+
+
 def nest(rows: DataFrame, **columns: Column) -> DataFrame:
     """``columns`` beside one struct ``row`` of all input columns, whose names then cannot clash."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalframe.functions import derived, named
+from vitalframe.llm.frames import ids_and_texts
 from vitalframe.llm.words import (
     SPLITMIX,
     RunHasher,
@@ -76,14 +77,15 @@ def remove_repeated_passages(
     """
     if cover.anchor_words(window_words) < 1:
         raise ValueError(f"windows of {window_words} words need a period no longer than that")
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    texts = ids_and_texts(documents)
     # All three passes read this one shuffle of the texts.
     placed = texts.where("doc_id IS NOT NULL").repartition("doc_id")
 
     anchors = _hash_anchors(placed, window_words, cover)
-    shared = _hashes_where(anchors, "count(1) OVER holders > 1")
+    shared = _hashes_where(anchors, "leads OR count(1) OVER (PARTITION BY hash, follower) > 1")
     windows = _extend_anchors(placed.join(shared, "doc_id"), window_words, cover)
-    repeated = _hashes_where(windows, "doc_id > min(doc_id) OVER holders")
+    first_holder = "min(doc_id) OVER (PARTITION BY hash, check, follower)"
+    repeated = _hashes_where(windows, f"doc_id > {first_holder}")
 
     judged = placed.join(repeated, "doc_id", "left")
     everyone = judged.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
@@ -144,19 +146,16 @@ def _combine(ids: np.ndarray, **fingerprint: np.ndarray) -> pa.RecordBatch:
 
 
 def _hashes_where(combined: DataFrame, condition: str) -> DataFrame:
-    """Per document, the ``hashes`` that ``_combine`` has marked or that meet ``condition``.
+    """Per document, the ``hashes`` in which it follows another, or which meet ``condition``.
 
-    The window ``holders`` sees one document per slice of the input, since those that follow it are
-    settled and scatter by their id. So no task gets all holders of a common passage. The slices
-    are cut from sorted rows, which keeps them the same when a task is retried.
+    A follower is settled already, so it scatters by its id and a window sees one document per slice
+    of the input. No task gets all holders of a common passage. The slices are cut from sorted rows,
+    which keeps them the same when a task is retried.
     """
-    marks = [name for name in ("follows", "leads") if name in combined.columns]
-    fingerprint = [name for name in ("hash", "check") if name in combined.columns]
-    holders = f"(PARTITION BY {', '.join(fingerprint)}, follower)"
     return (
         combined.withColumns(derived(follower="IF(follows, doc_id, NULL)"))
-        .withColumns(derived(chosen=condition.replace("holders", holders)))
-        .where(" OR ".join([*marks, "chosen"]))
+        .withColumns(derived(chosen=condition))
+        .where("follows OR chosen")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(*named(hashes="collect_list(hash)"))
