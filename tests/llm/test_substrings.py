@@ -8,7 +8,6 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import (
-    by_id,
     documents,
     prose,
     sentence,

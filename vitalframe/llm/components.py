@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named
-from vitalframe.llm.frames import stash
-from vitalframe.operators.joins import salted_join
+from vitalframe.llm.frames import look_up, stash
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = stash(downward.distinct(), "components")
     while not _all_stars(edges):
-        edges = stash(_small_star(_large_star(edges)), "components")
+        n_edges = edges.count()
+        edges = stash(_small_star(_large_star(edges, n_edges), n_edges), "components")
     return edges
 
 
@@ -30,7 +30,8 @@ def with_components(rows: DataFrame, id_column: str, components: DataFrame) -> D
     """Add ``component_id`` and ``kept``. A row without id has no component, and is kept."""
     parents = components.withColumnRenamed("node", id_column)
     verdict = derived(component_id=f"coalesce(parent, {id_column})", kept="parent IS NULL")
-    return rows.join(parents, id_column, "left").withColumns(verdict).drop("parent")
+    joined = look_up(rows, parents, [id_column], "left", at_most=components.count())
+    return joined.withColumns(verdict).drop("parent")
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -55,15 +56,15 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Move every edge on to the lowest parent of its parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = salted_join(edges, above, ["parent"], "left")
-    return moved.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
+    moved = look_up(edges, above, ["parent"], "left", at_most=n_edges)
+    return moved.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hang every node, and all its other parents, under its lowest parent."""
-    known = salted_join(edges, _lowest_parents(edges), ["node"])
+    known = look_up(edges, _lowest_parents(edges), ["node"], at_most=n_edges)
     hung = known.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
     return hung.distinct()

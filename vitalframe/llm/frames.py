@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.functions import named
+from vitalframe.operators.joins import salted_join
 from vitalframe.sources.datasets import store
 from vitalframe.sources.folders import work_folder
 
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stash(rows: DataFrame, name: str) -> DataFrame:
@@ -48,13 +49,20 @@ def heavy_groups(rows: DataFrame, *keys: str):
     return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join to a stored column of ids.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, at_most: int
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of a few numbers a row, known to have ``at_most`` so many rows.
 
-    The ids are counted and broadcast only up to ``MAX_BROADCAST_IDS``, which saves moving the wide
-    rows. Beyond that both sides are shuffled; the result is the same.
+    Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and ``rows`` need not move. Beyond that both sides
+    are shuffled, with hot keys salted unless the join only filters. The result is the same. A
+    ``count`` column in the table is taken for the number of ``rows`` with each key.
     """
-    return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, ids.columns, how)
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    if how in ("semi", "anti"):
+        return rows.join(table, keys, how)
+    return salted_join(rows, table, keys, how, counts=table if "count" in table.columns else None)
 
 
 def draw(*columns: str) -> str:

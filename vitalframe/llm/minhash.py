@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named
 from vitalframe.llm.components import connected_components, merge_labels, with_components
-from vitalframe.llm.frames import filter_by_ids, heavy_groups, nest, stash, unnest
+from vitalframe.llm.frames import heavy_groups, ids_and_texts, look_up, nest, stash, unnest
 from vitalframe.llm.words import (
     RunHasher,
     offsets_of,
@@ -35,7 +35,6 @@ from vitalframe.llm.words import (
     split_words,
     text_slices,
 )
-from vitalframe.operators.joins import salted_join
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
 
@@ -80,7 +79,7 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
     the smallest id reachable by links, and that document is the one ``kept``. Rows that share an
     id are one document with the links of all of them. A row without id is unlinked and kept.
     """
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    texts = ids_and_texts(documents)
     sketches = _sketch(texts, settings)
     components = _components(texts, sketches, settings)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", components)
@@ -90,7 +89,8 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
     """The rows that ``near_duplicates`` keeps, with all columns, and one row of a repeated id."""
     dropped = stash(near_duplicates(documents, settings).where("NOT kept").select("doc_id"), "ids")
     rows = nest(documents, doc_id=F.col("doc_id"))
-    kept = filter_by_ids(rows.where("doc_id IS NOT NULL"), dropped, "left_anti")
+    with_id = rows.where("doc_id IS NOT NULL")
+    kept = look_up(with_id, dropped, ["doc_id"], "anti", at_most=dropped.count())
     place = "row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(row.text))"
     single = kept.withColumns(derived(place=place)).where("place = 1").drop("place")
     return unnest(single.unionByName(rows.where("doc_id IS NULL")))
@@ -155,7 +155,8 @@ def similar_groups(sets: list[np.ndarray], ratio: tuple[int, int]) -> np.ndarray
             break
         used = np.flatnonzero(bits[centre])
         common = np.bitwise_count(bits[np.ix_(others, used)] & bits[centre, used]).sum(1, np.int64)
-        linked = others[denominator * common >= numerator * (sizes[others] + sizes[centre] - common)]
+        unions = sizes[others] + sizes[centre] - common
+        linked = others[denominator * common >= numerator * unions]
         labels = merge_labels(labels, linked, np.full(len(linked), centre))
     return labels
 
@@ -188,34 +189,37 @@ def _sketch(texts: DataFrame, settings: MinHash) -> DataFrame:
 
 def _components(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = stash(_with_hubs(linkable.select("doc_id", "fingerprint"), "fingerprint"), "copies")
-    copies = copies.where("doc_id <> hub")
-    originals = linkable.join(copies, ["doc_id", "fingerprint"], "left_anti")
+    copies = _with_hubs(linkable.select("doc_id", "fingerprint"), "fingerprint")
+    copies = stash(copies.where("doc_id <> hub"), "copies")
+    originals = look_up(linkable, copies, ["doc_id", "fingerprint"], "anti", at_most=copies.count())
     banded = originals.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
     spokes = stash(_with_hubs(banded, "bucket").drop("bucket").distinct(), "spokes")
-    sets = _full_sets(filter_by_ids(texts, spokes.select("doc_id"), "left_semi"), settings)
+    n_spokes = spokes.count()
+    candidates = look_up(texts, spokes.select("doc_id"), ["doc_id"], "semi", at_most=n_spokes)
+    sets = _full_sets(candidates, settings)
 
     sizes = spokes.groupBy("hub").agg(*named(count="count(1)", parts=_parts("true", settings)))
-    members = salted_join(spokes, sizes.drop("count"), ["hub"], counts=sizes)
-    members = members.withColumns(derived(tile="pmod(xxhash64(hub, doc_id), parts)"))
-    members = stash(members, "stars")
-    with_hub = members.selectExpr("hub", "tile", "explode(array(hub, doc_id)) AS doc_id").distinct()
-    links = _confirm(with_hub, sets, settings)
+    members = stash(look_up(spokes, sizes, ["hub"], at_most=n_spokes), "stars")
+    parts = members.selectExpr(
+        "hub", "pmod(xxhash64(hub, doc_id), parts) AS tile", "explode(array(hub, doc_id)) AS doc_id"
+    )
+    links = _confirm(parts.distinct(), sets, settings)
     components = connected_components(links.union(copies.select("doc_id", "hub")))
 
     parted = members.where("parts > 1").select("hub", "doc_id", "n_shingles")
-    if parted.isEmpty():
-        return components
-    tiles = _tiles_across_parts(with_components(parted, "doc_id", components), sets, settings)
-    late_links = stash(_confirm(tiles, sets, settings), "links")
-    return components if late_links.isEmpty() else connected_components(components.union(late_links))
+    if n_parted := parted.count():
+        unsettled = _unsettled(parted, n_parted, components, sets, settings)
+        if n_unsettled := unsettled.count():
+            tiles = _tiles_across_parts(unsettled, n_unsettled, settings)
+            return connected_components(components.union(_confirm(tiles, sets, settings)))
+    return components
 
 
 def _with_hubs(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with another, and the smallest id among them as ``hub``."""
     hubs = rows.groupBy(key).agg(*named(hub="min(doc_id)", count="count(1)")).where("count > 1")
     hubs = stash(hubs, "hubs")
-    return salted_join(rows, hubs.drop("count"), [key], counts=hubs)
+    return look_up(rows, hubs, [key], at_most=hubs.count()).drop("count")
 
 
 def _full_sets(texts: DataFrame, settings: MinHash) -> DataFrame:
@@ -252,31 +256,48 @@ def _confirm(tiles: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     return groups.applyInArrow(confirm, "node long, parent long")
 
 
-def _tiles_across_parts(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+def _unsettled(
+    members: DataFrame, n_members: int, components: DataFrame, sets: DataFrame, settings: MinHash
+) -> DataFrame:
+    """Of stars that lie in several components, the members that might be linked to another one.
+
+    Such a member has enough shingles that also occur in other components. This exact test sheds the
+    many documents that met in a bucket only through a common passage.
+    """
+    members = with_components(members, "doc_id", components)
+    spread = named(count="count(1)", mixed="min(component_id) < max(component_id)")
+    stars = members.groupBy("hub").agg(*spread).where("mixed").drop("mixed")
+    members = stash(look_up(members, stars, ["hub"], at_most=n_members).drop("count"), "mixed")
+    if members.isEmpty():
+        return members
+
+    labels = members.select("doc_id", "component_id").distinct()
+    shingles = look_up(sets, labels, ["doc_id"], at_most=n_members).selectExpr(
+        "doc_id", "component_id", "size(shingles) AS size", "explode(shingles) AS hash"
+    )
+    common = stash(shingles.groupBy("hash").agg(*spread).where("mixed"), "common-shingles")
+    found = look_up(shingles, common, ["hash"], at_most=common.count())
+    numerator, denominator = settings.ratio
+    enough = f"{denominator} * count >= {numerator}L * size"
+    hopeful = found.groupBy("doc_id", "size").count().where(enough)
+    return stash(look_up(members, hopeful, ["doc_id"], "semi", at_most=n_members), "unsettled")
+
+
+def _tiles_across_parts(members: DataFrame, n_members: int, settings: MinHash) -> DataFrame:
     """Tiles in which every stray of a star, one outside its main component, meets every member.
 
     Strays fill the first parts. Two parts of the main component never meet, so a huge group of
     near copies costs nothing here.
     """
-    split = members.groupBy("hub").agg(*named(split="min(component_id) < max(component_id)"))
-    members = stash(salted_join(members, split.where("split"), ["hub"]), "split-stars")
-    members = stash(members.join(_may_join(members, sets, settings), "doc_id", "semi"), "strays")
-    counts = members.groupBy("hub", "component_id").count()
-    mains = counts.groupBy("hub").agg(
-        *named(main="max(struct(count, component_id)).component_id", count="sum(count)")
-    )
-    members = salted_join(members, mains.drop("count"), ["hub"], counts=mains)
+    largest = named(main="max(struct(count, component_id)).component_id", count="sum(count)")
+    mains = members.groupBy("hub", "component_id").count().groupBy("hub").agg(*largest)
+    members = look_up(members, mains, ["hub"], at_most=n_members).drop("count")
     members = stash(members.withColumns(derived(stray="component_id <> main")), "strays")
-    sizes = members.groupBy("hub").agg(
-        *named(
-            count="count(1)",
-            stray_parts=_parts("stray", settings),
-            main_parts=_parts("NOT stray", settings),
-        )
-    )
+    needs = named(stray_parts=_parts("stray", settings), main_parts=_parts("NOT stray", settings))
+    sizes = members.groupBy("hub").agg(*named(count="count(1)"), *needs).where("stray_parts > 0")
     lot, parts = "xxhash64(hub, doc_id)", "(stray_parts + main_parts)"
     return (
-        salted_join(members, sizes.where("stray_parts > 0").drop("count"), ["hub"], counts=sizes)
+        look_up(members, sizes, ["hub"], at_most=n_members)
         .selectExpr(
             "*",
             f"IF(stray, pmod({lot}, stray_parts), stray_parts + pmod({lot}, main_parts)) AS own",
@@ -284,19 +305,3 @@ def _tiles_across_parts(members: DataFrame, sets: DataFrame, settings: MinHash)
         )
         .selectExpr("hub", f"least(own, other) * {parts} + greatest(own, other) AS tile", "doc_id")
     )
-
-
-def _may_join(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The members with enough shingles in common with other components to be linked to one.
-
-    This exact test sheds the many documents that met in a bucket only through a common passage.
-    """
-    numerator, denominator = settings.ratio
-    shingles = sets.join(members.select("doc_id", "component_id").distinct(), "doc_id").select(
-        "doc_id", "component_id", F.size("shingles").alias("n"), F.explode("shingles").alias("hash")
-    )
-    spread = named(count="count(1)", crosses="min(component_id) < max(component_id)")
-    crossing = stash(shingles.groupBy("hash").agg(*spread).where("crosses"), "crossing")
-    held = shingles.drop("component_id")
-    found = salted_join(held, crossing.select("hash"), ["hash"], counts=crossing)
-    return found.groupBy("doc_id", "n").count().where(f"{denominator} * count >= {numerator}L * n")
