@@ -112,10 +112,11 @@ def test_an_audit_finds_missing_days_and_those_changed_from_another_day(spark, f
     assert files_of(folder) == before
 
 
-def test_tiers_of_any_size_get_a_folder_per_date(spark, folder):
+def test_a_minute_tier_of_any_size_gets_one_file_per_small_date(spark, folder):
     tiers = Tiers.at(spark, folder)
     build_tiers(readings(spark, steps=[1] * 1500), tiers)
-    assert len(list(Path(folder).glob("*/local_date=*"))) == 6
+    dated = sorted(file.parts[-3:-1] for file in Path(folder).glob("*/local_date=*/part-*"))
+    assert dated == [("minute", f"local_date={day(n)}") for n in (1, 2)]
     assert tuples(tiers.daily.read(), "local_date", "total_steps") == [(day(1), 1440), (day(2), 60)]
     assert tiers.unfinished() == []
 

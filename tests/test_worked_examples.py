@@ -20,6 +20,7 @@ from tests.support import (
 from vitalframe.alerts import queries as alerts
 from vitalframe.analytics import queries as analytics
 from vitalframe.ingest import queries as ingest
+from vitalframe.plans import queries as plans
 from vitalframe.quality import queries as quality
 from vitalframe.schemas import INPUT_TABLES
 from vitalframe.serving import queries as serving
@@ -315,6 +316,14 @@ def test_measures_deviate_in_either_direction_unless_they_are_flat(run):
     assert whole(found) == [("ann", day(2), 0, 4.8, -4.8, None, 2)]
 
 
+def test_the_largest_step_count_stops_neither_a_backfill_nor_a_release(run):
+    feed = hour_rows(total_steps=[2**63 - 1] + [0] * 23, local_date=[day(20)] * 24)
+    days = day_rows(total_steps=[2**63 - 1], local_date=[day(25)])
+    baselines = column(run(plans.backfill_baselines, hourly_feed=feed), "step_baseline")
+    assert baselines == [None] * 23 + [pytest.approx(2**63 / 24)]
+    assert run(plans.publish_serving_store, hourly_feed=feed, daily_feed=days).count() == 26
+
+
 def test_the_weekly_rhythm_skips_missing_values(run):
     feed = hour_rows(
         local_date=[day(1 + 7 * n) for n in range(5)],

@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 
 
 class Tiers(NamedTuple):
-    """The three stored tiers. As Parquet they have a folder per date, which readers can skip."""
+    """The three stored tiers, each laid out in one way whatever its size.
+
+    As Parquet, the minute tier has a folder per date, which readers can skip. The other two are
+    read by user across all dates, and so keep each user's rows together.
+    """
 
     minute: Dataset
     hourly: Dataset
@@ -78,11 +82,12 @@ def build_tiers(
     log.info("Loaded %d readings.", row_count)
     if "minute" in only:
         minutes = clean(readings, settings, row_count=row_count)
-        _write(tiers.minute, minutes, run or uuid.uuid4().hex)
+        _write_by_date(tiers.minute, minutes, run or uuid.uuid4().hex)
     if "hourly" in only:
-        _write(tiers.hourly, hourly_tier(tiers.minute.read(), settings), tiers.minute.run())
+        tiers.hourly.write(hourly_tier(tiers.minute.read(), settings), run=tiers.minute.run())
     if "daily" in only:
-        _write(tiers.daily, daily_tier(tiers.hourly.read()), tiers.hourly.run())
+        tiers.daily.write(daily_tier(tiers.hourly.read()), run=tiers.hourly.run())
+    log.info("Wrote the tiers: %s.", ", ".join(only))
     return row_count
 
 
@@ -113,10 +118,9 @@ def process_csv_folder(
     return tiers, uploads
 
 
-def _write(tier: Dataset, rows: DataFrame, run: str | None) -> None:
+def _write_by_date(tier: Dataset, rows: DataFrame, run: str | None) -> None:
     """Gathering rows by date gives few, full files; Spark splits a large date between tasks."""
     if tier.file_format == "parquet":
         tier.write(rows.hint("rebalance", "local_date"), ["local_date"], run)
     else:
         tier.write(rows, run=run)
-    log.info("Wrote %s.", tier.path)
