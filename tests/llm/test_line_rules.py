@@ -4,22 +4,38 @@ import random
 import re
 
 from tests.llm import brute_force
-from tests.llm.support import by_id, documents, sentence, stored_column, with_clashing_columns
+from tests.llm.support import (
+    by_id,
+    documents,
+    sentence,
+    session_setting,
+    stored_column,
+    with_clashing_columns,
+)
 from tests.support import plan_of, tuples
 from vitalframe.llm.line_rules import LineRules, apply_quality_rules
 from vitalframe.llm.queries import quality_rules
 
+TEXT_AND_HOST = ("text", "source")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def test_the_query_counts_right_without_python_and_without_shuffling_text(spark, small_tables):
-    result = quality_rules(spark, small_tables)
-    assert not re.search("Python|Pandas|Arrow", plan_of(result))
-    found = by_id(result, *COUNTS, "base_failed", "kept")
-    for doc_id, text in stored_column(small_tables, "documents", "doc_id", "text").items():
-        counts = brute_force.text_counts(text)
-        failed = counts[0] < 50 or 100 * counts[-1] > 50 * counts[0]
-        assert found.pop(doc_id) == (*counts, failed, not failed)
+def test_the_query_equals_brute_force_without_python_or_a_shuffle_of_text(spark, medium_tables):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        result = quality_rules(spark, medium_tables)
+        plan = plan_of(result)
+    assert not re.search("Python|Pandas|Arrow", plan)
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert shuffled and not any(re.search(r"[\[ ]text#\d+[,\]]", step) for step in shuffled)
+
+    texts, hosts = (stored_column(medium_tables, "documents", "doc_id", c) for c in TEXT_AND_HOST)
+    lost = brute_force.words_in_frequent_lines(texts, hosts, 4)
+    found = by_id(result, *COUNTS, "base_failed", "n_removed_words", "kept")
+    for doc_id, text in texts.items():
+        n_words, *_, repeated = counts = brute_force.text_counts(text)
+        failed = n_words < 50 or 100 * repeated > 50 * n_words
+        depleted = 100 * lost[doc_id] > 70 * n_words or n_words - lost[doc_id] < 25
+        assert found.pop(doc_id) == (*counts, failed, lost[doc_id], not (failed or depleted))
     assert not found
 
 
@@ -33,7 +49,8 @@ def test_counts_of_awkward_and_very_long_texts(spark):
 
 def test_a_line_goes_only_from_the_host_on_which_it_is_frequent(spark):
     notice, body = sentence(0, 80), sentence(1, 60)
-    rows = [(n, f"Page {n}\t of  99\n{sentence(n, 60)}\n\n{notice}", None, "a") for n in range(10, 14)]
+    pages = {n: f"Page {n}\t of  99\n{sentence(n, 60)}\n\n{notice}" for n in range(10, 14)}
+    rows = [(n, text, None, "a") for n, text in pages.items()]
     rows += [(1, f" PAGE 7 OF 1\r\n{body}\n\n{notice.upper()}", None, "a")]
     rows += [(2, f"{notice}\nlittle else", None, "a"), (3, f"{notice}\nlittle else", None, "b")]
     rows += [(n, sentence(2, 60), None, "b") for n in range(100, 600)]

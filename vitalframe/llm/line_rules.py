@@ -48,7 +48,7 @@ _REPEAT_WORDS = """
 """
 
 _CLEAN_TEXT = r"""
-    IF(removed IS NULL, row.text, transform(array(split(row.text, '\n')), lines -> array_join(
+    IF(removed IS NULL, text, transform(array(split(text, '\n')), lines -> array_join(
         transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i]),
         '\n'))[0])
 """
@@ -91,7 +91,10 @@ def apply_quality_rules(
         identity=F.xxhash64("doc_id"),
         host=F.xxhash64(host),
         content=F.xxhash64("text"),
+        text=F.col("text"),
     )
+    # The text travels beside the row, where Spark can drop it as soon as nothing needs it.
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     judged = _with_counts(rows).join(_boilerplate(rows, rules), _ROW_KEY, "left")
     judged = judged.withColumns(
         derived(
@@ -117,7 +120,7 @@ def apply_quality_rules(
 
 def _with_counts(rows: DataFrame) -> DataFrame:
     """Add the counts that need only the row's own text, in time n log n for n words."""
-    text = "coalesce(row.text, '')"
+    text = "coalesce(text, '')"
     steps = {
         "words": rf"regexp_extract_all({text}, r'\S+', 0)",
         "windows": _SORTED_WINDOWS,
@@ -134,14 +137,13 @@ def _with_counts(rows: DataFrame) -> DataFrame:
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words=_REPEAT_WORDS,
     )
-    return rows.select("row", *_ROW_KEY, *counts)
+    return rows.select("row", "text", *_ROW_KEY, *counts)
 
 
 def _boilerplate(rows: DataFrame, rules: LineRules) -> DataFrame:
     """For each document that has any, the number and size of the lines to be ``removed``."""
     lines = (
-        rows.selectExpr(*_ROW_KEY, "row.text")
-        .selectExpr(*_ROW_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
+        rows.selectExpr(*_ROW_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
         .selectExpr(*_ROW_KEY, "line_no", f"{once(_NORMAL_LINE)} AS normal")
         .where("normal <> ''")
         .selectExpr(
