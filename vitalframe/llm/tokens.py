@@ -12,13 +12,17 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from vitalframe.llm.frames import ids_and_texts
 from vitalframe.llm.words import offsets_of, ragged_range, text_slices
 
-# How a byte-level pre-tokenizer splits text.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How a byte-level pre-tokenizer splits text, but for its rule that the last of several blanks is
+# parted from the others. That needs a slow look-ahead, so a mark is put at such places beforehand.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_LAST_BLANK = r"([\s\p{Zs}])([\s\p{Zs}][^\s\p{Zs}])"
+_MARK, _MARK_ID = "\x01", 2**31
 
-# Characters outside the long-settled Unicode blocks, which two regex engines may class differently.
-_UNSETTLED = r"[^\t\n\r -~\x{A0}-\x{52F}\x{1E00}-\x{2027}\x{20AC}\x{3001}-\x{30FF}\x{4E00}-\x{9FA5}]"
+# The long-settled Unicode blocks. Two regex engines may class other characters differently.
+_SETTLED = r"\t\n\r -~\x{A0}-\x{52F}\x{1E00}-\x{2027}\x{20AC}\x{3001}-\x{30FF}\x{4E00}-\x{9FA5}"
 _MAX_QUICK_RUN = 4096
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -37,29 +41,34 @@ class TokenEncoder:
         parsed = json.loads(definition)
         self._ranks = _byte_ranks(parsed)
         added = (re.escape(token["content"]) for token in parsed["added_tokens"])
-        self._needs_care = "|".join([_UNSETTLED, *added])
+        self._needs_care = "|".join([f"[^{_SETTLED}]", *added])
         self._quick = self._careful = None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
         texts = texts.fill_null("")
         careful = pc.match_substring_regex(texts, self._needs_care).to_pylist()
+        marked = pc.replace_substring_regex(texts, _LAST_BLANK, rf"\1{_MARK}\2").to_pylist()
         return [
-            self._by_tokenizers(text)
-            if care or not self._ranks or _may_have_long_run(text)
+            self._by_tokenizers(texts[row].as_py())
+            if careful[row] or not self._ranks or _may_have_long_run(text)
             else self._by_tiktoken(text)
-            for text, care in zip(texts.to_pylist(), careful, strict=True)
+            for row, text in enumerate(marked)
         ]
 
     def _by_tokenizers(self, text: str) -> np.ndarray:
         self._careful = self._careful or Tokenizer.from_str(self._definition)
         return np.array(self._careful.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _by_tiktoken(self, text: str) -> np.ndarray:
+    def _by_tiktoken(self, marked_text: str) -> np.ndarray:
         self._quick = self._quick or tiktoken.Encoding(
-            "byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "byte-level",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=self._ranks,
+            special_tokens={_MARK: _MARK_ID},
         )
-        return self._quick.encode_to_numpy(text, disallowed_special=())
+        ids = self._quick.encode_to_numpy(marked_text, allowed_special="all")
+        return ids[ids != _MARK_ID]
 
 
 def cut_into_pieces(
@@ -82,22 +91,26 @@ def cut_into_pieces(
         for batch in batches:
             for part in text_slices(batch["text"]):
                 encoded = encoder.encode(batch["text"][part])
-                ids = np.concatenate([run for each in encoded for run in (each, ending)], dtype="<u4")
+                runs = [run for each in encoded for run in (each, ending)]
                 before_end = np.array([len(each) for each in encoded])
                 owners, pieces = ragged_range(before_end // capacity + 1)
                 ends = before_end[owners] % capacity + 1 + pieces * capacity
                 lengths = np.minimum(ends, capacity)
-                buffers = [None, *map(pa.py_buffer, (4 * offsets_of(lengths), ids))]
                 columns = {
                     "doc_id": batch["doc_id"][part].take(owners),
                     "piece": pieces.astype(np.int32),
                     "start": ends - lengths,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(ends), buffers).cast("binary"),
+                    "ids": _as_binary(np.concatenate(runs, dtype="<u4"), lengths),
                 }
                 yield pa.record_batch(columns)
 
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").mapInArrow(cut, _PIECES)
+    return ids_and_texts(documents).mapInArrow(cut, _PIECES)
+
+
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(ids.itemsize * offsets_of(lengths)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
 def _may_have_long_run(text: str) -> bool:
