@@ -43,14 +43,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     filled without gaps from offset 0. No shard takes more sequences than best-fit decreasing would,
     and the same pieces give the same packing however they are partitioned.
     """
-    rows = stash(nest(pieces, length=F.col("length").cast("long")), "pieces")
+    keyed = nest(pieces, key=F.monotonically_increasing_id(), length=F.col("length").cast("long"))
+    rows = stash(keyed, "pieces")
     n_short, n_unfit = rows.selectExpr(
         f"count_if(length < {capacity})", f"count(1) - count_if(length BETWEEN 1 AND {capacity})"
     ).first()
     if n_unfit:
         raise ValueError(f"{n_unfit} pieces have no length from 1 to {capacity}")
     shards = max(-(-n_short // evolution.shard_pieces), 1)
-    ranked = with_position(rows, ["length", "row.doc_id", "row.piece"])
+    sizes = rows.select("key", "length", "row.doc_id", "row.piece")
+    ranked = with_position(sizes, ["length", "doc_id", "piece", "key"])
     short = ranked.where(f"length < {capacity}")
 
     packings = (
@@ -64,10 +66,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     mates = "OVER (PARTITION BY shard, bin ORDER BY position DESC ROWS UNBOUNDED PRECEDING)"
     packed = short.join(_fittest_bins(packings, shards), "position").selectExpr(
-        "row", f"first(position) {mates} AS sequence_id", f"sum(length) {mates} - length AS offset"
+        "key", f"first(position) {mates} AS sequence_id", f"sum(length) {mates} - length AS offset"
     )
-    alone = ranked.where(f"length = {capacity}").selectExpr("row", "position", "0L")
-    return unnest(packed.union(alone), sequence_id="sequence_id", offset="offset")
+    alone = ranked.where(f"length = {capacity}").selectExpr("key", "position", "0L")
+    return unnest(rows.join(packed.union(alone), "key"), sequence_id="sequence_id", offset="offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
