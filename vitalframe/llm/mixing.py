@@ -53,7 +53,7 @@ def mix_sources(
         documents,
         stream=_stream_of(list(weights)),
         size=F.expr(_at_least_one(size)),
-        lot=F.expr(draw(str(seed), "doc_id", "source", "text")),
+        lot=F.expr(draw(str(seed), "doc_id", "source", _at_least_one(size))),
     )
     # A source is summed in ranges of lots, so that none goes to one task however large it is.
     ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows)

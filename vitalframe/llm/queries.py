@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.llm.embeddings import near_duplicate_vectors
+from vitalframe.llm.frames import stash
 from vitalframe.llm.languages import fit_language_model, identify_languages
 from vitalframe.llm.line_rules import apply_quality_rules
 from vitalframe.llm.main_text import extract_main_text, fit_block_labeller
@@ -84,8 +85,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its block and slot in a mixture that holds back the dominant sources."""
-    documents = read_corpus_table(spark, data_dir).select("doc_id", "source", "text")
-    return mix_sources(documents, tempered_weights(documents)).drop("text")
+    documents = read_corpus_table(spark, data_dir)
+    sized = stash(documents.selectExpr("doc_id", "source", "length(text) AS n_chars"), "sizes")
+    return mix_sources(sized, tempered_weights(sized, size="n_chars"), size="n_chars")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
