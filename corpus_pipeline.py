@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalframe.llm.frames import stash
 from vitalframe.llm.line_rules import apply_quality_rules
 from vitalframe.llm.minhash import MinHash, drop_near_duplicates
-from vitalframe.llm.mixing import mix_sources, tempered_weights
+from vitalframe.llm.mixing import select_mixture
 from vitalframe.llm.packing import pack_pieces
 from vitalframe.llm.queries import (
     END_OF_DOCUMENT,
@@ -39,7 +39,7 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the longest mixture in which dominant sources are held to their target weights."""
-    return _as_documents(mix_sources(docs, tempered_weights(docs)).where("selected"))
+    return _as_documents(select_mixture(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import documents, session_setting, stored_column, with_clashing_columns
 from tests.support import column, plan_of, records, tuples
-from vitalframe.llm.mixing import mix_sources, one_period, tempered_weights
+from vitalframe.llm.mixing import mix_sources, one_period, select_mixture, tempered_weights
 from vitalframe.llm.queries import source_mixture
 
 
@@ -75,8 +75,27 @@ def test_a_very_long_document_takes_as_many_slots_as_it_fills(spark):
     assert Counter(column(mixed, "source")) == {"long": 2, "short": 200}
 
 
+@pytest.mark.parametrize("weights", [None, {"web": 2, "spam": 0, "gone": 5, None: 1}, {"code": 1}])
+def test_selecting_keeps_the_rows_of_the_mixture_without_moving_them(spark, weights):
+    sources = ["web"] * 6 + ["code", "spam", None]
+    rows = [(n, "x" * (n * 37 % 200), None, sources[n % 9]) for n in range(900)]
+    docs = with_clashing_columns(documents(spark, [*rows, (None, None, None, "code")]))
+    kept = select_mixture(docs, weights, block_size=64, seed=3)
+    mixed = mix_sources(docs, weights or tempered_weights(docs), block_size=64, seed=3)
+    assert not re.search("Exchange|Python|Pandas|Arrow", plan_of(kept))
+    assert kept.columns == docs.columns
+    assert 0 < kept.count() < len(rows)
+    assert tuples(kept, "doc_id", "text") == tuples(mixed.where("selected"), "doc_id", "text")
+
+
+def test_repeated_rows_are_selected_together(spark):
+    docs = documents(spark, [(1, "x", None, "web")] * 9 + [(2, "x", None, "code")])
+    assert select_mixture(docs, {"web": 1, "code": 1}, block_size=1).count() == 10
+
+
 def test_an_empty_table_and_bad_weights(spark):
     nothing = documents(spark, [])
+    assert select_mixture(nothing).count() == 0
     assert mix_sources(nothing, tempered_weights(nothing)).count() == 0
     with pytest.raises(ValueError, match="whole numbers"):
         mix_sources(nothing, {"web": 0.7})

@@ -53,7 +53,7 @@ def mix_sources(
         documents,
         stream=_stream_of(list(weights)),
         size=F.expr(_at_least_one(size)),
-        lot=F.expr(draw(str(seed), "doc_id", "source", _at_least_one(size))),
+        lot=_lot(size, seed),
     )
     # A source is summed in ranges of lots, so that none goes to one task however large it is.
     ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows)
@@ -88,6 +88,29 @@ def mix_sources(
     )
 
 
+def select_mixture(
+    documents: DataFrame,
+    weights: Weights | None = None,
+    block_size: int = 4096,
+    size: str = _CHARACTERS,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows that ``mix_sources`` selects, as they came, by default with ``tempered_weights``.
+
+    A source gives its documents in the order of their lots. So the mixture is worked out on sizes
+    alone, and texts are only filtered by the last lot of each weight, never shuffled. Null, empty
+    and unweighted rows count as in ``mix_sources``. Repeated rows draw the same lot, and all stay
+    if one of them is selected.
+    """
+    sized = stash(documents.selectExpr("doc_id", "source", f"{size} AS size"), "sizes")
+    weights = tempered_weights(sized, size="size") if weights is None else weights
+    selected = mix_sources(sized, weights, block_size, "size", seed).where("selected")
+    stream = _stream_of(list(weights))
+    last_lots = dict(selected.groupBy(stream).agg(F.max(_lot("size", seed))).collect())
+    limits = F.array(*(F.lit(last_lots.get(each)) for each in range(len(weights))))
+    return documents.where(_lot(size, seed) <= F.get(limits.cast("array<double>"), stream))
+
+
 def tempered_weights(
     documents: DataFrame, exponent: float = 0.5, size: str = _CHARACTERS, parts: int = 4096
 ) -> dict[str | None, int]:
@@ -153,6 +176,11 @@ def _at_least_one(size: str) -> str:
     return f"greatest(bigint({size}), 1)"
 
 
+def _lot(size: str, seed: int) -> Column:
+    """The number in [0, 1) by which a document is shuffled among those of its source."""
+    return F.expr(draw(str(seed), "doc_id", "source", _at_least_one(size)))
+
+
 def _stream_of(names: list[str | None]) -> Column:
     """The place of a row's source among ``names``, else that of ``None``, else -1."""
     listed = F.array(*(F.lit(name).cast("string") for name in [*names, None]))
