@@ -86,14 +86,22 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all columns, and one row of a repeated id."""
-    dropped = stash(near_duplicates(documents, settings).where("NOT kept").select("doc_id"), "ids")
+    """The rows that ``near_duplicates`` keeps, with all columns, and one row of a repeated id.
+
+    Repeated ids are found among the verdicts, so only their texts are gathered to choose a row.
+    """
+    verdicts = near_duplicates(documents, settings).where("doc_id IS NOT NULL")
+    per_id = verdicts.groupBy("doc_id", "kept").count()
+    surplus = stash(per_id.where("NOT kept OR count > 1").drop("count"), "surplus-ids")
+    n_surplus, n_repeated = surplus.selectExpr("count(1)", "count_if(kept)").first()
     rows = nest(documents, doc_id=F.col("doc_id"))
     with_id = rows.where("doc_id IS NOT NULL")
-    kept = look_up(with_id, dropped, ["doc_id"], "anti", at_most=dropped.count())
-    place = "row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(row.text))"
-    single = kept.withColumns(derived(place=place)).where("place = 1").drop("place")
-    return unnest(single.unionByName(rows.where("doc_id IS NULL")))
+    kept = look_up(with_id, surplus, ["doc_id"], "anti", at_most=n_surplus)
+    if n_repeated:
+        repeated = look_up(with_id, surplus.where("kept"), ["doc_id"], "semi", at_most=n_repeated)
+        one_each = repeated.groupBy("doc_id").agg(*named(row="min_by(row, xxhash64(row.text))"))
+        kept = kept.unionByName(one_each)
+    return unnest(kept.unionByName(rows.where("doc_id IS NULL")))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
