@@ -69,8 +69,19 @@ def test_the_bound_keeps_every_true_pair_and_few_others(dims):
     cosines = (units @ units.T)[np.triu_indices(300, 1)]
     threshold, possible = np.median(cosines), np.zeros((300, 300), bool)
     block = quantise(vectors)
-    for rows, others in possible_pairs(block, block, threshold):
-        possible[rows, others] = True
+    for rows, others, pairs in possible_pairs(block, block, threshold):
+        possible[np.ix_(rows, others)] = pairs
     possible = possible[np.triu_indices(300, 1)]
     assert possible[cosines >= threshold].all()
     assert not possible[cosines < threshold - 0.2].any()
+
+
+def test_a_block_of_several_strips_gives_each_pair_once():
+    dice = np.random.default_rng(2)
+    owners = dice.integers(2000, size=9000)
+    block = quantise(dice.normal(size=(2000, 64))[owners])
+    degrees = np.zeros(len(owners), int)
+    for rows, others, pairs in possible_pairs(block, block, 0.95):
+        degrees[rows] += pairs.sum(axis=1)
+        degrees[others] += pairs.sum(axis=0)
+    assert np.array_equal(degrees, np.bincount(owners)[owners] - 1)

@@ -29,8 +29,9 @@ _BLOCKS = "dims int, block long, blocks long, points binary, codes binary, facto
 _SUSPECTS = "dims int, low long, high long, point long"
 _TILE_LINKS = "point long, n_links long, node long, parent long"
 
-_STRIP_ROWS = 256
-_PAIR_VALUES = 1 << 20
+_STRIP_ROWS, _STRIP_COLUMNS = 256, 4096
+# From this share of possible pairs among some vectors, one matrix product beats picking them out.
+_DENSE_SHARE = 0.25
 # Covers the few single-precision roundings in evaluating the bound, each below 2 ** -22.
 _ROUNDING_SLACK = 1e-5
 
@@ -42,6 +43,10 @@ class Quantised(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
+    def part(self, start: int, size: int) -> "Quantised":
+        """Up to ``size`` of the vectors, from row ``start``."""
+        return Quantised(*(each[start : start + size] for each in self))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 4096
@@ -85,27 +90,46 @@ def quantise(vectors: np.ndarray) -> Quantised:
 
 def possible_pairs(
     left: Quantised, right: Quantised, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Strip by strip, the row numbers of all pairs whose cosine may reach ``threshold``.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip, all pairs whose cosine may reach ``threshold``: the row numbers that take
+    part on either side, and a mask of the pairs among them.
 
     If unit vectors are off by lengths a and b, their product is off by at most a + b + ab. The
     integer products run on floats wide enough to hold them exactly, which is far faster in NumPy.
     A block set against itself gives each pair once.
     """
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
-    columns, column_scales = right.codes.astype(exact).T, right.scales.astype(exact)
-    worst = right.errors.max()
-    for start in range(0, len(left.codes), _STRIP_ROWS):
-        codes, scales, errors = (each[start : start + _STRIP_ROWS] for each in left)
-        products = codes.astype(exact) @ columns
-        products *= column_scales
-        floor = threshold - _ROUNDING_SLACK - errors
-        near = np.flatnonzero(products.max(axis=1) * scales + (1 + errors) * worst >= floor)
-        bounds = products[near] * scales[near, None] + np.outer(1 + errors[near], right.errors)
-        rows, others = np.nonzero(bounds >= floor[near, None])
-        rows = start + near[rows]
-        wanted = rows < others if left is right else slice(None)
-        yield rows[wanted], others[wanted]
+    for first in range(0, len(right.codes), _STRIP_COLUMNS):
+        across = right.part(first, _STRIP_COLUMNS)
+        columns, column_scales = across.codes.astype(exact).T, across.scales.astype(exact)
+        others, worst = first + np.arange(len(across.codes)), across.errors.max()
+        for start in range(0, others[-1] if left is right else len(left.codes), _STRIP_ROWS):
+            codes, scales, errors = left.part(start, _STRIP_ROWS)
+            products = codes.astype(exact) @ columns
+            products *= column_scales
+            floor = threshold - _ROUNDING_SLACK - errors
+            near = np.flatnonzero(products.max(axis=1) * scales + (1 + errors) * worst >= floor)
+            bounds = products[near] * scales[near, None] + np.outer(1 + errors[near], across.errors)
+            rows, possible = start + near, bounds >= floor[near, None]
+            if left is right:
+                possible &= rows[:, None] < others
+            on_left, on_right = possible.any(axis=1), possible.any(axis=0)
+            if on_left.any():
+                yield rows[on_left], others[on_right], possible[on_left].compress(on_right, axis=1)
+
+
+def _reaching(
+    left: np.ndarray, right: np.ndarray, possible: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Which of the ``possible`` pairs have a cosine of ``threshold`` or more, in full precision."""
+    if possible.mean() >= _DENSE_SHARE:
+        products = left @ right.T
+    else:
+        products = np.zeros(possible.shape)
+        for row, vector, partners in zip(products, left, possible, strict=True):
+            row[partners] = right[partners] @ vector
+    products /= np.sqrt(np.outer(np.vecdot(left, left), np.vecdot(right, right)))
+    return possible & (products >= threshold)
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -146,7 +170,7 @@ def _screen(points: DataFrame, threshold: float) -> DataFrame:
         blocks = tile.to_pylist()
         sides = [unpack(block) for block in blocks]
         marks = [np.zeros(len(side.codes), bool) for side in sides]
-        for rows, others in possible_pairs(sides[0], sides[-1], threshold):
+        for rows, others, _ in possible_pairs(sides[0], sides[-1], threshold):
             marks[0][rows] = marks[-1][others] = True
         numbers = np.concatenate([np.frombuffer(block["points"], np.int64) for block in blocks])
         suspects = numbers[np.concatenate(marks)]
@@ -165,21 +189,17 @@ def _confirm(suspects: DataFrame, points: DataFrame, threshold: float) -> DataFr
 
     def confirm(tile: pa.Table) -> pa.Table:
         vectors = _rescaled(_matrix(tile))
-        squares = np.einsum("ij,ij->i", vectors, vectors)
         blocks, copies, ids = (tile[name].to_numpy() for name in ("block", "count", "vec_id"))
         members = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
         sides = [quantise(vectors[each]) for each in members]
         n_links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        step = max(1, _PAIR_VALUES // vectors.shape[1])
-        for rows, others in possible_pairs(sides[0], sides[-1], threshold):
-            for at in range(0, len(rows), step):
-                a, b = members[0][rows[at : at + step]], members[-1][others[at : at + step]]
-                products = np.einsum("ij,ij->i", vectors[a], vectors[b])
-                close = products / np.sqrt(squares[a] * squares[b]) >= threshold
-                a, b = a[close], b[close]
-                np.add.at(n_links, a, copies[b])
-                np.add.at(n_links, b, copies[a])
-                labels = merge_labels(labels, a, b)
+        for rows, others, possible in possible_pairs(sides[0], sides[-1], threshold):
+            a, b = members[0][rows], members[-1][others]
+            close = _reaching(vectors[a], vectors[b], possible, threshold)
+            n_links[a] += np.einsum("ij,j->i", close, copies[b])
+            n_links[b] += np.einsum("ij,i->j", close, copies[a])
+            from_a, from_b = np.nonzero(close & (labels[a, None] != labels[b]))
+            labels = merge_labels(labels, a[from_a], b[from_b])
         lowest = ids.copy()
         np.minimum.at(lowest, labels, ids)
         found = {"point": tile["point"], "n_links": n_links, "node": ids, "parent": lowest[labels]}
