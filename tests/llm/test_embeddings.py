@@ -31,7 +31,18 @@ def test_clusters_around_the_threshold_across_many_tiles(spark):
     centres = np.repeat(dice.normal(size=(41, 32)), [200] + [6] * 40, axis=0)
     points = (centres + dice.normal(0, 0.23, centres.shape)).tolist()
     vectors = dict(zip(dice.permutation(700).tolist(), points + [points[-1]] * 260, strict=True))
-    found = near_duplicate_vectors(embeddings(spark, vectors.items()), block_rows=90)
+    found = near_duplicate_vectors(embeddings(spark, vectors.items()), block_bytes=4000)
+    expected = brute_force.vector_groups(vectors, 0.95)
+    assert by_id(found, "n_links", "component_id", key="vec_id") == expected
+
+
+def test_single_precision_mixed_lengths_and_more_blocks_than_are_filled(spark):
+    dice = np.random.default_rng(3)
+    points = [np.float32(1 + dice.normal(0, 0.3, dims)).tolist() for dims in [3, 5, 8] * 30]
+    vectors = dict(enumerate([*points, [0.0, 1.0, 1.0], [-0.0, 1.0, 1.0]]))
+    rows = embeddings(spark, vectors.items())
+    rows = rows.selectExpr("vec_id", "CAST(embedding AS ARRAY<FLOAT>) AS embedding")
+    found = near_duplicate_vectors(rows, block_bytes=100)
     expected = brute_force.vector_groups(vectors, 0.95)
     assert by_id(found, "n_links", "component_id", key="vec_id") == expected
 

@@ -5,9 +5,14 @@ a block travel to its tiles, where an upper bound on each cosine rules out nearl
 full vectors follow for the suspects of a tile alone. The bound is rigorous, so the result is that
 of comparing all pairs, and the work grows with the square of the number of distinct vectors. A tile
 returns one row per linked point, never its pairs.
+
+Codes travel once per block, so there are only as many blocks as fit a task's memory and keep all
+tasks busy.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +22,25 @@ from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named
 from vitalframe.llm.components import connected_components, merge_labels, with_components
-from vitalframe.llm.frames import heavy_groups, stash
+from vitalframe.llm.frames import heavy_groups, shuffle_partitions, stash
+from vitalframe.llm.words import run_starts
 from vitalframe.operators.joins import salted_join
 
 _USABLE = """coalesce(
     vec_id IS NOT NULL
     AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0),
     false)"""
+# 128 bits by which a row finds its point again, without its vector being moved.
+_FINGERPRINT = {"hash": "xxhash64(vector)", "rehash": "xxhash64(size(vector), vector)"}
 _TILE = ("dims", "low", "high")
-_BLOCKS = "dims int, block long, blocks long, points binary, codes binary, factors binary"
+_CHUNKS = "dims int, block long, blocks long, records binary"
 _SUSPECTS = "dims int, low long, high long, point long"
 _TILE_LINKS = "point long, n_links long, node long, parent long"
 
+# Points that are stored side by side join a block in runs, so that their codes travel as one value.
+_RUN_POINTS = 32
+# Blocks are not made smaller than this just to occupy more tasks.
+_WORTHWHILE_BLOCK_ROWS = 4096
 _STRIP_ROWS, _STRIP_COLUMNS = 256, 4096
 # From this share of possible pairs among some vectors, one matrix product beats picking them out.
 _DENSE_SHARE = 0.25
@@ -49,7 +61,7 @@ class Quantised(NamedTuple):
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 4096
+    embeddings: DataFrame, threshold: float = 0.95, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -58,21 +70,27 @@ def near_duplicate_vectors(
     ``component_id`` is the smallest id it reaches, whose row is the one ``kept``. A row without id,
     or whose vector is null, empty, zero or holds a null or non-finite value, is linked with
     nothing. Repeated rows link with each other; rows that share an id share its component.
+
+    A task holds two blocks, each of at most about ``block_bytes`` in quantised form.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold lies between -1 and 1, unlike {threshold}")
+    # Single precision moves as it is. The tasks widen it, which loses nothing.
+    element = "FLOAT" if dict(embeddings.dtypes).get("embedding") == "array<float>" else "DOUBLE"
     rows = embeddings.selectExpr(
-        "CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
+        "CAST(vec_id AS BIGINT) AS vec_id", f"CAST(embedding AS ARRAY<{element}>) AS vector"
     )
-    usable = rows.where(_USABLE)
-    points = _distinct_points(usable, block_rows)
-    found = stash(_confirm(_screen(points, threshold), points, threshold), "tile-links")
+    usable = rows.where(_USABLE).withColumns(derived(**_FINGERPRINT))
+    points = _distinct_points(usable)
+    placed = _in_blocks(points, block_bytes)
+    found = stash(_confirm(_screen(placed, threshold), placed, threshold), "tile-links")
 
     degrees = points.join(found.groupBy("point").agg(*named(near="sum(n_links)")), "point", "left")
     degrees = degrees.selectExpr(
-        "vector", "vec_id AS first_copy", "coalesce(near, 0) + count - 1 AS n_links"
+        *_FINGERPRINT, "vec_id AS first_copy", "coalesce(near, 0) + count - 1 AS n_links"
     )
-    counted = stash(salted_join(usable, degrees, ["vector"], counts=points).drop("vector"), "links")
+    counted = salted_join(usable.drop("vector"), degrees, list(_FINGERPRINT), counts=points)
+    counted = stash(counted.drop(*_FINGERPRINT), "links")
     links = found.select("node", "parent").union(counted.select("vec_id", "first_copy"))
     unusable = rows.where(f"NOT {_USABLE}").selectExpr("vec_id", "0L AS n_links")
     everyone = counted.select("vec_id", "n_links").union(unusable)
@@ -138,47 +156,72 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    values = table["vector"].combine_chunks().flatten().to_numpy()
+    return values.astype(np.float64, copy=False).reshape(len(table), -1)
+
 
+def _record(dims: int) -> np.dtype:
+    """How one quantised point travels."""
+    return np.dtype([("point", "i8"), ("codes", "i1", (dims,)), ("scales", "f8"), ("errors", "f8")])
 
-def _distinct_points(usable: DataFrame, block_rows: int) -> DataFrame:
-    """Each distinct vector with a ``point`` number, its ``count``, first id and ``block``."""
-    points = usable.groupBy("vector").agg(*named(vec_id="min(vec_id)", count="count(1)"))
+
+def _distinct_points(usable: DataFrame) -> DataFrame:
+    """Each distinct vector with a ``point`` number, its length ``dims``, ``count`` and first id."""
+    copies = named(vec_id="min(vec_id)", count="count(1)")
+    points = usable.groupBy(*_FINGERPRINT, "vector").agg(*copies)
     numbered = derived(point="monotonically_increasing_id()", dims="size(vector)")
-    points = stash(points.withColumns(numbered), "points")
+    return stash(points.withColumns(numbered), "points")
+
+
+def _in_blocks(points: DataFrame, block_bytes: int) -> DataFrame:
+    """Add each point's ``block``, and the number of ``blocks`` that vectors of its length fill."""
+    for_memory = f"ceil(count(1) * (dims + {_record(0).itemsize}) / {block_bytes})"
+    two_tiles_a_task = math.isqrt(4 * shuffle_partitions(points))
+    for_tasks = f"least(ceil(count(1) / {_WORTHWHILE_BLOCK_ROWS}), {two_tiles_a_task})"
     # There are no more distinct lengths than the longest vector has values.
-    blocks = points.groupBy("dims").agg(*named(blocks=f"ceil(count(1) / {block_rows})"))
+    blocks = points.groupBy("dims").agg(*named(blocks=f"greatest({for_memory}, {for_tasks})"))
     return points.join(F.broadcast(blocks), "dims").withColumns(
-        derived(block="pmod(xxhash64(point), blocks)")
+        derived(block=f"pmod(xxhash64(point DIV {_RUN_POINTS}), blocks)")
     )
 
 
+def _quantised_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Quantise points where they lie, giving one row of ``records`` per batch and block."""
+
+    def pack(chunk: pa.Table) -> bytes:
+        vectors = _matrix(chunk)
+        fields = [chunk["point"].to_numpy(), *quantise(vectors)]
+        return np.rec.fromarrays(fields, _record(vectors.shape[1])).tobytes()
+
+    for batch in batches:
+        rows = pa.table(batch).sort_by([("dims", "ascending"), ("block", "ascending")])
+        starts = np.flatnonzero(run_starts(rows["dims"].to_numpy(), rows["block"].to_numpy()))
+        records = [pack(rows[start:end]) for start, end in pairwise([*starts, len(rows)])]
+        places = rows.select(["dims", "block", "blocks"]).take(starts)
+        yield from places.append_column("records", pa.array(records, pa.binary())).to_batches()
+
+
 def _screen(points: DataFrame, threshold: float) -> DataFrame:
     """For each tile of two blocks, the points that may have a link in it."""
 
-    def pack(block: pa.Table) -> pa.Table:
-        codes, *factors = quantise(_matrix(block))
-        packed = {"points": block["point"].to_numpy(), "codes": codes, "factors": np.stack(factors)}
-        place = {name: block[name][:1] for name in ("dims", "block", "blocks")}
-        return pa.table(place | {name: [values.tobytes()] for name, values in packed.items()})
-
-    def unpack(block: dict) -> Quantised:
-        codes = np.frombuffer(block["codes"], np.int8).reshape(-1, block["dims"])
-        return Quantised(codes, *np.frombuffer(block["factors"]).reshape(2, -1))
+    def unpack(tile: pa.Table, block: int) -> np.ndarray:
+        chunks = tile["records"].filter(tile["block"].to_numpy() == block)
+        return np.frombuffer(b"".join(chunks.to_pylist()), _record(tile["dims"][0].as_py()))
 
     def screen(tile: pa.Table) -> pa.Table:
-        blocks = tile.to_pylist()
-        sides = [unpack(block) for block in blocks]
-        marks = [np.zeros(len(side.codes), bool) for side in sides]
+        ends = {tile["low"][0].as_py(), tile["high"][0].as_py()}
+        blocks = [unpack(tile, block) for block in sorted(ends)]
+        sides = [Quantised(*(block[name].copy() for name in Quantised._fields)) for block in blocks]
+        marks = [np.zeros(len(block), bool) for block in blocks]
         for rows, others, _ in possible_pairs(sides[0], sides[-1], threshold):
             marks[0][rows] = marks[-1][others] = True
-        numbers = np.concatenate([np.frombuffer(block["points"], np.int64) for block in blocks])
-        suspects = numbers[np.concatenate(marks)]
+        suspects = np.concatenate([block["point"] for block in blocks])[np.concatenate(marks)]
         place = tile.select(_TILE).take(np.zeros(len(suspects), int))
         return place.append_column("point", pa.array(suspects))
 
-    packed = points.groupBy("dims", "block").applyInArrow(pack, _BLOCKS)
-    tiles = packed.withColumns(derived(other="explode(sequence(0L, blocks - 1))")).withColumns(
+    vectors = points.select("dims", "block", "blocks", "point", "vector")
+    chunks = vectors.mapInArrow(_quantised_chunks, _CHUNKS)
+    tiles = chunks.withColumns(derived(other="explode(sequence(0L, blocks - 1))")).withColumns(
         derived(low="least(block, other)", high="greatest(block, other)")
     )
     return heavy_groups(tiles, *_TILE).applyInArrow(screen, _SUSPECTS)
