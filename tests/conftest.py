@@ -18,6 +18,9 @@ QUICK_ON_SMALL_DATA = {
     "spark.sql.ui.retainedExecutions": "10",
 }
 
+# Tests of lost shuffle output follow the progress of stages closely, and may hit one repeatedly.
+READY_FOR_LOSSES = {"spark.ui.liveUpdate.period": "0", "spark.stage.maxConsecutiveAttempts": "50"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,6 +32,7 @@ def spark(tmp_path_factory):
             # Clocks in this zone skip an hour on 2025-03-09, which must not move any reading.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             **QUICK_ON_SMALL_DATA,
+            **READY_FOR_LOSSES,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

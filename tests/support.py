@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+import threading
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -92,8 +93,8 @@ def column(rows, name, *order):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -137,6 +138,38 @@ def stopped_inside(path_part):
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output in the middle of stages, as when executors are lost.
+
+    Some tasks of such a stage have then read the first computation of their input, and the others
+    read a second one. The session that is yielded runs stages in more tasks than there are cores.
+    """
+    context = spark.sparkContext
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2 * context.defaultParallelism + 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    outputs, stages = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+    struck, finished = set(), threading.Event()
+
+    def strike():
+        while not finished.wait(0.01):
+            for stage in set(stages.getActiveStageIds()) - struck:
+                if (progress := stages.getStageInfo(stage)) and progress.numCompletedTasks:
+                    struck.add(stage)
+                    outputs.removeOutputsOnExecutor("driver")
+
+    striker = threading.Thread(target=strike)
+    striker.start()
+    try:
+        yield session
+    finally:
+        finished.set()
+        striker.join()
+    known = filter(None, map(stages.getStageInfo, struck))
+    assert any(stage.currentAttemptId for stage in known), "no stage had to be repeated"
+
+
 def files_of(folder):
     """Every file below a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
