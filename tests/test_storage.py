@@ -2,7 +2,7 @@
 
 import re
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -29,7 +29,7 @@ from vitalframe.sources.batch_tables import (
     on_dates,
 )
 from vitalframe.sources.datasets import FORMATS, Dataset
-from vitalframe.sources.folders import shared_folder, work_folder
+from vitalframe.sources.folders import Folder, shared_folder, work_folder
 
 COUNTS = struct(local_date=DATE, steps=LONG)
 
@@ -101,6 +101,35 @@ def test_a_snapshot_takes_over_from_earlier_batches(spark, folder, monkeypatch):
     assert read_from == {"snapshots/number=00000002", "changes/number=00000003"}
 
 
+def test_a_batch_never_looks_into_the_folders_before_the_snapshot(spark, folder):
+    table = KeyedTable(spark, folder, COUNTS, ["local_date"])
+    table.upsert(5000, counts(spark, (1, 10)))
+    table.compact()
+    for number in range(5000):
+        superseded = Path(folder, "changes", f"number={number:08d}")
+        superseded.mkdir()
+        (superseded / "_SUCCESS").touch()
+
+    with patch.object(Folder, "is_complete", autospec=True, side_effect=Folder.is_complete) as spy:
+        table.upsert(5001, counts(spark, (2, 20)))
+        assert tuples(table.read(), "steps") == [(10,), (20,)]
+    checked = {Path(call.args[0].path).name for call in spy.call_args_list}
+    assert checked == {"number=00005000", "number=00005001"}
+
+
+def test_batch_zero_counts_and_an_abandoned_batch_never_does(spark, folder):
+    table = KeyedTable(spark, folder, COUNTS, ["local_date"])
+    assert table.last_batch() is None
+    table.upsert(0, counts(spark, (1, 10)))
+    with stopped_inside("changes"), pytest.raises(Stopped):
+        table.upsert(1, counts(spark, (1, 11)))
+    table.compact()
+    assert table.last_batch() == 0
+    table.upsert(2, counts(spark, (2, 20)))
+    assert table.batches() == [0, 2]
+    assert tuples(table.read(), "steps") == [(10,), (20,)]
+
+
 def test_a_group_is_replaced_together(spark, folder):
     table = GroupedTable(spark, folder, COUNTS, ["local_date"])
     table.upsert(1, counts(spark, (1, 5), (1, 5), (2, 6), (2, 7)))

@@ -28,7 +28,7 @@ class DayIndex:
         A day is ``affected`` if it has a changed hour, or an hour within reach after such a day.
         The other days hold the rows within reach before an affected one.
         """
-        if batch not in self._table.batches():
+        if not self._table.has(batch):
             self._table.upsert(batch, self._needed(changed_hours))
         return self._table.written_by(batch).drop("hours")
 

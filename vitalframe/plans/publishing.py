@@ -37,7 +37,7 @@ class ServingStore:
 
         Publishing a release again changes nothing.
         """
-        if release in self.table.batches():
+        if self.table.has(release):
             return
         condensed = figures.condensed()
         hourly = figures.hourly.select(HOURLY_TIER.names)

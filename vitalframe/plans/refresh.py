@@ -50,10 +50,11 @@ class IncrementalMinuteTier:
         self.minute = GroupedTable(spark, f"{folder}/minute", MINUTE_TIER, USER_HOUR)
         # An hour has at least one reading, so this spans the rewritten rows and their context.
         self._reading_days = DayIndex(spark, f"{folder}/reading_days", 2 * settings.cleaning_reach)
+        self._written_last: KeyedTable = self.minute
 
     def applied_loads(self) -> list[int]:
         """The loads that have been applied in full."""
-        return self.minute.batches()
+        return self._written_last.batches()
 
     def apply(self, readings: DataFrame, load: int) -> None:
         """Take in a load of readings, after finishing any that was stopped.
@@ -65,9 +66,9 @@ class IncrementalMinuteTier:
         self._finish_pending()
 
     def _finish_pending(self) -> None:
-        newest = self.raw.batches()[-1:]
-        if newest != self.applied_loads()[-1:]:
-            self._propagate(*newest)
+        newest = self.raw.last_batch()
+        if newest != self._written_last.last_batch():
+            self._propagate(newest)
 
     def _propagate(self, load: int) -> None:
         self.index.upsert(load, self._hours_to_read(load))
@@ -132,10 +133,7 @@ class IncrementalTiers(IncrementalMinuteTier):
         self.hourly = KeyedTable(spark, f"{folder}/hourly", HOURLY_TIER, USER_HOUR)
         self.daily = KeyedTable(spark, f"{folder}/daily", DAILY_TIER, USER_DAY)
         self._baseline_days = DayIndex(spark, f"{folder}/baseline_days", settings.baseline_rows - 1)
-
-    def applied_loads(self) -> list[int]:
-        """The loads that have been applied in full."""
-        return self.daily.batches()
+        self._written_last = self.daily
 
     def days_with_loads(self) -> DataFrame:
         """The daily tier, with the first and the last load that brought a reading of each day."""

@@ -3,7 +3,8 @@
 Each batch is an ordinary Spark write into a numbered folder of its own, and counts only once
 that write has finished. So a stop leaves the last complete table readable, a retry replaces the
 unfinished folder, and a batch that is applied again is skipped. A batch writes only the rows
-that change. One job at a time may write to a table.
+that change. One job at a time may write to a table. Only the folders that a step needs are checked
+for completion, so an old table costs a batch no more than a longer listing.
 
 Tables that serve as state keep a batch's rows in one folder per week and per bucket of users. A
 *scope* names the weeks and buckets it needs as literals, so the scan never opens the others.
@@ -34,6 +35,7 @@ MAX_BROADCAST_KEY_BYTES = 32 << 20
 
 _USER_BUCKET = f"pmod(hash(user_id), {USER_BUCKETS})"
 _KEY_BYTES = "octet_length(user_id) + 48"
+_NUMBERED = "number="
 
 
 class AppendTable:
@@ -50,9 +52,18 @@ class AppendTable:
         if partitioned and "user_id" in schema.names:
             self._stored, self._folders["bucket"] = struct(self._stored, bucket=INT), _USER_BUCKET
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches applied so far, ascending."""
-        return sorted(int(name.removeprefix("number=")) for name in self._root.completed_children())
+    def has(self, batch: int) -> bool:
+        """Whether the batch has been applied."""
+        return self._folder(batch).is_complete()
+
+    def batches(self, after: int | None = None) -> list[int]:
+        """The numbers of the batches applied so far, or of those ``after`` one, ascending."""
+        later = (each for each in self._begun() if after is None or each > after)
+        return list(filter(self.has, later))
+
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was applied, if any was."""
+        return next(filter(self.has, reversed(self._begun())), None)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add ``rows``, unless the batch has been applied. New batch numbers must rise.
@@ -60,11 +71,10 @@ class AppendTable:
         Dated rows are stored in date order, so that Parquet's statistics let a reader skip the
         dates it does not ask for.
         """
-        applied = self.batches()
-        if batch in applied:
+        if self.has(batch):
             return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} comes after batch {applied[-1]}: numbers must rise")
+        if (last := self.last_batch()) is not None and batch < last:
+            raise ValueError(f"batch {batch} comes after batch {last}: numbers must rise")
         if self._folders:
             rows = rows.withColumns(derived(**self._folders)).hint("rebalance", *self._folders)
         if "local_date" in self.schema.names:
@@ -85,8 +95,12 @@ class AppendTable:
         """The bytes stored for the given batches."""
         return sum(self._folder(each).size() for each in batches)
 
+    def _begun(self) -> list[int]:
+        names = (name for name in self._root.children() if name.startswith(_NUMBERED))
+        return sorted(int(name.removeprefix(_NUMBERED)) for name in names)
+
     def _folder(self, batch: int) -> Folder:
-        return self._root.child(f"number={batch:08d}")
+        return self._root.child(f"{_NUMBERED}{batch:08d}")
 
 
 class KeyedTable:
@@ -106,10 +120,18 @@ class KeyedTable:
         self._changes = AppendTable(spark, f"{path}/changes", stored, partitioned=True)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, partitioned=True)
 
+    def has(self, batch: int) -> bool:
+        """Whether the batch has been applied."""
+        return self._changes.has(batch)
+
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
         return self._changes.batches()
 
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was applied, if any was."""
+        return self._changes.last_batch()
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Let ``rows`` replace what is stored under their keys, unless the batch was applied."""
         self.commit(batch, rows.withColumns(derived(deleted="false")))
@@ -140,10 +162,9 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, from which later reads start."""
-        applied = self.batches()
-        if applied:
+        if (last := self.last_batch()) is not None:
             rows = self.read(with_batch=True).withColumns(derived(deleted="false"))
-            self._snapshots.append(applied[-1], rows)
+            self._snapshots.append(last, rows)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows``, or remove those marked ``deleted``, unless the batch was applied."""
@@ -156,8 +177,8 @@ class KeyedTable:
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches after it."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [each for each in self.batches() if not snapshot or each > snapshot[0]]
+        snapshot = self._snapshots.last_batch()
+        return ([] if snapshot is None else [snapshot]), self._changes.batches(after=snapshot)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = {name: f"max_by({name}, batch)" for name in rows.columns if name not in self.key}

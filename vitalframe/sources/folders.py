@@ -29,9 +29,15 @@ class Folder(NamedTuple):
         """The folder of that name inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def completed_children(self) -> list[str]:
-        """The names of the folders inside this one into which a Spark write has finished."""
-        return [each.getPath().getParent().getName() for each in self._glob(f"*/{_MARKER}")]
+    def children(self) -> list[str]:
+        """The names inside the folder, from one listing that reaches Python as one text."""
+        files, path = self._open()
+        if not files.exists(path):
+            return []
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [each.rpartition("/")[2] for each in listed.mkString("\0").split("\0") if each]
 
     def is_complete(self) -> bool:
         """Whether a Spark write into the folder has finished."""

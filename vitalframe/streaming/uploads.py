@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from vitalframe.functions import named
 from vitalframe.ingest import lines
 from vitalframe.schemas import DATE, LONG, STRING, USER_DAY, WALL_CLOCK, struct
-from vitalframe.sources.batch_tables import AppendTable
+from vitalframe.sources.batch_tables import AppendTable, GrowingTable
 from vitalframe.sources.uploads import (
     HiddenUploadError,
     check_for_hidden_uploads,
@@ -44,8 +44,8 @@ class LiveUploads(LiveJob):
         return AppendTable(self.spark, f"{self.folder}/lines", lines.JUDGED_FILE_LINES)
 
     @cached_property
-    def _counts(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/counts", _COUNTS)
+    def _counts(self) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.folder}/counts", _COUNTS)
 
     def source(self, landing_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that land in a folder."""
@@ -56,7 +56,7 @@ class LiveUploads(LiveJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Judge and store the batch's lines, then count what it loaded."""
         self._report_hidden_files()
-        if batch not in self._lines.batches():
+        if not self._lines.has(batch):
             self._lines.append(batch, lines.judge_file_lines(rows))
         loaded = with_calendar(lines.accepted(self._lines.read([batch])))
         counts = loaded.groupBy(*USER_DAY).agg(
