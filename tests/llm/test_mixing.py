@@ -8,6 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import documents, session_setting, stored_column, with_clashing_columns
 from tests.support import column, plan_of, records, tuples
+from vitalframe.llm import frames, mixing
 from vitalframe.llm.mixing import mix_sources, one_period, select_mixture, tempered_weights
 from vitalframe.llm.queries import source_mixture
 
@@ -23,6 +24,14 @@ def test_one_period_is_earliest_deadline_first(spark, parts):
     assert order == brute_force.earliest_deadline_first(parts, sum(parts))
 
 
+@pytest.mark.parametrize("local_levels", [5, 14])
+def test_a_period_is_the_same_when_spread_over_tasks(spark, monkeypatch, local_levels):
+    monkeypatch.setattr(mixing, "_LOCAL_LEVELS", local_levels)
+    parts = [311, 97, 40, *(n * n % 11 for n in range(90))]
+    rows = tuples(one_period(spark, parts), "phase", "stream")
+    assert rows == list(enumerate(brute_force.earliest_deadline_first(parts, sum(parts))))
+
+
 def test_no_prefix_strays_a_whole_block_and_the_mixture_is_as_long_as_it_can_be(spark):
     weights = {"web": 17, "code": 5, "books": 1, "news": 1}
     docs = sourced(spark, {"web": 900, "code": 101, "books": 90, "news": 30})
@@ -52,9 +61,47 @@ def test_the_query_lays_each_source_end_to_end_under_any_partitioning(spark, sma
         assert tuples(again, *again.columns) == tuples(result, *result.columns)
 
 
-def test_dominant_sources_are_tempered_and_tiny_ones_pooled(spark):
+def test_dominant_sources_are_tempered_and_tiny_ones_keep_their_own_weight(spark):
     docs = sourced(spark, {"huge": 800, "a": 100, "b": 98, "tiny": 1, None: 1})
-    assert tempered_weights(docs, exponent=0, parts=1000) == {"huge": 625, "a": 187, None: 187}
+    for exponent, huge in [(0, 200), (0.5, 400), (1, 800)]:
+        weights = dict(tuples(tempered_weights(docs, exponent), "source", "weight"))
+        assert weights == {"huge": huge, "a": 100, "b": 98, "tiny": 1, None: 1}
+
+
+def test_each_of_a_thousand_small_sources_is_scheduled_beside_a_hot_one(spark):
+    small = dict.fromkeys([None, "", *(f"site{n:03}" for n in range(998))], 2)
+    docs = sourced(spark, {**small, "web": 1000})
+    mixed = mix_sources(docs, tempered_weights(docs), block_size=1).where("selected")
+    rows = tuples(mixed, "slot", "source", "block", "release", "deadline", "target_weight")
+    parts, served = {**small, "web": 55}, Counter()
+    assert Counter(row[1] for row in rows) == {**small, "web": 56}
+    for now, (slot, source, block, release, deadline, weight) in enumerate(rows):
+        part = parts[source]
+        assert (slot, block, weight) == (now, served[source], part / 2055)
+        assert (release, deadline) == (block * 2055 // part, -(-(block + 1) * 2055 // part))
+        assert 2055 * block > part * now - 2055 and 2055 * block < part * (now + 1)
+        served[source] += 1
+    names, order = [*parts], brute_force.earliest_deadline_first([*parts.values()], len(rows))
+    assert [row[1] for row in rows] == [names[stream] for stream in order]
+
+
+def test_sources_smaller_than_a_block_stay_whole_while_the_hot_one_is_held_back(spark):
+    small = {f"site{n}": 2 for n in range(1000)}
+    docs = sourced(spark, {**small, "web": 1000}, "x" * 512)
+    assert Counter(column(select_mixture(docs), "source")) == {**small, "web": 64}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_selecting_holds_back_any_number_of_sources(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    sizes = {f"site{n}": 1 if n % 3 else 12 for n in range(900)} | {None: 12}
+    docs = with_clashing_columns(sourced(spark, sizes))
+    kept = select_mixture(docs, block_size=2)
+    mixed = mix_sources(docs, tempered_weights(docs), block_size=2).where("selected")
+    assert kept.columns == docs.columns
+    assert tuples(kept, "doc_id") == tuples(mixed, "doc_id")
+    counts = Counter(column(kept, "source"))
+    assert all(counts[name] in ((1,) if size == 1 else (8, 10)) for name, size in sizes.items())
 
 
 def test_odd_rows_unweighted_sources_and_absent_ones(spark):

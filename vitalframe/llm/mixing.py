@@ -6,7 +6,8 @@ ceil((j + 1) / w). Each slot takes the released block with the earliest deadline
 of slots, every source has then had w * t blocks to within less than one (Baruah et al., 1996).
 
 Weights are whole numbers, so the order repeats after their sum. One period is worked out, and every
-block finds its slot by arithmetic. Only Spark's built-in expressions are used.
+block finds its slot by arithmetic. The period is a table with a row per slot, so it can hold any
+number of sources. Only Spark's built-in expressions are used.
 """
 
 import math
@@ -16,15 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named
-from vitalframe.llm.frames import draw, nest, shuffle_partitions, stash, unnest
+from vitalframe.llm.frames import draw, look_up, nest, shuffle_partitions, stash, unnest
 
-# Bounds the table of one period, which is broadcast.
+# Bounds the period of weights given as a mapping, which is broadcast. A table has no such bound.
 MAX_PERIOD = 20_000
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 _CHARACTERS = "length(text)"
 _RANGES_PER_PARTITION = 8
+# So many last lots are written into a filter. More are joined, with the same result.
+_MAX_INLINE_LOTS = 256
+# A stretch of up to 2 ** _LOCAL_LEVELS slots is ordered within one task.
+_LOCAL_LEVELS = 14
 
 
 def mix_sources(
@@ -37,8 +42,10 @@ def mix_sources(
     """Every row of ``documents`` with its place in a mixture of the ``source`` values.
 
     ``weights`` are whole parts, such as ``{"web": 7, "code": 2, None: 1}``, where ``None`` pools
-    all sources that are null or not named. ``size`` is an expression for a document's size, in the
-    unit of ``block_size``. A null or empty document has size 1.
+    all sources that are null or not named. Or they are a table like ``tempered_weights``, with one
+    row per ``source``, whose ``weight`` is a size and is rounded up to whole blocks. ``size`` is an
+    expression for a document's size, in the unit of ``block_size``. A null or empty document has
+    size 1.
 
     The added columns, which replace any of the same name, are ``target_weight``, the source's
     ``block`` with its ``release``, ``deadline`` and ``slot``, the ``block_offset`` at which the
@@ -47,11 +54,12 @@ def mix_sources(
     go to the others in proportion. Rows of a source without weight have no place and are not
     selected. Repeated rows are placed one after the other.
     """
-    if block_size < 1 or any(not isinstance(part, int) or part < 0 for part in weights.values()):
+    parts = [] if isinstance(weights, DataFrame) else list(weights.values())
+    if block_size < 1 or any(not isinstance(part, int) or part < 0 for part in parts):
         raise ValueError("block_size must be positive, and weights whole numbers from 0")
     rows = nest(
         documents,
-        stream=_stream_of(list(weights)),
+        stream=_stream_of(weights),
         size=F.expr(_at_least_one(size)),
         lot=_lot(size, seed),
     )
@@ -59,29 +67,36 @@ def mix_sources(
     ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows)
     rows = rows.withColumns(derived(lots=f"int(lot * {ranges})"))
     totals = stash(rows.groupBy("stream", "lots").agg(*named(total="sum(size)")), "source-sizes")
-    blocks = totals.groupBy("stream").agg(F.expr(f"(sum(total) - 1) DIV {block_size} + 1"))
-    supply = dict(blocks.collect())
-    parts = [part if stream in supply else 0 for stream, part in enumerate(weights.values())]
-    period = stash(one_period(documents.sparkSession, parts), "period")
+    supply = totals.groupBy("stream").agg(*named(blocks=f"(sum(total) - 1) DIV {block_size} + 1"))
+    if isinstance(weights, DataFrame):
+        quota = named(quota=f"(ceil(weight) - 1) DIV {block_size} + 1")
+        wanted = weights.where("weight > 0").select(_stream_of(weights).alias("stream"), *quota)
+        period = stash(_earliest_deadline_first(wanted.join(supply, "stream", "semi")), "period")
+        phases = period.select("stream", "turn", "phase")
+    else:
+        present = dict(supply.collect())
+        parts = [part if stream in present else 0 for stream, part in enumerate(parts)]
+        period = stash(one_period(documents.sparkSession, parts), "period")
+        phases = F.broadcast(period.select("stream", "turn", "phase"))
 
     before = "sum(total) OVER (PARTITION BY stream ORDER BY lots) - total AS before"
     so_far = "OVER (PARTITION BY stream, lots ORDER BY lot, row.doc_id ROWS UNBOUNDED PRECEDING)"
-    quotas = period.select("stream", "quota", "slots").distinct()
+    quotas = period.where("turn = 0").select("stream", "quota", "slots")
+    starts = totals.selectExpr("stream", "lots", before).join(quotas, "stream", "left")
     placed = (
-        rows.join(totals.selectExpr("stream", "lots", before), ["stream", "lots"])
+        rows.join(starts, ["stream", "lots"])
         .withColumns(derived(start=f"before + sum(size) {so_far} - size"))
-        .join(F.broadcast(quotas), "stream", "left")
         .withColumns(derived(block=f"IF(quota > 0, start DIV {block_size}, NULL)"))
-        .withColumns(derived(turn="block % quota"))
-        .join(F.broadcast(period.select("stream", "turn", "phase")), ["stream", "turn"], "left")
+        # Unweighted rows get turns that match nothing. Nulls would all meet in one task.
+        .withColumns(derived(turn="coalesce(block % quota, -1 - lots)"))
+        .join(phases, ["stream", "turn"], "left")
         .withColumns(derived(slot="block DIV quota * slots + phase"))
     )
     return unnest(
         placed,
         target_weight="coalesce(quota / slots, 0D)",
         block="block",
-        release="block * slots DIV quota",
-        deadline="((block + 1) * slots + quota - 1) DIV quota",
+        **_release_and_deadline("block"),
         slot="slot",
         block_offset=f"start - block * {block_size}",
         selected=f"coalesce(slot < {_first_empty_slot(period, supply)}, false)",
@@ -98,40 +113,46 @@ def select_mixture(
     """The rows that ``mix_sources`` selects, as they came, by default with ``tempered_weights``.
 
     A source gives its documents in the order of their lots. So the mixture is worked out on sizes
-    alone, and texts are only filtered by the last lot of each weight, never shuffled. Null, empty
-    and unweighted rows count as in ``mix_sources``. Repeated rows draw the same lot, and all stay
-    if one of them is selected.
+    alone, and texts are only filtered by the last lot of each source that is held back. They are
+    shuffled only if those sources are too many to broadcast. Null, empty and unweighted rows count
+    as in ``mix_sources``. Repeated rows draw the same lot, and all stay if one of them is selected.
     """
     sized = stash(documents.selectExpr("doc_id", "source", f"{size} AS size"), "sizes")
     weights = tempered_weights(sized, size="size") if weights is None else weights
-    selected = mix_sources(sized, weights, block_size, "size", seed).where("selected")
-    stream = _stream_of(list(weights))
-    last_lots = dict(selected.groupBy(stream).agg(F.max(_lot("size", seed))).collect())
-    limits = F.array(*(F.lit(last_lots.get(each)) for each in range(len(weights))))
-    return documents.where(_lot(size, seed) <= F.get(limits.cast("array<double>"), stream))
+    stream = _stream_of(weights)
+    last_lots = (
+        mix_sources(sized, weights, block_size, "size", seed)
+        .select(stream.alias("stream"), _lot("size", seed).alias("lot"), "selected")
+        .groupBy("stream")
+        .agg(*named(last_lot="max(IF(selected, lot, -1D))", whole="bool_and(selected)"))
+    )
+    last_lots = stash(last_lots.where("NOT whole").drop("whole"), "last-lots")
+    held_back = last_lots.count()
+    if not held_back:
+        return documents
+    if held_back <= _MAX_INLINE_LOTS:
+        limits = F.create_map(*(F.lit(value) for row in last_lots.collect() for value in row))
+        last_lot = F.coalesce(F.try_element_at(limits, stream), F.lit(1.0))
+        return documents.where(_lot(size, seed) <= last_lot)
+    rows = nest(documents, stream=stream, lot=_lot(size, seed))
+    rows = look_up(rows, last_lots, ["stream"], "left", at_most=held_back)
+    return unnest(rows.where("lot <= coalesce(last_lot, 1D)"))
 
 
 def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, size: str = _CHARACTERS, parts: int = 4096
-) -> dict[str | None, int]:
+    documents: DataFrame, exponent: float = 0.5, size: str = _CHARACTERS
+) -> DataFrame:
     """Weights that hold back dominant sources and leave the others their natural proportions.
 
-    A source that is r times the mean size, for r over 1, weighs as if it were r ** ``exponent``
-    times. The weights add up to about ``parts``. Sources too small for 16 parts are pooled under
-    ``None``, which also bounds the number of rows collected.
+    Every ``source``, null included, has a row with its ``size`` and its ``weight``, in one unit. A
+    source that is r times the mean size, for r over 1, weighs as if it were r ** ``exponent``
+    times. The others weigh their own size, and a mixture holds them whole.
     """
     sizes = documents.groupBy("source").agg(*named(size=f"sum({_at_least_one(size)})"))
     sizes = stash(sizes, "source-sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    least = total * 16 / parts
-    large = sizes.where(f"source IS NOT NULL AND size >= {least}D")
-    supply = dict(sorted(large.collect(), key=lambda row: (-row.size, row.source)))
-    if pooled := total - sum(supply.values()):
-        supply[None] = pooled + (supply.popitem()[1] if supply and pooled < least else 0)
-    mean = total / max(len(supply), 1)
-    targets = {name: min(own, mean * (own / mean) ** exponent) for name, own in supply.items()}
-    whole = sum(targets.values())
-    return {name: max(1, int(parts * target / whole)) for name, target in targets.items()}
+    mean = sizes.selectExpr("try_divide(sum(size), count(1))").first()[0] or 1
+    tempered = f"bigint(round({mean}D * pow(size / {mean}D, {exponent}D)))"
+    return sizes.withColumns(derived(weight=f"least(size, {tempered})"))
 
 
 def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
@@ -145,32 +166,77 @@ def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
     slots = sum(quotas)
     if slots > MAX_PERIOD:
         raise ValueError(f"weights may add up to {MAX_PERIOD} in lowest terms, not {slots}")
-    most_urgent = f"""
-        array_min(transform(state.done, (done, stream) -> IF(
-            done * {slots} < (now + 1) * quotas[stream],
-            struct(((done + 1) * {slots} - 1) DIV quotas[stream] AS deadline, stream AS stream),
-            NULL))).stream"""
-    order = f"""
-        aggregate(
-            slice(sequence(0, {slots}), 1, {slots}),
-            struct(array_repeat(0, size(quotas)) AS done, array_repeat(0, 0) AS served),
-            (state, now) -> transform(array({most_urgent}), next -> struct(
-                transform(state.done, (done, stream) -> done + int(stream = next)) AS done,
-                concat(state.served, array(next)) AS served))[0]).served"""
-    return (
-        spark.range(1, numPartitions=1)
-        .selectExpr(f"array({', '.join(map(str, quotas))}) AS quotas")
-        .selectExpr("quotas", f"posexplode_outer({order}) AS (phase, stream)")
-        .where("stream IS NOT NULL")
-        .selectExpr(
-            "phase",
-            "stream",
-            "row_number() OVER (PARTITION BY stream ORDER BY phase) - 1L AS turn",
-            "bigint(quotas[stream]) AS quota",
-            f"{slots}L AS slots",
-        )
+    listed = f"posexplode(array({', '.join(f'{quota}L' for quota in quotas)})) AS (stream, quota)"
+    streams = spark.range(1, numPartitions=1).selectExpr(listed)
+    return _earliest_deadline_first(streams.where("quota > 0"))
+
+
+def _earliest_deadline_first(quotas: DataFrame) -> DataFrame:
+    """The rows of ``one_period`` for a table of each ``stream`` with its positive ``quota``.
+
+    The order is that of serving slot after slot, but is found on a tree of stretches of 2 ** level
+    slots (Dekel and Sahni, 1983). Going up, bit ``level`` of ``fits`` says whether a block would be
+    served in the stretch of its release if none were left over from earlier ones. Going down, the
+    first half of each stretch takes the most urgent of the blocks that fit it or are left over.
+    """
+    quotas = stash(quotas, "quotas")
+    slots = quotas.agg(F.sum("quota")).first()[0] or 0
+    levels = max(slots - 1, 0).bit_length()
+    local, tasks = 2**_LOCAL_LEVELS, shuffle_partitions(quotas)
+    blocks = (
+        quotas.withColumns(derived(run=f"explode(sequence(0L, quota - 1, {local}L))"))
+        .repartition(tasks, "stream", "run")
+        .withColumns(derived(turn=f"explode(sequence(run, least(run + {local}, quota) - 1))"))
+        .selectExpr("stream", "turn", "quota", f"{slots}L AS slots", "0L AS fits", "0L AS phase")
+        .withColumns(derived(**_release_and_deadline("turn")))
     )
 
+    def dealt_by(rows: DataFrame, slot: str) -> DataFrame:
+        return rows.withColumns(derived(task=f"{slot} DIV {local}")).repartition(tasks, "task")
+
+    blocks = dealt_by(blocks, "release")
+    for level in range(levels):
+        # The second half is sought by the blocks that fit it and those that miss the first.
+        fitted = f"bit_get(fits, {level - 1})" if level else "0"
+        seeks = f"{fitted} = bit_get(release, {level - 1})" if level else "true"
+        end = f"(release DIV {2**level} + 1) * {2**level}"
+        fits = f"fits + {2**level}L * IF(seeks, int(served), {fitted})"
+        blocks = _serve_half(blocks, level, end, seeks).withColumns(derived(fits=fits))
+    for level in range(levels, 0, -1):
+        if level == _LOCAL_LEVELS < levels:
+            blocks = dealt_by(blocks, "phase")
+        end = f"phase + {2 ** (level - 1)}"
+        seeks = f"release < phase OR release < {end} AND bit_get(fits, {level - 1}) = 1"
+        blocks = _serve_half(blocks, level, end, seeks)
+        blocks = blocks.withColumns(derived(phase="IF(served, phase, half_end)"))
+    return blocks.select("phase", "stream", "turn", "quota", "slots")
+
+
+def _serve_half(blocks: DataFrame, level: int, end: str, seeks: str) -> DataFrame:
+    """Mark as ``served`` the most urgent blocks that seek the half stretch before slot ``end``."""
+    room = 2 ** max(level - 1, 0)
+    blocks = blocks.withColumns(derived(half_end=end, seeks=seeks, served="false"))
+    if level <= _LOCAL_LEVELS:
+        rank = "row_number() OVER (PARTITION BY task, half_end, seeks ORDER BY deadline, stream)"
+        return blocks.withColumns(derived(served=f"seeks AND {rank} <= {room}"))
+    # No deadline is ever missed, so only blocks due later need a rank: one a stream at most.
+    blocks = stash(blocks, "blocks")
+    can_wait = F.expr("seeks AND deadline > half_end")
+    settled = blocks.where(~can_wait).withColumns(derived(served="seeks"))
+    due = settled.where("served").groupBy("half_end").agg(*named(due="count(1)"))
+    rank = "coalesce(due, 0) + row_number() OVER (PARTITION BY half_end ORDER BY deadline, stream)"
+    ranked = blocks.where(can_wait).join(due, "half_end", "left")
+    return settled.unionByName(ranked.withColumns(derived(served=f"{rank} <= {room}")).drop("due"))
+
+
+def _release_and_deadline(block: str) -> dict[str, str]:
+    """The first slot that ``block`` may take, and the first that is too late."""
+    slots = "CAST(slots AS DECIMAL(19))"
+    return {
+        "release": f"{block} * {slots} DIV quota",
+        "deadline": f"(({block} + 1) * {slots} - 1) DIV quota + 1",
+    }
+
 
 def _at_least_one(size: str) -> str:
     return f"greatest(bigint({size}), 1)"
@@ -181,17 +247,22 @@ def _lot(size: str, seed: int) -> Column:
     return F.expr(draw(str(seed), "doc_id", "source", _at_least_one(size)))
 
 
-def _stream_of(names: list[str | None]) -> Column:
-    """The place of a row's source among ``names``, else that of ``None``, else -1."""
+def _stream_of(weights: Weights) -> Column:
+    """The key, never null, under which a row's source is scheduled.
+
+    For a table it is the source. For a mapping it is its place, else that of ``None``, else -1.
+    """
+    if isinstance(weights, DataFrame):
+        return F.expr("coalesce(concat('=', string(source)), '')")
+    names = list(weights)
     listed = F.array(*(F.lit(name).cast("string") for name in [*names, None]))
     place = F.array_position(listed, F.col("source").cast("string")).cast("int") - 1
     return F.when(place >= 0, place).otherwise(names.index(None) if None in names else -1)
 
 
-def _first_empty_slot(period: DataFrame, supply: dict[int, int]) -> int:
-    """The first slot that asks a stream for more blocks than its ``supply``."""
-    if not supply:
-        return 0
-    blocks = f"map({', '.join(f'{stream}, {count}L' for stream, count in supply.items())})[stream]"
-    missing = period.where(f"turn = {blocks} % quota")
-    return missing.selectExpr(f"min({blocks} DIV quota * slots + phase)").first()[0] or 0
+def _first_empty_slot(period: DataFrame, supply: DataFrame) -> int:
+    """The first slot that asks a stream for more than the ``blocks`` in its ``supply``."""
+    ends = period.where("turn = 0").join(supply, "stream")
+    ends = ends.selectExpr("stream", "blocks", "blocks % quota AS turn")
+    missing = period.join(ends, ["stream", "turn"])
+    return missing.selectExpr("min(blocks DIV quota * slots + phase)").first()[0] or 0
