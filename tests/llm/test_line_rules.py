@@ -70,6 +70,22 @@ def test_both_limits_must_be_exceeded(spark):
     assert found[0] == (f"{sentence(0, 3)}\nfive",)
 
 
+def test_a_large_host_loses_its_templates_but_keeps_one_of_each_group_of_near_copies(spark):
+    template, quote = sentence(10_000, 12), sentence(10_001, 12)
+    article = "\n".join(sentence(n, 30) for n in range(20_000, 20_004))
+    texts = {n: sentence(n, 50) for n in range(6000)}
+    texts |= {n: f"{texts[n]}\n{template}" for n in range(11)}
+    texts |= {n: f"{texts[n]}\n{quote}" for n in range(100, 110)}
+    texts |= {n: f"menu\n{texts[n]}" for n in range(200, 231)}
+    texts |= {n: f"{article}\n{sentence(n, 5)}" for n in range(300, 325)}
+    found = by_id(apply_quality_rules(documents(spark, texts)), "text", "kept")
+    assert sum(template in text for text, _ in found.values()) == 1
+    assert sum(found[n] == (sentence(n, 50), True) for n in range(11)) == 10
+    assert all(found[n] == (texts[n], True) for n in range(100, 110))
+    assert all(found[n] == (sentence(n, 50), True) for n in range(200, 231))
+    assert [found[n][0] == texts[n] for n in range(300, 325) if found[n][1]] == [True]
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(None, sentence(1, 50)), (1, sentence(1, 49)), (2, None), *[(3, sentence(2, 50))] * 2]
     result = apply_quality_rules(with_clashing_columns(documents(spark, rows)))

@@ -86,11 +86,16 @@ lines AS MATERIALIZED (
            regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), {_WORD}) AS normal
     FROM (SELECT *, unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE regexp_matches(line, {_WORD})
-), judged_lines AS (
+), counted_lines AS (
     SELECT n, line, len(normal) AS size,
-           count(DISTINCT content) OVER (PARTITION BY source, normal)
-               > greatest(4, 0.005 * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+           count(DISTINCT content) OVER (PARTITION BY source, normal) AS holders,
+           count(DISTINCT content) OVER (PARTITION BY source) AS host_documents,
+           content = min(content) OVER (PARTITION BY source, normal) AS spared
     FROM lines
+), judged_lines AS (
+    SELECT n, line, size,
+           holders > greatest(4, 0.005 * host_documents) OR (holders > 10 AND NOT spared) AS removed
+    FROM counted_lines
 ), line_counts AS (
     SELECT n, count(line) - count(DISTINCT line) AS n_dup_lines,
            count(*) FILTER (removed) AS n_removed_lines,

@@ -16,6 +16,9 @@ from vitalframe.operators.joins import salted_join
 _ROW_KEY = ["identity", "host", "content"]
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# The lowest of these picks the text in which a line stays. Any SQL engine can repeat an MD5.
+_CONTENT = "bigint(conv(substr(md5(text), 1, 15), 16, 10))"
+
 # Case, numbers and spacing do not tell lines apart.
 _NORMAL_LINE = r"""
     trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0'), r'\s{2,}|[\x09-\x0D]', ' '))
@@ -63,6 +66,10 @@ class LineRules:
     ``max_line_documents`` of a host's documents and in more than ``max_line_share`` of them. A
     document is depleted if removing such lines takes over ``max_removed_percent`` of its words or
     leaves fewer than ``min_words_left``.
+
+    The share alone would let templates stay on a large host. So a line that is within the share,
+    but in more than ``line_ceiling`` documents, is boilerplate too, in all of them but one. That
+    one keeps a group of near copies from being lost altogether.
     """
 
     min_words: int = 50
@@ -71,6 +78,7 @@ class LineRules:
     max_line_share: float = 0.005
     max_removed_percent: int = 70
     min_words_left: int = 25
+    line_ceiling: int = 10
 
 
 def apply_quality_rules(
@@ -90,7 +98,7 @@ def apply_quality_rules(
         documents,
         identity=F.xxhash64("doc_id"),
         host=F.xxhash64(host),
-        content=F.xxhash64("text"),
+        content=F.expr(_CONTENT),
         text=F.col("text"),
     )
     # The text travels beside the row, where Spark can drop it as soon as nothing needs it.
@@ -157,11 +165,14 @@ def _boilerplate(rows: DataFrame, rules: LineRules) -> DataFrame:
     hosts = lines.groupBy("host").agg(*named(host_documents="count(DISTINCT content)"))
     recurring = (
         lines.groupBy("host", "line")
-        .agg(*named(documents="count(DISTINCT content)", count="count(1)"))
+        .agg(*named(documents="count(DISTINCT content)", count="count(1)", lowest="min(content)"))
         .where(f"documents > {rules.max_line_documents}")
     )
     frequent = salted_join(stash(recurring, "recurring-lines"), hosts, ["host"])
-    frequent = frequent.where(f"documents > {rules.max_line_share} * host_documents")
-    frequent = stash(frequent, "frequent-lines")
-    found = salted_join(lines, frequent.select("host", "line"), ["host", "line"], counts=frequent)
+    over_share = f"documents > {rules.max_line_share} * host_documents"
+    frequent = frequent.where(f"{over_share} OR documents > {rules.line_ceiling}")
+    frequent = frequent.withColumns(derived(spared=f"IF({over_share}, NULL, lowest)"))
+    frequent = stash(frequent.select("host", "line", "spared", "count"), "frequent-lines")
+    found = salted_join(lines, frequent.drop("count"), ["host", "line"], counts=frequent)
+    found = found.where("content IS DISTINCT FROM spared")
     return found.groupBy(*_ROW_KEY).agg(*named(removed="collect_set(struct(line_no, n_words))"))
