@@ -41,6 +41,26 @@ def ragged_range(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(sizes)[runs]
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``values`` end to end, a null having none, and their ``offsets_of``."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive ``offsets``, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def spell(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each run of ``ids`` between ``offsets``, their entries in ``table`` joined together."""
+    data, starts = flat_bytes(table.take(ids))
+    return cut_bytes(data, starts[offsets])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs in any column from the row before it."""
     starts = np.zeros(len(columns[0]), bool)
