@@ -25,6 +25,10 @@ _MARK, _MARK_ID = "\x01", 2**31
 _SETTLED = r"\t\n\r -~\x{A0}-\x{52F}\x{1E00}-\x{2027}\x{20AC}\x{3001}-\x{30FF}\x{4E00}-\x{9FA5}"
 _MAX_QUICK_RUN = 4096
 
+# Printable bytes stand for themselves, and the others take the code points from 256 in turn.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_MOVED = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 256))
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -71,6 +75,11 @@ class TokenEncoder:
         return ids[ids != _MARK_ID]
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_MOVED).encode("latin-1")
+
+
 def cut_into_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
 ) -> DataFrame:
@@ -131,14 +140,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         return None
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
-
-    # Printable bytes stand for themselves, and the others take the code points from 256 in turn.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    moved = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
-    alphabet = [chr(point) for point in (*printable, *moved)]
+    alphabet = [chr(point) for point in (*_PRINTABLE, *_MOVED)]
     if ids != sorted(set(ids)) or not all(token in model["vocab"] for token in alphabet):
         return None
-    return {
-        token.translate(moved).encode("latin-1"): model["vocab"][token]
-        for token in (*alphabet, *merged)
-    }
+    return {entry_bytes(token): model["vocab"][token] for token in (*alphabet, *merged)}
