@@ -1,8 +1,9 @@
 """Slow, plain statements of what the corpus operators compute."""
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 
@@ -142,3 +143,68 @@ def best_path_value(scores, penalty):
     for column in scores.T:
         totals = np.maximum(totals, totals.max() - penalty) + column
     return totals.max()
+
+
+def token_links(a_tokens, b_tokens):
+    """The groups, written out, and the linked ids of two lists of (id, bytes)."""
+
+    def ranges(tokens):
+        ends = list(accumulate(len(spelt) for _, spelt in tokens))
+        return [(number, end - len(spelt), end) for (number, spelt), end in zip(tokens, ends)]
+
+    a, b = ranges(a_tokens), ranges(b_tokens)
+    cuts = sorted({end for *_, end in a} & {end for *_, end in b})
+    groups = [([], []) for _ in cuts]
+    for side, tokens in enumerate((a, b)):
+        for token in tokens:
+            groups[bisect_left(cuts, token[2])][side].append(token)
+    links = [
+        (x, y)
+        for left, right in groups
+        for x, x_start, x_end in left
+        for y, y_start, y_end in right
+        if x_start < y_end and y_start < x_end
+    ]
+    sides = ([",".join(str(token[0]) for token in side) for side in group] for group in groups)
+    return ["|".join(group) for group in sides], links
+
+
+def frequent_term_counts(rows, min_documents):
+    """Per (lang, source, term), for rows of (text, lang, source)."""
+    counts, holders = Counter(), Counter()
+    for text, lang, source in rows:
+        lowered = re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+        counts.update((lang or "", source or "", term) for term in terms)
+        holders.update((lang or "", term) for term in set(terms))
+    return {key: n for key, n in counts.items() if holders[key[0], key[2]] >= min_documents}
+
+
+def source_gaps(rows, min_documents, top_terms):
+    """The rows of the source audit, from dense shares of every kept term."""
+    counts, found = frequent_term_counts(rows, min_documents), []
+
+    def shares(uses):
+        total = sum(uses) + len(uses)
+        return [1 + 10**9 * (count + 1) // total for count in uses]
+
+    for lang in {lang or "" for _, lang, _ in rows}:
+        sources = {source or "" for _, of, source in rows if (of or "") == lang}
+        terms = sorted({term for of, _, term in counts if of == lang})
+        uses = {each: [counts.get((lang, each, term), 0) for term in terms] for each in sources}
+        own = {source: shares(uses[source]) for source in sources}
+        overall = shares([sum(each) for each in zip(*uses.values())])
+        for source in sources:
+            pairs = {
+                other: sum((p - q) ** 2 // q for p, q in zip(own[source], own[other]))
+                for other in sources - {source}
+            }
+            typical = {
+                term: (p - q) ** 2 // q
+                for term, count, p, q in zip(terms, uses[source], own[source], overall)
+                if count and p > q
+            }
+            for part, values, top in (("pair", pairs, None), ("term", typical, top_terms)):
+                ranked = sorted(values.items(), key=lambda each: (-each[1], each[0].encode()))
+                found += [(lang, source, part, *each, n) for n, each in enumerate(ranked[:top], 1)]
+    return sorted(found)

@@ -27,6 +27,15 @@ def sentence(seed, count):
     return " ".join(prose(seed, count))
 
 
+def awkward_texts(seed, count):
+    """Made-up jumbles of what trips tokenizers: blanks, controls, rare scripts and token names."""
+    dice = random.Random(seed)
+    pieces = [" ", "  ", "\n", "\r\n", "\t", "\0", "\x01", "\xa0", "a", "in", "the", "ing", "'s"]
+    pieces += ["e\u0301", "会", "员", "ᚠ", "😀", "𝔘", "\ufffd", "1", "23", ");", "--", "<s>", "<0x41>"]
+    pieces += ["<|endoftext|>", "<unk>", "é"]
+    return ["".join(dice.choices(pieces, k=dice.randrange(25))) for _ in range(count)]
+
+
 def documents(spark, rows):
     """Documents from a mapping of id to text, or from tuples of the leading columns."""
     rows = rows.items() if isinstance(rows, dict) else rows

@@ -15,6 +15,7 @@ STATEMENTS = {
     queries.document_duplicates: duckdb_sql.DOCUMENT_GROUPS,
     queries.quality_rules: duckdb_sql.QUALITY_VERDICTS,
     queries.repeated_passages: duckdb_sql.WORDS_NOT_SEEN_BEFORE,
+    queries.source_divergence: duckdb_sql.SOURCE_GAPS,
 }
 
 

@@ -12,6 +12,8 @@ SHUFFLING = [
     queries.source_mixture,
     queries.packed_pieces,
     queries.repeated_passages,
+    queries.token_alignments,
+    queries.source_divergence,
 ]
 
 

@@ -19,6 +19,9 @@ JOBS = (
     queries.repeated_passages,
     queries.embedding_duplicates,
     queries.source_mixture,
+    queries.source_divergence,
+    queries.piece_round_trips,
+    queries.token_alignments,
     queries.packed_pieces,
 )
 

@@ -125,3 +125,46 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (covered) AS n_removed,
 FROM docs LEFT JOIN words USING (n)
 GROUP BY n, doc_id
 """
+
+SOURCE_GAPS = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents
+), terms AS MATERIALIZED (
+    SELECT n, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term FROM terms GROUP BY ALL HAVING count(DISTINCT n) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS MATERIALIZED (
+    SELECT lang, source, term, count(n)::HUGEINT AS uses
+    FROM sources JOIN kept USING (lang) LEFT JOIN terms USING (lang, source, term)
+    GROUP BY ALL
+), own AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (uses + 1) // sum(uses + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), overall AS (
+    SELECT lang, term,
+           1 + 1000000000 * (sum(uses) + 1) // sum(sum(uses) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts
+    GROUP BY lang, term
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, (
+        SELECT coalesce(sum((x.p - y.p) * (x.p - y.p) // y.p), 0)
+        FROM own x JOIN own y USING (lang, term)
+        WHERE lang = a.lang AND x.source = a.source AND y.source = b.source
+    ) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM own JOIN overall USING (lang, term)
+    WHERE uses > 0 AND p > q
+)
+SELECT * REPLACE (value::BIGINT AS value),
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 200
+"""

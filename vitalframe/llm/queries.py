@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalframe.llm.alignment import Aligner, align_documents, count_links
+from vitalframe.llm.divergence import audit_sources
 from vitalframe.llm.embeddings import near_duplicate_vectors
 from vitalframe.llm.frames import stash
 from vitalframe.llm.languages import fit_language_model, identify_languages
@@ -20,6 +22,7 @@ from vitalframe.llm.secrets import (
     fit_secret_model,
     scan_secrets,
 )
+from vitalframe.llm.sentence_pieces import PieceModel, round_trip
 from vitalframe.llm.substrings import remove_repeated_passages
 from vitalframe.llm.tokens import cut_into_pieces
 from vitalframe.sources.tables import table_path
@@ -39,6 +42,11 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the findings of each rule, a digest of them, and all spans with the model's."""
     documents = read_corpus_table(spark, data_dir)
@@ -130,5 +138,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its byte-level and SentencePiece tokens align, and how usual that is."""
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    aligner = Aligner(default_tokenizer_file(), default_piece_model_file())
+    return align_documents(documents, aligner, count_links(documents, aligner)).selectExpr(
+        "bigint(doc_id) AS doc_id",
+        *("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: digests of its SentencePiece ids and of the text that they decode to."""
+    model = PieceModel.from_file(default_piece_model_file())
+    return round_trip(read_corpus_table(spark, data_dir), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "lossless",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: the other sources by their distance, and 200 typical terms."""
+    return audit_sources(read_corpus_table(spark, data_dir), min_documents=3, top_terms=200)
+
+
 def _in_fold(fold: int, of: int) -> str:
     return f"(crc32(binary(string(doc_id))) % {of} <=> {fold})"
