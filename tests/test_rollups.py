@@ -64,6 +64,16 @@ def test_a_stuck_error_code_has_no_deviation_and_no_double_is_too_large(spark):
     assert column(figures, "hr_baseline") == pytest.approx([4294967295.1, 1e300 / 24])
 
 
+def test_error_codes_that_never_end_are_held_no_longer_than_a_week(spark):
+    rates = [70.0] * 200 + [4e9 + n % 7 for n in range(400)] + [70.0, 72.0] * 100
+    rows = with_baselines(hours(spark, avg_hr=rates, total_steps=[2**31 - 1] * len(rates)))
+    assert "collect_list" not in plan_of(rows)
+    figures = tuples(rows, "report_id", "hr_baseline", "hr_std_baseline", "step_baseline")
+    for number, *found in figures[23:]:
+        week = rates[max(number - 167, 0) : number + 1]
+        assert found == pytest.approx([statistics.mean(week), statistics.stdev(week), 2**31 - 1])
+
+
 def test_a_day_closes_with_its_last_known_baseline(spark):
     daily = daily_tier(with_baselines(hours(spark, avg_hr=[94] + [70] * 24 + [None] * 170)))
     assert column(daily, "hr_baseline", "local_date") == [71.0] + [70.96] * 6 + [70.0, None]

@@ -8,7 +8,7 @@ from vitalframe.operators.moments import Moments, with_trailing_moments
 from vitalframe.operators.quantiles import quantiles
 from vitalframe.schemas import USER_HOUR
 from vitalframe.settings import DEFAULTS, Settings
-from vitalframe.tiers.baselines import BY_HOUR
+from vitalframe.tiers.baselines import HOUR_ORDER
 
 CLIP_DEVIATIONS = 3
 
@@ -21,7 +21,9 @@ def deviating_hours(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         score: Moments(measure, settings.baseline_min_values)
         for score, measure in _SCORED_MEASURES.items()
     }
-    totals = with_trailing_moments(hours, BY_HOUR, settings.baseline_rows, *moments.values())
+    totals = with_trailing_moments(
+        hours, "user_id", HOUR_ORDER, settings.baseline_rows, *moments.values()
+    )
     deviating = " + ".join(f"IF(abs({score}) >= {settings.spike_z}, 1, 0)" for score in moments)
     scores = named(**{score: each.z_score for score, each in moments.items()})
     scored = totals.select(*USER_HOUR, *scores).withColumns(derived(deviating=once(deviating)))

@@ -113,39 +113,40 @@ class Moments:
 
 
 def with_trailing_moments(
-    rows: DataFrame, series: str, length: int, *moments: Moments, unit: str = "ROWS"
+    rows: DataFrame, key: str, order: str, length: int, *moments: Moments, unit: str = "ROWS"
 ) -> DataFrame:
     """Add the totals behind ``moments`` for a frame of ``length`` that ends with each row.
 
-    ``series`` partitions and orders the rows. With ``RANGE`` as the unit, ``length`` is measured
-    on the ordering number instead of in rows.
+    Each ``key``'s rows go by ``order``. With ``RANGE`` as the unit, that is one whole number, on
+    which ``length`` is measured instead of in rows.
     """
+    series = f"PARTITION BY {key} ORDER BY {order}"
     so_far = f"OVER ({series} {unit} BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     expired = f"OVER ({series} {unit} BETWEEN UNBOUNDED PRECEDING AND {length} PRECEDING)"
     terms = {name: term for each in moments for name, term in each.terms.items()}
     totals = {name: f"sum({name}) {so_far} - coalesce(sum({name}) {expired}, 0)" for name in terms}
-    seen = {each.huge: f"collect_list({each.huge_value}) {so_far}" for each in moments}
-    in_frame = {each.huge: _mean_and_variance(each.huge, each.huge_count) for each in moments}
+    place = f"row_number() OVER ({series})" if unit == "ROWS" else order
+
+    # Only rows with a huge value in their frame keep their place, and pay for a sliding frame. All
+    # other rows of a key are peers, whose one frame Spark aggregates once.
+    near_huge = " OR ".join(f"{each.huge_count} > 0" for each in moments)
+    sliding = f"OVER (PARTITION BY {key} ORDER BY _place RANGE {length - 1} PRECEDING)"
     return (
         rows.withColumns(derived(**terms))
-        .withColumns(derived(**totals, **seen))
-        .withColumns(derived(**in_frame))
+        .withColumns(derived(**totals, _place=place))
+        .withColumns(derived(_place=f"IF({near_huge}, _place, NULL)"))
+        .withColumns(derived(**{each.huge: each.huge_value for each in moments}))
+        .withColumns(derived(**{each.huge: _of_huge(each.huge, sliding) for each in moments}))
     )
 
 
 def with_overall_moments(rows: DataFrame, population: DataFrame, moments: Moments) -> DataFrame:
     """Add the totals behind ``moments``, taken over all rows of ``population``."""
     sums = ", ".join(f"sum({term}) AS {name}" for name, term in moments.terms.items())
-    huge = f"struct(avg({moments.huge_value}) AS mean, var_pop({moments.huge_value}) AS variance)"
+    huge = _of_huge(moments.huge_value)
     totals = population.selectExpr(f"struct({sums}, {huge} AS {moments.huge})").scalar()
     return rows.withColumn("_totals", totals).select(*rows.columns, "_totals.*")
 
 
-def _mean_and_variance(values: str, count: str) -> str:
-    """Of the last ``count`` of ``values``, measured from the last so that equal ones cancel."""
-    last = f"element_at({values}, -1)"
-    return f"""IF({count} = 0, NULL, aggregate(
-        slice({values}, -int({count}), int({count})),
-        array(0D, 0D),
-        (m, x) -> array(m[0] + (x - {last}) / {count}, m[1] + pow(x - {last}, 2) / {count}),
-        m -> struct({last} + m[0] AS mean, greatest(m[1] - m[0] * m[0], 0) AS variance)))"""
+def _of_huge(values: str, over: str = "") -> str:
+    return f"struct(avg({values}) {over} AS mean, var_pop({values}) {over} AS variance)"

@@ -8,7 +8,8 @@ from vitalframe.schemas import USER_DAY, USER_HOUR
 from vitalframe.settings import DEFAULTS, Settings
 
 # A user has at most 24 hourly rows a day, so this window is bounded by the calendar.
-BY_HOUR = "PARTITION BY user_id ORDER BY local_date, local_hour"
+HOUR_ORDER = "local_date, local_hour"
+BY_HOUR = f"PARTITION BY user_id ORDER BY {HOUR_ORDER}"
 
 CLOSING_BASELINE = "max_by(hr_baseline, IF(hr_baseline IS NULL, NULL, local_hour))"
 
@@ -22,7 +23,9 @@ def with_baselines(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         Moments(measure, settings.baseline_min_values)
         for measure in ("avg_hr", "avg_spo2", "total_steps")
     )
-    totals = with_trailing_moments(hours, BY_HOUR, settings.baseline_rows, heart, oxygen, steps)
+    totals = with_trailing_moments(
+        hours, "user_id", HOUR_ORDER, settings.baseline_rows, heart, oxygen, steps
+    )
     return totals.select(
         *hours.columns,
         *named(
@@ -45,7 +48,8 @@ def baselines_by_clock(hours: DataFrame, settings: Settings = DEFAULTS) -> DataF
     heart = Moments("avg_hr", settings.baseline_min_values)
     totals = with_trailing_moments(
         hours.withColumns(derived(hour_number=clock.HOUR_NUMBER)),
-        "PARTITION BY user_id ORDER BY hour_number",
+        "user_id",
+        "hour_number",
         settings.baseline_rows,
         heart,
         unit="RANGE",
