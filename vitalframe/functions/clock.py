@@ -4,6 +4,8 @@
 session's zone, which moves readings taken while the clocks there changed. Intervals do not.
 """
 
+from datetime import datetime
+
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 LATE_ARRIVAL = "received_at - ts > INTERVAL 24 HOURS"
@@ -12,6 +14,16 @@ HOUR_START = "(CAST(local_date AS TIMESTAMP_NTZ) + local_hour * INTERVAL 1 HOUR)
 WEEK_START = "date_sub(local_date, weekday(local_date))"
 
 
+def literal(moment: datetime | None) -> str:
+    """A wall-clock time, or its absence, as an expression."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"
+
+
+def micros(ts: str) -> str:
+    """The running number of the microsecond of ``ts``."""
+    return f"(({ts} - {_ORIGIN}) div INTERVAL 1 MICROSECOND)"
+
+
 def slot(ts: str, minutes: int = 1) -> str:
     """The running number of the clock period of ``minutes`` that holds ``ts``."""
     return f"(({ts} - {_ORIGIN}) div INTERVAL {minutes} MINUTES)"

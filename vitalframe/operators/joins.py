@@ -18,6 +18,7 @@ def salted_join(
     how: str = "inner",
     *,
     counts: DataFrame | None = None,
+    salt: Sequence[str] = (),
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of each hot key over several tasks.
@@ -31,6 +32,7 @@ def salted_join(
     same when a task is retried, and exact copies from many partitions still do not meet.
 
     ``counts`` saves a pass over ``rows`` where each key's ``count`` is roughly known already.
+    ``salt`` names the values to go by, so that the other columns can still be pruned.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
@@ -44,8 +46,8 @@ def salted_join(
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
         return side.join(hot, keys, "left").withColumns(derived(_shard=shard)).drop("_shards")
 
-    salt = f"xxhash64({', '.join(rows.columns)}, _origin)"
+    lot = f"xxhash64({', '.join(salt or rows.columns)}, _origin)"
     marked = rows.withColumns(derived(_origin="spark_partition_id()"))
-    spread = with_shard(marked, f"IF(_shards IS NULL, 0, pmod({salt}, _shards))").drop("_origin")
+    spread = with_shard(marked, f"IF(_shards IS NULL, 0, pmod({lot}, _shards))").drop("_origin")
     repeated = with_shard(lookup, "explode(sequence(0, coalesce(_shards, 1) - 1))")
     return spread.join(repeated, [*keys, "_shard"], how).drop("_shard")

@@ -33,6 +33,9 @@ CROWDED_SAMPLES = 12
 
 _MAX_COPIES_PER_PIECE = 1_000_000
 
+# Returns the rows that it is given, with an observation attached.
+Watch = Callable[[DataFrame], DataFrame]
+
 
 class _Marks(NamedTuple):
     """Per long series, its sorted ``_cuts`` and its ``_crowded`` rows."""
@@ -51,30 +54,34 @@ def over_series(
     *,
     row_count: int | None = None,
     block_rows: int | None = None,
+    watch: Watch | None = None,
 ) -> DataFrame:
     """Apply window expressions to each ``key``'s rows, sorted by ``order`` with nulls last.
 
     ``compute`` receives the ``key`` and ``order`` columns and the text of a window specification.
     It adds or replaces columns, looking at most ``reach`` rows to either side in total.
     ``row_count`` saves counting the rows, and ``block_rows`` overrides the size of a block.
+    ``watch`` is applied to the input of the returned plan, but not to what is counted or sampled.
     """
     rows = rows.selectExpr(key, *order)
+    watched = watch(rows) if watch else rows
     row_count = rows.count() if row_count is None else row_count
-    block_rows = block_rows or _block_rows(rows, row_count)
+    block_rows = block_rows or default_block_rows(rows, row_count)
     long_keys = _long_keys(rows, key, block_rows) if row_count > block_rows else []
     if not long_keys:
-        return compute(rows, _window(key, order))
+        return compute(watched, _window(key, order))
 
     is_long = F.col(key).isin(long_keys)
     marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
     if marks.most_crowded:
-        rows = _number_copies(rows, key, order, marks, block_rows)
+        number_copies = _copy_numbering(rows, key, order, marks, block_rows)
+        rows, watched = number_copies(rows), number_copies(watched)
         order = [*order, "_copy"]
         marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
     if not marks.most_cuts:
-        return compute(rows, _window(key, order)).drop("_copy")
+        return compute(watched, _window(key, order)).drop("_copy")
 
-    computed = compute(_into_blocks(rows, key, order, marks), _window(f"{key}, _block", order))
+    computed = compute(_into_blocks(watched, key, order, marks), _window(f"{key}, _block", order))
     return computed.where("_block = _home").drop("_block", "_home", "_copy")
 
 
@@ -91,7 +98,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _block_rows(rows: DataFrame, row_count: int) -> int:
+def default_block_rows(rows: DataFrame, row_count: int) -> int:
+    """A size of block that keeps all tasks busy, and gives at most ``MAX_BLOCKS`` of them."""
     wanted = max(BLOCKS_PER_PARTITION * _shuffle_partitions(rows), row_count // AMPLE_BLOCK_ROWS)
     return max(MIN_BLOCK_ROWS, row_count // min(wanted, MAX_BLOCKS))
 
@@ -157,9 +165,9 @@ def _into_blocks(rows: DataFrame, key: str, order: Sequence[str], marks: _Marks)
     return spans.selectExpr(key, *order, "_home", "explode(sequence(_first, _last)) AS _block")
 
 
-def _number_copies(
+def _copy_numbering(
     rows: DataFrame, key: str, order: Sequence[str], marks: _Marks, block_rows: int
-) -> DataFrame:
+) -> Callable[[DataFrame], DataFrame]:
     """Tell the copies of crowded rows apart by a ``_copy`` number, so that cuts can part them.
 
     The copies are counted and then dealt out again in pieces. Unlike a random salt, that gives
@@ -177,5 +185,10 @@ def _number_copies(
             key, *order, f"explode(sequence(_first, least(_first + {piece - 1}, count))) AS _copy"
         )
     )
-    others = placed.join(crowded, [key, "_place"], "left_anti")
-    return others.selectExpr(key, *order, "0L AS _copy").unionByName(numbered)
+
+    def number_copies(same_rows: DataFrame) -> DataFrame:
+        others = same_rows.withColumns(derived(_place=_place(order)))
+        others = others.join(crowded, [key, "_place"], "left_anti")
+        return others.selectExpr(key, *order, "0L AS _copy").unionByName(numbered)
+
+    return number_copies
