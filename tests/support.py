@@ -2,13 +2,16 @@
 
 import math
 import threading
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vitalframe.schemas import INPUT_TABLES
@@ -170,6 +173,28 @@ def losing_shuffle_output(spark):
     assert any(stage.currentAttemptId for stage in known), "no stage had to be repeated"
 
 
+@contextmanager
+def counting_input(spark):
+    """Count, from the scheduler's events, the ``rows`` that stages read from files meanwhile."""
+    context, tally, group = spark.sparkContext, SimpleNamespace(rows=0), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tally
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, events = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    tally.rows = sum(events.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def land(folder, name, rows):
+    """Add one Parquet file with rows of the input table ``name`` to a landing folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(table(INPUT_TABLES[name], rows), Path(folder, uuid.uuid4().hex))
+
+
 def files_of(folder):
     """Every file below a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -6,6 +6,7 @@ from vitalframe.tiers.duckdb_sql import (
     HOURS,
     READINGS,
     WEEK_WINDOW,
+    clamped,
     count_so_far,
     half_even,
     hundredths,
@@ -200,3 +201,33 @@ FROM (
 )
 GROUP BY ALL
 """
+
+KNOWN_REPORTS = f"""
+WITH known AS (
+    SELECT moments.user_id, ts, report_id, local_date AS report_date,
+           IF(isnan(avg_hr), NULL, avg_hr) AS report_avg_hr,
+           IF(isnan(avg_spo2), NULL, avg_spo2) AS report_avg_spo2
+    FROM (SELECT DISTINCT user_id, received_at AS ts FROM daily_feed) moments
+    JOIN daily_feed ON daily_feed.user_id = moments.user_id AND received_at <= ts
+    QUALIFY row_number() OVER (
+        PARTITION BY moments.user_id, ts ORDER BY local_date DESC, report_id DESC
+    ) = 1
+)
+SELECT r.user_id, r.ts, heart_rate, spo2, report_id, report_date, report_avg_hr, report_avg_spo2
+FROM ({READINGS}) r
+ASOF LEFT JOIN known ON r.user_id = known.user_id AND r.ts >= known.ts
+"""
+
+# The weights overflow for a history of over a thousand days.
+DECAYED_BASELINES = f"""
+WITH weighted AS (
+    SELECT user_id, ts, {clamped("heart_rate", 30, 220)} AS heart_rate,
+           pow(2, (epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY user_id)) / 864e8) AS weight
+    FROM ({READINGS})
+)
+SELECT user_id, ts, heart_rate, count(heart_rate) OVER past AS values_seen,
+       CASE WHEN values_seen >= 24 THEN sum(weight * heart_rate) OVER past
+           / sum(weight) FILTER (heart_rate IS NOT NULL) OVER past END AS hr_baseline
+FROM weighted
+WINDOW past AS (PARTITION BY user_id ORDER BY ts)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.analytics import episodes, evaluation, personal, population
+from vitalframe.analytics import episodes, evaluation, histories, personal, population
 from vitalframe.schemas import USER_DAY
 from vitalframe.sources.tables import read_table
 from vitalframe.tiers.baselines import with_baselines
@@ -45,6 +45,32 @@ def robust_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal.clipped_baselines(read_hours(spark, data_dir))
 
 
+def readings_with_known_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the user's newest daily report that had arrived by then."""
+    readings = read_table(spark, data_dir, "readings").select("user_id", "ts", "heart_rate", "spo2")
+    return histories.with_known_report(readings, read_table(spark, data_dir, "daily_feed"))
+
+
+def decayed_hr_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A heart-rate baseline for every reading, in which values lose half their weight a day."""
+    return histories.decayed_baselines(read_table(spark, data_dir, "readings"))
+
+
+def hr_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's days cut where their heart rate moved to a new level."""
+    return histories.heart_rate_levels(read_days(spark, data_dir))
+
+
+def estimate_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart rate and oxygen, with their uncertainty, for every hour missing inside a history."""
+    return histories.missing_hours(read_hours(spark, data_dir))
+
+
+def circadian_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length, strength and peak time of every user's own daily heart-rate cycle."""
+    return histories.daily_cycles(read_table(spark, data_dir, "readings"))
+
+
 def approx_personal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's usual heart-rate range asleep and awake."""
     return personal.usual_heart_rates(read_table(spark, data_dir, "readings"))
