@@ -4,6 +4,8 @@ from vitalframe.tiers.duckdb_sql import (
     DAYS,
     HOURS,
     MOVING_AVERAGES,
+    READINGS,
+    clamped,
     half_even,
     hundredths,
     with_baselines,
@@ -209,3 +211,32 @@ UNION ALL {_trials("low_spo2", "days", "min_spo2", "<", 88, 90, 92, 93, 95)}
 UNION ALL {_trials("low_activity", "averages", "steps_7d", "<", 2000, 3000, 5000, 8000)}
 UNION ALL {_trials("sleep_reduction", "averages", "sleep_5d", "<", 5, 6, 7)}
 """
+
+ESCALATIONS = f"""
+WITH samples AS MATERIALIZED (
+    SELECT *, spo2 < 93 AND lag(spo2 >= 93, 1, true) OVER w AS starts,
+           min(ts) FILTER (spo2 >= 93) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+               AS recovered_ts
+    FROM (
+        SELECT user_id, ts, min({clamped("spo2", 70, 100)}) AS spo2
+        FROM ({READINGS})
+        WHERE spo2 IS NOT NULL
+        GROUP BY ALL
+    )
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+), spells AS (
+    SELECT user_id, ts AS start_ts, unnest([5, 15]) AS wait_minutes, recovered_ts
+    FROM samples
+    WHERE starts
+), due AS (
+    SELECT *, start_ts + to_minutes(wait_minutes) AS due_ts FROM spells
+)
+SELECT d.user_id, start_ts, wait_minutes, due_ts, d.recovered_ts,
+       CASE WHEN d.recovered_ts <= due_ts THEN 'recovered'
+            WHEN due_ts < (SELECT max(ts) FROM readings) THEN 'escalated'
+            ELSE 'pending' END AS status,
+       min(spo2) AS min_spo2, IF(min(spo2) < 90, 'critical', 'warning') AS severity
+FROM due d
+JOIN samples s ON s.user_id = d.user_id AND ts BETWEEN start_ts AND least(due_ts, d.recovered_ts)
+GROUP BY 1, 2, 3, 4, 5
+"""

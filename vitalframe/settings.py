@@ -43,6 +43,15 @@ class Settings:
     low_spo2: float = 93
     critical_spo2: float = 90
 
+    # Minutes after which low oxygen that no normal reading has followed is escalated.
+    first_escalation_minutes: int = 5
+    second_escalation_minutes: int = 15
+
+    # The beats a minute by which a report may differ from the samples of its period, and the hours
+    # for which the live check keeps both sides at hand. Later rows count too, at a higher cost.
+    conflict_hr: float = 10
+    join_horizon_hours: int = 72
+
     # Low activity, in steps a day, and how many of a user's latest low days are reported.
     low_steps: float = 3000
     activity_rows: int = 7

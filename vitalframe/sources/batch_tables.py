@@ -22,6 +22,7 @@ from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import BOOLEAN, DATE, INT, LONG, struct
 from vitalframe.sources.datasets import Dataset
 from vitalframe.sources.folders import Folder
+from vitalframe.sources.tables import landing_reader
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -91,6 +92,10 @@ class AppendTable:
         rows = reader.option("basePath", self._root.path).parquet(*paths)
         return rows.selectExpr(*self._stored.names)
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, which must run only between appends and after the first."""
+        return landing_reader(self._root.spark, self.schema).parquet(self._root.path)
+
     def size(self, batches: Iterable[int]) -> int:
         """The bytes stored for the given batches."""
         return sum(self._folder(each).size() for each in batches)
@@ -245,5 +250,11 @@ def on_dates(days: Sequence[date]) -> Scope:
     return lambda stored: stored.where(" AND ".join(tests))
 
 
+def from_date(day: date) -> Scope:
+    """A scope of the stored rows from a date on. It reaches the scan, which skips earlier weeks."""
+    week = day - timedelta(days=day.weekday())
+    return lambda stored: stored.where(f"week >= DATE '{week}' AND local_date >= DATE '{day}'")
+
+
 def _among(column: str, literals: Sequence[object]) -> str:
     return f"{column} IN ({', '.join(map(str, literals))})" if literals else "false"

@@ -5,4 +5,7 @@ state store without a watermark would grow for ever on the executors. So the sto
 is the state: each micro-batch reads the part of it that the batch touches and writes what
 changes. Tables take the micro-batch number as their batch number, which makes a batch that is
 replayed after a failure harmless.
+
+Jobs that need timers or a join of two streams put the state store behind such tables: see
+``chained``.
 """

@@ -61,12 +61,13 @@ class TableJob(LiveJob):
         The rows land in several deliveries. The query stops after each and resumes for the next.
         """
         landing_folder = f"{self.folder}/replayed"
-        for number, rows in enumerate(split_by_arrival(archive, _even_cuts(archive, deliveries))):
+        for number, rows in enumerate(split_by_arrival(archive, even_cuts(archive, deliveries))):
             rows.write.parquet(f"{landing_folder}/{number}")
             self.catch_up(landing_folder)
         return self.result()
 
 
-def _even_cuts(archive: DataFrame, parts: int) -> list[datetime]:
+def even_cuts(archive: DataFrame, parts: int) -> list[datetime]:
+    """The moments that divide the time over which rows arrived into equal parts."""
     first, last = archive.selectExpr("min(received_at)", "max(received_at)").first()
     return [first + (last - first) * part / parts for part in range(1, parts)] if first else []
