@@ -1,6 +1,15 @@
 """The quality jobs stated as plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from vitalframe.tiers.duckdb_sql import READINGS, count_so_far, filled
+from vitalframe.tiers.duckdb_sql import (
+    DAYS,
+    HOURS,
+    READINGS,
+    clamped,
+    count_so_far,
+    filled,
+    hundredths,
+    rounded_mean,
+)
 
 FAULTS_PER_USER = f"""
 SELECT user_id, count(*) AS row_count,
@@ -113,3 +122,28 @@ SELECT user_id, local_date, sample_minutes, count(DISTINCT minute) AS sampled_mi
 FROM samples
 GROUP BY user_id, local_date, sample_minutes
 """
+
+REPORT_VERDICTS = f"""
+WITH reports AS (
+    SELECT 'hourly' AS feed, user_id, local_date + to_hours(local_hour) AS period_start, report_id,
+           avg_hr AS reported_hr
+    FROM ({HOURS})
+    UNION ALL
+    SELECT 'daily', user_id, local_date::TIMESTAMP, report_id, avg_hr FROM ({DAYS})
+), sampled AS (
+    SELECT unnest(['hourly', 'daily']) AS feed, user_id, ts,
+           unnest([date_trunc('hour', ts), date_trunc('day', ts)]) AS period_start,
+           {clamped("heart_rate", 30, 220)} AS heart_rate
+    FROM ({READINGS})
+), compared AS (
+    SELECT reports.*, count(ts) AS samples, {rounded_mean("heart_rate", 1)} AS sampled_hr
+    FROM reports LEFT JOIN sampled USING (feed, user_id, period_start)
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN samples = 0 THEN 'unmatched'
+               WHEN reported_hr IS NULL OR sampled_hr IS NULL THEN 'unknown'
+               WHEN abs({hundredths("reported_hr")} - {hundredths("sampled_hr")}) > 1000
+                   THEN 'conflict'
+               ELSE 'agreed' END AS status
+FROM compared
+"""

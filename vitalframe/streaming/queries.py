@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.sources.folders import work_folder
 from vitalframe.sources.tables import read_table
-from vitalframe.streaming import readings, reports
+from vitalframe.streaming import conflicts, escalations, readings, reports
 from vitalframe.streaming.live import TableJob
 
 
@@ -33,6 +33,17 @@ def stream_low_spo2_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(readings.LiveOxygenAlerts, spark, data_dir)
 
 
+def stream_spo2_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of low oxygen, escalated when no normal reading follows in 5 and in 15 minutes."""
+    return _replayed(escalations.LiveOxygenEscalations, spark, data_dir)
+
+
+def stream_report_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly and daily report, and whether the user's own samples contradict it."""
+    job = conflicts.LiveReportConflicts(spark, work_folder(spark, "live"))
+    return job.replay({table: read_table(spark, data_dir, table) for table in job.input_tables})
+
+
 def stream_wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user wore a device, and when it went silent."""
     return _replayed(readings.LiveWearSessions, spark, data_dir)
