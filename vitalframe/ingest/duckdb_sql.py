@@ -79,3 +79,34 @@ SELECT file_id,
 FROM ({JUDGED_LINES})
 GROUP BY file_id, names, usable
 """
+
+EXTRA_FIELDS = rf"""
+WITH extras AS (
+    SELECT *,
+           regexp_full_match(value_text, '-?[0-9]+') AND try_cast(value_text AS BIGINT) IS NOT NULL
+               AS is_integer,
+           strftime(try_strptime(value_text, '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%S') AS as_time
+    FROM (
+        SELECT file_id, line_no, generate_subscripts(names, 1)::INT AS column_no,
+               unnest(names) AS column_name, unnest([nullif(f, '') FOR f IN fields]) AS value_text
+        FROM ({JUDGED_LINES})
+        WHERE line_no > 1 AND list_has_any(names, {_COLUMNS})
+          AND len(fields) = len(names) AND fields <> names
+    )
+    WHERE NOT list_contains({_COLUMNS}, column_name)
+), types AS (
+    SELECT file_id, column_no, CASE
+        WHEN bool_and(is_integer) THEN 'integer'
+        WHEN bool_and(regexp_full_match(value_text, 'NaN|-?[0-9]+(\.[0-9]+)?')) THEN 'number'
+        WHEN bool_and(value_text IN ('true', 'false')) THEN 'boolean'
+        WHEN bool_and(value_text IS NOT DISTINCT FROM as_time AND value_text NOT LIKE '0000%')
+            THEN 'timestamp'
+        ELSE 'text' END AS kind
+    FROM extras
+    WHERE value_text IS NOT NULL
+    GROUP BY ALL
+)
+SELECT file_id, line_no, column_no, column_name, value_text,
+       coalesce(kind, 'empty') AS inferred_type
+FROM extras LEFT JOIN types USING (file_id, column_no)
+"""

@@ -24,12 +24,13 @@ JUDGED_FILE_LINES = struct(
     struct(file_id=STRING, line_no=LONG, outcome=STRING), SAMPLES, line_text=STRING
 )
 
+TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+NUMBER = r"-?\d++(?:\.\d++)?"
+INTEGER = r"-?\d++"
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
-_NUMBER = r"-?\d++(?:\.\d++)?"
-_INTEGER = r"-?\d++"
-_EXPORTED_TIME = _TIME + r"(?:\.\d{1,6})?"
-_EXPORTED_NUMBER = _NUMBER + r"(?:E-?\d{1,3})?|-?Infinity"
+_EXPORTED_TIME = TIME + r"(?:\.\d{1,6})?"
+_EXPORTED_NUMBER = NUMBER + r"(?:E-?\d{1,3})?|-?Infinity"
 
 # A line that leaves a quote open or closes one, and how the last line of a broken id ends.
 _ODD_QUOTES = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
@@ -45,13 +46,13 @@ def _typed(field: str, pattern: str, column: str) -> str:
 
 def _values(exported: bool) -> dict[str, str]:
     """Each column of a reading from its CSV field; null where the field is empty or faulty."""
-    time, number = (_EXPORTED_TIME, _EXPORTED_NUMBER) if exported else (_TIME, _NUMBER)
+    time, number = (_EXPORTED_TIME, _EXPORTED_NUMBER) if exported else (TIME, NUMBER)
     return {
         "user_id": "IF(user_id_field = '', NULL, user_id_field)",
         "ts": _typed("timestamp_field", time, "ts"),
         "heart_rate": _typed("heart_rate_field", number, "heart_rate"),
         "spo2": _typed("spo2_field", number, "spo2"),
-        "steps": _typed("steps_field", _INTEGER, "steps"),
+        "steps": _typed("steps_field", INTEGER, "steps"),
         "is_sleep": "CASE is_sleep_field WHEN '0' THEN 0 WHEN '1' THEN 1 END",
     }
 
@@ -73,11 +74,16 @@ REJECTED = f"outcome IN {REASONS}"
 
 def judge_numbered_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:
     """Judge uploads that are kept as a table of ``file_id``, ``line_no`` and ``line_text``."""
-    header = f"regexp_replace(line_text, '^{_BYTE_ORDER_MARK}', '') AS header"
-    layouts = _with_layout(lines.where("line_no = 1").selectExpr("file_id", header), by_name)
+    layouts = _with_layout(headers_of(lines), by_name)
     return _judge(salted_join(lines, layouts, ["file_id"], "left"))
 
 
+def headers_of(lines: DataFrame) -> DataFrame:
+    """Each file's first numbered line as its ``header``, less a byte-order mark."""
+    header = f"regexp_replace(line_text, '^{_BYTE_ORDER_MARK}', '') AS header"
+    return lines.where("line_no = 1").selectExpr("file_id", header)
+
+
 def judge_file_lines(lines: DataFrame, by_name: bool = False, exported: bool = False) -> DataFrame:
     """Judge uploads straight from ``sources.uploads``; ``file_id`` is then the file's path.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalframe.ingest.extras import ExtraFields
 from vitalframe.ingest.lines import judge_numbered_lines, quarantined, report_per_file
 from vitalframe.ingest.loading import store_uploads
 from vitalframe.sources.folders import work_folder
@@ -17,6 +18,13 @@ def ingest_drifted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_uploads(_judged_by_name(spark, data_dir), work_folder(spark, "ingest")).readings
 
 
+def keep_extra_upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fields of unknown columns, and return them with each column's inferred type."""
+    extras = ExtraFields.at(spark, work_folder(spark, "extras"))
+    extras.write(read_table(spark, data_dir, "upload_lines"))
+    return extras.read().drop("value")
+
+
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that loading by column name rejects, with its text and reason, for repair."""
     return quarantined(_judged_by_name(spark, data_dir))
