@@ -24,6 +24,7 @@ STATEMENTS = {
     ingest.ingest_drifted_csv: ingest_sql.READINGS_BY_NAME,
     ingest.upload_validation_report: ingest_sql.FILE_REPORT,
     ingest.upload_quarantine: ingest_sql.QUARANTINE,
+    ingest.keep_extra_upload_fields: ingest_sql.EXTRA_FIELDS,
     tiers.clean_readings: tiers_sql.MINUTE_TIER,
     tiers.hourly_features: tiers_sql.HOURLY_TIER,
     tiers.label_day_periods: tiers_sql.DAY_PERIODS,
@@ -70,6 +71,8 @@ STATEMENTS = {
     plans.upsert_daily_feed: plans_sql.MERGED_DAILY_REPORTS,
     plans.reconcile_alert_store: plans_sql.RECONCILED_ALERTS,
     plans.backfill_baselines: plans_sql.BACKFILLED_BASELINES,
+    plans.run_control_totals: plans_sql.CONTROL_TOTALS,
+    plans.serve_bucketed_tiers: serving_sql.OVERVIEWS,
     quality.validate_readings: quality_sql.FAULTS_PER_USER,
     quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
     quality.sensor_dropouts: quality_sql.DROPOUTS,
@@ -88,6 +91,10 @@ STATEMENTS = {
     analytics.evaluate_spike_alerts: analytics_sql.SPIKE_RULE_SCORES,
     analytics.approx_personal_ranges: analytics_sql.USUAL_HEART_RATES,
     analytics.approx_vital_percentiles: analytics_sql.NORMAL_RANGES,
+    analytics.readings_with_known_report: analytics_sql.KNOWN_REPORTS,
+    analytics.decayed_hr_baseline: analytics_sql.DECAYED_BASELINES,
+    streaming.stream_spo2_escalations: alerts_sql.ESCALATIONS,
+    streaming.stream_report_conflicts: quality_sql.REPORT_VERDICTS,
     streaming.stream_dedupe_readings: streaming_sql.DISTINCT_READINGS,
     streaming.stream_clean_readings: streaming_sql.CLEAN_READINGS,
     streaming.stream_hourly_rollup: streaming_sql.HOURLY_FIGURES,

@@ -17,13 +17,15 @@ from vitalframe.figures import Figures
 from vitalframe.ingest.loading import load_csv_folder, load_export
 from vitalframe.plans import exports, insights, merges, processing
 from vitalframe.plans.audit import audit_tiers
+from vitalframe.plans.bucketed import BucketedTiers
+from vitalframe.plans.control_totals import build_checked_tiers
 from vitalframe.plans.publishing import ServingStore
 from vitalframe.plans.refresh import IncrementalTiers
 from vitalframe.serving import documents, requests, users
 from vitalframe.session import start_session
 from vitalframe.settings import DEFAULTS, Range, Settings
 from vitalframe.sources.datasets import FORMATS, Dataset
-from vitalframe.streaming import readings, reports, uploads
+from vitalframe.streaming import conflicts, escalations, readings, reports, uploads
 
 LIVE_JOBS = {
     "uploads": uploads.LiveUploads,
@@ -31,6 +33,8 @@ LIVE_JOBS = {
     "clean": readings.LiveMinuteTier,
     "hourly": readings.LiveHourlyRollup,
     "oxygen-alerts": readings.LiveOxygenAlerts,
+    "oxygen-escalations": escalations.LiveOxygenEscalations,
+    "report-conflicts": conflicts.LiveReportConflicts,
     "wear-sessions": readings.LiveWearSessions,
     "daily": reports.LiveDailyRollup,
     "spike-alerts": reports.LiveSpikeAlerts,
@@ -85,10 +89,13 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 
 
 def _process(spark: SparkSession, args: Arguments) -> None:
-    """Build the minute, hourly and daily tiers from Parquet readings."""
-    build = processing.ensure_tiers if args.if_missing else processing.build_tiers
-    tiers = processing.Tiers.at(spark, args.output, args.format)
-    build(spark.read.parquet(args.input), tiers, args.settings)
+    """Build the minute, hourly and daily tiers from Parquet readings, with their control totals."""
+    rows = spark.read.parquet(args.input)
+    if args.if_missing:
+        tiers = processing.Tiers.at(spark, args.output, args.format)
+        processing.ensure_tiers(rows, tiers, args.settings)
+    else:
+        build_checked_tiers(rows, args.output, args.settings, args.format)
 
 
 def _process_csv(spark: SparkSession, args: Arguments) -> None:
@@ -151,6 +158,11 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     ServingStore(spark, args.output).publish(_figures(spark, args), args.number, args.today)
 
 
+def _bucket(spark: SparkSession, args: Arguments) -> None:
+    """Store the hourly and daily figures in buckets of users, for reads without a shuffle."""
+    BucketedTiers(spark, args.output).publish(_figures(spark, args), args.buckets)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Apply one load of Parquet readings to incrementally kept tiers."""
     tiers = IncrementalTiers(spark, args.output, args.settings)
@@ -195,6 +207,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _figures(spark: SparkSession, args: Arguments) -> Figures:
     if args.source == "feeds":
         return Figures.from_feeds(spark, args.input, args.settings)
+    if args.source == "buckets":
+        return BucketedTiers(spark, args.input).figures(args.settings)
     if args.source == "refreshed":
         tiers = IncrementalTiers(spark, args.input)
     else:
@@ -241,9 +255,9 @@ def _parser() -> Parser:
     )
     figures = option(
         "--source",
-        choices=[*FORMATS, "refreshed", "feeds"],
+        choices=[*FORMATS, "refreshed", "buckets", "feeds"],
         default="parquet",
-        help="the input holds tiers of this format, tiers kept by refresh, or the report tables",
+        help="the input holds tiers of this format, those of refresh or bucket, or the reports",
     )
 
     parser = Parser(prog="vitalframe", description=__doc__)
@@ -281,6 +295,9 @@ def _parser() -> Parser:
     publish = command("publish", _publish, figures, target, numbered, tuned)
     publish.add_argument("--today", type=date.fromisoformat, default=date.today())
 
+    bucket = command("bucket", _bucket, figures, target, tuned)
+    bucket.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
+
     command("refresh", _refresh, target, numbered, tuned)
     command("merge-daily", _merge_daily, target, numbered)
     command("reconcile", _reconcile, figures, target, numbered, tuned)

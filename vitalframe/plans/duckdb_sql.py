@@ -85,3 +85,26 @@ FROM (
 )
 WHERE backfilled = (local_date BETWEEN DATE '2025-03-27' AND DATE '2025-04-02')
 """
+
+CONTROL_TOTALS = f"""
+WITH figures(tier, hr, spo2, steps, sleep, peak, trough, day) AS (
+    SELECT 'raw', heart_rate, spo2, {tiers.clamped("steps", 0, 300)}, is_sleep, heart_rate, spo2,
+           ts::DATE
+    FROM ({tiers.READINGS})
+    UNION ALL
+    SELECT 'minute', heart_rate, spo2, steps, is_sleep, heart_rate, spo2, local_date
+    FROM ({tiers.MINUTE_TIER})
+    UNION ALL
+    SELECT 'hourly', avg_hr, avg_spo2, total_steps, sleep_mins, max_hr, min_spo2, local_date
+    FROM ({tiers.HOURLY_TIER})
+    UNION ALL
+    SELECT 'daily', avg_hr, avg_spo2, total_steps, sleep_mins, max_hr, min_spo2, local_date
+    FROM ({DAILY_TIER})
+)
+SELECT tier, count(day) AS row_count, count(day) - count(hr) AS missing_hr,
+       count(day) - count(spo2) AS missing_spo2, coalesce(sum(steps), 0)::BIGINT AS total_steps,
+       coalesce(sum(sleep), 0)::BIGINT AS sleep_mins, max(peak) AS max_hr, min(trough) AS min_spo2,
+       min(day) AS first_date, max(day) AS last_date
+FROM (SELECT unnest(['raw', 'minute', 'hourly', 'daily']) AS tier) LEFT JOIN figures USING (tier)
+GROUP BY tier
+"""

@@ -2,13 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Callable, Collection
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.ingest.loading import LoadedUploads, load_csv_folder
+from vitalframe.operators.series import Watch
 from vitalframe.schemas import DAILY_TIER, HOURLY_TIER, MINUTE_TIER, SAMPLES, conform
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.datasets import Dataset
@@ -71,22 +72,25 @@ def build_tiers(
     only: Collection[str] = Tiers._fields,
     row_count: int | None = None,
     run: str | None = None,
+    watch: Callable[[str, DataFrame], DataFrame] = lambda tier, rows: rows,
 ) -> int:
     """Write all tiers, or ``only`` some, replacing earlier output. Returns the readings loaded.
 
     Each tier is computed from the stored one before it, so a lost executor or a restart never
     repeats the cleaning. A new minute tier begins a new ``run``, by default with a random name.
+    ``watch`` can observe the ``raw`` rows as they are read, and each tier's as they are written.
     """
     readings = conform(readings, SAMPLES, "readings")
     row_count = readings.count() if row_count is None else row_count
     log.info("Loaded %d readings.", row_count)
     if "minute" in only:
-        minutes = clean(readings, settings, row_count=row_count)
-        _write_by_date(tiers.minute, minutes, run or uuid.uuid4().hex)
+        minutes = clean(readings, settings, row_count=row_count, watch=partial(watch, "raw"))
+        _write_by_date(tiers.minute, minutes, run or uuid.uuid4().hex, partial(watch, "minute"))
     if "hourly" in only:
-        tiers.hourly.write(hourly_tier(tiers.minute.read(), settings), run=tiers.minute.run())
+        hours = watch("hourly", hourly_tier(tiers.minute.read(), settings))
+        tiers.hourly.write(hours, run=tiers.minute.run())
     if "daily" in only:
-        tiers.daily.write(daily_tier(tiers.hourly.read()), run=tiers.hourly.run())
+        tiers.daily.write(watch("daily", daily_tier(tiers.hourly.read())), run=tiers.hourly.run())
     log.info("Wrote the tiers: %s.", ", ".join(only))
     return row_count
 
@@ -118,9 +122,9 @@ def process_csv_folder(
     return tiers, uploads
 
 
-def _write_by_date(tier: Dataset, rows: DataFrame, run: str | None) -> None:
+def _write_by_date(tier: Dataset, rows: DataFrame, run: str | None, watch: Watch) -> None:
     """Gathering rows by date gives few, full files; Spark splits a large date between tasks."""
     if tier.file_format == "parquet":
-        tier.write(rows.hint("rebalance", "local_date"), ["local_date"], run)
+        tier.write(watch(rows.hint("rebalance", "local_date")), ["local_date"], run)
     else:
-        tier.write(rows, run=run)
+        tier.write(watch(rows), run=run)

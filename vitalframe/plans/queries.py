@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from vitalframe.figures import Figures
 from vitalframe.ingest.loading import load_export
 from vitalframe.plans import exports
+from vitalframe.plans.bucketed import BucketedTiers
+from vitalframe.plans.control_totals import build_checked_tiers
 from vitalframe.plans.insights import Insights, run_end_to_end, write_insights
 from vitalframe.plans.merges import AlertStore, BaselineStore, ReportStore
 from vitalframe.plans.processing import Tiers, build_tiers
 from vitalframe.plans.publishing import ServingStore
 from vitalframe.plans.refresh import IncrementalTiers
 from vitalframe.schemas import SAMPLES
-from vitalframe.sources.folders import work_folder
+from vitalframe.serving.users import overviews
+from vitalframe.sources.folders import warehouse_folder, work_folder
 from vitalframe.sources.tables import read_table, split_by_arrival
 
 PREVIOUS_RUN = date(2025, 3, 31)
@@ -32,6 +35,12 @@ def process_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.daily.read()
 
 
+def run_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all tiers, and return the stored report that shows nothing was lost between them."""
+    readings = read_table(spark, data_dir, "readings")
+    return build_checked_tiers(readings, work_folder(spark, "checked")).read()
+
+
 def readings_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from raw readings to stored summaries, and return the alerts."""
     insights = run_end_to_end(read_table(spark, data_dir, "readings"), work_folder(spark, "all"))
@@ -76,6 +85,14 @@ def publish_serving_store(
     return serving.read()
 
 
+def serve_bucketed_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reports in buckets of users, and serve everyone's overview without a shuffle."""
+    tiers = BucketedTiers(spark, warehouse_folder(spark, "buckets"))
+    tiers.publish(Figures.from_feeds(spark, data_dir))
+    figures = tiers.figures()
+    return overviews(figures.hourly, figures.daily)
+
+
 def incremental_tier_refresh(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = (PREVIOUS_RUN, date(2025, 4, 5))
 ) -> DataFrame:

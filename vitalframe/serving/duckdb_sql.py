@@ -264,3 +264,17 @@ SELECT user_id, metric,
        {_signed("slope_7d")} AS slope_7d_text, {_signed("slope_30d")} AS slope_30d_text
 FROM ({TRENDS})
 """
+
+OVERVIEWS = f"""
+WITH counts AS (
+    SELECT user_id, count(local_hour) AS hourly, count(*) - count(local_hour) AS daily
+    FROM ({ALERTS})
+    GROUP BY user_id
+)
+SELECT s.*, coalesce(hourly, 0) AS hourly_alerts, coalesce(daily, 0) AS daily_alerts,
+       slope_7d AS hr_slope_7d, slope_30d AS hr_slope_30d
+FROM ({SUMMARIES}) s
+LEFT JOIN counts USING (user_id)
+JOIN ({TRENDS}) USING (user_id)
+WHERE metric = 'heart_rate'
+"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vitalframe.alerts.listing import in_priority_order
+from vitalframe.alerts.rules import daily_alerts, hourly_alerts
 from vitalframe.functions import derived, exact, named
 from vitalframe.operators.numbering import with_position
 from vitalframe.schemas import ALERT_FIELDS, SUMMARIES, SUMMARY_FIELDS
@@ -132,3 +133,22 @@ def profiles(
             alerts="coalesce(alerts, array())",
         ),
     )
+
+
+def overviews(hours: DataFrame, days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each user's summary beside their numbers of alerts and their trends of heart rate.
+
+    Every step goes by user alone, so tiers that are bucketed by user are never shuffled.
+    """
+
+    def counted(alerts: DataFrame, name: str) -> DataFrame:
+        return alerts.groupBy("user_id").agg(*named(**{name: "count(1)"}))
+
+    slopes = (f"heart_rate.{name} AS hr_{name}" for name in TREND_ROWS)
+    return (
+        summaries(days)
+        .join(counted(hourly_alerts(hours, settings), "hourly_alerts"), "user_id", "left")
+        .join(counted(daily_alerts(days, settings), "daily_alerts"), "user_id", "left")
+        .join(trend_columns(days).selectExpr("user_id", *slopes), "user_id")
+        .fillna(0, ["hourly_alerts", "daily_alerts"])
+    )

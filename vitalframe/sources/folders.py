@@ -29,6 +29,11 @@ class Folder(NamedTuple):
         """The folder of that name inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> "Folder":
+        """The same folder by its full address, with the file system's scheme."""
+        files, path = self._open()
+        return Folder(self.spark, files.makeQualified(path).toString())
+
     def children(self) -> list[str]:
         """The names inside the folder, from one listing that reaches Python as one text."""
         files, path = self._open()
@@ -114,6 +119,12 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return Folder(spark, shared_folder(spark)).temporary_child(f"vitalframe-{job}").path
 
 
+def warehouse_folder(spark: SparkSession, job: str) -> str:
+    """A new folder in the session's warehouse, for tables that last as long as the application."""
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    return warehouse.temporary_child(f"vitalframe-{job}").path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that every later use sees the same rows."""
     shared_folder(frame.sparkSession)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vitalframe.functions import derived, named
 from vitalframe.functions.values import clamp, median_of
-from vitalframe.operators.series import over_series
+from vitalframe.operators.series import Watch, over_series
 from vitalframe.schemas import SAMPLES, conform, struct
 from vitalframe.settings import DEFAULTS, Settings
 
@@ -71,13 +71,14 @@ def cleaning_stages(
     keep: Sequence[str] = (),
     row_count: int | None = None,
     block_rows: int | None = None,
+    watch: Watch | None = None,
 ) -> DataFrame:
     """Every reading with its raw values and their state after each cleaning stage.
 
     The stages of a sensor are the columns ``<sensor>_forward``, ``_filled``, ``_smoothed`` and
     ``_clean``. Only heart rate is really smoothed: one low oxygen sample is worth an alert.
-    ``keep`` names further columns to carry along; ``row_count`` and ``block_rows`` are passed on
-    to ``over_series``.
+    ``keep`` names further columns to carry along; ``row_count``, ``block_rows`` and ``watch`` are
+    passed on to ``over_series``.
     """
 
     def fill_and_smooth(rows: DataFrame, series: str) -> DataFrame:
@@ -105,6 +106,7 @@ def cleaning_stages(
         fill_and_smooth,
         row_count=row_count,
         block_rows=block_rows,
+        watch=watch,
     )
     return smoothed.withColumns(
         derived(
@@ -123,10 +125,11 @@ def clean(
     keep: Sequence[str] = (),
     row_count: int | None = None,
     block_rows: int | None = None,
+    watch: Watch | None = None,
 ) -> DataFrame:
     """The minute tier: one cleaned row per reading, repeats included, with calendar fields."""
     stages = cleaning_stages(
-        readings, settings, keep=keep, row_count=row_count, block_rows=block_rows
+        readings, settings, keep=keep, row_count=row_count, block_rows=block_rows, watch=watch
     )
     values = named(heart_rate="heart_rate_clean", spo2="spo2_clean", steps="steps_clean")
     return with_calendar(stages.select("user_id", "ts", *values, "is_sleep", *keep))
