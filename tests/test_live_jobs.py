@@ -1,6 +1,7 @@
 """Live jobs under late rows, corrections and stops. Their final results are checked against SQL."""
 
 import os
+import random
 import time
 from itertools import count
 
@@ -11,8 +12,11 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     assert_same_rows,
     column,
+    counting_input,
     day,
     day_rows,
+    days,
+    frame,
     hour_rows,
     hours,
     minute,
@@ -21,7 +25,7 @@ from tests.support import (
     table,
     tuples,
 )
-from vitalframe.alerts.rules import hourly_alerts
+from vitalframe.alerts.rules import TREND_TYPES, daily_alerts, hourly_alerts
 from vitalframe.plans.day_index import DayIndex
 from vitalframe.schemas import INPUT_TABLES
 from vitalframe.streaming import readings, reports
@@ -146,3 +150,51 @@ def test_a_late_hour_revises_spikes_across_a_long_gap_and_no_further(spark, fold
     assert_same_rows(job.result(), expected.select(job.result().columns))
     read = DayIndex(spark, f"{folder}/days", 167).days_around(hours(spark), batch=1)
     assert column(read, "affected", "local_date") == [False] * 7 + [True] * 9
+
+
+def test_trend_alerts_from_tails_equal_those_of_whole_histories(spark, folder):
+    dice, job, arrived = random.Random(2), reports.LiveTrendAlerts(spark, folder), []
+    for batch, dates in enumerate([range(1, 70), range(58, 72), range(72, 99), [5, 95], [99]]):
+        rows = [
+            {
+                "user_id": str(user),
+                "report_id": batch,
+                "local_date": day(number),
+                "avg_hr": dice.choice([None, 60, 70]),
+                "total_steps": dice.choice([None, 100, 3000 + 200 * user, 3500]),
+                "sleep_mins": dice.choice([None, 300, 360 + 5 * user, 370]),
+            }
+            for user in range(40)
+            for number in dates
+            if dice.random() < 0.8
+        ]
+        job.apply(frame(spark, INPUT_TABLES["daily_feed"], rows), batch)
+        arrived += rows
+        expected = daily_alerts(days(spark, *arrived), types=TREND_TYPES)
+        assert_same_rows(job.result(), expected.select(job.result().columns))
+
+
+@pytest.mark.parametrize(
+    "kind", [reports.LiveTrendAlerts, reports.LiveSpikeAlerts, readings.LiveWearSessions]
+)
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, folder, monkeypatch, kind):
+    # So many users would touch every bucket anyway.
+    monkeypatch.setattr("vitalframe.sources.batch_tables._USER_BUCKET", "pmod(hash(user_id), 1)")
+
+    def period(first, last):
+        """Every sixth hour of some days for 200 users."""
+        moment = "TIMESTAMP_NTZ '2025-03-09' + floor(id / 200) * INTERVAL 6 HOURS"
+        rows = spark.range(800 * first, 800 * last).selectExpr(
+            *("string(pmod(id, 200)) AS user_id", f"{moment} AS ts", "ts AS received_at"),
+            *("id AS report_id", "date(ts) AS local_date", "hour(ts) AS local_hour"),
+        )
+        return rows.to(INPUT_TABLES[kind.input_table])
+
+    read = []
+    for history in (63, 630):
+        job = kind(spark, f"{folder}/{history}")
+        job.apply(period(-history, 0), 0)
+        with counting_input(spark) as counted:
+            job.apply(period(0, 1), 1)
+        read.append(counted.rows)
+    assert 0 < read[1] < 1.1 * read[0]

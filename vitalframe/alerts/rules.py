@@ -93,8 +93,19 @@ def daily_alerts(
     * ``sleep_reduction``: likewise for sleep, with the user's current sleep trend.
     * ``rhr_rising_trend``: a user's newest day, if their mean heart rate has been climbing.
     """
-    low = f"steps_average < {settings.low_steps}"
-    short = f"sleep_average < {settings.short_sleep_hrs}"
+    return alerts_of_averages(windows.with_moving_averages(days, settings), settings, types)
+
+
+def average_tests(settings: Settings = DEFAULTS) -> tuple[str, str]:
+    """The tests of a day's moving averages: for low activity, and for short sleep."""
+    return f"steps_average < {settings.low_steps}", f"sleep_average < {settings.short_sleep_hrs}"
+
+
+def alerts_of_averages(
+    days: DataFrame, settings: Settings = DEFAULTS, types: Sequence[str] = DAILY_TYPES
+) -> DataFrame:
+    """The ``daily_alerts`` of days that already have their moving averages."""
+    low, short = average_tests(settings)
     rules = {
         "low_spo2": Rule(
             fires=f"min_spo2 < {settings.low_spo2}",
@@ -124,7 +135,7 @@ def daily_alerts(
         return exact.slope(f"IF(recency <= {rows}, {value}, NULL)", index, windows.WHOLE_HISTORY)
 
     since = f"OVER ({windows.NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
-    numbered = windows.with_moving_averages(days, settings).withColumns(
+    numbered = days.withColumns(
         derived(
             recency=windows.RECENCY,
             hr_index=windows.value_index("avg_hr"),

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.functions import derived, named
 from vitalframe.schemas import BOOLEAN, DATE, INT, STRING, USER_DAY, struct
-from vitalframe.sources.batch_tables import KeyedTable, matching
+from vitalframe.sources.batch_tables import KeyedTable
+from vitalframe.sources.folders import materialize
+from vitalframe.sources.tails import IS_SETTLED, Tails
 
 _DAYS = struct(user_id=STRING, local_date=DATE, hours=INT, affected=BOOLEAN)
 _SO_FAR = "OVER (PARTITION BY user_id ORDER BY local_date ROWS UNBOUNDED PRECEDING)"
@@ -15,11 +17,13 @@ class DayIndex:
     """Which hours each user has on each day, as one bit an hour.
 
     Windows count rows and so cross gaps of any length: only the rows per day can tell which dates
-    lie within ``reach`` hourly rows of a change.
+    lie within ``reach`` hourly rows of a change. Only a change of a settled day reads more of the
+    index than the user's tail.
     """
 
     def __init__(self, spark: SparkSession, path: str, reach: int) -> None:
         self._table = KeyedTable(spark, path, _DAYS, USER_DAY)
+        self._tails = Tails(spark, f"{path}/tails", struct(local_date=DATE, hours=INT))
         self._reach = reach
 
     def days_around(self, changed_hours: DataFrame, batch: int) -> DataFrame:
@@ -29,11 +33,13 @@ class DayIndex:
         The other days hold the rows within reach before an affected one.
         """
         if not self._table.has(batch):
-            self._table.upsert(batch, self._needed(changed_hours))
+            days = materialize(self._marked(changed_hours).where("needed OR in_tail"))
+            self._tails.replace(batch, days.where("in_tail"))
+            self._table.upsert(batch, days.where("needed"))
         return self._table.written_by(batch).drop("hours")
 
-    def _needed(self, changed_hours: DataFrame) -> DataFrame:
-        stored = self._table.read(matching(changed_hours, "user_id"))
+    def _marked(self, changed_hours: DataFrame) -> DataFrame:
+        stored = self._tails.around(changed_hours, self._table)
         days = (
             changed_hours.groupBy(*USER_DAY)
             .agg(*named(hours="bit_or(shiftleft(1, local_hour))", changed="true"))
@@ -45,9 +51,11 @@ class DayIndex:
             .withColumns(derived(start_row="end_row - bit_count(hours)"))
         )
         rows_since = f"start_row - max(IF(changed, end_row, NULL)) {_SO_FAR}"
-        rows_until = f"min(IF(affected, start_row, NULL)) {_FROM_HERE} - end_row"
-        return (
-            days.withColumns(derived(affected=f"({rows_since} < {self._reach}) IS TRUE"))
-            .withColumns(derived(needed=f"{rows_until} < {self._reach}"))
-            .where("needed")
+        affected = f"({rows_since} < {self._reach}) IS TRUE"
+
+        def leads_up_to(wanted: str) -> str:
+            return f"min(IF({wanted}, start_row, NULL)) {_FROM_HERE} - end_row < {self._reach}"
+
+        return days.withColumns(derived(affected=affected, settled=IS_SETTLED)).withColumns(
+            derived(needed=leads_up_to("affected"), in_tail=leads_up_to("NOT settled"))
         )

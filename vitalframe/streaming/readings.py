@@ -1,5 +1,6 @@
 """Live jobs on the stream of raw readings."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,13 @@ from vitalframe.schemas import (
     WALL_CLOCK,
     struct,
 )
-from vitalframe.sources.batch_tables import AppendTable, GrowingTable, KeyedTable, matching
+from vitalframe.sources.batch_tables import (
+    AppendTable,
+    GrowingTable,
+    KeyedTable,
+    from_date,
+    matching,
+)
 from vitalframe.streaming.live import TableJob
 from vitalframe.tiers.cleaning import with_calendar
 
@@ -210,27 +217,28 @@ class LiveWearSessions(TableJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        """The sessions."""
-        schema = struct(user_id=STRING, start_ts=WALL_CLOCK, end_ts=WALL_CLOCK, samples=LONG)
-        return KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "start_ts"])
+        """The sessions, each filed under the date of its end."""
+        schema = struct(
+            user_id=STRING, start_ts=WALL_CLOCK, end_ts=WALL_CLOCK, samples=LONG, local_date=DATE
+        )
+        return KeyedTable(self.spark, f"{self.folder}/sessions", schema, [*USER_DAY, "start_ts"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Merge the batch into its users' sessions, deleting those that another one absorbs.
 
-        Sessions only ever grow, so any version that ended well before the batch can be left unread.
-        A deletion has no end.
+        Sessions that ended on a day before the batch can reach back to are left unread.
         """
-        (since,) = rows.selectExpr(f"string(min(ts) - INTERVAL {WEAR_GAP_MINUTES} MINUTES)").first()
-        recent = f"end_ts IS NULL OR end_ts >= TIMESTAMP_NTZ '{since}'" if since else "false"
-        stored = self.table.read(matching(rows, "user_id"), lambda held: held.where(recent))
-        spans = to_spans(rows, ["user_id"], WEAR_GAP_MINUTES).unionByName(stored)
+        (since,) = rows.selectExpr(f"date(min(ts) - INTERVAL {WEAR_GAP_MINUTES} MINUTES)").first()
+        stored = self.table.read(from_date(since or date.max), matching(rows, "user_id"))
+        spans = to_spans(rows, ["user_id"], WEAR_GAP_MINUTES).unionByName(stored.drop("local_date"))
         sessions = merge_spans(spans, ["user_id"], WEAR_GAP_MINUTES)
-        self.table.apply_changes(batch, compare(stored, sessions, self.table.key))
+        filed = sessions.withColumns(derived(local_date="date(end_ts)"))
+        self.table.apply_changes(batch, compare(stored, filed, self.table.key))
 
     def result(self) -> DataFrame:
         """Every session, with the start of the user's next one."""
         following = "lead(start_ts) OVER (PARTITION BY user_id ORDER BY start_ts)"
-        return self.table.read().withColumns(derived(next_start_ts=following))
+        return self.table.read().drop("local_date").withColumns(derived(next_start_ts=following))
 
 
 def _combine(arrived: DataFrame, table: KeyedTable, **aggregates: str) -> DataFrame:

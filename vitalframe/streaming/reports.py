@@ -5,7 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
-from vitalframe.alerts.rules import TREND_TYPES, daily_alerts, hourly_alerts
+from vitalframe.alerts.rules import TREND_TYPES, alerts_of_averages, average_tests, hourly_alerts
+from vitalframe.functions import derived
 from vitalframe.operators.changes import compare
 from vitalframe.plans.day_index import DayIndex
 from vitalframe.plans.merges import ReportStore
@@ -14,6 +15,7 @@ from vitalframe.schemas import (
     ALERTS,
     DAILY_REPORTS,
     DAYS,
+    DOUBLE,
     HOURLY_REPORTS,
     SUMMARIES,
     USER_DAY,
@@ -22,10 +24,13 @@ from vitalframe.schemas import (
 )
 from vitalframe.serving.users import snapshots
 from vitalframe.sources.batch_tables import KeyedTable, Scope, matching
+from vitalframe.sources.folders import materialize
+from vitalframe.sources.tails import IS_SETTLED, Tails
 from vitalframe.streaming.live import TableJob
 from vitalframe.tiers.baselines import with_baselines
+from vitalframe.tiers.days import NEWEST_FIRST, with_moving_averages
 from vitalframe.tiers.feeds import current_days, current_hours
-from vitalframe.tiers.rollups import roll_up_days, with_sleep_hours
+from vitalframe.tiers.rollups import roll_up_days
 
 
 class LiveDailyRollup(TableJob):
@@ -119,23 +124,49 @@ class LiveSpikeAlerts(_LiveRules):
 class LiveTrendAlerts(_LiveRules):
     """Keeps the low-activity, short-sleep and rising-heart-rate alerts, which new days displace.
 
-    A correction can bring back a low day of any age, so a touched user's days are all judged.
+    A correction can bring back a low day of any age. So a user's tail holds the latest settled days
+    that match each rule, with their ``final`` averages. Only an old correction reads the history.
     """
 
     input_table = "daily_feed"
+    _AVERAGES = struct(steps_average=DOUBLE, sleep_average=DOUBLE)
+
+    @cached_property
+    def _tails(self) -> Tails:
+        day = struct(without(DAILY_REPORTS, "user_id"), final=self._AVERAGES)
+        return Tails(self.spark, f"{self.folder}/tails", day)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Raise, revise and withdraw the alerts of the users whose reports the batch changes."""
         reports = ReportStore.daily(self.spark, self.folder)
         reports.merge(rows, batch)
-        touched = matching(reports.table.written_by(batch), "user_id")
-        days = with_sleep_hours(reports.table.read(touched))
-        self._replace(touched, daily_alerts(days, self.settings, TREND_TYPES), batch)
+        changed = reports.table.written_by(batch)
+        known = self._tails.around(changed, reports.table)
+        days = current_days(known.unionByName(changed, allowMissingColumns=True))
+        averages = {n: f"IF(final IS NULL, {n}, final.{n})" for n in self._AVERAGES.names}
+        days = with_moving_averages(days, self.settings).withColumns(derived(**averages))
+        tails = materialize(self._still_telling(days))
+        standing = alerts_of_averages(tails, self.settings, TREND_TYPES)
+        self._replace(matching(changed, "user_id"), standing, batch)
+        self._tails.replace(batch, tails)
 
     def result(self) -> DataFrame:
         """The trend alerts that stand."""
         return self.table.read().drop("local_hour", "hr_z")
 
+    def _still_telling(self, days: DataFrame) -> DataFrame:
+        """The open days, enough rows before them for any window, and the last settled matches."""
+        tuned, (low, short) = self.settings, average_tests(self.settings)
+        reach = tuned.activity_rows, tuned.sleep_rows, tuned.sleep_trend_rows, tuned.rising_hr_rows
+        since = f"OVER ({NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
+        wanted = {"true": max(reach), low: tuned.activity_alerts, short: tuned.sleep_alerts}
+        telling = " OR ".join(
+            f"{test} AND count_if(settled AND {test}) {since} <= {n}" for test, n in wanted.items()
+        )
+        final = f"IF(settled, struct({', '.join(self._AVERAGES.names)}), NULL)"
+        marked = days.withColumns(derived(settled=IS_SETTLED))
+        return marked.withColumns(derived(telling=telling, final=final)).where("telling")
+
 
 def _listed(report: StructType) -> str:
     return f"collect_list(struct({', '.join(report.names)}))"
