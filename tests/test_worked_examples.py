@@ -379,3 +379,59 @@ def test_each_decided_verdict_on_a_reported_hour_is_a_case(run):
 def test_the_totals_of_an_evaluation_stand_without_any_case(run):
     found = whole(run(analytics.evaluate_spike_alerts))
     assert [row[1:] for row in found] == [(None, 0, 0, 0, 0, None, None)] * 3
+
+
+def test_a_dropout_needs_eleven_samples_in_which_no_row_has_the_sensor(run):
+    rates = [70] + [None] * 10 + [255] + [math.nan] * 11 + [None] * 2
+    rows = reading_rows(heart_rate=rates) + reading_rows(ts=[minute(23)], heart_rate=[0])
+    assert whole(run(quality.sensor_dropouts, readings=rows)) == [
+        ("ann", "heart_rate", minute(12), minute(22), 11, minute(23)),
+        ("ann", "spo2", minute(0), minute(24), 25, None),
+    ]
+
+
+def test_a_summary_of_raw_readings_is_cleaned_and_truncates_its_steps(run):
+    rows = reading_rows(
+        ts=[minute(0), minute(1440), minute(1441)],
+        heart_rate=[60, 70, 200],
+        spo2=[96, None, 127],
+        steps=[1, 65535, -1],
+        is_sleep=[0, 1, 1],
+    )
+    # Medians 70 and 70, oxygen 96 and 100, steps (1 + 300) / 2, and sleep (0 + 0.03) / 2.
+    assert whole(run(serving.readings_to_summaries, readings=rows)) == [
+        ("ann", day(2), 70, 98, 300, 0.03, None, 150, 0.02)
+    ]
+
+
+def test_percentiles_leave_out_error_codes_and_count_repeats(run):
+    rates = [0, 255, None] + [50] * 3 + [60] * 5 + [70] * 84 + [80] * 5 + [90] * 3
+    rows = reading_rows(ts=[minute(0)] * 103, heart_rate=rates, is_sleep=[1] * 103)
+    rows += reading_rows(ts=[minute(60)], heart_rate=[220], spo2=[70])
+    assert whole(run(analytics.approx_personal_ranges, readings=rows)) == [
+        ("ann", "asleep", 100, 60, 70, 80),
+        ("ann", "unknown", 1, 220, 220, 220),
+    ]
+    assert whole(run(analytics.approx_vital_percentiles, readings=rows)) == [
+        ("heart_rate", 0, 100, 50, 60, 70, 80, 90),
+        ("heart_rate", 1, 1, *[220] * 5),
+        ("spo2", 1, 1, *[70] * 5),
+    ]
+
+
+def test_the_quarantine_gives_each_line_its_first_reason(run):
+    noon = "2025-03-09T12:00:00"
+    usable = ["timestamp,user_id,steps", f"{noon},ann,1", "", "x,,y,z", f"{noon},,x", f"{noon},a,x"]
+    lines = [
+        {"file_id": file_id, "line_no": line_no, "line_text": text}
+        for file_id, file in enumerate([usable, ["user_id", ""]])
+        for line_no, text in enumerate(file, 1)
+    ]
+    assert whole(run(ingest.upload_quarantine, upload_lines=lines)) == [
+        (0, 3, "", "blank"),
+        (0, 4, "x,,y,z", "wrong_width"),
+        (0, 5, f"{noon},,x", "bad_key"),
+        (0, 6, f"{noon},a,x", "bad_value"),
+        (1, 1, "user_id", "bad_header"),
+        (1, 2, "", "bad_header"),
+    ]
