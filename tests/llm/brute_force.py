@@ -1,5 +1,6 @@
 """Slow, plain statements of what the corpus operators compute."""
 
+import hashlib
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
@@ -85,21 +86,34 @@ def text_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def words_in_frequent_lines(texts, hosts, max_documents):
-    """Per id, the words in lines that over so many distinct texts of its host have."""
-
-    def lines_of(text):
-        lines = re.sub("[0-9]+", "0", (text or "").lower()).split("\n")
-        return [tuple(words_of(line)) for line in lines]
-
-    holders = defaultdict(set)
+def quality_verdicts(texts, hosts):
+    """Per id, under the default rules: the counts, failing outright, words lost, and being kept."""
+    counts = {doc_id: text_counts(text) for doc_id, text in texts.items()}
+    failed = {doc_id: n < 50 or 2 * repeats > n for doc_id, (n, *_, repeats) in counts.items()}
+    lines, holders = {}, defaultdict(dict)
     for doc_id, text in texts.items():
-        for line in lines_of(text):
-            holders[hosts[doc_id], line].add(text)
-    frequent = {place for place, held in holders.items() if len(held) > max_documents}
+        normal = re.sub("[0-9]+", "0", (text or "").lower()).split("\n")
+        lines[doc_id] = [(hosts[doc_id], *words_of(line)) for line in normal]
+        for line in lines[doc_id]:
+            holders[line][text] = doc_id
+
+    def lost(doc_id, keepers):
+        frequent = (line for line in lines[doc_id] if len(holders[line]) > 4)
+        return sum(len(line) - 1 for line in frequent if keepers.get(line) != texts[doc_id])
+
+    def depleted(doc_id, keepers):
+        n_words, gone = counts[doc_id][0], lost(doc_id, keepers)
+        return 100 * gone > 70 * n_words or n_words - gone < 25
+
+    doomed, keepers = {doc_id for doc_id in texts if depleted(doc_id, {})}, {}
+    for line, held in holders.items():
+        voters = {doc_id for doc_id in held.values() if not failed[doc_id]}
+        if len(voters - doomed) < min(5, len(voters & doomed)):
+            victims = (texts[doc_id] for doc_id in voters & doomed)
+            keepers[line] = min(victims, key=lambda text: hashlib.md5(text.encode()).digest())
     return {
-        doc_id: sum(len(line) for line in lines_of(text) if (hosts[doc_id], line) in frequent)
-        for doc_id, text in texts.items()
+        n: (*counts[n], failed[n], lost(n, keepers), not (failed[n] or depleted(n, keepers)))
+        for n in texts
     }
 
 

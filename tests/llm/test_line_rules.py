@@ -13,11 +13,13 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import plan_of, tuples
-from vitalframe.llm.line_rules import LineRules, apply_quality_rules
+from vitalframe.llm.line_rules import apply_quality_rules
+from vitalframe.llm.minhash import drop_near_duplicates
 from vitalframe.llm.queries import quality_rules
 
 TEXT_AND_HOST = ("text", "source")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+VERDICT = (*COUNTS, "base_failed", "n_removed_words", "kept")
 
 
 def test_the_query_equals_brute_force_without_python_or_a_shuffle_of_text(spark, medium_tables):
@@ -29,14 +31,7 @@ def test_the_query_equals_brute_force_without_python_or_a_shuffle_of_text(spark,
     assert shuffled and not any(re.search(r"[\[ ]text#\d+[,\]]", step) for step in shuffled)
 
     texts, hosts = (stored_column(medium_tables, "documents", "doc_id", c) for c in TEXT_AND_HOST)
-    lost = brute_force.words_in_frequent_lines(texts, hosts, 4)
-    found = by_id(result, *COUNTS, "base_failed", "n_removed_words", "kept")
-    for doc_id, text in texts.items():
-        n_words, *_, repeated = counts = brute_force.text_counts(text)
-        failed = n_words < 50 or 100 * repeated > 50 * n_words
-        depleted = 100 * lost[doc_id] > 70 * n_words or n_words - lost[doc_id] < 25
-        assert found.pop(doc_id) == (*counts, failed, lost[doc_id], not (failed or depleted))
-    assert not found
+    assert by_id(result, *VERDICT) == brute_force.quality_verdicts(texts, hosts)
 
 
 def test_counts_of_awkward_and_very_long_texts(spark):
@@ -63,27 +58,33 @@ def test_a_line_goes_only_from_the_host_on_which_it_is_frequent(spark):
     assert found[20] == (sentence(20, 60), 1, True)
 
 
-def test_both_limits_must_be_exceeded(spark):
-    rows = [(n, "\n".join([sentence(n, 3), "five" * (n < 5), "six" * (n < 6)])) for n in range(10)]
-    rules = LineRules(max_line_documents=2, max_line_share=0.5)
-    found = by_id(apply_quality_rules(documents(spark, rows), rules), "text")
-    assert found[0] == (f"{sentence(0, 3)}\nfive",)
-
-
-def test_a_large_host_loses_its_templates_but_keeps_one_of_each_group_of_near_copies(spark):
-    template, quote = sentence(10_000, 12), sentence(10_001, 12)
-    article = "\n".join(sentence(n, 30) for n in range(20_000, 20_004))
-    texts = {n: sentence(n, 50) for n in range(6000)}
-    texts |= {n: f"{texts[n]}\n{template}" for n in range(11)}
-    texts |= {n: f"{texts[n]}\n{quote}" for n in range(100, 110)}
-    texts |= {n: f"menu\n{texts[n]}" for n in range(200, 231)}
-    texts |= {n: f"{article}\n{sentence(n, 5)}" for n in range(300, 325)}
-    found = by_id(apply_quality_rules(documents(spark, texts)), "text", "kept")
-    assert sum(template in text for text, _ in found.values()) == 1
-    assert sum(found[n] == (sentence(n, 50), True) for n in range(11)) == 10
-    assert all(found[n] == (texts[n], True) for n in range(100, 110))
-    assert all(found[n] == (sentence(n, 50), True) for n in range(200, 231))
-    assert [found[n][0] == texts[n] for n in range(300, 325) if found[n][1]] == [True]
+def test_hosts_of_any_size_lose_their_menus_and_keep_one_copy_of_each_article(spark):
+    texts, hosts, articles = {}, {}, []
+    for size, groups in {300: (4, 5, 12), 3000: (5, 12, 20)}.items():
+        pages = [sentence(size + n, 50) for n in range(size)]
+        for copies in groups:
+            articles.append("\n".join(sentence(f"{size} {copies} {n}", 40) for n in range(8)))
+            pages += [f"{articles[-1]}\n{sentence(n, 3)}" for n in range(copies)]
+        for page in pages:
+            texts[len(texts)], hosts[len(hosts)] = f"Home | About\n{page}", str(size)
+    result = apply_quality_rules(documents(spark, [(n, texts[n], None, hosts[n]) for n in texts]))
+    assert by_id(result, *VERDICT) == brute_force.quality_verdicts(texts, hosts)
+    kept = tuples(result.where("kept"), "doc_id", "text")
+    assert not any("Home" in text for _, text in kept)
+    assert [sum(article in text for _, text in kept) for article in articles] == [4, 1, 1, 1, 1, 1]
+    distinct = tuples(drop_near_duplicates(documents(spark, kept)), "text")
+    assert [sum(article in text for (text,) in distinct) for article in articles] == [1] * 6
+
+
+def test_an_article_outlives_a_page_that_quotes_it_and_copies_that_fail_anyway(spark, folder):
+    article = sentence(1, 200)
+    texts = {n: f"{article}\n{sentence(n, 3)}" for n in range(5)}
+    texts |= {n: f"{article}\n{article}\n{sentence(n, 3)}" for n in range(10, 40)}
+    texts |= {99: f"{article}\n{sentence(99, 300)}"}
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    found = by_id(quality_rules(spark, folder), "base_failed", "n_removed_words", "kept")
+    assert sorted(found[n] for n in range(5)) == [(False, 0, True)] + [(False, 200, False)] * 4
+    assert found[99] == (False, 200, True)
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):

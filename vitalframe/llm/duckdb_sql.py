@@ -86,32 +86,36 @@ lines AS MATERIALIZED (
            regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), {_WORD}) AS normal
     FROM (SELECT *, unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE regexp_matches(line, {_WORD})
+), word_counts AS MATERIALIZED (
+    SELECT n, count(word) AS n_words, CAST(coalesce(sum(length(word)), 0) AS BIGINT) AS word_chars,
+           count(*) FILTER (covered) AS n_repeat_words,
+           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM docs LEFT JOIN words USING (n)
+    GROUP BY n
 ), counted_lines AS (
-    SELECT n, line, len(normal) AS size,
-           count(DISTINCT content) OVER (PARTITION BY source, normal) AS holders,
-           count(DISTINCT content) OVER (PARTITION BY source) AS host_documents,
-           content = min(content) OVER (PARTITION BY source, normal) AS spared
-    FROM lines
+    SELECT *, len(normal) AS size,
+           count(DISTINCT content) OVER (PARTITION BY source, normal) > 4 AS frequent
+    FROM lines JOIN word_counts USING (n)
+), weighed_lines AS (
+    SELECT *, IF(base_failed, NULL, 100 * risk > 70 * n_words OR n_words - risk < 25) AS victim
+    FROM (SELECT *, sum(size) FILTER (frequent) OVER (PARTITION BY n) AS risk FROM counted_lines)
 ), judged_lines AS (
-    SELECT n, line, size,
-           holders > greatest(4, 0.005 * host_documents) OR (holders > 10 AND NOT spared) AS removed
-    FROM counted_lines
+    SELECT n, line, size, frequent AND NOT (
+               count(DISTINCT content) FILTER (NOT victim) OVER holders
+                   < least(5, count(DISTINCT content) FILTER (victim) OVER holders)
+               AND content = min(content) FILTER (victim) OVER holders
+           ) AS removed
+    FROM weighed_lines
+    WINDOW holders AS (PARTITION BY source, normal)
 ), line_counts AS (
     SELECT n, count(line) - count(DISTINCT line) AS n_dup_lines,
            count(*) FILTER (removed) AS n_removed_lines,
            CAST(coalesce(sum(size) FILTER (removed), 0) AS BIGINT) AS lost
     FROM docs LEFT JOIN judged_lines USING (n)
     GROUP BY n
-), word_counts AS (
-    SELECT n, count(word) AS n_words, CAST(coalesce(sum(length(word)), 0) AS BIGINT) AS word_chars,
-           count(*) FILTER (covered) AS n_repeat_words
-    FROM docs LEFT JOIN words USING (n)
-    GROUP BY n
 )
 SELECT doc_id, n_words, word_chars, len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-       n_dup_lines, n_repeat_words,
-       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-       n_removed_lines, lost AS n_removed_words,
+       n_dup_lines, n_repeat_words, base_failed, n_removed_lines, lost AS n_removed_words,
        lost > 0 AND (100 * lost > 70 * n_words OR n_words - lost < 25) AS depleted,
        NOT (base_failed OR depleted) AS kept
 FROM docs JOIN word_counts USING (n) JOIN line_counts USING (n)

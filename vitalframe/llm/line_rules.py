@@ -14,16 +14,26 @@ from vitalframe.llm.frames import nest, stash, unnest
 from vitalframe.operators.joins import salted_join
 
 _ROW_KEY = ["identity", "host", "content"]
+_LINE_KEY = ["host", "line"]
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The lowest of these picks the text in which a line stays. Any SQL engine can repeat an MD5.
-_CONTENT = "bigint(conv(substr(md5(text), 1, 15), 16, 10))"
+_CONTENT = "bigint(conv(substr(md5(coalesce(text, '')), 1, 15), 16, 10))"
 
 # Case, numbers and spacing do not tell lines apart.
 _NORMAL_LINE = r"""
     trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0'), r'\s{2,}|[\x09-\x0D]', ' '))
 """
 
+_HASHED_LINES = f"""
+    filter(
+        transform(transform(lines, line -> {_NORMAL_LINE}), (normal, at) -> struct(
+            at AS line_no,
+            xxhash64(normal) AS line,
+            octet_length(normal) - octet_length(replace(normal, ' ')) + int(normal <> '') AS size)),
+        hashed -> hashed.size > 0)
+"""
+
 # Each window of three words as one number: its hash in the upper half, its place in the lower.
 _SORTED_WINDOWS = """
     sort_array(transform(
@@ -50,6 +60,8 @@ _REPEAT_WORDS = """
     aggregate(transform(starts, (at, i) -> least(3, at - get(starts, i - 1))), 0L, (a, b) -> a + b)
 """
 
+_LOST_WORDS = "coalesce(aggregate(removed.size, 0L, (a, b) -> a + b), 0)"
+
 _CLEAN_TEXT = r"""
     IF(removed IS NULL, text, transform(array(split(text, '\n')), lines -> array_join(
         transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i]),
@@ -62,23 +74,33 @@ class LineRules:
     """The limits of the quality rules.
 
     A document fails outright below ``min_words``, or if over ``max_repeat_percent`` of its words
-    stand in three-word windows that it repeats. A line is boilerplate if it is in more than
-    ``max_line_documents`` of a host's documents and in more than ``max_line_share`` of them. A
-    document is depleted if removing such lines takes over ``max_removed_percent`` of its words or
-    leaves fewer than ``min_words_left``.
-
-    The share alone would let templates stay on a large host. So a line that is within the share,
-    but in more than ``line_ceiling`` documents, is boilerplate too, in all of them but one. That
-    one keeps a group of near copies from being lost altogether.
+    stand in three-word windows that it repeats. A line is frequent if it is in more than
+    ``max_line_documents`` of a host's documents, whatever the size of the host. A document is
+    depleted if removing such lines takes over ``max_removed_percent`` of its words or leaves fewer
+    than ``min_words_left``.
+
+    The lines of a much copied article are frequent too, but unlike a menu they deplete their
+    holders. So where most holders of a line would be depleted, and the others alone would not make
+    it frequent, it stays in one of the depleted. Documents that fail outright have no say in that.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 4
-    max_line_share: float = 0.005
     max_removed_percent: int = 70
     min_words_left: int = 25
-    line_ceiling: int = 10
+
+    @property
+    def failed(self) -> str:
+        """The test for failing outright."""
+        repetitive = f"100 * n_repeat_words > {self.max_repeat_percent} * n_words"
+        return f"(n_words < {self.min_words} OR {repetitive})"
+
+    @property
+    def depleted(self) -> str:
+        """The test for being depleted by the words ``lost``."""
+        too_much = f"100 * lost > {self.max_removed_percent} * n_words"
+        return f"(lost > 0 AND ({too_much} OR n_words - lost < {self.min_words_left}))"
 
 
 def apply_quality_rules(
@@ -92,7 +114,8 @@ def apply_quality_rules(
 
     A null text has no words and stays null. Rows without a host form one host. Equal texts count
     as one document, whatever their ids: a much copied article is left to deduplication, not taken
-    for boilerplate. Lines without a word always stay.
+    for boilerplate. Lines without a word always stay. A text of any length is read whole, and an
+    empty table gives an empty one.
     """
     rows = nest(
         documents,
@@ -103,76 +126,73 @@ def apply_quality_rules(
     )
     # The text travels beside the row, where Spark can drop it as soon as nothing needs it.
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    judged = _with_counts(rows).join(_boilerplate(rows, rules), _ROW_KEY, "left")
-    judged = judged.withColumns(
-        derived(
-            base_failed=f"n_words < {rules.min_words}"
-            f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
-            lost="coalesce(aggregate(removed.n_words, 0L, (a, b) -> a + b), 0)",
-        )
-    )
-    depleted = (
-        f"lost > 0 AND (100 * lost > {rules.max_removed_percent} * n_words"
-        f" OR n_words - lost < {rules.min_words_left})"
-    )
+    profiles = stash(_profiles(rows).withColumns(derived(base_failed=rules.failed)), "profiles")
+    verdicts = profiles.drop("lines").distinct().join(_removals(profiles, rules), _ROW_KEY, "left")
     return unnest(
-        judged,
+        rows.join(verdicts, _ROW_KEY).withColumns(derived(lost=_LOST_WORDS)),
         text=_CLEAN_TEXT,
         **{name: name for name in (*_COUNTS, "base_failed")},
         n_removed_lines="bigint(coalesce(array_size(removed), 0))",
         n_removed_words="lost",
-        depleted=depleted,
-        kept=f"NOT (base_failed OR {depleted})",
+        depleted=rules.depleted,
+        kept=f"NOT (base_failed OR {rules.depleted})",
     )
 
 
-def _with_counts(rows: DataFrame) -> DataFrame:
-    """Add the counts that need only the row's own text, in time n log n for n words."""
+def _profiles(rows: DataFrame) -> DataFrame:
+    """The counts and hashed ``lines`` of each row's own text, in time n log n for n words."""
     text = "coalesce(text, '')"
     steps = {
         "words": rf"regexp_extract_all({text}, r'\S+', 0)",
         "windows": _SORTED_WINDOWS,
         "suspects": _SORTED_SUSPECTS,
         "starts": _REPEAT_STARTS,
-        "lines": rf"filter(split({text}, '\n'), line -> line RLIKE r'\S')",
+        "lines": rf"split({text}, '\n')",
+        "worded": r"filter(lines, line -> line RLIKE r'\S')",
     }
     for name, expression in steps.items():
         rows = rows.selectExpr("*", f"{once(expression)} AS {name}")
-    counts = named(
+    figures = named(
         n_words="bigint(size(words))",
         word_chars="bigint(length(concat_ws('', words)))",
         n_symbols=f"bigint(regexp_count({text}, '[#*$%&|<>]'))",
-        n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
+        n_dup_lines="bigint(size(worded) - size(array_distinct(worded)))",
         n_repeat_words=_REPEAT_WORDS,
+        lines=_HASHED_LINES,
+    )
+    return rows.select(*_ROW_KEY, *figures)
+
+
+def _removals(profiles: DataFrame, rules: LineRules) -> DataFrame:
+    """For each document that has any, the lines to be ``removed``."""
+    document = [*_ROW_KEY, "n_words", "base_failed"]
+    lines = profiles.selectExpr(*document, "inline(lines)")
+    holders = named(documents="count(DISTINCT content)", count="count(1)")
+    frequent = lines.groupBy(*_LINE_KEY).agg(*holders)
+    frequent = stash(frequent.where(f"documents > {rules.max_line_documents}"), "frequent-lines")
+    at_stake = (
+        salted_join(lines, frequent.select(*_LINE_KEY), _LINE_KEY, counts=frequent)
+        .groupBy(*document)
+        .agg(*named(removed="collect_set(struct(line_no, line, size))"))
+        .withColumns(derived(lost=_LOST_WORDS))
+        .withColumns(derived(depleted=rules.depleted))
+    )
+    at_stake = stash(at_stake, "frequent-holdings").selectExpr(
+        *document, "depleted", "inline(removed)"
     )
-    return rows.select("row", "text", *_ROW_KEY, *counts)
-
-
-def _boilerplate(rows: DataFrame, rules: LineRules) -> DataFrame:
-    """For each document that has any, the number and size of the lines to be ``removed``."""
-    lines = (
-        rows.selectExpr(*_ROW_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr(*_ROW_KEY, "line_no", f"{once(_NORMAL_LINE)} AS normal")
-        .where("normal <> ''")
-        .selectExpr(
-            *_ROW_KEY,
-            "line_no",
-            "xxhash64(normal) AS line",
-            "octet_length(normal) - octet_length(replace(normal, ' ')) + 1 AS n_words",
-        )
+    fates = named(
+        victims="count_if(depleted)",
+        survivors="count_if(NOT depleted)",
+        keeper="min(content) FILTER (WHERE depleted)",
     )
-    lines = stash(lines, "lines")
-    hosts = lines.groupBy("host").agg(*named(host_documents="count(DISTINCT content)"))
-    recurring = (
-        lines.groupBy("host", "line")
-        .agg(*named(documents="count(DISTINCT content)", count="count(1)", lowest="min(content)"))
-        .where(f"documents > {rules.max_line_documents}")
+    keepers = (
+        at_stake.where("NOT base_failed")
+        .select(*_LINE_KEY, "content", "depleted")
+        .distinct()
+        .groupBy(*_LINE_KEY)
+        .agg(*fates)
+        .where(f"victims > survivors AND survivors <= {rules.max_line_documents}")
     )
-    frequent = salted_join(stash(recurring, "recurring-lines"), hosts, ["host"])
-    over_share = f"documents > {rules.max_line_share} * host_documents"
-    frequent = frequent.where(f"{over_share} OR documents > {rules.line_ceiling}")
-    frequent = frequent.withColumns(derived(spared=f"IF({over_share}, NULL, lowest)"))
-    frequent = stash(frequent.select("host", "line", "spared", "count"), "frequent-lines")
-    found = salted_join(lines, frequent.drop("count"), ["host", "line"], counts=frequent)
-    found = found.where("content IS DISTINCT FROM spared")
-    return found.groupBy(*_ROW_KEY).agg(*named(removed="collect_set(struct(line_no, n_words))"))
+    judged = salted_join(at_stake, keepers, _LINE_KEY, "left", counts=frequent)
+    doomed = judged.where("content IS DISTINCT FROM keeper")
+    return doomed.groupBy(*_ROW_KEY).agg(*named(removed="collect_set(struct(line_no, size))"))
