@@ -9,7 +9,14 @@ from tests.llm import brute_force
 from tests.llm.support import documents, session_setting, stored_column, with_clashing_columns
 from tests.support import column, plan_of, records, tuples
 from vitalframe.llm import frames, mixing
-from vitalframe.llm.mixing import mix_sources, one_period, select_mixture, tempered_weights
+from vitalframe.llm.mixing import (
+    mix_sources,
+    one_period,
+    ordered_mixture,
+    select_mixture,
+    stated_weights,
+    tempered_weights,
+)
 from vitalframe.llm.queries import source_mixture
 
 
@@ -18,6 +25,17 @@ def sourced(spark, sizes, text="x"):
     return documents(spark, [(n, text, None, source) for n, source in enumerate(sources)])
 
 
+def assert_within_a_block(mixed):
+    """After every selected row, each source has had its share of the characters so far."""
+    weights, served = dict(tuples(mixed, "source", "target_weight")), Counter()
+    rows = tuples(mixed.where("selected"), "slot", "block_offset", "source", "length")
+    for slot, offset, source, length in rows:
+        assert slot * 4096 + offset == served.total()
+        served[source] += length
+        assert all(abs(served[name] - w * served.total()) < 4096 for name, w in weights.items())
+    assert rows
+
+
 @pytest.mark.parametrize("parts", [[1], [0, 3, 2], [90] + [1] * 11, [13, 8, 5, 3, 2, 1, 1]])
 def test_one_period_is_earliest_deadline_first(spark, parts):
     order = column(one_period(spark, parts), "stream", "phase")
@@ -51,27 +69,44 @@ def test_the_query_lays_each_source_end_to_end_under_any_partitioning(spark, sma
     result = source_mixture(spark, small_tables)
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(result))
     sizes = stored_column(small_tables, "documents", "doc_id", "n_chars")
-    ends = Counter()
+    ends, done = Counter(), Counter()
     for row in sorted(records(result), key=lambda row: (row["slot"], row["block_offset"])):
         assert row["block"] * 4096 + row["block_offset"] == ends[row["source"]]
-        ends[row["source"]] += sizes[row["doc_id"]]
-    assert ends.total() == sum(sizes.values())
+        assert row["start"] == done[row["doc_id"]]
+        ends[row["source"]] += row["length"]
+        done[row["doc_id"]] += row["length"]
+    assert done == sizes
+    assert_within_a_block(result)
     with session_setting(spark, "spark.sql.shuffle.partitions", 3):
         again = source_mixture(spark, small_tables)
         assert tuples(again, *again.columns) == tuples(result, *result.columns)
 
 
+def test_the_bound_holds_for_the_rows_of_documents_that_fill_thirty_blocks(spark):
+    sizes = {"books": [123_457] * 9, "web": [1 + n * 7919 % 9000 for n in range(400)]}
+    sizes |= {"code": [30 * 4096, 1, 4095, 4097] * 3, None: [700] * 300}
+    rows = [(size, source) for source, listed in sizes.items() for size in listed]
+    docs = documents(spark, [(n, "x" * size, None, name) for n, (size, name) in enumerate(rows)])
+    assert_within_a_block(mix_sources(docs, {"web": 9, "books": 5, "code": 2, None: 1}))
+
+
+def test_more_text_does_not_lengthen_the_period(spark):
+    sizes = {"huge": 80, "a": 10, "b": 9, "tiny": 1}
+    little, much = (tempered_weights(sourced(spark, sizes, "x" * n)) for n in (1000, 32_000))
+    assert tuples(little, "source", "weight") == tuples(much, "source", "weight")
+
+
 def test_dominant_sources_are_tempered_and_tiny_ones_keep_their_own_weight(spark):
     docs = sourced(spark, {"huge": 800, "a": 100, "b": 98, "tiny": 1, None: 1})
-    for exponent, huge in [(0, 200), (0.5, 400), (1, 800)]:
+    for exponent, huge in [(0, 100), (0.5, 200), (1, 400)]:
         weights = dict(tuples(tempered_weights(docs, exponent), "source", "weight"))
-        assert weights == {"huge": huge, "a": 100, "b": 98, "tiny": 1, None: 1}
+        assert weights == {"huge": huge, "a": 50, "b": 49, "tiny": 1, None: 1}
 
 
 def test_each_of_a_thousand_small_sources_is_scheduled_beside_a_hot_one(spark):
     small = dict.fromkeys([None, "", *(f"site{n:03}" for n in range(998))], 2)
     docs = sourced(spark, {**small, "web": 1000})
-    mixed = mix_sources(docs, tempered_weights(docs), block_size=1).where("selected")
+    mixed = mix_sources(docs, stated_weights(docs, {"web": 55}, 2), block_size=1).where("selected")
     rows = tuples(mixed, "slot", "source", "block", "release", "deadline", "target_weight")
     parts, served = {**small, "web": 55}, Counter()
     assert Counter(row[1] for row in rows) == {**small, "web": 56}
@@ -88,7 +123,7 @@ def test_each_of_a_thousand_small_sources_is_scheduled_beside_a_hot_one(spark):
 def test_sources_smaller_than_a_block_stay_whole_while_the_hot_one_is_held_back(spark):
     small = {f"site{n}": 2 for n in range(1000)}
     docs = sourced(spark, {**small, "web": 1000}, "x" * 512)
-    assert Counter(column(select_mixture(docs), "source")) == {**small, "web": 64}
+    assert Counter(column(select_mixture(docs), "source")) == {**small, "web": 56}
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
@@ -97,11 +132,11 @@ def test_selecting_holds_back_any_number_of_sources(spark, monkeypatch, broadcas
     sizes = {f"site{n}": 1 if n % 3 else 12 for n in range(900)} | {None: 12}
     docs = with_clashing_columns(sourced(spark, sizes))
     kept = select_mixture(docs, block_size=2)
-    mixed = mix_sources(docs, tempered_weights(docs), block_size=2).where("selected")
+    mixed = ordered_mixture(docs, block_size=2)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id") == tuples(mixed, "doc_id")
     counts = Counter(column(kept, "source"))
-    assert all(counts[name] in ((1,) if size == 1 else (8, 10)) for name, size in sizes.items())
+    assert all(counts[name] == (1 if size == 1 else 8) for name, size in sizes.items())
 
 
 def test_odd_rows_unweighted_sources_and_absent_ones(spark):
@@ -119,7 +154,7 @@ def test_a_very_long_document_takes_as_many_slots_as_it_fills(spark):
     docs = sourced(spark, {"long": 2}, "x" * 100_000)
     docs = docs.union(sourced(spark, {"short": 300}, "x" * 1000))
     mixed = mix_sources(docs, {"long": 1, "short": 1}, block_size=1000).where("selected")
-    assert Counter(column(mixed, "source")) == {"long": 2, "short": 200}
+    assert Counter(column(mixed, "source")) == {"long": 200, "short": 200}
 
 
 @pytest.mark.parametrize("weights", [None, {"web": 2, "spam": 0, "gone": 5, None: 1}, {"code": 1}])
@@ -128,11 +163,11 @@ def test_selecting_keeps_the_rows_of_the_mixture_without_moving_them(spark, weig
     rows = [(n, "x" * (n * 37 % 200), None, sources[n % 9]) for n in range(900)]
     docs = with_clashing_columns(documents(spark, [*rows, (None, None, None, "code")]))
     kept = select_mixture(docs, weights, block_size=64, seed=3)
-    mixed = mix_sources(docs, weights or tempered_weights(docs), block_size=64, seed=3)
+    mixed = ordered_mixture(docs, weights, block_size=64, seed=3)
     assert not re.search("Exchange|Python|Pandas|Arrow", plan_of(kept))
     assert kept.columns == docs.columns
     assert 0 < kept.count() < len(rows)
-    assert tuples(kept, "doc_id", "text") == tuples(mixed.where("selected"), "doc_id", "text")
+    assert tuples(kept, "doc_id", "text", "length") == tuples(mixed, "doc_id", "text", "length")
 
 
 def test_repeated_rows_are_selected_together(spark):

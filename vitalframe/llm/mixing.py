@@ -1,13 +1,13 @@
 """Mixing sources to target weights, by a proportionate-fair (Pfair) order of equal blocks.
 
-The documents of a source are shuffled and laid end to end, and each belongs to the block in which
-it starts. Block j of a source with weight w is released at slot floor(j / w) and is due before slot
-ceil((j + 1) / w). Each slot takes the released block with the earliest deadline. After any number t
-of slots, every source has then had w * t blocks to within less than one (Baruah et al., 1996).
-
-Weights are whole numbers, so the order repeats after their sum. One period is worked out, and every
-block finds its slot by arithmetic. The period is a table with a row per slot, so it can hold any
-number of sources. Only Spark's built-in expressions are used.
+The documents of a source are shuffled, laid end to end and cut into blocks. Block j of a source
+with weight w is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slot
+takes the released block with the earliest deadline. After any number t of slots, every source has
+then had w * t blocks to within less than one (Baruah et al., 1996).
+
+Weights are whole numbers, so the order repeats after their sum, however much text there is. One
+period is worked out, and every block finds its slot by arithmetic. The period is a table with a row
+per slot, so it can hold any number of sources. Only Spark's built-in expressions are used.
 """
 
 import math
@@ -22,6 +22,9 @@ from vitalframe.llm.frames import draw, look_up, nest, shuffle_partitions, stash
 # Bounds the period of weights given as a mapping, which is broadcast. A table has no such bound.
 MAX_PERIOD = 20_000
 
+# The parts that ``tempered_weights`` gives to a source of the mean size.
+MEAN_PARTS = 100
+
 Weights = Mapping[str | None, int] | DataFrame
 
 _CHARACTERS = "length(text)"
@@ -38,21 +41,25 @@ def mix_sources(
     block_size: int = 4096,
     size: str = _CHARACTERS,
     seed: int = 0,
+    total: float | None = None,
 ) -> DataFrame:
-    """Every row of ``documents`` with its place in a mixture of the ``source`` values.
+    """One row per row of ``documents`` and block that it reaches, placed in a mixture of sources.
 
     ``weights`` are whole parts, such as ``{"web": 7, "code": 2, None: 1}``, where ``None`` pools
-    all sources that are null or not named. Or they are a table like ``tempered_weights``, with one
-    row per ``source``, whose ``weight`` is a size and is rounded up to whole blocks. ``size`` is an
-    expression for a document's size, in the unit of ``block_size``. A null or empty document has
-    size 1.
+    all sources that are null or not named. Or they are a table like ``stated_weights``, with one
+    row per ``source`` and its ``weight``. ``size`` is an expression for a document's size, in the
+    unit of ``block_size``. A null or empty document has size 1, and a long one has many rows.
 
     The added columns, which replace any of the same name, are ``target_weight``, the source's
-    ``block`` with its ``release``, ``deadline`` and ``slot``, the ``block_offset`` at which the
-    document starts, and ``selected``. The mixture is the selected rows in order of slot and offset:
-    it ends where the first source runs out, so that nothing is repeated. Weights of absent sources
-    go to the others in proportion. Rows of a source without weight have no place and are not
-    selected. Repeated rows are placed one after the other.
+    ``block`` with its ``release``, ``deadline`` and ``slot``, the ``start`` and ``length`` of the
+    document's part that lies there from ``block_offset``, and ``selected``. The mixture is the
+    selected parts in order of slot and offset. It ends where the first source cannot fill a block,
+    so that every prefix keeps the weights and nothing is repeated. With a ``total`` size, each
+    source instead gives its share of that, rounded up to a block, or else all that it has.
+
+    Weights of absent sources go to the others in proportion. A document of a source without weight
+    has one row, no place, and is not selected. Equal deadlines go by the order of the sources,
+    repeated rows are placed one after the other, and an empty table gives an empty one.
     """
     parts = [] if isinstance(weights, DataFrame) else list(weights.values())
     if block_size < 1 or any(not isinstance(part, int) or part < 0 for part in parts):
@@ -67,42 +74,67 @@ def mix_sources(
     ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows)
     rows = rows.withColumns(derived(lots=f"int(lot * {ranges})"))
     totals = stash(rows.groupBy("stream", "lots").agg(*named(total="sum(size)")), "source-sizes")
-    supply = totals.groupBy("stream").agg(*named(blocks=f"(sum(total) - 1) DIV {block_size} + 1"))
+    supply = totals.groupBy("stream").agg(*named(blocks=f"sum(total) DIV {block_size}"))
     if isinstance(weights, DataFrame):
-        quota = named(quota=f"(ceil(weight) - 1) DIV {block_size} + 1")
+        quota = named(quota="bigint(ceil(weight))")
         wanted = weights.where("weight > 0").select(_stream_of(weights).alias("stream"), *quota)
-        period = stash(_earliest_deadline_first(wanted.join(supply, "stream", "semi")), "period")
-        phases = period.select("stream", "turn", "phase")
+        period = _earliest_deadline_first(wanted.join(supply, "stream", "semi"))
     else:
         present = dict(supply.collect())
         parts = [part if stream in present else 0 for stream, part in enumerate(parts)]
-        period = stash(one_period(documents.sparkSession, parts), "period")
-        phases = F.broadcast(period.select("stream", "turn", "phase"))
+        period = one_period(documents.sparkSession, parts)
+    period = stash(period, "period")
 
     before = "sum(total) OVER (PARTITION BY stream ORDER BY lots) - total AS before"
     so_far = "OVER (PARTITION BY stream, lots ORDER BY lot, row.doc_id ROWS UNBOUNDED PRECEDING)"
+    reached = f"sequence(begin DIV {block_size}, (begin + size - 1) DIV {block_size})"
     quotas = period.where("turn = 0").select("stream", "quota", "slots")
     starts = totals.selectExpr("stream", "lots", before).join(quotas, "stream", "left")
-    placed = (
+    pieces = (
         rows.join(starts, ["stream", "lots"])
-        .withColumns(derived(start=f"before + sum(size) {so_far} - size"))
-        .withColumns(derived(block=f"IF(quota > 0, start DIV {block_size}, NULL)"))
+        .withColumns(derived(begin=f"before + sum(size) {so_far} - size"))
+        .withColumns(derived(block=f"explode_outer(IF(quota > 0, {reached}, NULL))"))
+        .withColumns(derived(start=f"greatest(block * {block_size} - begin, 0)"))
         # Unweighted rows get turns that match nothing. Nulls would all meet in one task.
         .withColumns(derived(turn="coalesce(block % quota, -1 - lots)"))
-        .join(phases, ["stream", "turn"], "left")
-        .withColumns(derived(slot="block DIV quota * slots + phase"))
     )
+    phases = period.select("stream", "turn", "phase")
+    placed = look_up(pieces, phases, ["stream", "turn"], "left", at_most=phases.count())
+    if total is None:
+        selected = f"slot < {_first_empty_slot(period, supply)}"
+    else:
+        selected = f"block * {block_size} < round(quota / slots * {total}D)"
     return unnest(
-        placed,
+        placed.withColumns(derived(slot="block DIV quota * slots + phase")),
         target_weight="coalesce(quota / slots, 0D)",
         block="block",
         **_release_and_deadline("block"),
         slot="slot",
-        block_offset=f"start - block * {block_size}",
-        selected=f"coalesce(slot < {_first_empty_slot(period, supply)}, false)",
+        block_offset=f"begin + start - block * {block_size}",
+        start="start",
+        length=f"least((block + 1) * {block_size} - begin, size) - start",
+        selected=f"coalesce({selected}, false)",
     )
 
 
+def ordered_mixture(
+    documents: DataFrame,
+    weights: Weights | None = None,
+    block_size: int = 4096,
+    size: str = _CHARACTERS,
+    seed: int = 0,
+) -> DataFrame:
+    """The whole documents that begin in a selected block of ``mix_sources``, with its ``slot``.
+
+    By default dominant sources are held to their ``tempered_weights``, and all others stay whole.
+    The texts are shuffled once. Odd rows fare as in ``mix_sources``, and other columns are kept.
+    """
+    weights, total = (weights, None) if weights is not None else _tempering(documents, size)
+    rows = nest(documents, doc_id=F.col("doc_id"), source=F.col("source"), size=F.expr(size))
+    mixed = mix_sources(rows, weights, block_size, "size", seed, total)
+    return unnest(mixed.where("selected AND start = 0"), slot="slot")
+
+
 def select_mixture(
     documents: DataFrame,
     weights: Weights | None = None,
@@ -110,7 +142,7 @@ def select_mixture(
     size: str = _CHARACTERS,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that ``mix_sources`` selects, as they came, by default with ``tempered_weights``.
+    """The rows of ``ordered_mixture`` as they came, for a caller who needs no order.
 
     A source gives its documents in the order of their lots. So the mixture is worked out on sizes
     alone, and texts are only filtered by the last lot of each source that is held back. They are
@@ -118,10 +150,11 @@ def select_mixture(
     as in ``mix_sources``. Repeated rows draw the same lot, and all stay if one of them is selected.
     """
     sized = stash(documents.selectExpr("doc_id", "source", f"{size} AS size"), "sizes")
-    weights = tempered_weights(sized, size="size") if weights is None else weights
+    weights, total = (weights, None) if weights is not None else _tempering(sized, "size")
     stream = _stream_of(weights)
     last_lots = (
-        mix_sources(sized, weights, block_size, "size", seed)
+        mix_sources(sized, weights, block_size, "size", seed, total)
+        .where("start = 0")
         .select(stream.alias("stream"), _lot("size", seed).alias("lot"), "selected")
         .groupBy("stream")
         .agg(*named(last_lot="max(IF(selected, lot, -1D))", whole="bool_and(selected)"))
@@ -139,20 +172,35 @@ def select_mixture(
     return unnest(rows.where("lot <= coalesce(last_lot, 1D)"))
 
 
+def stated_weights(documents: DataFrame, parts: Mapping[str, int], default: int = 1) -> DataFrame:
+    """A ``weight`` for every ``source``, null included: its ``parts``, or else the ``default``."""
+    weight = F.lit(default)
+    for source, part in parts.items():
+        weight = F.when(F.col("source") == source, part).otherwise(weight)
+    return documents.select("source").distinct().withColumn("weight", weight)
+
+
 def tempered_weights(
     documents: DataFrame, exponent: float = 0.5, size: str = _CHARACTERS
 ) -> DataFrame:
     """Weights that hold back dominant sources and leave the others their natural proportions.
 
-    Every ``source``, null included, has a row with its ``size`` and its ``weight``, in one unit. A
-    source that is r times the mean size, for r over 1, weighs as if it were r ** ``exponent``
-    times. The others weigh their own size, and a mixture holds them whole.
+    Every ``source``, null included, has a row with its ``size`` and its ``weight``. One that is r
+    times the mean size weighs r times ``MEAN_PARTS``, rounded up, or for r over 1 just
+    r ** ``exponent`` times. So the weights add up to no more for any amount of text.
     """
     sizes = documents.groupBy("source").agg(*named(size=f"sum({_at_least_one(size)})"))
     sizes = stash(sizes, "source-sizes")
-    mean = sizes.selectExpr("try_divide(sum(size), count(1))").first()[0] or 1
-    tempered = f"bigint(round({mean}D * pow(size / {mean}D, {exponent}D)))"
-    return sizes.withColumns(derived(weight=f"least(size, {tempered})"))
+    ratio = f"size / {sizes.selectExpr('try_divide(sum(size), count(1))').first()[0] or 1}D"
+    tempered = f"ceil({MEAN_PARTS} * least({ratio}, pow({ratio}, {exponent}D)))"
+    return sizes.withColumns(derived(weight=tempered))
+
+
+def _tempering(documents: DataFrame, size: str) -> tuple[DataFrame, float]:
+    """``tempered_weights``, and the total at which sources up to the mean size are whole."""
+    weights = tempered_weights(documents, size=size)
+    total = f"sum(weight) / {MEAN_PARTS} * try_divide(sum(size), count(1))"
+    return weights, weights.selectExpr(total).first()[0] or 0
 
 
 def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from vitalframe.llm.languages import fit_language_model, identify_languages
 from vitalframe.llm.line_rules import apply_quality_rules
 from vitalframe.llm.main_text import extract_main_text, fit_block_labeller
 from vitalframe.llm.minhash import MinHash, near_duplicates
-from vitalframe.llm.mixing import mix_sources, tempered_weights
+from vitalframe.llm.mixing import mix_sources, stated_weights
 from vitalframe.llm.packing import pack_pieces
 from vitalframe.llm.quality_model import fit_quality_model, score_quality
 from vitalframe.llm.secrets import (
@@ -31,6 +31,10 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 GOOD_FROM_SCORE = 0.3
 
+# The target mixture in parts of the characters: some sources by name, and then every other one.
+SOURCE_PARTS = {"src0": 4, "src1": 3, "src2": 3, "src3": 1, "src4": 1}
+OTHER_SOURCE_PARTS = 2
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
@@ -92,10 +96,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its block and slot in a mixture that holds back the dominant sources."""
+    """Per document and block: its characters and their slot in the mixture of SOURCE_PARTS."""
     documents = read_corpus_table(spark, data_dir)
     sized = stash(documents.selectExpr("doc_id", "source", "length(text) AS n_chars"), "sizes")
-    return mix_sources(sized, tempered_weights(sized, size="n_chars"), size="n_chars")
+    weights = stated_weights(sized, SOURCE_PARTS, OTHER_SOURCE_PARTS)
+    return mix_sources(sized, weights, size="n_chars")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
