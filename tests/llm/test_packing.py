@@ -133,3 +133,17 @@ def test_special_strings_long_runs_and_other_kinds_of_vocabulary(name):
     found = TokenEncoder(definition).encode(pa.array(texts))
     tokenizer = Tokenizer.from_str(definition)
     assert [each.tolist() for each in found] == [ids_of(tokenizer, text) for text in texts]
+
+
+def test_sequences_follow_an_order_to_within_a_shard(spark):
+    pieces = spark.range(600).selectExpr(
+        "hash(id) AS doc_id", "0 AS piece", "pmod(hash(id, 1), 100) + 1 AS length", "id AS slot"
+    )
+    packed = pack_pieces(pieces, 100, Evolution(shard_pieces=50), order="slot")
+    rows, filled = tuples(packed, "sequence_id", "offset", "length", "slot"), {}
+    assert [slot // 50 for *_, slot in rows] == [number // 50 for number in range(600)]
+    for sequence, offset, length, _ in rows:
+        assert offset == filled.get(sequence, 0)
+        filled[sequence] = offset + length
+    assert max(filled.values()) == 100
+    assert sum(filled.values()) > 88 * len(filled)

@@ -19,13 +19,14 @@ def stash(rows: DataFrame, name: str) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, name))
 
 
-def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id``, as a 64-bit number, and ``text``.
+def ids_and_texts(documents: DataFrame, *others: str) -> DataFrame:
+    """Just ``doc_id``, as a 64-bit number, ``text`` and any ``others``.
 
     A needless cast would linger in the plan and keep Spark from reusing a shuffle of the texts.
     """
     is_long = dict(documents.dtypes).get("doc_id") == "bigint"
-    return documents.selectExpr("doc_id" if is_long else "bigint(doc_id) AS doc_id", "text")
+    doc_id = "doc_id" if is_long else "bigint(doc_id) AS doc_id"
+    return documents.selectExpr(doc_id, "text", *others)
 
 
 def nest(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -35,13 +35,18 @@ class Evolution:
     seed: int = 0
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, evolution: Evolution = Evolution(), order: str | None = None
+) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its ``offset`` in that sequence.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     is an error. Every row is packed, repeated or not, and keeps its other columns. A sequence is
     filled without gaps from offset 0. No shard takes more sequences than best-fit decreasing would,
-    and the same pieces give the same packing however they are partitioned.
+    and the same pieces give the same packing however they are partitioned. No pieces give no rows.
+
+    If a column gives an ``order``, such as a mixture's, a shard is a stretch of that order and
+    sequences are numbered along it. No piece then moves by more than the length of a shard.
     """
     keyed = nest(pieces, key=F.monotonically_increasing_id(), length=F.col("length").cast("long"))
     rows = stash(keyed, "pieces")
@@ -50,10 +55,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     ).first()
     if n_unfit:
         raise ValueError(f"{n_unfit} pieces have no length from 1 to {capacity}")
-    shards = max(-(-n_short // evolution.shard_pieces), 1)
-    sizes = rows.select("key", "length", "row.doc_id", "row.piece")
-    ranked = with_position(sizes, ["length", "doc_id", "piece", "key"])
-    short = ranked.where(f"length < {capacity}")
+    sizes = ["key", "length", "row.doc_id", "row.piece"]
+    if order:
+        placed = rows.select(*sizes, F.col("row")[order].alias("place"))
+        ranked = with_position(placed, ["place", "doc_id", "piece", "key"])
+        shards, label = max(-(-ranked.count() // evolution.shard_pieces), 1), "turn"
+        short = _in_stretches(ranked.where(f"length < {capacity}"), shards, evolution)
+    else:
+        ranked = with_position(rows.select(*sizes), ["length", "doc_id", "piece", "key"])
+        shards, label = max(-(-n_short // evolution.shard_pieces), 1), "position"
+        short = ranked.where(f"length < {capacity}")
 
     packings = (
         short.groupBy(*named(shard=f"(position - 1) % {shards}"))
@@ -66,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     mates = "OVER (PARTITION BY shard, bin ORDER BY position DESC ROWS UNBOUNDED PRECEDING)"
     packed = short.join(_fittest_bins(packings, shards), "position").selectExpr(
-        "key", f"first(position) {mates} AS sequence_id", f"sum(length) {mates} - length AS offset"
+        "key", f"first({label}) {mates} AS sequence_id", f"sum(length) {mates} - length AS offset"
     )
     alone = ranked.where(f"length = {capacity}").selectExpr("key", "position", "0L")
     return unnest(rows.join(packed.union(alone), "key"), sequence_id="sequence_id", offset="offset")
@@ -88,6 +99,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _in_stretches(short: DataFrame, shards: int, evolution: Evolution) -> DataFrame:
+    """Keep each position as ``turn``, and renumber so that dealing gives a shard one stretch."""
+    stretch = f"(turn - 1) DIV {evolution.shard_pieces}"
+    rank = f"row_number() OVER (PARTITION BY {stretch} ORDER BY length, turn)"
+    dealt = derived(position=f"({rank} - 1L) * {shards} + {stretch} + 1")
+    return short.withColumnRenamed("position", "turn").withColumns(dealt)
+
+
 def _evolve(packings: DataFrame, capacity: int, evolution: Evolution, epoch: int) -> DataFrame:
     """One epoch on every island. Chance is seeded by the place, so a retry breeds the same."""
 

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from vitalframe.llm.frames import ids_and_texts
 from vitalframe.llm.words import offsets_of, ragged_range, text_slices
+from vitalframe.schemas import struct
 
 # How a byte-level pre-tokenizer splits text, but for its rule that the last of several blanks is
 # parted from the others. That needs a slow look-ahead, so a mark is put at such places beforehand.
@@ -81,15 +83,16 @@ def entry_bytes(entry: str) -> bytes:
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
+    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Tokenise each whole ``text``, add ``end_id``, and cut what is longer than ``capacity``.
 
     A row is a ``piece`` of a ``doc_id``, numbered from 0, with the document's ids before it as
     ``start``, its ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers. Only a
     first piece may be shorter than ``capacity``. A null text is empty and so gives just ``end_id``.
-    Every row is cut on its own, whether its id is repeated or null, and other columns are ignored.
-    The file is read here and sent to the executors.
+    Every row is cut on its own, whether its id is repeated or null, and an empty table gives no
+    pieces. Of the other columns, only those named in ``keep`` go along. The file is read here and
+    sent to the executors.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
@@ -112,9 +115,11 @@ def cut_into_pieces(
                     "length": lengths,
                     "ids": _as_binary(np.concatenate(runs, dtype="<u4"), lengths),
                 }
-                yield pa.record_batch(columns)
+                kept = {name: batch[name][part].take(owners) for name in keep}
+                yield pa.record_batch(columns | kept)
 
-    return ids_and_texts(documents).mapInArrow(cut, _PIECES)
+    schema = struct(StructType.fromDDL(_PIECES), (documents.schema[name] for name in keep))
+    return ids_and_texts(documents, *keep).mapInArrow(cut, schema)
 
 
 def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
