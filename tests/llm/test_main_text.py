@@ -40,6 +40,22 @@ LAYOUTS = {
         <article><h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p></article>""",
     "bare": f"<h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p>",
 }
+for opening in (
+    '<article class="post category-social">',
+    '<article class="post tag-cookies">',
+    '<main class="with-sidebar"><article>',
+    '<main class="sidebar-right"><article class="comments-open">',
+):
+    LAYOUTS[opening] = f"<nav>{LINKS}</nav><div>{opening}{LAYOUTS['bare']}</div><footer>{CHAT}"
+for insert in (
+    '<ins class="ad">%s</ins>',
+    '<span class="advert">%s</span>',
+    "<span hidden>%s</span>",
+    '<cookie-banner class="cookie-notice">%s</cookie-banner>',
+    "<cookie-banner><p>%s</p></cookie-banner>",
+    '<b>Ad</b> <ins class="ad"><i>%s</i></ins>',
+):
+    LAYOUTS[insert] = f"<article><h1>{TITLE}</h1><p>{ONE}</p>{insert % CHAT}<p>{TWO}</p></article>"
 
 
 def pages(spark, rows):
@@ -98,9 +114,11 @@ def test_odd_rows_a_very_long_page_and_an_empty_table(spark, labeller):
         ("1 < 2</div></p>three<hr>four<style>unclosed", ["1 < 2", "three", "four"]),
         ("<svg/>a<svg><text>b</text></svg>c<div class=", ["ac"]),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["�A"]),
+        ('<p><b class="ad">a</b> b<x-y id=z><i>c</x-y></i> d</p>', ["a bc d"]),
+        ("<b id=x>" * 50_000 + "deep" + "</i><hr>" * 50_000, ["deep"]),
         ("<div>" * 50_000 + "deep" + "<a b='" * 50_000, ["deep"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_blocks_of_faulty_markup(source, blocks):
     assert texts_of(source) == blocks

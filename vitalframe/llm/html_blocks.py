@@ -1,6 +1,7 @@
 """A forgiving, linear-time reading of HTML as a sequence of text blocks with their tag paths."""
 
 import html
+import math
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -12,6 +13,12 @@ BLOCK_TAGS = frozenset(
     nav ol p pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
 
+# The elements that never have an end tag.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+# Words with which a class says what an element has or is about, not what it is.
+QUALIFIERS = ("category", "has", "no", "tag", "topic", "with")
+
 # For an element, the open ones that it closes although they have no end tag.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -34,11 +41,15 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_QUALIFIED_NAME = re.compile(rf"(?<![A-Za-z])(?:{'|'.join(QUALIFIERS)})[-_][\w-]*+")
 _HUGE_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+")
 
 
 class Element(NamedTuple):
-    """A block element. Its ``cues`` are its tag and, after a dot, the words that name it."""
+    """A block element. Its ``cues`` are its tag and, after a dot, the words that name it.
+
+    Inline elements that wrap a whole block count as one more, a ``span`` under the block's ``tag``.
+    """
 
     tag: str
     cues: tuple[str, ...]
@@ -62,9 +73,10 @@ class Page(NamedTuple):
     elements: list[Element]
 
     def frames(self) -> set[int]:
-        """The plain containers that hold most of the text, and a headline or the ``main`` element.
+        """The elements around the page's content, which are no aside whatever they are named.
 
-        They lay the page out, so they are no aside even as a ``form`` or named ``has-sidebar``.
+        Plain containers must hold both most of the text and a headline or the ``main`` element. For
+        an ``article``, and for ``main`` itself, either is enough.
         """
         chars = [0] * len(self.elements)
         headed = [element.tag in ("h1", "main") for element in self.elements]
@@ -74,10 +86,11 @@ class Page(NamedTuple):
             parent = self.elements[at].parent
             chars[parent] += chars[at]
             headed[parent] |= headed[at]
+        signs_needed = {("div",): 2, ("form",): 2, ("section",): 2, ("article",): 1, ("main",): 1}
         return {
             at
             for at, element in enumerate(self.elements)
-            if headed[at] and 2 * chars[at] > chars[0] and element.tag in ("div", "form", "section")
+            if headed[at] + (2 * chars[at] > chars[0]) >= signs_needed.get(element.cues[:1], 3)
         }
 
 
@@ -99,11 +112,21 @@ def read_page(source: str | None) -> Page:
     return Page(reader.blocks, reader.elements)
 
 
+class _Inline(NamedTuple):
+    """An open inline element, inside the ``outer`` one."""
+
+    tag: str
+    attributes: str
+    outer: "_Inline | None"
+
+
 class _Reader:
     def __init__(self) -> None:
         self.blocks, self.elements = [], [Element("", (), 0, 0)]
         self._path, self._open = [0], Counter()
         self._pieces, self._link_chars, self._in_link, self._fork = [], 0, False, 0
+        self._inline, self._open_inline = None, {}
+        self._wrapper, self._wrapped_chars = None, 0
 
     def add_text(self, text: str) -> None:
         if "&#" in text:
@@ -111,36 +134,56 @@ class _Reader:
         text = html.unescape(text)
         self._pieces.append(text)
         self._link_chars += self._in_link * len(text)
+        # A block goes by what wraps its longest piece, and by nothing if any piece is bare.
+        chars = len(text) if self._inline else math.inf
+        if chars > self._wrapped_chars and text.strip():
+            self._wrapper, self._wrapped_chars = self._inline, chars
 
     def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
-        if tag in BLOCK_TAGS:
+        if tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+        if tag == "br":
+            self._pieces.append(" ")
+        elif closing and self._open_inline.get(tag):
+            while self._leave_inline() != tag:
+                pass
+        elif tag in BLOCK_TAGS or tag == "hr" or closing and self._open[tag]:
             self.end_block()
-            if not closing:
-                self._start(tag, attributes)
-            elif self._open[tag]:
+            if closing and self._open[tag]:
                 while self._leave() != tag:
                     pass
                 self._in_link = False
-        elif tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
-        elif tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
-            self.end_block()
+            elif not closing and tag != "hr":
+                self._start(tag, attributes)
+            self._inline, self._open_inline = None, {}
+        elif not (closing or tag in VOID_TAGS or attributes.endswith("/")):
+            self._inline = _Inline(tag, attributes, self._inline)
+            self._open_inline[tag] = self._open_inline.get(tag, 0) + 1
 
     def end_block(self) -> None:
-        raw = "".join(self._pieces)
+        raw, element = "".join(self._pieces), self._path[-1]
         if text := " ".join(raw.split()):
-            self.blocks.append(Block(text, self._path[-1], self._link_chars / len(raw), self._fork))
+            if names := [name for _, own in _named_wrappers(self._wrapper) for name in own]:
+                wrapper = self.elements[element]._replace(cues=("span", *names), parent=element)
+                element = len(self.elements)
+                self.elements.append(wrapper)
+            self.blocks.append(Block(text, element, self._link_chars / len(raw), self._fork))
             self._fork = len(self._path) - 1
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._wrapper, self._wrapped_chars = [], 0, None, 0
 
     def _start(self, tag: str, attributes: str) -> None:
         while self.elements[self._path[-1]].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
             self._leave()
+            self._inline = None
+        # A named inline element that holds blocks is a container like any other.
+        for wrapper, names in _named_wrappers(self._inline):
+            self._enter(wrapper, ("div", *names))
         # What the page as a whole is called says nothing about its parts.
         names = _names(attributes) if attributes and tag not in ("html", "body") else ()
-        self.elements.append(Element(tag, (tag, *names), self._path[-1], len(self._path)))
+        self._enter(tag, (tag, *names))
+
+    def _enter(self, tag: str, cues: tuple[str, ...]) -> None:
+        self.elements.append(Element(tag, cues, self._path[-1], len(self._path)))
         self._path.append(len(self.elements) - 1)
         self._open[tag] += 1
 
@@ -150,13 +193,28 @@ class _Reader:
         self._fork = min(self._fork, len(self._path) - 1)
         return tag
 
+    def _leave_inline(self) -> str:
+        tag, _, self._inline = self._inline
+        self._open_inline[tag] -= 1
+        return tag
+
+
+def _named_wrappers(inline: _Inline | None) -> list[tuple[str, list[str]]]:
+    """The tag and names of each that has any, outermost first. A custom tag is a name itself."""
+    wrappers = []
+    while inline:
+        tag, attributes, inline = inline
+        if names := _names(attributes) + [f".{word}" for word in tag.split("-") if "-" in tag]:
+            wrappers.append((tag, names))
+    return wrappers[::-1]
+
 
 def _names(attributes: str) -> list[str]:
     words = []
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words += _NAME_WORD.findall(value)
+            words += _NAME_WORD.findall(_QUALIFIED_NAME.sub("", value))
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             words.append("hidden")
     return [f".{word.lower()}" for word in words]

@@ -87,10 +87,10 @@ class _Composer:
         middle = self._some(0.2, self._sidebar, self._menu, self._advert) + self._article()
         middle += self._some(0.45, self._comments, self._sidebar, self._form, self._advert)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice, self._advert)
-        middle = f"<main>{middle}</main>" if self._by(self._semantic / 3) else self._wrapped(middle)
+        in_main = self._by(self._semantic / 3)
+        middle = self._misnamed("main", middle, 0.4) if in_main else self._wrapped(middle)
         if "<h1>" in middle and len(middle) > 2 * len(top + bottom) and self._by(0.25):
-            name = self._dice.choice(self._dice.choice(_ASIDE_NAMES).split())
-            middle = f'<div class="has-{name}">{middle}</div>'
+            middle = self._misnamed("div", middle, 1)
         page = self._wrapped(top + middle + bottom)
         if "<h1>" in middle and self._by(0.05):
             page = f"<form>{page}</form>"
@@ -105,7 +105,9 @@ class _Composer:
         if self._by(self._semantic / 4):
             return f"<article><header>{title}</header>{body}</article>"
         if self._by(self._semantic / 5):
-            return f"<main>{title}{body}</main>"
+            return self._misnamed("main", title + body, 0.4)
+        if "<h1>" in title and self._by(self._semantic / 4):
+            return self._misnamed("article", title + body, 1)
         return title + body if self._by(0.08) else self._region("article", title + body)
 
     def _paragraph(self) -> str:
@@ -174,9 +176,17 @@ class _Composer:
         if not (marked and not named or self._by(self._semantic) and self._by(0.7)):
             tag = self._dice.choice(("div", "div", "div", "section", "td"))
         attribute = f' class="{self._dice.choice(names.split())}"' if named else ""
+        if named and region in ("advert", "notice") and self._by(0.3):
+            return f"<span{attribute}>{inner}</span><hr>"
         element = f"<{tag}{attribute}>{self._wrapped(inner)}</{tag}>"
         return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
+    def _misnamed(self, tag: str, content: str, chance: float) -> str:
+        """A frame that may be named after one of the asides that go with its content."""
+        name = self._dice.choice(self._dice.choice(_ASIDE_NAMES).split())
+        attribute = f' class="{name}-enabled"' if self._by(chance) else ""
+        return f"<{tag}{attribute}>{content}</{tag}>"
+
     def _wrapped(self, inner: str) -> str:
         while self._by(0.25):
             name = f' class="{self._dice.choice(NEUTRAL_NAMES)}"' if self._by(self._named) else ""
@@ -198,6 +208,8 @@ class _Composer:
         cut = round(linked * count)
         link, rest = (html.escape(" ".join(part)) for part in (words[:cut], words[cut:]))
         text = f'{lead} <a href="/">{link}</a> {rest}'.strip()
+        if self._by(0.05):
+            text = f'<span class="{self._dice.choice(NEUTRAL_NAMES)}">{text}</span>'
         self.labels.append(label)
         return f"<{tag}>{text}</{tag}>" if tag else text
 

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +30,10 @@ from vitalframe.llm.html_examples import (
 from vitalframe.llm.lstm import Weights, embed, initial_weights, logits, train
 from vitalframe.llm.words import offsets_of, ragged_range, split_words, text_slices
 
-MAX_CUES = 256
 WORD_BUCKETS = 32
 
 _EMBEDDED, _HIDDEN = 32, 16
-_BATCH_PAGES, _TRAINING_BLOCKS, _CHUNK_BLOCKS = 32, 128, 8192
+_BATCH_PAGES, _CHUNK_BLOCKS = 32, 2048
 
 
 class _Vectors(NamedTuple):
@@ -70,29 +70,27 @@ def fit_block_labeller(
     pages: DataFrame,
     gold_text: str | None = None,
     max_pages: int = 300,
-    max_page_bytes: int = 200_000,
     composed_pages: int = 3_000,
     epochs: int = 6,
 ) -> BlockLabeller:
-    """Train on up to ``max_pages`` of the ``html`` values that are no longer than the given size.
+    """Train on up to ``max_pages`` of the ``html`` values, each whole and with all its cues.
 
     Where the column ``gold_text`` holds a page's known main text, that labels it; otherwise its own
     markup does, as far as it is explicit. ``composed_pages`` in random layouts are added, so that
     training works on any table, an empty one included. The same pages give the same network.
     """
     gold = F.col(gold_text) if gold_text else F.lit(None).cast("string")
-    usable = pages.select("html", gold.alias("gold"))
-    usable = usable.where(F.octet_length("html") <= max_page_bytes)
+    usable = pages.select("html", gold.alias("gold")).where("html IS NOT NULL")
     real = []
     for source, text in bounded_sample(usable, max_pages, "html").collect():
         page = read_page(source)
         real.append(labelled_by_markup(page) if text is None else labelled_by_text(page, text))
-    prose = " ".join(block.text for each in real for block in each.page.blocks[:_TRAINING_BLOCKS])
-    words, dice = prose[:2_000_000].split() or NEUTRAL_NAMES, random.Random(0)
+    prose = " ".join(block.text for each in real for block in each.page.blocks)
+    words, dice = prose.split() or NEUTRAL_NAMES, random.Random(0)
     composed = [composed_example(dice, words) for _ in range(composed_pages)]
 
     examples = composed + real
-    known = list(dict.fromkeys([*_common_cues(composed), *_common_cues(real)]))[:MAX_CUES]
+    known = dict.fromkeys([*_common_cues(composed), *_common_cues(real)])
     cues = {cue: 1 << bit for bit, cue in enumerate(known)}
     vectors = _vectors([each.page for each in examples], cues)
     labels = np.concatenate([each.labels for each in examples])
@@ -125,7 +123,7 @@ def _element_cues(page: Page) -> list[tuple[str, ...]]:
     """The cues of each element. Those of a frame mean something else, and so are marked."""
     cues = [element.cues for element in page.elements]
     for at in page.frames():
-        cues[at] = tuple(f"^{cue}" for cue in cues[at])
+        cues[at] = tuple(cue if cue in ("article", "main") else f"^{cue}" for cue in cues[at])
     return cues
 
 
@@ -170,16 +168,10 @@ def _vectors(pages: list[Page], cues: dict[str, int]) -> _Vectors:
 
 
 def _batches(lengths: list[int], epochs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows and lengths of shuffled batches of pages. Long pages are learnt in stretches."""
-    bounds = offsets_of(lengths)
-    stretches = [
-        np.arange(at, min(at + _TRAINING_BLOCKS, end))
-        for start, end in zip(bounds[:-1], bounds[1:], strict=True)
-        for at in range(start, end, _TRAINING_BLOCKS)
-    ]
+    """The rows and lengths of shuffled batches of whole pages."""
+    pages = [np.arange(start, end) for start, end in pairwise(offsets_of(lengths)) if start < end]
     dice = random.Random(0)
     for _ in range(epochs):
-        dice.shuffle(stretches)
-        for at in range(0, len(stretches), _BATCH_PAGES):
-            batch = stretches[at : at + _BATCH_PAGES]
+        dice.shuffle(pages)
+        for batch in batched(pages, _BATCH_PAGES):
             yield np.concatenate(batch), np.array([len(each) for each in batch])
