@@ -1,5 +1,6 @@
 """Language identification, by held-out accuracy and on made-up mixed texts."""
 
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, sentence, stored_column, with_clashing_columns
-from tests.support import column, tuples
+from tests.support import assert_same_rows, column, tuples
 from vitalframe.llm.languages import fit_language_model, identify_languages, viterbi
 from vitalframe.llm.queries import document_languages
 
@@ -79,3 +80,44 @@ def test_lanes_find_the_best_path_of_every_text(penalty):
         path, own = labels[start:end], scores[:, start:end]
         value = own[path, np.arange(len(path))].sum() - penalty * np.count_nonzero(np.diff(path))
         assert value == brute_force.best_path_value(own, penalty)
+
+
+def test_held_out_languages_change_no_prediction(spark, small_tables, folder):
+    rows = spark.read.parquet(f"{small_tables}/documents.parquet")
+    relabelled = "IF(crc32(binary(string(doc_id))) % 4 = 2, 'xx', lang) AS lang"
+    rows.selectExpr("doc_id", "text", relabelled).write.parquet(f"{folder}/documents.parquet")
+    assert_same_rows(document_languages(spark, folder), document_languages(spark, small_tables))
+
+
+def test_spans_equal_those_of_plain_loops_over_letters_and_words(model):
+    def scores_of(word):
+        codes, totals = [0, 0, *map(ord, word.lower()), 0], np.zeros(len(model.languages))
+        for at in range(2, len(codes) - 1):
+            hashed = 1
+            for code in (codes[at], codes[at - 1], codes[at + 1], codes[at - 2]):
+                hashed = (hashed + code + 1) * 0x9E3779B1 % 2**32
+                totals += model.log_probabilities[:, hashed >> 16] / 4
+        totals[[(lang == "cc") != (word >= "Ѐ") for lang in model.languages]] = -np.inf
+        return np.where(np.isinf(totals), totals, (totals - totals.max()).clip(-model.word_limit))
+
+    dice = random.Random(1)
+    for seed in range(20):
+        parts = (written(dice.choice([*SPELLINGS]), seed + n, dice.randint(1, 9)) for n in range(5))
+        words = " ".join(parts).split()
+        ((_, _, spans),) = model.identify([text := ", ".join(words)])
+        path = [model.languages.index(lang) for lang, a, b in spans for _ in text[a:b].split()]
+        scores = np.array([*map(scores_of, words)]).T
+        value = scores[path, range(len(words))].sum() - model.switch_penalty * (len(spans) - 1)
+        assert value == pytest.approx(brute_force.best_path_value(scores, model.switch_penalty))
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    def text(number, seed):
+        letters = [chr(0x4E00 + 8 * number + n) for n in range(8)]
+        return "".join(random.Random(seed).choices([" ", *letters], k=200))
+
+    rows = documents(spark, [(n, text(n, 1), f"l{n}") for n in range(300)])
+    verdicts = fit_language_model(rows).identify([text(n, 2) for n in range(0, 300, 7)])
+    assert [lang for lang, *_ in verdicts] == [f"l{n}" for n in range(0, 300, 7)]
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(rows, max_languages=299)

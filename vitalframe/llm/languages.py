@@ -20,7 +20,6 @@ from vitalframe.llm.frames import draw, nest, unnest
 from vitalframe.llm.words import offsets_of, ragged_range, run_starts, text_slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 # The main Unicode blocks of each script. Letters outside them all count as one further script.
 SCRIPTS = {
@@ -131,16 +130,20 @@ class LanguageModel:
         return np.where(barred, -np.inf, np.maximum(scores - scores.max(axis=0), -self.word_limit))
 
 
-def fit_language_model(documents: DataFrame, per_language: int = 5_000) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, per_language: int = 5_000, max_languages: int = 2_000
+) -> LanguageModel:
     """Count the n-grams of ``text`` by ``lang``, in about ``per_language`` documents of each.
 
-    Rows with a null in either column are skipped. The counting runs on the executors, and only the
-    fixed-size tables of at most ``MAX_LANGUAGES`` languages are collected.
+    Rows with a null in either column are skipped. The counting runs on the executors, and only a
+    table of fixed size is collected per language. It takes 256 KiB in every Python worker, and a
+    few times that on the driver. ``max_languages`` guards that memory against a column that does
+    not hold languages at all: beyond it, ``ValueError`` is raised.
     """
     known = documents.select("doc_id", "lang", "text").where("lang IS NOT NULL")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages")
     languages = tuple(lang for lang, _ in sizes)
     counts = np.zeros((len(languages), _CELLS), np.float32)
     if languages:
