@@ -77,7 +77,8 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
     Only ``doc_id`` and ``text`` are read. A-Z count as lower case. A text shorter than a shingle is
     one shingle; a null or wordless text has none and is linked with nothing. ``component_id`` is
     the smallest id reachable by links, and that document is the one ``kept``. Rows that share an
-    id are one document with the links of all of them. A row without id is unlinked and kept.
+    id are one document with the links of all of them. A row without id is unlinked and kept. A
+    text of any length is read whole, and an empty table gives an empty one.
     """
     texts = ids_and_texts(documents)
     sketches = _sketch(texts, settings)
@@ -269,8 +270,9 @@ def _unsettled(
 ) -> DataFrame:
     """Of stars that lie in several components, the members that might be linked to another one.
 
-    Such a member has enough shingles that also occur in other components. This exact test sheds the
-    many documents that met in a bucket only through a common passage.
+    Such a member has enough shingles that also occur in other components, even against a union that
+    holds the private shingles of its likeliest partner. This exact test sheds the many documents
+    that met in a bucket only through a common passage or a template.
     """
     members = with_components(members, "doc_id", components)
     spread = named(count="count(1)", mixed="min(component_id) < max(component_id)")
@@ -286,9 +288,15 @@ def _unsettled(
     common = stash(shingles.groupBy("hash").agg(*spread).where("mixed"), "common-shingles")
     found = look_up(shingles, common, ["hash"], at_most=common.count())
     numerator, denominator = settings.ratio
-    enough = f"{denominator} * count >= {numerator}L * size"
-    hopeful = found.groupBy("doc_id", "size").count().where(enough)
-    return stash(look_up(members, hopeful, ["doc_id"], "semi", at_most=n_members), "unsettled")
+    # The most private shingles that a partner may bring, and the fewest that this member brings.
+    room = f"{denominator} * count DIV {numerator} - size"
+    margins = named(room=f"max({room})", own="min(size - count)")
+    hopeful = found.groupBy("doc_id", "size").count().groupBy("doc_id").agg(*margins)
+    members = look_up(members, hopeful.where("room >= 0"), ["doc_id"], at_most=n_members)
+    members = stash(members, "hopeful")
+    leanest = members.groupBy("hub").agg(*named(count="count(1)", fewest="min(own)"))
+    members = look_up(members, leanest, ["hub"], at_most=n_members).where("room >= fewest")
+    return stash(members.drop("room", "own", "count", "fewest"), "unsettled")
 
 
 def _tiles_across_parts(members: DataFrame, n_members: int, settings: MinHash) -> DataFrame:
