@@ -1,16 +1,26 @@
 """The additive quality classifier, by held-out accuracy."""
 
+import math
 import zlib
+from bisect import bisect_left
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from tests.llm import brute_force
 from tests.llm.support import by_id, documents, sentence, stored_column, with_clashing_columns
 from tests.support import column, frame, tuples
-from vitalframe.llm.additive_model import fit_additive_model
-from vitalframe.llm.quality_model import fit_quality_model, score_quality
-from vitalframe.llm.queries import quality_scores
+from vitalframe.llm.additive_model import BINS, fit_additive_model
+from vitalframe.llm.quality_model import (
+    CHARACTER_CLASSES,
+    fit_quality_model,
+    score_quality,
+    text_features,
+)
+from vitalframe.llm.queries import quality_scores, read_corpus_table
 from vitalframe.schemas import INT, LONG, struct
 
 
@@ -68,3 +78,37 @@ def test_nothing_to_learn_from_or_only_one_class(spark):
     assert score_quality(nothing, blank).count() == 0
     hopeful = fit_quality_model(docs, labels(spark, [(1, 1)]))
     assert column(score_quality(docs, hopeful), "score")[0] > 0.5
+
+
+def plain_features(text):
+    data, words = text.encode(), [word.encode() for word in brute_force.words_of(text)]
+    lines = [line.strip() for line in data.split(b"\n") if line.strip()]
+    phrases, count = brute_force.windows_of(words, 3), len(words)
+    return [
+        *(np.mean([chr(byte) in each for byte in data]) for each in CHARACTER_CLASSES.values()),
+        -sum(n / len(data) * math.log2(n / len(data)) for n in Counter(data).values()),
+        count,
+        sum(map(len, words)) / count,
+        sum(len(word) <= 3 for word in words) / count,
+        sum(len(word) >= 12 for word in words) / count,
+        len(set(words)) / count,
+        max(Counter(words).values()) / count,
+        sum(a == b for a, b in zip(words, words[1:])) / count,
+        (len(phrases) - len(set(phrases))) / count,
+        count / len(lines),
+        1 - len(set(lines)) / len(lines),
+        sum(line[-1] in b'.?"' for line in lines) / len(lines),
+    ]
+
+
+def test_scores_equal_plain_loops_over_features_and_tables(spark, small_tables):
+    docs = read_corpus_table(spark, small_tables)
+    model = fit_quality_model(docs, read_corpus_table(spark, small_tables, "labels"))
+    assert any(len(term.features) == 2 for term in model.terms)
+    for text, score in tuples(score_quality(docs, model), "text", "score"):
+        (features,), log_odds = text_features(pa.array([text])), model.intercept
+        assert features == pytest.approx(plain_features(text))
+        bins = [bisect_left(edges, value) for edges, value in zip(model.edges, features)]
+        for chosen, table in model.terms:
+            log_odds += table[tuple(bins[each] * len(table) // BINS for each in chosen)]
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))

@@ -71,7 +71,8 @@ def near_duplicate_vectors(
     or whose vector is null, empty, zero or holds a null or non-finite value, is linked with
     nothing. Repeated rows link with each other; rows that share an id share its component.
 
-    A task holds two blocks, each of at most about ``block_bytes`` in quantised form.
+    An empty table gives an empty one. A task holds two blocks, each of at most about
+    ``block_bytes`` in quantised form.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold lies between -1 and 1, unlike {threshold}")

@@ -73,7 +73,7 @@ def remove_repeated_passages(
     its spacing, the input's ``n_words``, ``n_removed``, and the ``removed`` ranges of word numbers,
     ends excluded. Windows are judged on the input, and repeats inside one document stay. A null
     text is empty. Rows that share an id do not cut each other, and a row without id neither cuts
-    nor is cut.
+    nor is cut. A text of any length is read whole, and an empty table gives an empty one.
     """
     if cover.anchor_words(window_words) < 1:
         raise ValueError(f"windows of {window_words} words need a period no longer than that")
