@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, and the mixture its ``slot`` as well. Every stage
+reads texts whole however long they are, ignores other columns whatever their names, and turns an
+empty table into an empty one.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm.frames import stash
 from vitalframe.llm.line_rules import apply_quality_rules
 from vitalframe.llm.minhash import MinHash, drop_near_duplicates
-from vitalframe.llm.mixing import select_mixture
+from vitalframe.llm.mixing import ordered_mixture
 from vitalframe.llm.packing import pack_pieces
 from vitalframe.llm.queries import (
     END_OF_DOCUMENT,
@@ -20,32 +23,55 @@ from vitalframe.llm.queries import (
 )
 from vitalframe.llm.secrets import bootstrap_samples, fit_secret_model, redact_secrets
 from vitalframe.llm.tokens import cut_into_pieces
+from vitalframe.sources.datasets import Dataset
+from vitalframe.sources.folders import Folder, work_folder
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Cut each source's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are too short. Rows without a source form one source. Repeated rows count
+    as one document and fare alike, and of depleted near copies the lowest digest keeps the lines.
+    """
     return _as_documents(apply_quality_rules(docs).where("kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike."""
+    """Keep the first document of each group whose five-word shingles are 80% alike.
+
+    Exactly 80% links two documents. Null and empty texts are like no other, and rows without an id
+    all stay. Of rows that share an id, one stays.
+    """
     return _as_documents(drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5)))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret by a mark, keeping the document around it."""
+    """Replace every secret by a mark, keeping the document around it.
+
+    Every row stays, repeated or not. A null text stays null, and overlapping secrets get one mark.
+    """
     return _as_documents(redact_secrets(docs, fit_secret_model(bootstrap_samples(docs))))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the longest mixture in which dominant sources are held to their target weights."""
-    return _as_documents(select_mixture(docs))
+    """Hold dominant sources to their target weights, and give each document its ``slot``.
+
+    A null or empty text has size 1, and rows without a source form one source. Repeated rows follow
+    each other, and equal deadlines go by the name of the source.
+    """
+    return _as_documents(ordered_mixture(_as_documents(docs)), "slot")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece with its token ids a place in a sequence."""
-    pieces = cut_into_pieces(docs, default_tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    """Tokenise the documents, and give each piece with its token ids a place in a sequence.
+
+    If the documents have a whole-numbered ``slot``, ``sequence_id`` follows that order. A null or
+    empty text is just the end id. Every row is packed, repeated or not, and ties go by ``doc_id``.
+    """
+    order = ["slot"] if ("slot", "bigint") in docs.dtypes else []
+    tokenizer = default_tokenizer_file()
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, keep=order)
+    return pack_pieces(pieces, SEQUENCE_TOKENS, order="slot" if order else None)
 
 
 STAGES = [
@@ -57,14 +83,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result below ``output``.
+
+    A run into the same ``output`` reuses the stages that have finished for the same documents.
+    Without one, the results lie in the shared folder until the application ends.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), name)
+    name = _digest(docs) if output else None
+    root = Folder(spark, output or work_folder(spark, "corpus"))
+    for stage, apply in STAGES:
+        stored = root.child(stage)
+        if not (stored.is_complete() and stored.run() == name):
+            result = apply(spark, docs, sf_dir)
+            Dataset(*stored, result.schema).write(result, run=name)
+        docs = spark.read.parquet(stored.path)
     return docs
 
 
-def _as_documents(rows: DataFrame) -> DataFrame:
+def _digest(docs: DataFrame) -> str:
+    """A name for the content of the documents, whatever their order."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in ("doc_id", "text", "lang", "source"))
+    hashes = docs.selectExpr(f"xxhash64({values}) AS hash")
+    totals = hashes.selectExpr("count(1)", "bit_xor(hash)", "sum(hash % 1000003)").first()
+    return hashlib.sha256(repr(tuple(totals)).encode()).hexdigest()[:32]
+
+
+def _as_documents(rows: DataFrame, *others: str) -> DataFrame:
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return rows.select("doc_id", "text", "lang", "source", n_chars)
+    return rows.select("doc_id", "text", "lang", "source", n_chars, *others)
