@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, documents, sentence, with_clashing_columns
-from tests.support import records, table
+from tests.support import Stopped, column, files_of, records, stopped_inside, table, tuples
 from vitalframe.llm.__main__ import main
 from vitalframe.llm.queries import default_tokenizer_file
 
@@ -24,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         seen.append(records(docs))
     ruled, distinct, redacted, mixed = ({row["doc_id"]: row for row in rows} for rows in seen[:4])
 
-    assert all(list(rows[0]) == [*DOCUMENTS.names, "n_chars"] for rows in seen[:4])
+    assert all(list(rows[0]) == [*DOCUMENTS.names, "n_chars"] for rows in seen[:3])
+    assert list(seen[3][0]) == [*DOCUMENTS.names, "n_chars", "slot"]
     assert all(row["n_chars"] == len(row["text"]) for rows in seen[:4] for row in rows)
     assert {row[0] for row in rows} - ruled.keys() == {1, 2, 3}
     assert ruled[100]["text"] == sentence(100, 600)
@@ -39,11 +41,44 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         ids.setdefault(row["doc_id"], []).extend(np.frombuffer(row["ids"], "<u4").tolist())
     restored = {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()}
     assert restored == {doc_id: row["text"] for doc_id, row in mixed.items()}
+    assert all(row["slot"] == mixed[row["doc_id"]]["slot"] for row in seen[4])
+    leading = sorted((row["sequence_id"], row["slot"]) for row in seen[4] if row["offset"] == 0)
+    assert [slot for _, slot in leading] == sorted(slot for _, slot in leading)
 
 
-def test_an_empty_table_runs_through(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [None, 3, 4, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("secret_scan", [None, 1, 2, 3, 4, 4]),
+        ("source_mixture", [None, 1, 2, 3, 4, 4]),
+        ("packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_alone_meets_odd_rows(spark, folder, name, expected):
+    rows = [(None, sentence(1, 60)), (1, None), (2, ""), (3, sentence(3, 100_000))]
+    rows += [(4, sentence(4, 60))] * 2
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, with_clashing_columns(documents(spark, rows)), folder)
+    if name == "packing":
+        assert column(result.where("piece = 0"), "doc_id") == expected
+    else:
+        assert tuples(result, "doc_id", "text") == [(each, dict(rows)[each]) for each in expected]
+
+
+def test_an_empty_table_runs_through_and_a_stopped_run_resumes(spark, tmp_path):
     pq.write_table(table(DOCUMENTS, []), tmp_path / "documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    places = str(tmp_path), str(tmp_path / "out")
+    with stopped_inside("out/secret_scan"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, *places)
+    finished = files_of(tmp_path / "out" / "near_duplicates")
+    assert corpus_pipeline.run(spark, *places).count() == 0
+    assert files_of(tmp_path / "out" / "near_duplicates") == finished
+
+    pq.write_table(table(DOCUMENTS, [{"doc_id": 1}]), tmp_path / "documents.parquet")
+    with stopped_inside("out/quality_rules"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, *places)
 
 
 def test_one_operator_runs_from_the_command_line(spark, small_tables, folder):
