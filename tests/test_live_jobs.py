@@ -179,7 +179,7 @@ def test_trend_alerts_from_tails_equal_those_of_whole_histories(spark, folder):
 )
 def test_a_batch_reads_no_more_after_ten_times_the_history(spark, folder, monkeypatch, kind):
     # So many users would touch every bucket anyway.
-    monkeypatch.setattr("vitalframe.sources.batch_tables._USER_BUCKET", "pmod(hash(user_id), 1)")
+    monkeypatch.setattr("vitalframe.sources.batch_tables.DEFAULT_USER_BUCKETS", 1)
 
     def period(first, last):
         """Every sixth hour of some days for 200 users."""

@@ -10,6 +10,7 @@ from tests.odd_tables import USERS
 from tests.support import (
     Stopped,
     assert_same_rows,
+    counting_input,
     day,
     files_of,
     frame,
@@ -158,6 +159,29 @@ def test_a_scope_of_user_days_prunes_folders_by_week_and_bucket(spark, folder):
     assert tuples(scoped, "user_id", "steps") == [("a", 1)]
 
 
+def test_a_table_keeps_the_number_of_buckets_that_it_was_first_written_with(spark, folder):
+    def table_in(buckets, path=folder):
+        session = spark.newSession()
+        session.conf.set(batch_tables.USER_BUCKETS_SETTING, buckets)
+        rows = session.range(640).selectExpr("string(id) AS user_id", f"{buckets}L AS steps")
+        return KeyedTable(session, path, struct(user_id=STRING, steps=LONG), ["user_id"]), rows
+
+    (first, rows), (second, later) = table_in(64), table_in(2)
+    assert second.read(matching(later, "user_id")).isEmpty()
+    first.upsert(1, rows)
+    second.upsert(2, later.where("user_id = '7'"))
+    assert len(list(Path(folder).glob("changes/*1/bucket=*"))) == 64
+
+    scoped = second.read(matching(later.where("user_id IN ('7', '8')"), "user_id"))
+    with counting_input(spark) as counted:
+        assert tuples(scoped, "*") == [("7", 2), ("8", 64)]
+    assert counted.rows < 640 + 60
+
+    uneven, rows = table_in(48, f"{folder}/other")
+    with pytest.raises(ValueError, match="must divide 4096"):
+        uneven.upsert(1, rows)
+
+
 def test_a_growing_table_keeps_repeats_through_a_snapshot(spark, folder):
     table = GrowingTable(spark, folder, COUNTS)
     for batch in (1, 2):

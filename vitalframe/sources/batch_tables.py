@@ -7,7 +7,9 @@ that change. One job at a time may write to a table. Only the folders that a ste
 for completion, so an old table costs a batch no more than a longer listing.
 
 Tables that serve as state keep a batch's rows in one folder per week and per bucket of users. A
-*scope* names the weeks and buckets it needs as literals, so the scan never opens the others.
+*scope* names the weeks and buckets it needs as literals, so the scan never opens the others. The
+number of buckets is the session's ``spark.vitalframe.userBuckets`` when a table is first written,
+and is stored with it.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -30,28 +32,54 @@ Scope = Callable[[DataFrame], DataFrame]
 SNAPSHOT_INTERVAL = 16
 MAX_BATCHES_PER_SNAPSHOT = 256
 
-# Part of the stored layout: a table must be read with the number that it was written with.
-USER_BUCKETS = 16
+USER_BUCKETS_SETTING = "spark.vitalframe.userBuckets"
+DEFAULT_USER_BUCKETS = 16
+# Every number of buckets divides this one, so that a scope fits any table.
+MAX_USER_BUCKETS = 4096
+
 MAX_BROADCAST_KEY_BYTES = 32 << 20
+KEY_BYTES = "octet_length(user_id) + 48"
 
-_USER_BUCKET = f"pmod(hash(user_id), {USER_BUCKETS})"
-_KEY_BYTES = "octet_length(user_id) + 48"
 _NUMBERED = "number="
 
 
+class UserBuckets:
+    """The number of buckets of the table in a folder, which never changes once it is written."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder, self._fixed = folder, None
+
+    def count(self) -> int:
+        """The stored number, or without one the default."""
+        self._fixed = self._fixed or self._folder.noted("BUCKETS")
+        return int(self._fixed or DEFAULT_USER_BUCKETS)
+
+    def fix(self) -> int:
+        """The number to write with. A table that is still empty takes it from the session."""
+        count = self.count()
+        if not self._fixed:
+            if not self._folder.children():
+                count = int(self._folder.spark.conf.get(USER_BUCKETS_SETTING, str(count)))
+            if count < 1 or MAX_USER_BUCKETS % count:
+                raise ValueError(f"{USER_BUCKETS_SETTING} must divide {MAX_USER_BUCKETS}")
+            self._folder.note("BUCKETS", count)
+        return count
+
+
 class AppendTable:
-    """A table to which each batch adds rows, if ``partitioned`` in folders by week and user."""
+    """A table to which each batch adds rows, given ``buckets`` in folders by week and user."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioned: bool = False
+        self, spark: SparkSession, path: str, schema: StructType, buckets: UserBuckets | None = None
     ) -> None:
         self.schema = schema
-        self._root = Folder(spark, path)
-        self._stored, self._folders = schema, {}
-        if partitioned and "local_date" in schema.names:
-            self._stored, self._folders["week"] = struct(self._stored, week=DATE), clock.WEEK_START
-        if partitioned and "user_id" in schema.names:
-            self._stored, self._folders["bucket"] = struct(self._stored, bucket=INT), _USER_BUCKET
+        self._root, self._buckets = Folder(spark, path), buckets
+        self._folders = {}
+        if buckets and "local_date" in schema.names:
+            self._folders["week"] = DATE
+        if buckets and "user_id" in schema.names:
+            self._folders["bucket"] = INT
+        self._stored = struct(schema, **self._folders)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been applied."""
@@ -69,17 +97,23 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add ``rows``, unless the batch has been applied. New batch numbers must rise.
 
-        Dated rows are stored in date order, so that Parquet's statistics let a reader skip the
-        dates it does not ask for.
+        Rows are stored in order of date, and in a bucket of user, so that Parquet's statistics let
+        a reader skip those it does not ask for.
         """
         if self.has(batch):
             return
         if (last := self.last_batch()) is not None and batch < last:
             raise ValueError(f"batch {batch} comes after batch {last}: numbers must rise")
+        order = ["local_date"] if "local_date" in self.schema.names else []
+        if "week" in self._folders:
+            rows = rows.withColumns(derived(week=clock.WEEK_START))
+        if "bucket" in self._folders:
+            rows = rows.withColumns(derived(bucket=_user_bucket(self._buckets.fix())))
+            order.append("user_id")
         if self._folders:
-            rows = rows.withColumns(derived(**self._folders)).hint("rebalance", *self._folders)
-        if "local_date" in self.schema.names:
-            rows = rows.sortWithinPartitions(*self._folders, "local_date")
+            rows = rows.hint("rebalance", *self._folders)
+        if order:
+            rows = rows.sortWithinPartitions(*self._folders, *order)
         Dataset(*self._folder(batch), self._stored).write(rows, list(self._folders))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
@@ -87,9 +121,12 @@ class AppendTable:
         batches = self.batches() if batches is None else batches
         paths = [self._folder(each).path for each in batches]
         reader = self._root.spark.read.schema(self._stored)
-        if not paths:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self._root.path).parquet(*paths)
+        if paths:
+            rows = reader.option("basePath", self._root.path).parquet(*paths)
+        else:
+            rows = reader.parquet().limit(0)
+        if "bucket" in self._folders:
+            rows = rows.withMetadata("bucket", {"count": self._buckets.count()})
         return rows.selectExpr(*self._stored.names)
 
     def stream(self) -> DataFrame:
@@ -122,8 +159,9 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         stored = struct(schema, batch=LONG, deleted=BOOLEAN)
-        self._changes = AppendTable(spark, f"{path}/changes", stored, partitioned=True)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, partitioned=True)
+        buckets = UserBuckets(Folder(spark, path))
+        self._changes = AppendTable(spark, f"{path}/changes", stored, buckets)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, buckets)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been applied."""
@@ -226,14 +264,16 @@ def matching(rows: DataFrame, *columns: str) -> Scope:
     """
     wanted = rows.select(*columns).distinct()
     dated = "local_date" in columns
-    size, buckets, days = wanted.selectExpr(
-        f"coalesce(sum({_KEY_BYTES}), 0)",
-        f"collect_set({_USER_BUCKET})",
+    size, finest_buckets, days = wanted.selectExpr(
+        f"coalesce(sum({KEY_BYTES}), 0)",
+        f"collect_set({_user_bucket(MAX_USER_BUCKETS)})",
         "collect_set(local_date)" if dated else "NULL",
     ).first()
     keys = F.broadcast(wanted) if size <= MAX_BROADCAST_KEY_BYTES else wanted
 
     def scope(stored: DataFrame) -> DataFrame:
+        count = stored.schema["bucket"].metadata["count"]
+        buckets = sorted({bucket % count for bucket in finest_buckets})
         nearby = (on_dates(days)(stored) if dated else stored).where(_among("bucket", buckets))
         return nearby.join(keys, list(columns), "left_semi")
 
@@ -256,5 +296,9 @@ def from_date(day: date) -> Scope:
     return lambda stored: stored.where(f"week >= DATE '{week}' AND local_date >= DATE '{day}'")
 
 
+def _user_bucket(count: int) -> str:
+    return f"pmod(hash(user_id), {count})"
+
+
 def _among(column: str, literals: Sequence[object]) -> str:
     return f"{column} IN ({', '.join(map(str, literals))})" if literals else "false"

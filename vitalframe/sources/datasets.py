@@ -62,6 +62,10 @@ class Dataset:
         """Replace only the partitions that ``rows`` has data for, leaving all others untouched."""
         self._save(rows, partition_by, overwrite="dynamic")
 
+    def clear(self, run: str | None = None) -> None:
+        """``write`` no rows."""
+        self.write(self.spark.read.schema(self.schema).parquet().limit(0), run=run)
+
     def read(self) -> DataFrame:
         """The stored rows, typed by the declared schema."""
         options = FORMATS[self.file_format] | _READING

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MARKER = "_SUCCESS"
-_RUN_PREFIX = "_RUN_"
 
 # Markers, checksums and staging folders that Spark, Hadoop and this library leave beside data.
 _BOOKKEEPING = re.compile(
@@ -49,15 +48,27 @@ class Folder(NamedTuple):
         files, marker = self.child(_MARKER)._open()
         return files.exists(marker)
 
-    def stamp(self, run: str) -> None:
-        """Note which run the contents belong to. The note lasts through copies, not overwrites."""
-        files, path = self.child(_RUN_PREFIX + run)._open()
+    def note(self, label: str, value: object) -> None:
+        """Leave a note that readers of the data skip. It lasts through copies, not overwrites."""
+        files, path = self.child(f"_{label}_{value}")._open()
         files.create(path).close()
 
+    def noted(self, label: str) -> str | None:
+        """The value of the note with that label, if there is one."""
+        notes = self._glob(f"_{label}_*")
+        return notes[0].getPath().getName().removeprefix(f"_{label}_") if len(notes) else None
+
+    def stamp(self, run: str) -> None:
+        """Note which run the contents belong to."""
+        self.note("RUN", run)
+
     def run(self) -> str | None:
         """The run that the folder is stamped with, if any."""
-        stamps = self._glob(f"{_RUN_PREFIX}*")
-        return stamps[0].getPath().getName().removeprefix(_RUN_PREFIX) if len(stamps) else None
+        return self.noted("RUN")
+
+    def holds_unfinished_files(self) -> bool:
+        """Whether a write that was killed has left its staging folder here."""
+        return len(self._glob("{_temporary,.spark-staging-*}")) > 0
 
     def holds_foreign_files(self) -> bool:
         """Whether there is anything here other than what a Spark write leaves."""
