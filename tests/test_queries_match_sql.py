@@ -73,6 +73,7 @@ STATEMENTS = {
     plans.backfill_baselines: plans_sql.BACKFILLED_BASELINES,
     plans.run_control_totals: plans_sql.CONTROL_TOTALS,
     plans.serve_bucketed_tiers: serving_sql.OVERVIEWS,
+    plans.erase_user_data: plans_sql.ERASURE_RECEIPT,
     quality.validate_readings: quality_sql.FAULTS_PER_USER,
     quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
     quality.sensor_dropouts: quality_sql.DROPOUTS,

@@ -19,6 +19,7 @@ from vitalframe.plans import exports, insights, merges, processing
 from vitalframe.plans.audit import audit_tiers
 from vitalframe.plans.bucketed import BucketedTiers
 from vitalframe.plans.control_totals import build_checked_tiers
+from vitalframe.plans.erasure import StoredRun, erase_users, users_without_account
 from vitalframe.plans.publishing import ServingStore
 from vitalframe.plans.refresh import IncrementalTiers
 from vitalframe.serving import documents, requests, users
@@ -107,7 +108,18 @@ def _process_csv(spark: SparkSession, args: Arguments) -> None:
 
 def _run_all(spark: SparkSession, args: Arguments) -> None:
     """Go from Parquet readings to tiers, alerts and summaries, reusing finished stages."""
-    insights.run_end_to_end(spark.read.parquet(args.input), args.output, args.settings, args.format)
+    rows = spark.read.parquet(args.input)
+    if args.keep_raw:
+        StoredRun(spark, args.output, args.format).store(rows, args.settings)
+    else:
+        insights.run_end_to_end(rows, args.output, args.settings, args.format)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase people from the output of run-all for good, and print where the receipt lies."""
+    run, listed = StoredRun(spark, args.input, args.format), args.users or args.all_but
+    ids = spark.read.parquet(listed)
+    print(erase_users(run, ids if args.users else users_without_account(run, ids)).path)
 
 
 def _insights(spark: SparkSession, args: Arguments) -> None:
@@ -278,7 +290,13 @@ def _parser() -> Parser:
     process_csv = command("process-csv", _process_csv, target, by_name, tuned)
     process_csv.add_argument("--format", choices=list(FORMATS), default="csv", help="of the output")
     command("insights", _insights, figures, target, stored_as, tuned)
-    command("run-all", _run_all, target, stored_as, tuned)
+    run_all = command("run-all", _run_all, target, stored_as, tuned)
+    run_all.add_argument("--keep-raw", action="store_true", help="store the readings with the run")
+    erase = command("erase", _erase)
+    erase.add_argument("--format", choices=list(FORMATS), default="parquet", help="of the run")
+    whom = erase.add_mutually_exclusive_group(required=True)
+    whom.add_argument("--users", type=_location, help="Parquet table of each user_id to erase")
+    whom.add_argument("--all-but", type=_location, help="Parquet table of each user_id to keep")
     audit = command("audit", _audit, target, stored_as, tuned)
     audit.add_argument("--tiers", type=_location, required=True, help="folder of the stored tiers")
     audit.add_argument("--tier-format", choices=list(FORMATS), default="parquet")

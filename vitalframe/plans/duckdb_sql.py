@@ -7,6 +7,7 @@ from vitalframe.alerts.duckdb_sql import (
     PRIORITY,
     alerts_of,
 )
+from vitalframe.serving.duckdb_sql import SUMMARIES_OF_READINGS
 from vitalframe.tiers import duckdb_sql as tiers
 
 _IN_PREVIOUS_RUN = "received_at < DATE '2025-03-31'"
@@ -108,3 +109,22 @@ SELECT tier, count(day) AS row_count, count(day) - count(hr) AS missing_hr,
 FROM (SELECT unnest(['raw', 'minute', 'hourly', 'daily']) AS tier) LEFT JOIN figures USING (tier)
 GROUP BY tier
 """
+
+ERASURE_RECEIPT = f"""
+WITH stored(dataset, user_id) AS (
+    SELECT 'raw', user_id FROM readings
+    UNION ALL SELECT 'minute', user_id FROM ({tiers.MINUTE_TIER})
+    UNION ALL SELECT 'hourly', user_id FROM ({tiers.HOURLY_TIER})
+    UNION ALL SELECT 'daily', user_id FROM ({DAILY_TIER})
+    UNION ALL SELECT 'alerts', user_id FROM ({ALERTS_OF_READINGS})
+    UNION ALL SELECT 'summaries', user_id FROM ({SUMMARIES_OF_READINGS})
+), everyone AS (
+    SELECT unnest(['raw', 'minute', 'hourly', 'daily', 'alerts', 'summaries']) AS dataset,
+           user_id, user_id NOT IN (SELECT user_id FROM wearers) AS erased
+    FROM (SELECT DISTINCT user_id FROM readings)
+)
+SELECT dataset, user_id, erased, coalesce(held, 0) AS rows_before,
+       IF(erased, 0, coalesce(held, 0)) AS rows_after
+FROM everyone
+LEFT JOIN (SELECT *, count(*) AS held FROM stored GROUP BY ALL) USING (dataset, user_id)
+"""

@@ -56,7 +56,7 @@ def run_end_to_end(
     that finished under that name, and writes all others anew.
     """
     spark = readings.sparkSession
-    row_count, run = _identify(conform(readings, SAMPLES, "readings"), settings, file_format)
+    row_count, run = identify(conform(readings, SAMPLES, "readings"), settings, file_format)
     tiers = Tiers.at(spark, folder, file_format)
     if outdated := [name for name, tier in tiers._asdict().items() if tier.run() != run]:
         build_tiers(readings, tiers, settings, only=outdated, row_count=row_count, run=run)
@@ -70,9 +70,9 @@ def run_end_to_end(
     return insights
 
 
-def _identify(readings: DataFrame, *options: object) -> tuple[int, str]:
-    """The number of readings, and a digest of them and ``options`` that ignores their order."""
-    values = ", ".join(f"{name}, {name} IS NULL" for name in readings.columns)
-    hashes = readings.selectExpr(f"xxhash64({values}) AS hash")
+def identify(rows: DataFrame, *options: object) -> tuple[int, str]:
+    """The number of rows, and a digest of them and ``options`` that ignores their order."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    hashes = rows.selectExpr(f"xxhash64({values}) AS hash")
     totals = hashes.selectExpr("count(1)", "bit_xor(hash)", "sum(hash % 1000003)").first()
     return totals[0], hashlib.sha256(repr((*totals, *options)).encode()).hexdigest()[:32]

@@ -15,6 +15,7 @@ from vitalframe.ingest.loading import load_export
 from vitalframe.plans import exports
 from vitalframe.plans.bucketed import BucketedTiers
 from vitalframe.plans.control_totals import build_checked_tiers
+from vitalframe.plans.erasure import StoredRun, erase_users, users_without_account
 from vitalframe.plans.insights import Insights, run_end_to_end, write_insights
 from vitalframe.plans.merges import AlertStore, BaselineStore, ReportStore
 from vitalframe.plans.processing import Tiers, build_tiers
@@ -47,6 +48,14 @@ def readings_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.alerts.read().drop("position", "severity_rank")
 
 
+def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a whole run, erase everyone without an account from it, and return the receipt."""
+    run = StoredRun(spark, work_folder(spark, "erasure"))
+    run.store(read_table(spark, data_dir, "readings"))
+    strangers = users_without_account(run, read_table(spark, data_dir, "wearers"))
+    return erase_users(run, strangers).read()
+
+
 def generate_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summaries and the prioritised alerts of the reports, and return the alerts."""
     insights = Insights.at(spark, work_folder(spark, "insights"))
