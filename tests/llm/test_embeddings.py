@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from tests.llm import brute_force
 from tests.llm.support import by_id, stored_column, with_clashing_columns
 from tests.support import frame, tuples
+from vitalframe.llm import embeddings as search
 from vitalframe.llm.embeddings import near_duplicate_vectors, possible_pairs, quantise
 from vitalframe.llm.queries import embedding_duplicates
 from vitalframe.schemas import DOUBLE, LONG, struct
@@ -36,6 +37,37 @@ def test_clusters_around_the_threshold_across_many_tiles(spark):
     assert by_id(found, "n_links", "component_id", key="vec_id") == expected
 
 
+def test_distant_clusters_never_meet_and_a_wave_moves_a_block_only_so_often(spark, monkeypatch):
+    def noting(*arguments):
+        tiles = plan_tiles(*arguments)
+        waves.append(tuples(tiles, "low", "high"))
+        return tiles
+
+    waves, plan_tiles = [], search._tiles
+    monkeypatch.setattr(search, "_tiles", noting)
+    dice = np.random.default_rng(4)
+    points = np.eye(16)[dice.integers(3, size=900)] + dice.normal(0, 0.07, (900, 16))
+    vectors = dict(enumerate(points.tolist()))
+    found = near_duplicate_vectors(embeddings(spark, vectors.items()), 0.95, 1500, wave_steps=5)
+    expected = brute_force.vector_groups(vectors, 0.95)
+    assert by_id(found, "n_links", "component_id", key="vec_id") == expected
+
+    tiles = [tile for wave in waves for tile in wave]
+    assert {block for tile in tiles for block in tile} == set(range(24))
+    assert len(waves) == 3 and len(set(tiles)) == len(tiles) < 0.6 * (24 * 25 / 2)
+    assert all(np.bincount(np.ravel(wave)).max() <= 10 for wave in waves if wave)
+
+
+@pytest.mark.parametrize("spread", [0, 0.01, 1, 100])
+def test_a_cap_holds_every_true_vector_and_little_more(spread):
+    dice = np.random.default_rng(5)
+    vectors = dice.normal(size=24) + dice.normal(0, spread, (500, 24))
+    centre, radius = quantise(vectors).cap()
+    widest = np.arccos(np.minimum(vectors @ centre / np.linalg.norm(vectors, axis=1), 1)).max()
+    assert widest <= radius < widest + 0.15
+    assert quantise(np.array([[1.0, 0.0], [-1.0, 0.0]])).cap()[1] == math.pi
+
+
 def test_single_precision_mixed_lengths_and_more_blocks_than_are_filled(spark):
     dice = np.random.default_rng(3)
     points = [np.float32(1 + dice.normal(0, 0.3, dims)).tolist() for dims in [3, 5, 8] * 30]

@@ -1,13 +1,13 @@
 """Near-duplicate vectors, screened by int8 tile products and confirmed in double precision.
 
-Equal vectors are counted as one point, and the points are dealt into blocks. Only the int8 codes of
-a block travel to its tiles, where an upper bound on each cosine rules out nearly every pair. The
-full vectors follow for the suspects of a tile alone. The bound is rigorous, so the result is that
-of comparing all pairs, and the work grows with the square of the number of distinct vectors. A tile
-returns one row per linked point, never its pairs.
-
-Codes travel once per block, so there are only as many blocks as fit a task's memory and keep all
-tasks busy.
+Equal vectors are counted as one point, and points that lie close together are cut into blocks. The
+int8 codes of a block are stored once, with a spherical cap that holds all its vectors. Two blocks
+meet in a tile unless their caps are too far apart. There an upper bound on each cosine rules out
+nearly every pair, and the full vectors follow for the suspects alone. Both bounds are rigorous, so
+the result is that of comparing all pairs. A tile returns one row per linked point, never its pairs.
+
+Tiles run in waves, each of which moves a block a bounded number of times. Unless the vectors form
+clusters, the number of waves grows with the distinct vectors, and the work with their square.
 """
 
 import math
@@ -17,14 +17,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalframe.functions import derived, named
 from vitalframe.llm.components import connected_components, merge_labels, with_components
-from vitalframe.llm.frames import heavy_groups, shuffle_partitions, stash
+from vitalframe.llm.frames import bounded_sample, heavy_groups, shuffle_partitions, stash
 from vitalframe.llm.words import run_starts
 from vitalframe.operators.joins import salted_join
+from vitalframe.sources.batch_tables import AppendTable
+from vitalframe.sources.folders import work_folder
 
 _USABLE = """coalesce(
     vec_id IS NOT NULL
@@ -33,12 +37,14 @@ _USABLE = """coalesce(
 # 128 bits by which a row finds its point again, without its vector being moved.
 _FINGERPRINT = {"hash": "xxhash64(vector)", "rehash": "xxhash64(size(vector), vector)"}
 _TILE = ("dims", "low", "high")
+_BLOCK = ("dims", "block", "blocks")
 _CHUNKS = "dims int, block long, blocks long, records binary"
+_CODED = f"{_CHUNKS}, cap struct<centre: array<double>, radius: double>"
 _SUSPECTS = "dims int, low long, high long, point long"
 _TILE_LINKS = "point long, n_links long, node long, parent long"
 
-# Points that are stored side by side join a block in runs, so that their codes travel as one value.
-_RUN_POINTS = 32
+# Parquet is read thousands of rows at a time, so a block is stored in small ones.
+_STORED_ROW_BYTES = 8 << 10
 # Blocks are not made smaller than this just to occupy more tasks.
 _WORTHWHILE_BLOCK_ROWS = 4096
 _STRIP_ROWS, _STRIP_COLUMNS = 256, 4096
@@ -46,6 +52,8 @@ _STRIP_ROWS, _STRIP_COLUMNS = 256, 4096
 _DENSE_SHARE = 0.25
 # Covers the few single-precision roundings in evaluating the bound, each below 2 ** -22.
 _ROUNDING_SLACK = 1e-5
+# Covers the roundings of four angles, each the arc cosine of a sum in double precision.
+_ANGLE_SLACK = 1e-4
 
 
 class Quantised(NamedTuple):
@@ -55,13 +63,34 @@ class Quantised(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
+    @classmethod
+    def of(cls, records: np.ndarray) -> "Quantised":
+        """The vectors in an array of records with these fields."""
+        return cls(*(records[name].copy() for name in cls._fields))
+
+    def units(self) -> np.ndarray:
+        """The unit vectors as far as the codes tell them."""
+        return self.codes * self.scales[:, None]
+
+    def cap(self) -> tuple[np.ndarray, float]:
+        """A unit vector, and an angle from it that none of the true vectors exceeds."""
+        units = self.units()
+        total = units.sum(axis=0)
+        centre = total if np.linalg.norm(total) > _ROUNDING_SLACK else units[0]
+        centre = centre / np.linalg.norm(centre)
+        return centre, math.acos(np.clip((units @ centre - self.errors).min(), -1, 1))
+
     def part(self, start: int, size: int) -> "Quantised":
         """Up to ``size`` of the vectors, from row ``start``."""
         return Quantised(*(each[start : start + size] for each in self))
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, block_bytes: int = 4 << 20
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    block_bytes: int = 4 << 20,
+    wave_steps: int = 4,
+    n_pivots: int = 512,
 ) -> DataFrame:
     """Per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -72,7 +101,8 @@ def near_duplicate_vectors(
     nothing. Repeated rows link with each other; rows that share an id share its component.
 
     An empty table gives an empty one. A task holds two blocks, each of at most about
-    ``block_bytes`` in quantised form.
+    ``block_bytes`` in quantised form, and a wave shuffles a block at most twice ``wave_steps``
+    times. A sample of ``n_pivots`` rows decides which points share a block, but never a result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold lies between -1 and 1, unlike {threshold}")
@@ -82,9 +112,10 @@ def near_duplicate_vectors(
         "CAST(vec_id AS BIGINT) AS vec_id", f"CAST(embedding AS ARRAY<{element}>) AS vector"
     )
     usable = rows.where(_USABLE).withColumns(derived(**_FINGERPRINT))
-    points = _distinct_points(usable)
+    points = _distinct_points(usable, n_pivots)
     placed = _in_blocks(points, block_bytes)
-    found = stash(_confirm(_screen(placed, threshold), placed, threshold), "tile-links")
+    suspects = _screen(_coded_blocks(placed), threshold, wave_steps)
+    found = stash(_confirm(suspects, placed, threshold), "tile-links")
 
     degrees = points.join(found.groupBy("point").agg(*named(near="sum(n_links)")), "point", "left")
     degrees = degrees.selectExpr(
@@ -166,23 +197,67 @@ def _record(dims: int) -> np.dtype:
     return np.dtype([("point", "i8"), ("codes", "i1", (dims,)), ("scales", "f8"), ("errors", "f8")])
 
 
-def _distinct_points(usable: DataFrame) -> DataFrame:
-    """Each distinct vector with a ``point`` number, its length ``dims``, ``count`` and first id."""
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length of ``vector``: that length, the rows that have it, and their vectors."""
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    for dims in np.unique(lengths).tolist():
+        members = np.flatnonzero(lengths == dims)
+        yield dims, members, _matrix(rows.take(members))
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order in which each is followed by the nearest that is left."""
+    cosines, order = pivots @ pivots.T, [0]
+    for _ in pivots[1:]:
+        cosines[:, order[-1]] = -np.inf
+        order.append(cosines[order[-1]].argmax())
+    return pivots[order]
+
+
+def _cell(usable: DataFrame, n_pivots: int) -> Column:
+    """The place of a vector's nearest pivot in their chain, or 0 if none has its length."""
+    sample = bounded_sample(usable.select("vec_id", "vector"), n_pivots, "vec_id").toArrow()
+    pivots = {
+        dims: _chained(quantise(vectors).units().astype(np.float32))
+        for dims, _, vectors in _by_length(sample)
+    }
+
+    @F.arrow_udf("int")
+    def nearest(vector: pa.Array) -> pa.Array:
+        cells = np.zeros(len(vector), np.int32)
+        for dims, members, vectors in _by_length(pa.table({"vector": vector})):
+            if dims in pivots:
+                cells[members] = (_rescaled(vectors).astype(np.float32) @ pivots[dims].T).argmax(1)
+        return pa.array(cells)
+
+    return nearest("vector")
+
+
+def _distinct_points(usable: DataFrame, n_pivots: int) -> DataFrame:
+    """Each distinct vector with a ``point`` number, ``dims``, ``cell``, ``count`` and first id."""
     copies = named(vec_id="min(vec_id)", count="count(1)")
     points = usable.groupBy(*_FINGERPRINT, "vector").agg(*copies)
     numbered = derived(point="monotonically_increasing_id()", dims="size(vector)")
-    return stash(points.withColumns(numbered), "points")
+    return stash(points.withColumns(numbered | {"cell": _cell(usable, n_pivots)}), "points")
 
 
 def _in_blocks(points: DataFrame, block_bytes: int) -> DataFrame:
-    """Add each point's ``block``, and the number of ``blocks`` that vectors of its length fill."""
-    for_memory = f"ceil(count(1) * (dims + {_record(0).itemsize}) / {block_bytes})"
+    """Add each point's ``block``, and the number of ``blocks`` that vectors of its length fill.
+
+    The cells are laid end to end and cut into equal blocks, so a crowded cell fills several.
+    """
+    for_memory = f"ceil(total * (dims + {_record(0).itemsize}) / {block_bytes})"
     two_tiles_a_task = math.isqrt(4 * shuffle_partitions(points))
-    for_tasks = f"least(ceil(count(1) / {_WORTHWHILE_BLOCK_ROWS}), {two_tiles_a_task})"
-    # There are no more distinct lengths than the longest vector has values.
-    blocks = points.groupBy("dims").agg(*named(blocks=f"greatest({for_memory}, {for_tasks})"))
-    return points.join(F.broadcast(blocks), "dims").withColumns(
-        derived(block=f"pmod(xxhash64(point DIV {_RUN_POINTS}), blocks)")
+    for_tasks = f"least(ceil(total / {_WORTHWHILE_BLOCK_ROWS}), {two_tiles_a_task})"
+    extents = derived(
+        total="sum(crowd) OVER (PARTITION BY dims)",
+        before="sum(crowd) OVER (PARTITION BY dims ORDER BY cell) - crowd",
+    )
+    # Beside one cell per pivot, there are no more than the longest vector has values.
+    cells = points.groupBy("dims", "cell").agg(*named(crowd="count(1)")).withColumns(extents)
+    cells = cells.withColumns(derived(blocks=f"greatest({for_memory}, {for_tasks})"))
+    return points.join(F.broadcast(cells), ["dims", "cell"]).withColumns(
+        derived(block="(before + pmod(xxhash64(point), crowd)) * blocks DIV total")
     )
 
 
@@ -198,21 +273,60 @@ def _quantised_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rows = pa.table(batch).sort_by([("dims", "ascending"), ("block", "ascending")])
         starts = np.flatnonzero(run_starts(rows["dims"].to_numpy(), rows["block"].to_numpy()))
         records = [pack(rows[start:end]) for start, end in pairwise([*starts, len(rows)])]
-        places = rows.select(["dims", "block", "blocks"]).take(starts)
+        places = rows.select(_BLOCK).take(starts)
         yield from places.append_column("records", pa.array(records, pa.binary())).to_batches()
 
 
-def _screen(points: DataFrame, threshold: float) -> DataFrame:
-    """For each tile of two blocks, the points that may have a link in it."""
+def _unpacked(chunks: pa.Table) -> np.ndarray:
+    dims = chunks["dims"][0].as_py()
+    return np.frombuffer(b"".join(chunks["records"].to_pylist()), _record(dims))
+
+
+def _coded_blocks(points: DataFrame) -> DataFrame:
+    """The stored ``records`` of each block, in rows of which the first has its ``cap``."""
+
+    def gather(chunks: pa.Table) -> pa.Table:
+        records = _unpacked(chunks)
+        centre, radius = Quantised.of(records).cap()
+        step = max(_STORED_ROW_BYTES // records.itemsize, 1)
+        rows = [records[at : at + step].tobytes() for at in range(0, len(records), step)]
+        caps = [{"centre": centre.tolist(), "radius": radius}] + [None] * (len(rows) - 1)
+        places = chunks.select(_BLOCK).take(np.zeros(len(rows), int))
+        return places.append_column("records", [rows]).append_column("cap", [caps])
 
-    def unpack(tile: pa.Table, block: int) -> np.ndarray:
-        chunks = tile["records"].filter(tile["block"].to_numpy() == block)
-        return np.frombuffer(b"".join(chunks.to_pylist()), _record(tile["dims"][0].as_py()))
+    chunks = points.select(*_BLOCK, "point", "vector").mapInArrow(_quantised_chunks, _CHUNKS)
+    return stash(heavy_groups(chunks, "dims", "block").applyInArrow(gather, _CODED), "codes")
+
+
+def _tiles(coded: DataFrame, steps: range, threshold: float) -> DataFrame:
+    """The tiles of each block with those so many ``steps`` on in their ring, if their caps allow.
+
+    Steps up to half the ring give every two blocks once. No two vectors of two caps are closer than
+    the angle between the centres less both radii.
+    """
+    caps = coded.where("cap IS NOT NULL").select(*_BLOCK, "cap")
+    starts = (
+        caps.withColumns(derived(step=f"explode(sequence({steps[0]}, {steps[-1]}))"))
+        .where("2 * step < blocks OR 2 * step = blocks AND block < step")
+        .withColumns(derived(other="(block + step) % blocks"))
+    )
+    products = "zip_with(cap.centre, far.centre, (a, b) -> a * b)"
+    apart = f"acos(least(greatest(aggregate({products}, 0D, (a, b) -> a + b), -1), 1))"
+    reach = math.acos(threshold) + _ANGLE_SLACK
+    return (
+        starts.join(caps.selectExpr("dims", "block AS other", "cap AS far"), ["dims", "other"])
+        .where(f"{apart} - cap.radius - far.radius <= {reach}D")
+        .selectExpr("dims", "least(block, other) AS low", "greatest(block, other) AS high")
+    )
+
+
+def _screen(coded: DataFrame, threshold: float, wave_steps: int) -> DataFrame:
+    """For each tile of two blocks, the points that may have a link in it. Each wave is stored."""
 
     def screen(tile: pa.Table) -> pa.Table:
-        ends = {tile["low"][0].as_py(), tile["high"][0].as_py()}
-        blocks = [unpack(tile, block) for block in sorted(ends)]
-        sides = [Quantised(*(block[name].copy() for name in Quantised._fields)) for block in blocks]
+        numbers = tile["block"].to_numpy()
+        blocks = [_unpacked(tile.filter(numbers == block)) for block in np.unique(numbers)]
+        sides = [Quantised.of(block) for block in blocks]
         marks = [np.zeros(len(block), bool) for block in blocks]
         for rows, others, _ in possible_pairs(sides[0], sides[-1], threshold):
             marks[0][rows] = marks[-1][others] = True
@@ -220,12 +334,15 @@ def _screen(points: DataFrame, threshold: float) -> DataFrame:
         place = tile.select(_TILE).take(np.zeros(len(suspects), int))
         return place.append_column("point", pa.array(suspects))
 
-    vectors = points.select("dims", "block", "blocks", "point", "vector")
-    chunks = vectors.mapInArrow(_quantised_chunks, _CHUNKS)
-    tiles = chunks.withColumns(derived(other="explode(sequence(0L, blocks - 1))")).withColumns(
-        derived(low="least(block, other)", high="greatest(block, other)")
-    )
-    return heavy_groups(tiles, *_TILE).applyInArrow(screen, _SUSPECTS)
+    spark = coded.sparkSession
+    found = AppendTable(spark, work_folder(spark, "suspects"), StructType.fromDDL(_SUSPECTS))
+    steps = range(coded.selectExpr("coalesce(max(blocks), 0) DIV 2 + 1").first()[0])
+    for first in steps[::wave_steps]:
+        tiles = _tiles(coded, steps[first : first + wave_steps], threshold)
+        needs = tiles.withColumns(derived(block="explode(array_distinct(array(low, high)))"))
+        sent = coded.select("dims", "block", "records").join(needs, ["dims", "block"])
+        found.append(first, heavy_groups(sent, *_TILE).applyInArrow(screen, _SUSPECTS))
+    return found.read()
 
 
 def _confirm(suspects: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
