@@ -1,8 +1,8 @@
 """Erasing people from everything that a batch run has stored, with a receipt.
 
 No figure of one user depends on another, so nothing is computed again: their rows are filtered out,
-and the alert list is renumbered. An erasure first stores a journal of whose rows lie where. Whatever
-is stopped after that is finished by the next call, from the journal alone.
+and the alert list is renumbered. An erasure first stores a journal of whose rows lie where. One
+that is stopped after that is finished by the next call, from the journal alone.
 """
 
 import logging
@@ -44,7 +44,7 @@ class ErasureError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredRun:
-    """The tiers, alerts and summaries below a ``folder``, and the raw readings if they were kept."""
+    """The tiers, alerts and summaries below a ``folder``, and any raw readings kept there."""
 
     spark: SparkSession
     folder: str
