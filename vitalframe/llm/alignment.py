@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from vitalframe.functions import derived
 from vitalframe.llm.frames import nest, stash, unnest
 from vitalframe.llm.pair_counts import WAVE_PAIRS, PairCounts, pair_keys
-from vitalframe.llm.sentence_pieces import ENCODING_SLICE_BYTES, PieceModel
+from vitalframe.llm.sentence_pieces import PieceModel
 from vitalframe.llm.tokens import TokenEncoder, entry_bytes
 from vitalframe.llm.words import cut_bytes, flat_bytes, offsets_of, spell, text_slices
 
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _SUMS = ("n_best", "count_sum")
 
+# Less than side B would encode at once on its own, since a task holds two tokenizers here.
+_PIECE_SLICE_BYTES = 2 << 20
+
 # What follows an id when groups are written: within a side, after side A, after side B, at the end.
 _SEPARATORS = (",", "|", ";", "")
 
@@ -128,7 +131,7 @@ class Aligner:
 
     def align(self, texts: pa.Array) -> Iterator[Alignment]:
         """Align a batch, in consecutive slices of whole texts that bound the memory."""
-        for wide in text_slices(texts, ENCODING_SLICE_BYTES):
+        for wide in text_slices(texts, _PIECE_SLICE_BYTES):
             plain = texts[wide].fill_null("")
             pieces = self._b.encode(plain)
             for narrow in text_slices(plain):
