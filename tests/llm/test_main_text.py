@@ -9,13 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.site_layouts import ARTICLE, SITES
 from tests.llm.support import by_id, prose, sentence, stored_column, with_clashing_columns
 from tests.support import frame, tuples
 from vitalframe.llm import lstm
 from vitalframe.llm.html_blocks import read_page
 from vitalframe.llm.html_examples import composed_example
 from vitalframe.llm.main_text import extract_main_text, fit_block_labeller
-from vitalframe.llm.queries import page_texts
+from vitalframe.llm.queries import page_texts, read_corpus_table
 from vitalframe.schemas import LONG, STRING, struct
 
 TITLE, ONE, TWO, CHAT = sentence(1, 6), sentence(2, 70), sentence(3, 45), sentence(4, 40)
@@ -72,6 +73,11 @@ def labeller(spark):
     return fit_block_labeller(pages(spark, []))
 
 
+@pytest.fixture(scope="module")
+def corpus_labeller(spark, medium_tables):
+    return fit_block_labeller(read_corpus_table(spark, medium_tables, "pages"))
+
+
 def test_the_query_returns_the_article_of_every_page(spark, medium_tables):
     found = by_id(page_texts(spark, medium_tables), "text", "n_chars", key="page_id")
     for page_id, source in stored_column(medium_tables, "pages", "page_id", "html").items():
@@ -87,6 +93,11 @@ def test_layouts_that_were_not_trained_on(labeller, layout):
     assert labeller.main_texts([LAYOUTS[layout]]) == [f"{TITLE}\n\n{ONE}\n\n{TWO}"]
 
 
+@pytest.mark.parametrize("site", SITES)
+def test_whole_pages_of_common_kinds_of_site(corpus_labeller, site):
+    assert corpus_labeller.main_texts([SITES[site]])[0].split("\n\n") == ARTICLE
+
+
 def test_known_main_texts_teach_a_site_its_own_names(spark):
     def page(seed):
         parts = [f'<div class="kern"><p>{sentence(seed, 30)}</p></div>']

@@ -86,6 +86,7 @@ class _Composer:
         top = self._some(0.6, self._header, self._menu, self._notice, self._advert)
         middle = self._some(0.2, self._sidebar, self._menu, self._advert) + self._article()
         middle += self._some(0.45, self._comments, self._sidebar, self._form, self._advert)
+        middle += self._some(0.2, self._teasers)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice, self._advert)
         in_main = self._by(self._semantic / 3)
         middle = self._misnamed("main", middle, 0.4) if in_main else self._wrapped(middle)
@@ -99,23 +100,29 @@ class _Composer:
     def _article(self) -> str:
         title = self._leaf("h1" if self._by(0.8) else "h2", 1, 12, MAIN) if self._by(0.9) else ""
         parts = [self._paragraph() for _ in range(self._dice.choice((1, 1, 2, 3, 5, 8, 14)))]
-        body = self._wrapped("".join(parts))
+        body = self._wrapped("".join(parts) + self._some(0.1, self._links))
         if self._by(0.2):
             body += self._dice.choice((self._comments, self._footer, self._form))(marked=True)
         if self._by(self._semantic / 4):
-            return f"<article><header>{title}</header>{body}</article>"
+            return f"<article>{self._headline(title)}{body}</article>"
         if self._by(self._semantic / 5):
             return self._misnamed("main", title + body, 0.4)
         if "<h1>" in title and self._by(self._semantic / 4):
             return self._misnamed("article", title + body, 1)
         return title + body if self._by(0.08) else self._region("article", title + body)
 
+    def _headline(self, title: str) -> str:
+        """An article's own header, which may be named much like the site's."""
+        name = self._dice.choice(REGIONS["article"][1].split())
+        attribute = f' class="{name}-header"' if self._by(self._named) else ""
+        return f"<header{attribute}>{title}</header>"
+
     def _paragraph(self) -> str:
         kind = self._dice.choices(("plain", "heading", "list", "quote", "aside"), (12, 2, 2, 1, 2))
         longest = self._dice.choice((6, 40, 90, 250))
         text = self._leaf("p" if self._by(0.92) else "div", 1, longest, MAIN, self._by(0.15) * 0.2)
         if kind == ["heading"]:
-            return text + self._leaf(self._dice.choice(("h2", "h3", "h4")), 1, 8, MAIN)
+            return text + self._heading(MAIN, linked=self._by(0.25))
         if kind == ["list"]:
             outer, inner = self._dice.choice(("ul li", "ol li", "dl dd", "tr td")).split()
             items = f"<{outer}>{self._several(2, 4, inner, 1, 15, MAIN)}</{outer}>"
@@ -169,6 +176,18 @@ class _Composer:
             inner += f"<{tag}>{comment}</{tag}>"
         return self._region("comments", inner, marked or not signed or tag == "article")
 
+    def _teasers(self) -> str:
+        """Openings of other articles, each in an element of its own under a linked heading."""
+        inner = self._several(0, 1, self._dice.choice(("h2", "h3")), 1, 3)
+        tag = self._dice.choice(("article", "article", "div", "li"))
+        for _ in range(self._dice.randint(2, 4)):
+            teaser = self._heading(OTHER, linked=True) + self._leaf("p", 5, 40)
+            inner += f"<{tag}>{teaser}</{tag}>"
+        return self._region("sidebar", inner) if self._by(0.4) else f"<section>{inner}</section>"
+
+    def _heading(self, label: int, linked: bool) -> str:
+        return self._leaf(self._dice.choice(("h2", "h3", "h4")), 1, 8, label, linked)
+
     def _region(self, region: str, inner: str, marked: bool = False) -> str:
         """Wrap a part of the page. If ``marked``, only its markup tells it from main text."""
         tag, names = REGIONS[region]
