@@ -19,6 +19,7 @@ JOBS = (
     queries.repeated_passages,
     queries.embedding_duplicates,
     queries.source_mixture,
+    queries.mixed_corpus,
     queries.source_divergence,
     queries.piece_round_trips,
     queries.token_alignments,

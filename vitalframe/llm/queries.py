@@ -8,6 +8,7 @@ from vitalframe.llm.alignment import Aligner, align_documents, count_links
 from vitalframe.llm.divergence import audit_sources
 from vitalframe.llm.embeddings import near_duplicate_vectors
 from vitalframe.llm.frames import stash
+from vitalframe.llm.interleaving import interleave_texts
 from vitalframe.llm.languages import fit_language_model, identify_languages
 from vitalframe.llm.line_rules import apply_quality_rules
 from vitalframe.llm.main_text import extract_main_text, fit_block_labeller
@@ -103,6 +104,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(sized, weights, size="n_chars")
 
 
+def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per selected part of a document: its text and position in the mixture of SOURCE_PARTS."""
+    documents = read_corpus_table(spark, data_dir)
+    return interleave_texts(documents, stated_weights(documents, SOURCE_PARTS, OTHER_SOURCE_PARTS))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its learned quality. The labels of a fifth of the ids are held out."""
     held_out = _in_fold(0, of=5)
