@@ -54,6 +54,7 @@ def test_an_empty_table_gives_no_parts(spark):
 def test_the_query_gives_back_the_stored_texts(spark, small_tables):
     mixture = mixed_corpus(spark, small_tables)
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(mixture))
+    assert plan_of(mixture).count("Exchange") == 1
     stored = stored_column(small_tables, "documents", "doc_id", "text")
     texts = rejoined(read_in_order(mixture, 4096))
     assert texts and all(stored[key].startswith(text) for key, text in texts.items())

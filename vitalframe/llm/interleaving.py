@@ -39,7 +39,13 @@ def interleave_texts(
         .groupBy("document")
         .agg(*named(places=f"sort_array(collect_list({place}))"))
     )
-    placed = texts.dropDuplicates(["document"]).join(stash(places, "places"), "document")
+    # One grouping both drops repeated rows and attaches the places, so texts are shuffled once.
+    placed = (
+        texts.unionByName(stash(places, "places"), allowMissingColumns=True)
+        .groupBy("document")
+        .agg(*named(text="any_value(text, true)", places="any_value(places, true)"))
+        .where("places IS NOT NULL")
+    )
     cut = placed.selectExpr("document", "places", f"{_parts(block_size)} AS text")
     return cut.selectExpr("document", "inline(arrays_zip(places, text))").select(
         "document.doc_id",
