@@ -36,7 +36,7 @@ def rule_spans(text):
     assign = "(password|passwd|secret|token|api_?key)"
     assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [(m.span(2), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
+    found = [(m.span(), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
     found += [(m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [(m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     found.sort(key=lambda each: (each[0][0], each[1]))
