@@ -72,6 +72,16 @@ def readings(spark, *rows, **columns):
     return frame(spark, INPUT_TABLES["readings"], [*rows, *reading_rows(**columns)])
 
 
+def steady_readings(spark, minutes, users=2):
+    """One unremarkable reading a minute from ``START`` for each of some users."""
+    return spark.range(0, minutes * users, numPartitions=2).selectExpr(
+        f"string(id % {users}) AS user_id",
+        f"TIMESTAMP_NTZ '{START}' + id div {users} * INTERVAL 1 MINUTE AS ts",
+        *("double(60 + id % 17) AS heart_rate", "97D AS spo2", "id % 5 AS steps", "0 AS is_sleep"),
+        "ts AS received_at",
+    )
+
+
 def hours(spark, *rows, **columns):
     return current_hours(frame(spark, INPUT_TABLES["hourly_feed"], [*rows, *hour_rows(**columns)]))
 
@@ -175,7 +185,10 @@ def losing_shuffle_output(spark):
 
 @contextmanager
 def counting_input(spark):
-    """Count, from the scheduler's events, the ``rows`` that stages read from files meanwhile."""
+    """Count, from the scheduler's events, the ``rows`` that stages read from files meanwhile.
+
+    ``shuffled`` is the number of rows that they passed on to other stages.
+    """
     context, tally, group = spark.sparkContext, SimpleNamespace(rows=0), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -187,6 +200,7 @@ def counting_input(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     tally.rows = sum(events.lastStageAttempt(stage).inputRecords() for stage in stages)
+    tally.shuffled = sum(events.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def land(folder, name, rows):

@@ -15,6 +15,7 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     column,
+    counting_input,
     day,
     day_rows,
     days,
@@ -27,6 +28,7 @@ from tests.support import (
     readings,
     records,
     run_sql,
+    steady_readings,
     stopped_inside,
     tuples,
 )
@@ -112,6 +114,19 @@ def test_an_audit_finds_missing_days_and_those_changed_from_another_day(spark, f
     assert files_of(folder) == before
 
 
+def test_an_audit_pairs_off_only_the_days_whose_digests_differ(spark, folder):
+    rows, tiers = steady_readings(spark, 10 * 1440), Tiers.at(spark, folder)
+    error = "CASE string(ts) WHEN '2025-03-10 01:00:00' THEN 1e-10"
+    error += " WHEN '2025-03-11 01:00:00' THEN 3e-9 ELSE 0 END"
+    shifted = clean(rows).withColumnRenamed("spo2", "exact")
+    tiers.minute.write(shifted.selectExpr("*", f"exact + {error} AS spo2"))
+    with counting_input(spark) as counted:
+        audit = audit_tiers(rows, tiers).where("tier = 'minute'")
+        statuses = column(audit, "status", "user_id", "local_date")
+    assert statuses == (["current"] * 2 + ["stale"] + ["current"] * 7) * 2
+    assert counted.shuffled < 2 * rows.count()
+
+
 def test_a_minute_tier_of_any_size_gets_one_file_per_small_date(spark, folder):
     tiers = Tiers.at(spark, folder)
     build_tiers(readings(spark, steps=[1] * 1500), tiers)

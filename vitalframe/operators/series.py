@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.functions import derived, named
+from vitalframe.operators.sizing import spread, task_count
 from vitalframe.sources.folders import materialize
 
 # Several blocks share a shuffle partition, so that hashing balances them.
 BLOCKS_PER_PARTITION = 4
 MIN_BLOCK_ROWS = 100_000
-AMPLE_BLOCK_ROWS = 10_000_000
 
 # These three bound what is collected and broadcast, whatever the size of the table: the sample
 # has about MAX_BLOCKS * SAMPLES_PER_BLOCK rows, one in SAMPLES_PER_BLOCK of them becomes a cut,
@@ -69,7 +69,7 @@ def over_series(
     block_rows = block_rows or default_block_rows(rows, row_count)
     long_keys = _long_keys(rows, key, block_rows) if row_count > block_rows else []
     if not long_keys:
-        return compute(watched, _window(key, order))
+        return compute(spread(watched, row_count, key), _window(key, order))
 
     is_long = F.col(key).isin(long_keys)
     marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
@@ -79,9 +79,10 @@ def over_series(
         order = [*order, "_copy"]
         marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
     if not marks.most_cuts:
-        return compute(watched, _window(key, order)).drop("_copy")
+        return compute(spread(watched, row_count, key), _window(key, order)).drop("_copy")
 
-    computed = compute(_into_blocks(watched, key, order, marks), _window(f"{key}, _block", order))
+    blocks = spread(_into_blocks(watched, key, order, marks), row_count, key, "_block")
+    computed = compute(blocks, _window(f"{key}, _block", order))
     return computed.where("_block = _home").drop("_block", "_home", "_copy")
 
 
@@ -100,7 +101,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 def default_block_rows(rows: DataFrame, row_count: int) -> int:
     """A size of block that keeps all tasks busy, and gives at most ``MAX_BLOCKS`` of them."""
-    wanted = max(BLOCKS_PER_PARTITION * _shuffle_partitions(rows), row_count // AMPLE_BLOCK_ROWS)
+    wanted = BLOCKS_PER_PARTITION * task_count(rows, row_count)
     return max(MIN_BLOCK_ROWS, row_count // min(wanted, MAX_BLOCKS))
 
 

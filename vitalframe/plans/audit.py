@@ -3,23 +3,23 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalframe.functions import named
+from vitalframe.functions.digests import balanced
 from vitalframe.plans.processing import Tiers
 from vitalframe.schemas import DOUBLE, SAMPLES, USER_DAY
 from vitalframe.settings import DEFAULTS, Settings
+from vitalframe.sources.batch_tables import KEY_BYTES, MAX_BROADCAST_KEY_BYTES
 from vitalframe.sources.datasets import Dataset, store
-from vitalframe.sources.folders import work_folder
+from vitalframe.sources.folders import materialize, work_folder
 from vitalframe.tiers.cleaning import clean
 from vitalframe.tiers.rollups import daily_tier, hourly_tier
 
 TOLERANCE = 1e-9
 
-_STATUS = """
-    CASE WHEN sum(stored) = 0 THEN 'missing'
-         WHEN bool_and(stored = expected AND alike) THEN 'current'
-         ELSE 'stale' END
-"""
+_STATUS = "CASE WHEN stored_rows = 0 THEN 'missing' WHEN paired THEN 'current' ELSE 'stale' END"
+_IN_DOUBT = "stored_rows = expected_rows AND NOT paired"
 
 
 def audit_tiers(readings: DataFrame, tiers: Tiers, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,23 +41,40 @@ def audit_tiers(readings: DataFrame, tiers: Tiers, settings: Settings = DEFAULTS
 
 
 def _compare_days(tier: Dataset, expected: DataFrame) -> DataFrame:
-    """Rows pair off by one aggregation over their own values, so no day has to fit in a task.
-
-    Minute rows have no key, so their sensor values take part, on a grid coarser than the tolerance.
-    """
+    """Counts and digests settle most days. Only the rows of the others are shuffled."""
     names = tier.schema.names
     rows = expected.selectExpr(*names, "false AS is_stored")
     if tier.is_complete():
         rows = rows.union(tier.read().selectExpr(*names, "true AS is_stored"))
+    totals = named(
+        stored_rows="count_if(is_stored)",
+        expected_rows="count_if(NOT is_stored)",
+        paired=balanced(names, "IF(is_stored, 1, -1)"),
+    )
+    days = materialize(rows.groupBy(*USER_DAY).agg(*totals).where("expected_rows > 0"))
+    (size,) = days.where(_IN_DOUBT).selectExpr(f"sum(coalesce({KEY_BYTES}, 1))").first()
+    if size:
+        doubtful = days.where(_IN_DOUBT).selectExpr("user_id AS _user", "local_date AS _date")
+        keys = F.broadcast(doubtful) if size <= MAX_BROADCAST_KEY_BYTES else doubtful
+        unsettled = rows.join(keys, F.expr("user_id <=> _user AND local_date <=> _date"), "semi")
+        days = days.where(f"NOT ({_IN_DOUBT})").unionByName(_pair_off(tier, unsettled))
+    return days.select(*USER_DAY, "stored_rows", "expected_rows", *named(status=_STATUS))
+
+
+def _pair_off(tier: Dataset, rows: DataFrame) -> DataFrame:
+    """Rows pair off by one aggregation over their own values, so no day has to fit in a task.
+
+    Minute rows have no key, so their sensor values take part, on a grid coarser than the tolerance.
+    """
     doubles = [field.name for field in tier.schema if field.dataType == DOUBLE]
     grid = {f"{name}_cell": f"rint({name} * 1e8)" for name in doubles if name in SAMPLES.names}
     alike = " AND ".join(map(_all_alike, doubles))
+    paired = "bool_and(stored = expected AND alike)"
     return (
-        rows.groupBy(*(name for name in names if name not in doubles), *named(**grid))
+        rows.groupBy(*(name for name in tier.schema.names if name not in doubles), *named(**grid))
         .agg(*named(stored="count_if(is_stored)", expected="count_if(NOT is_stored)", alike=alike))
         .groupBy(*USER_DAY)
-        .agg(*named(stored_rows="sum(stored)", expected_rows="sum(expected)", status=_STATUS))
-        .where("expected_rows > 0")
+        .agg(*named(stored_rows="sum(stored)", expected_rows="sum(expected)", paired=paired))
     )
 
 

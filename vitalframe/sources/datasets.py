@@ -13,7 +13,7 @@ from vitalframe.sources.folders import Folder
 # span lines. A reader cannot split such a file, so a long one continues in the next.
 # JSON spells out missing values.
 FORMATS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "csv": {
         "header": "true",
         "escape": '"',
