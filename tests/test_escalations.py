@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     assert_same_rows,
+    counting_input,
     land,
     minute,
     readings,
     run_sql,
+    steady_readings,
     stopped_inside,
     tuples,
 )
@@ -116,3 +118,18 @@ def test_a_spell_lasts_through_any_silence(spark):
 
 def test_no_readings_give_no_spells(spark, folder):
     assert tuples(LiveOxygenEscalations(spark, folder).replay(readings(spark)), "*") == []
+
+
+def test_hours_without_a_low_sample_are_shuffled_only_to_be_stored(spark, folder, monkeypatch):
+    monkeypatch.setattr("vitalframe.sources.batch_tables.MAX_BROADCAST_KEY_BYTES", 0)
+    dips = readings(spark, sample("0", 59, 91), sample("1", 70.5, 0))
+    rows = steady_readings(spark, 5000).unionByName(dips)
+    job = LiveOxygenEscalations(spark, folder)
+    with counting_input(spark) as counted:
+        job.record(rows, 0)
+    assert counted.shuffled < 1.5 * rows.count()
+    job.apply(rows, 0)
+    assert tuples(job.result().where("wait_minutes = 5"), "recovered_ts", "min_spo2") == [
+        (minute(60), 91),
+        (minute(71), 70),
+    ]

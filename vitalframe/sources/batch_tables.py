@@ -256,11 +256,12 @@ class GrowingTable(KeyedTable):
         return rows
 
 
-def matching(rows: DataFrame, *columns: str) -> Scope:
+def matching(rows: DataFrame, *columns: str, exactly: bool = True) -> Scope:
     """A scope of the stored rows that agree with one of ``rows`` in ``columns``, a user among them.
 
     The buckets and dates that occur, which a constant and the calendar bound, prune the scan. The
     keys are measured, and broadcast if they are few, so that other rows are not even shuffled.
+    Many keys take a shuffle, unless ``exactly`` is off: the scope then keeps the other rows too.
     """
     wanted = rows.select(*columns).distinct()
     dated = "local_date" in columns
@@ -275,6 +276,8 @@ def matching(rows: DataFrame, *columns: str) -> Scope:
         count = stored.schema["bucket"].metadata["count"]
         buckets = sorted({bucket % count for bucket in finest_buckets})
         nearby = (on_dates(days)(stored) if dated else stored).where(_among("bucket", buckets))
+        if size > MAX_BROADCAST_KEY_BYTES and not exactly:
+            return nearby
         return nearby.join(keys, list(columns), "left_semi")
 
     return scope

@@ -11,8 +11,10 @@ from pyspark.sql.types import ArrayType
 
 from vitalframe.alerts.escalations import SPELL_KEY, graded, low_spells, oxygen_samples, with_status
 from vitalframe.functions import clock, derived, named
+from vitalframe.functions.values import clamp
 from vitalframe.operators.changes import compare
 from vitalframe.operators.joins import salted_join
+from vitalframe.operators.sizing import spread
 from vitalframe.schemas import (
     BOOLEAN,
     DATE,
@@ -20,6 +22,7 @@ from vitalframe.schemas import (
     INT,
     LONG,
     STRING,
+    USER_DAY,
     USER_HOUR,
     WALL_CLOCK,
     struct,
@@ -82,7 +85,7 @@ class LiveOxygenEscalations(ChainedJob, TableJob):
 
     @cached_property
     def _samples(self) -> GrowingTable:
-        """All samples. A batch reads only the hours that it touches."""
+        """All clamped values, repeats included. A batch reads only the days that it touches."""
         return GrowingTable(self.spark, f"{self.folder}/samples", _SAMPLES)
 
     @cached_property
@@ -112,7 +115,8 @@ class LiveOxygenEscalations(ChainedJob, TableJob):
         tick = rows.selectExpr(f"greatest(max(ts), {clock.literal(self.now())}) AS ts")
         self._ticks.append((self._ticks.last_batch() or 0) + 1, tick)
         if not self._revisions.has(batch):
-            self._samples.append(batch, with_calendar(oxygen_samples(rows, self.settings)))
+            clamped = rows.withColumns(derived(spo2=clamp("spo2", self.settings.spo2_range)))
+            self._samples.append(batch, with_calendar(clamped.where("spo2 IS NOT NULL")))
             self._marks.append(batch, self._new_marks(batch))
             self._revisions.append(batch, self._revised(self._marks.written_by(batch)))
 
@@ -161,20 +165,38 @@ class LiveOxygenEscalations(ChainedJob, TableJob):
         return graded(self.table.read().withColumns(status), self.settings)
 
     def _new_marks(self, batch: int) -> DataFrame:
-        """A sample is a mark if it is low, follows a low one, or is the first of its hour."""
-        touched = matching(self._samples.written_by(batch), *USER_HOUR)
+        """A sample is a mark if it is low, follows a low one, or is the first of its hour.
+
+        An hour without a low value is reduced to its first before any shuffle. Only the samples of
+        the other hours are sorted.
+        """
+        touched = matching(self._samples.written_by(batch), *USER_DAY, exactly=False)
         low, fresh = f"spo2 < {self.settings.low_spo2}", f"batch = {batch}"
+        figures = named(
+            ts="min(ts)",
+            spo2="min_by(spo2, ts)",
+            first_fresh=f"min(ts) FILTER (WHERE {fresh})",
+            has_low=f"bool_or({low})",
+            count="count(1)",
+        )
+        hours = self._samples.read(touched, with_batch=True).groupBy(*USER_HOUR).agg(*figures)
+        hours = materialize(hours.where("first_fresh IS NOT NULL"))
+        firsts = hours.where("NOT has_low AND ts = first_fresh").select(*_SAMPLES.names)
+        (row_count,) = hours.where("has_low").selectExpr("coalesce(sum(count), 0)").first()
+        near_low = self._samples.read(matching(hours.where("has_low"), *USER_HOUR), with_batch=True)
         in_hour = f"OVER (PARTITION BY {', '.join(USER_HOUR)} ORDER BY ts)"
         tests = derived(
             is_mark=f"{low} OR lag({low}) {in_hour} IS NOT FALSE",
             is_new=f"{fresh} OR lag({fresh}) {in_hour}",
         )
         return (
-            self._samples.read(touched, with_batch=True)
+            spread(near_low, row_count, *USER_HOUR)
             .groupBy(*USER_HOUR, "ts")
             .agg(*named(spo2="min(spo2)", batch="max(batch)"))
             .withColumns(tests)
             .where("is_mark AND is_new")
+            .select(*_SAMPLES.names)
+            .unionByName(firsts)
         )
 
     def _revised(self, new_marks: DataFrame) -> DataFrame:
