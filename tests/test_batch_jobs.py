@@ -218,6 +218,25 @@ def test_a_release_replaces_what_changed_and_expires_what_is_stale(spark, folder
     ]
 
 
+def test_reading_the_store_shuffles_only_documents_under_rewritten_names(spark, folder):
+    store, hourly = ServingStore(spark, folder), with_baselines(hours(spark))
+    others = [row for user in range(200) for row in day_rows(str(user), min_spo2=[99] * 30)]
+    for release, spo2 in enumerate((98, 97), start=1):
+        store.publish(Figures(hourly, days(spark, *others, min_spo2=[spo2, 99])), release, day(99))
+    with counting_input(spark) as counted:
+        entries = tuples(store.read(), "release", "user_id", "entry")
+    assert len(entries) == len(others) + 2
+    assert entries[-2:] == [(1, "ann", "2025-03-10"), (2, "ann", "2025-03-09")]
+    assert counted.shuffled < len(others) / 4
+
+
+def test_whole_rows_are_the_same_whichever_accounts_count_as_busy(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("vitalframe.tiers.feeds.ROWS_PER_SHARD", 50)
+    plain, whole = (Figures.from_feeds(spark, odd_tables, whole_rows=on) for on in (False, True))
+    assert_same_rows(whole.hourly, plain.hourly)
+    assert_same_rows(whole.daily, plain.daily)
+
+
 def test_refreshed_tiers_equal_a_full_run_and_rewrite_little(spark, folder):
     def every_20_minutes(user_id, rates):
         return reading_rows(user_id, ts=[minute(20 * n) for n in range(900)], heart_rate=rates)

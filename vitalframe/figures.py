@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from vitalframe.alerts.rules import all_alerts, spike_rule
 from vitalframe.functions import derived
-from vitalframe.schemas import USER_HOUR
+from vitalframe.schemas import USER_DAY, USER_HOUR
 from vitalframe.serving.users import UnknownUserError, known_users, summaries
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.folders import materialize
 from vitalframe.sources.tables import read_table, split_by_arrival
 from vitalframe.tiers.baselines import BY_HOUR, closing_baselines, with_baselines
-from vitalframe.tiers.feeds import current_days, current_hours
+from vitalframe.tiers.feeds import current_days, current_hours, gathered_by_user
 
 
 @dataclass(frozen=True)
@@ -32,15 +32,20 @@ class Figures:
         data_dir: str,
         settings: Settings = DEFAULTS,
         received_before: date | None = None,
+        whole_rows: bool = False,
     ) -> "Figures":
-        """From the two report tables, as they stand or as they stood at the start of a day."""
+        """From the two report tables, as they stand or as they stood at the start of a day.
 
-        def reports(table: str) -> DataFrame:
+        A job that reads every column asks for ``whole_rows``, which trades a shuffle for a count.
+        """
+
+        def reports(table: str, period: tuple[str, ...]) -> DataFrame:
             rows = read_table(spark, data_dir, table)
-            return split_by_arrival(rows, [received_before])[0] if received_before else rows
+            rows = split_by_arrival(rows, [received_before])[0] if received_before else rows
+            return gathered_by_user(rows, period) if whole_rows else rows
 
-        hourly = with_baselines(current_hours(reports("hourly_feed")), settings)
-        return cls(hourly, current_days(reports("daily_feed")), settings)
+        hourly = with_baselines(current_hours(reports("hourly_feed", USER_HOUR)), settings)
+        return cls(hourly, current_days(reports("daily_feed", USER_DAY)), settings)
 
     def of_user(self, user_id: str | None) -> "Figures":
         """One known user's rows, or everyone's for None or empty text.

@@ -3,34 +3,54 @@
 The store is one keyed table of JSON documents, so a release replaces tiers, alerts and summaries
 in a single step: readers never see the alerts of one run beside the summaries of another. Each
 release stores only what changed, which is also the feed for loading a database or a cache.
+
+An entry is named after a date or an hour, so the calendar bounds the names, however many users
+share them. Totals per name show which have changed for anyone, and only their rows are shuffled.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalframe.alerts.messages import with_messages
 from vitalframe.figures import Figures
 from vitalframe.functions import named
+from vitalframe.functions.digests import balanced
 from vitalframe.schemas import ALERTS, DATE, DAYS, HOURLY_TIER, LONG, STRING, SUMMARIES, struct
 from vitalframe.serving.documents import as_json
 from vitalframe.sources.batch_tables import KeyedTable
+from vitalframe.sources.datasets import store
+from vitalframe.sources.folders import materialize, work_folder
 
 # Summaries are the service's cache: one expires this long after the user's newest day.
 SUMMARY_LIFETIME_DAYS = 14
 
+_DAILY = (*DAYS.names, "hr_baseline")
 _KEY = ("collection", "user_id", "entry")
 _ENTRIES = struct(
     collection=STRING, user_id=STRING, entry=STRING, document=STRING, expires_on=DATE, digest=LONG
 )
 
 
+class _Entries(KeyedTable):
+    """Documents need merging only under the names that several releases have written."""
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        name = ["collection", "entry"]
+        names = rows.groupBy(*name).agg(*named(rewritten="min(batch) < max(batch)"))
+        rewritten = F.broadcast(names.where("rewritten").select(*name))
+        merged = super()._newest(rows.join(rewritten, name, "left_semi"))
+        return rows.join(rewritten, name, "left_anti").unionByName(merged)
+
+
 class ServingStore:
     """Documents by ``collection``, ``user_id`` and ``entry``, such as a date or an alert's key."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/entries", _ENTRIES, _KEY)
+        self.table = _Entries(spark, f"{folder}/entries", _ENTRIES, _KEY)
 
     def publish(self, figures: Figures, release: int, today: date) -> None:
         """Make the store equal to ``figures``, less what has expired by ``today``.
@@ -39,19 +59,22 @@ class ServingStore:
         """
         if self.table.has(release):
             return
-        condensed = figures.condensed()
-        hourly = figures.hourly.select(HOURLY_TIER.names)
-        worded = with_messages(condensed.alerts(), figures.settings)
-        alerts = worded.select(*ALERTS.names, "message")
+        folder = work_folder(figures.hourly.sparkSession, "release")
+        hourly = store(figures.hourly.select(HOURLY_TIER.names), f"{folder}/hourly")
+        days = figures.daily.select([name for name in figures.daily.columns if name in _DAILY])
+        figures = replace(figures, hourly=hourly, daily=store(days, f"{folder}/daily"))
+        worded = with_messages(figures.alerts(), figures.settings)
+        alerts = store(worded.select(*ALERTS.names, "message"), f"{folder}/alerts")
+        summaries = store(figures.summaries(), f"{folder}/summaries")
         expiry = f"date_add(last_updated, {SUMMARY_LIFETIME_DAYS})"
-        fresh = condensed.summaries().where(f"{expiry} > DATE '{today.isoformat()}'")
+        fresh = summaries.where(f"{expiry} > DATE '{today.isoformat()}'")
         changes = [
             self._changes("hourly", hourly, "local_date, local_hour"),
             self._changes("daily", figures.daily.select(DAYS.names), "local_date"),
             self._changes("alerts", alerts, "type, local_date, local_hour"),
             self._changes("summaries", fresh.select(SUMMARIES.names), "'latest'", expiry),
         ]
-        self.table.commit(release, reduce(DataFrame.unionByName, changes))
+        self.table.commit(release, reduce(DataFrame.unionByName, changes), gather=False)
 
     def read(self) -> DataFrame:
         """The current entries, with the ``release`` that last wrote each."""
@@ -76,9 +99,20 @@ class ServingStore:
         )
         stored = self.table.read(lambda entries: entries.where(f"collection = '{collection}'"))
         held = stored.selectExpr("user_id", "entry", "digest AS held")
+        both = wanted.selectExpr("user_id", "entry", "digest", "1 AS sign").union(
+            held.selectExpr("*", "-1")
+        )
+        totals = named(is_new="min(sign) = 1", is_same=balanced(["user_id", "digest"], "sign"))
+        names = materialize(both.groupBy("entry").agg(*totals).where("NOT is_same"))
+
+        def under(side: DataFrame, test: str) -> DataFrame:
+            return side.join(F.broadcast(names.where(test)), "entry", "left_semi")
+
         return (
-            wanted.join(held, ["user_id", "entry"], "full")
+            under(wanted, "NOT is_new")
+            .join(under(held, "NOT is_new"), ["user_id", "entry"], "full")
             .where("digest IS DISTINCT FROM held")
+            .unionByName(under(wanted, "is_new"), allowMissingColumns=True)
             .selectExpr(
                 f"'{collection}' AS collection",
                 "user_id",

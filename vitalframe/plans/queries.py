@@ -90,7 +90,8 @@ def publish_serving_store(
     """Publish what had arrived by each of the ``release_days``, and return the store."""
     serving = ServingStore(spark, work_folder(spark, "serving"))
     for release, day in enumerate(release_days, start=1):
-        serving.publish(Figures.from_feeds(spark, data_dir, received_before=day), release, day)
+        figures = Figures.from_feeds(spark, data_dir, received_before=day, whole_rows=True)
+        serving.publish(figures, release, day)
     return serving.read()
 
 

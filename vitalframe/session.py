@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and settings for single steps."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,16 @@ def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partitions are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("vitalframe")
     return builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Meanwhile, use those of the ``options`` that the session has not set itself."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(options[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from vitalframe.functions import clock, derived, named
 from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import BOOLEAN, DATE, INT, LONG, struct
-from vitalframe.sources.datasets import Dataset
+from vitalframe.session import preferring
+from vitalframe.sources.datasets import UNSORTED_WRITES, Dataset
 from vitalframe.sources.folders import Folder
 from vitalframe.sources.tables import landing_reader
 
@@ -94,11 +95,12 @@ class AppendTable:
         """The number of the last batch that was applied, if any was."""
         return next(filter(self.has, reversed(self._begun())), None)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, gather: bool = True) -> None:
         """Add ``rows``, unless the batch has been applied. New batch numbers must rise.
 
         Rows are stored in order of date, and in a bucket of user, so that Parquet's statistics let
-        a reader skip those it does not ask for.
+        a reader skip those it does not ask for. Without ``gather`` they are written as they lie,
+        which spares a shuffle and a sort for rows that are in a useful order already.
         """
         if self.has(batch):
             return
@@ -110,11 +112,12 @@ class AppendTable:
         if "bucket" in self._folders:
             rows = rows.withColumns(derived(bucket=_user_bucket(self._buckets.fix())))
             order.append("user_id")
-        if self._folders:
+        if gather and self._folders:
             rows = rows.hint("rebalance", *self._folders)
-        if order:
+        if gather and order:
             rows = rows.sortWithinPartitions(*self._folders, *order)
-        Dataset(*self._folder(batch), self._stored).write(rows, list(self._folders))
+        with preferring(rows.sparkSession, {} if gather else UNSORTED_WRITES):
+            Dataset(*self._folder(batch), self._stored).write(rows, list(self._folders))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``week`` and ``bucket``, if any."""
@@ -209,9 +212,9 @@ class KeyedTable:
             rows = self.read(with_batch=True).withColumns(derived(deleted="false"))
             self._snapshots.append(last, rows)
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
+    def commit(self, batch: int, rows: DataFrame, gather: bool = True) -> None:
         """Store ``rows``, or remove those marked ``deleted``, unless the batch was applied."""
-        self._changes.append(batch, rows.withColumns(derived(batch=f"{batch}L")))
+        self._changes.append(batch, rows.withColumns(derived(batch=f"{batch}L")), gather)
         snapshot, changes = self._live_batches()
         if len(changes) % SNAPSHOT_INTERVAL == 0:
             outgrown = self._changes.size(changes) > self._snapshots.size(snapshot)

@@ -33,6 +33,9 @@ _WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A task writes to so many partition folders at once, and sorts its rows only if it meets more.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 48}
+
 
 @dataclass(frozen=True)
 class Dataset:

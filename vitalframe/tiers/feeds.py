@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalframe.functions import named
+from vitalframe.operators.joins import MAX_HOT_KEYS, ROWS_PER_SHARD
+from vitalframe.operators.sizing import spread
 from vitalframe.schemas import USER_DAY, USER_HOUR
 from vitalframe.sources.tables import read_table
 from vitalframe.tiers.rollups import with_sleep_hours
@@ -21,6 +24,20 @@ def current_reports(reports: DataFrame, period: Sequence[str]) -> DataFrame:
     return reports.groupBy(*period).agg(*named(**newest))
 
 
+def gathered_by_user(reports: DataFrame, period: Sequence[str]) -> DataFrame:
+    """Reports with the same ``current_reports``, after the one shuffle that per-user steps need.
+
+    Only accounts with very many reports, of which there are at most ``MAX_HOT_KEYS``, are reduced
+    first. Everyone else has about one report a period, which a partial aggregate would only widen.
+    """
+    row_count = reports.count()
+    many = f"count > {max(ROWS_PER_SHARD, row_count // MAX_HOT_KEYS)}"
+    busy = F.broadcast(reports.groupBy("user_id").count().where(many).select("user_id"))
+    reduced = current_reports(reports.join(busy, "user_id", "left_semi"), period)
+    others = reports.join(busy, "user_id", "left_anti")
+    return spread(others.unionByName(reduced), row_count, "user_id")
+
+
 def current_hours(reports: DataFrame) -> DataFrame:
     """One row per user and hour from hourly reports."""
     return current_reports(reports, USER_HOUR)
