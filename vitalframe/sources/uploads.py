@@ -1,17 +1,19 @@
 """Folders of uploaded CSV files, read line by line so that a large file is split between tasks."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.schemas import STRING, struct
+from vitalframe.session import preferring
 from vitalframe.sources.folders import Folder
 from vitalframe.sources.tables import landing_reader
 
 _TEXT = struct(line_text=STRING)
 _COLUMNS = ("_metadata.file_path AS file_id", "_metadata.file_block_start AS split", "line_text")
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class HiddenUploadError(ValueError):
@@ -44,14 +46,12 @@ def stream_upload_files(
     return landing_reader(spark, _TEXT, files_per_batch).text(folder).selectExpr(*_COLUMNS)
 
 
-@contextmanager
-def steady_splits(spark: SparkSession) -> Iterator[None]:
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Have every scan meanwhile cut files at the same places, even if executors come or go."""
-    if spark.conf.get(_LEAST_SPLITS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LEAST_SPLITS)
+    return preferring(spark, {_LEAST_SPLITS: spark.sparkContext.defaultParallelism})
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have many uploads share a task. By default Spark lists one path a task, and reads 32."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return preferring(spark, {_OPEN_COST: "128k", _LISTING_TASKS: tasks})

@@ -4,6 +4,7 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from vitalframe.functions import named
 from vitalframe.ingest import lines
@@ -12,6 +13,7 @@ from vitalframe.sources.batch_tables import AppendTable, GrowingTable
 from vitalframe.sources.uploads import (
     HiddenUploadError,
     check_for_hidden_uploads,
+    many_small_files,
     stream_upload_files,
 )
 from vitalframe.streaming.live import LiveJob
@@ -53,6 +55,16 @@ class LiveUploads(LiveJob):
         self._report_hidden_files()
         return stream_upload_files(self.spark, landing_folder, files_per_batch)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint. The query keeps the settings that it is started with."""
+        with many_small_files(stream.sparkSession):
+            return super().start(stream, every)
+
+    def catch_up(self, landing_folder: str, files_per_batch: int | None = None) -> None:
+        """Process every file that has landed since the last run, listing them in few tasks."""
+        with many_small_files(self.spark):
+            super().catch_up(landing_folder, files_per_batch)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Judge and store the batch's lines, then count what it loaded."""
         self._report_hidden_files()
