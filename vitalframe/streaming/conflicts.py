@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from vitalframe.functions import clock, derived
+from vitalframe.operators.sizing import spread
 from vitalframe.quality import conflicts
 from vitalframe.quality.conflicts import IS_SAMPLED, PERIOD, TERMS
 from vitalframe.schemas import BOOLEAN, LONG, USER_DAY, struct
@@ -17,6 +18,9 @@ from vitalframe.streaming.live import REPLAY_DELIVERIES, even_cuts
 # In hours since 1970: the latest period of either side, and a bound on the join's watermark.
 _PROGRESS = struct(reported=LONG, sampled=LONG, watermark=LONG)
 
+# A batch with more periods than this is a backlog, which would swamp the join's state.
+BACKLOG_PERIODS = 50_000
+
 
 class LiveReportConflicts(ChainedJob):
     """Keeps a verdict on every report, whichever side arrives first and however late.
@@ -25,6 +29,9 @@ class LiveReportConflicts(ChainedJob):
     once both streams are ``join_horizon_hours`` further on. A day that began by that watermark is
     closed. Its latecomers go through the same join in batch form, with just their user and day read
     from the archive. Either way each report meets each total exactly once.
+
+    A backlog is held to the watermark that it brings about itself. So the days that the state would
+    forget again at once never enter it, and it grows with the horizon, not with the backlog.
     """
 
     input_tables = ("readings", "hourly_feed", "daily_feed")
@@ -77,7 +84,8 @@ class LiveReportConflicts(ChainedJob):
     def store(self, emitted: DataFrame, batch: int) -> None:
         """Add the new terms to the stored ones of their periods."""
         held = self.table.read(matching(emitted, *PERIOD))
-        self.table.upsert(batch, conflicts.add_up(emitted.unionByName(held)))
+        terms = spread(emitted.unionByName(held), emitted.count(), *USER_DAY)
+        self.table.upsert(batch, conflicts.add_up(terms))
 
     def result(self) -> DataFrame:
         """Per feed, user and period: the reported and the sampled heart rate, and the verdict."""
@@ -111,4 +119,5 @@ class LiveReportConflicts(ChainedJob):
         behind = f"least(reported, sampled) - {self.settings.join_horizon_hours}"
         advanced = derived(watermark=f"greatest({behind}, {watermark})")
         self._progress.append(batch, reached.withColumns(advanced))
-        return watermark
+        is_backlog = arrived.count() > BACKLOG_PERIODS
+        return self._progress.read([batch]).first().watermark if is_backlog else watermark
