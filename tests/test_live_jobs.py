@@ -21,6 +21,7 @@ from tests.support import (
     hours,
     minute,
     reading_rows,
+    steady_readings,
     stopped_inside,
     table,
     tuples,
@@ -122,6 +123,15 @@ def test_deduplication_resumes_inside_a_batch(spark, folder, deliver):
     assert column(job.result(), "steps", "ts") == [1, 2, None, 3]
 
 
+def test_deduplication_shuffles_a_reading_once(spark, folder):
+    job, rows = readings.LiveDeduplication(spark, folder), steady_readings(spark, 5000)
+    job.apply(steady_readings(spark, 90), 0)
+    with counting_input(spark) as counted:
+        job.apply(rows, 1)
+    assert counted.shuffled < 1.2 * rows.count()
+    assert_same_rows(job.result(), rows.drop("received_at"))
+
+
 def test_the_daily_rollup_resumes_inside_a_correction(spark, folder, deliver):
     job = reports.LiveDailyRollup(spark, folder)
     deliver(job, hour_rows(total_steps=[10, 20], max_hr=[180, 90]))

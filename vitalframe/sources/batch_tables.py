@@ -162,7 +162,7 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         stored = struct(schema, batch=LONG, deleted=BOOLEAN)
-        buckets = UserBuckets(Folder(spark, path))
+        self._buckets = buckets = UserBuckets(Folder(spark, path))
         self._changes = AppendTable(spark, f"{path}/changes", stored, buckets)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, buckets)
 
@@ -178,6 +178,10 @@ class KeyedTable:
         """The number of the last batch that was applied, if any was."""
         return self._changes.last_batch()
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` that each row would be stored in."""
+        return rows.withColumns(derived(bucket=_user_bucket(self._buckets.fix())))
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Let ``rows`` replace what is stored under their keys, unless the batch was applied."""
         self.commit(batch, rows.withColumns(derived(deleted="false")))
@@ -251,9 +255,9 @@ class GrowingTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         super().__init__(spark, path, schema, key=())
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, gather: bool = True) -> None:
         """Add ``rows``, unless the batch has been applied."""
-        self.upsert(batch, rows)
+        self.commit(batch, rows.withColumns(derived(deleted="false")), gather)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows

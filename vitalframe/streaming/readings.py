@@ -9,6 +9,7 @@ from vitalframe.functions import clock, derived, exact, named
 from vitalframe.functions.values import clamp, severity
 from vitalframe.operators.changes import compare
 from vitalframe.operators.runs import merge_spans, to_spans
+from vitalframe.operators.sizing import spread
 from vitalframe.plans.refresh import IncrementalMinuteTier
 from vitalframe.schemas import (
     DATE,
@@ -30,6 +31,7 @@ from vitalframe.sources.batch_tables import (
     from_date,
     matching,
 )
+from vitalframe.sources.folders import materialize
 from vitalframe.streaming.live import TableJob
 from vitalframe.tiers.cleaning import with_calendar
 
@@ -48,10 +50,28 @@ class LiveDeduplication(TableJob):
         return GrowingTable(self.spark, f"{self.folder}/readings", schema)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Append the batch's readings that are not yet stored under their user and hour."""
-        offered = with_calendar(rows).select(*self.table.schema.names)
-        stored = self.table.read(matching(offered, *USER_HOUR))
-        self.table.append(batch, offered.distinct().subtract(stored))
+        """Append the batch's readings that are not yet stored under their user and hour.
+
+        One sort puts copies side by side, stored ones first, and gives the table's order as well.
+        """
+        if self.table.has(batch):
+            return
+        hours = materialize(with_calendar(rows).groupBy(*USER_HOUR).count())
+        (row_count,) = hours.selectExpr("coalesce(sum(count), 0)").first()
+        held = self.table.read(matching(hours, *USER_DAY, exactly=False)).select(*USER_HOUR)
+        shared = materialize(held.distinct().join(hours, list(USER_HOUR), "left_semi"))
+        stored = self.table.read(matching(shared, *USER_HOUR))
+        both = rows.selectExpr(*SAMPLES.names, "true AS is_new").union(
+            stored.selectExpr(*SAMPLES.names, "false")
+        )
+
+        moment = ("bucket", "local_date", "user_id", "ts")
+        copies = ", ".join(dict.fromkeys([*moment, *SAMPLES.names]))
+        placed = self.table.with_bucket(both).withColumns(derived(local_date="date(ts)"))
+        marked = spread(placed, row_count, *moment, by_range=True).withColumns(
+            derived(is_first=f"lag(is_new) OVER (PARTITION BY {copies} ORDER BY is_new) IS NULL")
+        )
+        self.table.append(batch, with_calendar(marked.where("is_new AND is_first")), gather=False)
 
     def result(self) -> DataFrame:
         """The distinct readings, not cleaned."""
