@@ -139,6 +139,19 @@ def test_a_group_is_replaced_together(spark, folder):
     assert_same_rows(table.read(), counts(spark, (1, 5), (1, 5), (2, 8)))
 
 
+def test_a_few_replaced_groups_are_dropped_without_moving_the_others(spark, folder, monkeypatch):
+    table = GroupedTable(spark, folder, COUNTS, ["local_date"])
+    table.upsert(1, counts(spark, *[(1, 5)] * 1000, (2, 6)))
+    table.upsert(2, counts(spark, (2, 8)))
+    with counting_input(spark) as counted:
+        assert tuples(table.read(), "steps") == [(5,)] * 1000 + [(8,)]
+    assert counted.shuffled < 100
+    assert "_shard" not in plan_of(table.read())
+
+    monkeypatch.setattr(batch_tables, "MAX_BROADCAST_KEY_BYTES", 0)
+    assert tuples(table.read(), "steps") == [(5,)] * 1000 + [(8,)]
+
+
 def test_a_date_scope_reaches_the_scan(spark, folder):
     table = KeyedTable(spark, folder, COUNTS, ["local_date"])
     table.upsert(1, counts(spark, (1, 10), (2, 20)))

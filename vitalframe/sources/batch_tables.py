@@ -24,7 +24,7 @@ from vitalframe.operators.joins import salted_join
 from vitalframe.schemas import BOOLEAN, DATE, INT, LONG, struct
 from vitalframe.session import preferring
 from vitalframe.sources.datasets import UNSORTED_WRITES, Dataset
-from vitalframe.sources.folders import Folder
+from vitalframe.sources.folders import Folder, materialize
 from vitalframe.sources.tables import landing_reader
 
 Scope = Callable[[DataFrame], DataFrame]
@@ -243,9 +243,17 @@ class GroupedTable(KeyedTable):
     """A table with any number of rows per key, which a batch replaces together."""
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        """The groups that were replaced are measured. If they are few, no row has to move."""
         version = [*self.key, "batch"]
-        counts = rows.groupBy(*version).count()
-        newest = counts.groupBy(*self.key).agg(*named(batch="max(batch)"))
+        latest = derived(latest=f"max(batch) OVER (PARTITION BY {', '.join(self.key)})")
+        rows = rows.dropna(subset=self.key)
+        counts = materialize(rows.groupBy(*version).count().withColumns(latest))
+        replaced = counts.where("batch < latest").select(*version)
+        key_bytes = KEY_BYTES if "user_id" in self.key else 8 * len(version)
+        (size,) = replaced.selectExpr(f"coalesce(sum({key_bytes}), 0)").first()
+        if size <= MAX_BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(replaced), version, "left_anti")
+        newest = counts.where("batch = latest").select(*version)
         return salted_join(rows, newest, version, counts=counts)
 
 
