@@ -276,3 +276,16 @@ def test_a_period_with_two_phases_is_skipped(spark):
     rows = readings(spark, ts=twice_a_day, heart_rate=[60, 80] * 30)
     fits = periodogram(rows, "user_id", "ts", "heart_rate", [23, 24])
     assert tuples(fits, "period_hours") == [(23,)]
+
+
+def test_cycles_add_up_over_mixed_batches_without_a_row_per_value_and_period(spark):
+    def wave(user, hours):
+        rates = [70 + 5 * math.cos(2 * math.pi * (n - 3) / hours) for n in range(200)]
+        return reading_rows(user, ts=[minute(60 * n) for n in range(200)], heart_rate=rates)
+
+    rows = readings(spark, *wave("ann", 22), *wave("bob", 26)).repartition(5)
+    cycles = histories.daily_cycles(rows)
+    assert "explode([72000000000" not in plan_of(cycles)
+    ann, bob = tuples(cycles, "*")
+    assert ann == pytest.approx(("ann", 200, 22, 70, 5, 3, 1))
+    assert bob == pytest.approx(("bob", 200, 26, 70, 5, 3, 1))

@@ -4,18 +4,25 @@ The least-squares fit of a level and a sinusoid follows from ten sums per period
 Kürster, 2009). Sums add up across tasks, so a series is never sorted or gathered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalframe.functions import clock, derived, named
 from vitalframe.operators.joins import salted_join
+from vitalframe.schemas import DOUBLE, LONG, struct
 
 # Fits whose shares of the variance are this close differ only by rounding.
 TIE_TOLERANCE = 1e-12
 
 _HOUR = 3_600_000_000
 
+# Of the centred value y, and of the cosine c and the sine s of the phase. Only y needs no time.
+_VALUE_SUMS = ("y", "yy")
+_PHASE_SUMS = ("c", "s", "cc", "cs", "ss", "yc", "ys")
+
 
 def origins_of(samples: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Per key: the ``origin`` of time at its first value, a ``centre`` and the ``count``."""
@@ -41,23 +48,21 @@ def periodogram(
     """
     origins = origins_of(samples, key, time, value) if origins is None else origins
     samples = samples.where(f"{value} IS NOT NULL").select(key, time, value)
-    periods = ", ".join(f"{round(hours * _HOUR)}L" for hours in period_hours)
-    angle = "phase * (2 * pi() / period)"
-    terms = (
-        salted_join(samples, origins.select(key, "origin", "centre"), [key], counts=origins)
-        .withColumns(derived(elapsed=f"{clock.micros(time)} - {clock.micros('origin')}"))
-        .withColumns(derived(y=f"{value} - centre", period=f"explode(array({periods}))"))
-        .withColumns(derived(phase="elapsed % period"))
-        .withColumns(derived(c=f"cos({angle})", s=f"sin({angle})"))
-    )
+    centred = salted_join(samples, origins.select(key, "origin", "centre"), [key], counts=origins)
+    terms = named(elapsed=f"{clock.micros(time)} - {clock.micros('origin')}", y=f"{value} - centre")
+    periods = [round(hours * _HOUR) for hours in period_hours]
+    sums = _partial_sums(centred.select(key, "origin", "centre", *terms), key, periods)
+
+    mean = {name: f"sum({name}) / sum(samples)" for name in _VALUE_SUMS}
+    mean |= {name: f"try_divide(sum({name}), sum(timed))" for name in _PHASE_SUMS}
     products = {
-        a + b: f"avg({a} * {b}) - avg({a}) * avg({b})" for a, b in "cc cs ss yc ys yy".split()
+        a + b: f"{mean[a + b]} - ({mean[a]}) * ({mean[b]})" for a, b in "cc cs ss yc ys yy".split()
     }
-    moments = terms.groupBy(key, "period").agg(
-        *named(samples="count(1)", origin="min(origin)", centre="min(centre)", **products),
-        *named(c="avg(c)", s="avg(s)", y="avg(y)"),
+    moments = sums.groupBy(key, "period").agg(
+        *named(samples="sum(samples)", origin="min(origin)", centre="min(centre)", **products),
+        *named(c=mean["c"], s=mean["s"], y=mean["y"]),
         # The first value has the phase 0, so two different positive ones make three.
-        *named(three_phases="min(nullif(phase, 0)) < max(phase)"),
+        *named(three_phases="min(low_phase) < max(high_phase)"),
     )
     determinant = "(cc * ss - cs * cs)"
     weights = derived(
@@ -89,3 +94,53 @@ def strongest_cycles(fits: DataFrame, key: str) -> DataFrame:
     best = {name: f"min_by({name}, period_hours)" for name in fits.columns if name != key}
     tied = fits.withColumns(derived(_most=most)).where(f"explained >= _most - {TIE_TOLERANCE}")
     return tied.groupBy(key).agg(*named(**best))
+
+
+def _partial_sums(terms: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:
+    """The sums of each Arrow batch per key and period, without a row for every value and period.
+
+    Sines are taken of the distinct whole hours and of the distinct rests, and the angles added.
+    """
+    carried, summed = [key, "origin", "centre"], (*_VALUE_SUMS, *_PHASE_SUMS)
+    counted = ("period", "samples", "timed", "low_phase", "high_phase")
+    schema = struct(
+        terms.select(*carried).schema,
+        **dict.fromkeys(counted, LONG),
+        **dict.fromkeys(summed, DOUBLE),
+    )
+
+    def turned(elapsed: np.ndarray, period: int) -> np.ndarray:
+        return np.exp(np.fmod(elapsed, period) * (2j * np.pi / period))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            codes = batch[key].dictionary_encode().indices.to_numpy()
+            batch = batch.take(np.argsort(codes, kind="stable"))
+            sizes = np.bincount(codes)
+            starts = np.cumsum(sizes) - sizes
+            firsts = batch.select(carried).take(starts).columns
+            has_time = batch["elapsed"].is_valid().cast(pa.int64()).to_numpy()
+            elapsed = batch["elapsed"].fill_null(0).to_numpy()
+            y = batch["y"].cast(pa.float64()).to_numpy()
+            hours, hour_of = np.unique(elapsed // _HOUR * _HOUR, return_inverse=True)
+            rests, rest_of = np.unique(elapsed % _HOUR, return_inverse=True)
+            untimed = np.flatnonzero(has_time == 0)
+            timed, *of_values = (np.add.reduceat(each, starts) for each in (has_time, y, y * y))
+            for period in periods:
+                phase = elapsed - elapsed // period * period
+                point = turned(hours, period)[hour_of] * turned(rests, period)[rest_of]
+                point[untimed] = 0
+                c, s = point.real.copy(), point.imag.copy()
+                addends = (c, s, c * c, c * s, s * s, y * c, y * s)
+                figures = (
+                    np.full(len(sizes), period),
+                    sizes,
+                    timed,
+                    np.minimum.reduceat(np.where(phase == 0, period, phase), starts),
+                    np.maximum.reduceat(phase, starts),
+                    *of_values,
+                    *(np.add.reduceat(each, starts) for each in addends),
+                )
+                yield pa.record_batch([*firsts, *figures], names=schema.names)
+
+    return terms.mapInArrow(add_up, schema)
