@@ -10,11 +10,13 @@ import pytest
 from tests.support import (
     Stopped,
     assert_same_rows,
+    counting_input,
     files_of,
     frame,
     minute,
     reading_rows,
     readings,
+    steady_readings,
     stopped_inside,
     tuples,
 )
@@ -130,6 +132,15 @@ def test_nobody_then_a_whole_date_then_everyone_without_a_broadcast(spark, run,
     assert users_in_files(run) == set()
 
 
+def test_the_readings_that_stay_are_not_shuffled(spark, folder):
+    run = StoredRun(spark, folder)
+    run.store(steady_readings(spark, 5000))
+    with counting_input(spark) as counted:
+        receipt = erase_users(run, ids(spark, "0")).read()
+    assert tuples(receipt.where("dataset = 'raw'"), "rows_after") == [(0,), (5000,)]
+    assert counted.shuffled < 1000
+
+
 def test_rows_that_survive_fail_the_erasure(spark, run, monkeypatch):
     monkeypatch.setattr(erasure, "_rewrite", lambda *arguments: None)
     with pytest.raises(ErasureError, match="^6 rows of the receipt"):

@@ -4,13 +4,16 @@ Spark cannot overwrite what it is reading, and an overwrite that is stopped has
 old files. So the rows that stay are first stored as a spare copy, and an order beside it says that
 they are complete and where they belong. Only then is the original replaced. The order is withdrawn
 before the copy is emptied, so a partial copy is never put in place.
+
+Rows are written as they lie. Those of a date were read together, so a shuffle would gain nothing.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vitalframe.sources.datasets import Dataset
+from vitalframe.session import preferring
+from vitalframe.sources.datasets import UNSORTED_WRITES, Dataset
 from vitalframe.sources.folders import Folder
 
 _WHOLE, _DATES, _EMPTY = "whole", "dates", "empty"
@@ -34,7 +37,8 @@ class Rewritable:
 
     def write(self, rows: DataFrame, run: str) -> None:
         """Store rows from elsewhere in the dataset's layout."""
-        self.dataset.write(self._laid_out(rows), ["local_date"] if self.dated else [], run)
+        with preferring(rows.sparkSession, UNSORTED_WRITES):
+            self.dataset.write(rows, ["local_date"] if self.dated else [], run)
 
     def settle(self) -> None:
         """Finish a replacement that was stopped, unless another run has been stored since."""
@@ -45,16 +49,14 @@ class Rewritable:
         if extent == _WHOLE and self.dataset.run() in (None, run):
             self.write(spare.read(), run)
         elif extent == _DATES and self.dataset.run() == run:
-            self.dataset.replace_partitions(self._laid_out(spare.read()), ["local_date"])
+            with preferring(spare.spark, UNSORTED_WRITES):
+                self.dataset.replace_partitions(spare.read(), ["local_date"])
         order.clear()
         spare.clear(_EMPTY)
 
     def _beside(self, name: str) -> Dataset:
         return Dataset(self.dataset.spark, f"{self.work_path}/{name}", self.dataset.schema)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "local_date") if self.dated else rows
-
     def _replace(self, rows: DataFrame, extent: str) -> None:
         self._beside("spare").write(rows)
         self._beside("order").clear(f"{extent}_{self.dataset.run()}")
