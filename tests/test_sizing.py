@@ -1,7 +1,8 @@
 """Work that must stay in proportion: the tasks of a shuffle, and the rows that pass through it."""
 
-from tests.support import assert_same_rows, steady_readings
+from tests.support import assert_same_rows, plan_of, steady_readings, tuples
 from vitalframe.operators import sizing
+from vitalframe.quality.repairs import latest_deliveries
 from vitalframe.tiers.cleaning import clean
 
 
@@ -11,3 +12,10 @@ def test_cleaning_takes_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
     assert clean(rows).rdd.getNumPartitions() == 20
     assert_same_rows(clean(rows), expected)
+
+
+def test_deliveries_are_neither_sorted_nor_widened_before_their_shuffle(spark):
+    kept = latest_deliveries(steady_readings(spark, 90).union(steady_readings(spark, 1)))
+    _, before_shuffle = plan_of(kept).split("Exchange")
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+    assert tuples(kept, "copies", "conflict") == [(1, False)] * 178 + [(2, False)] * 2

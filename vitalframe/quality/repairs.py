@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from vitalframe.functions import clock, derived, exact, named
 from vitalframe.functions.values import plausible
+from vitalframe.operators.sizing import spread
 from vitalframe.schemas import USER_DAY
 from vitalframe.settings import DEFAULTS, Settings
 
@@ -15,13 +16,17 @@ _VALUES = ("heart_rate", "spo2", "steps", "is_sleep")
 def latest_deliveries(readings: DataFrame) -> DataFrame:
     """One reading per user and time: the last delivered, with the lowest values on a tie.
 
-    ``copies`` counts the deliveries, and ``conflict`` tells whether their values differ.
+    ``copies`` counts the deliveries, and ``conflict`` tells whether their values differ. Nearly
+    every time is delivered once, so rows are shuffled as they are, by user and hour, and reduced
+    afterwards: partial results would be as many, and three times as wide.
     """
     nulls_last = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in _VALUES)
     values = f"struct({', '.join(_VALUES)})"
     kept = [f"kept.{name}" for name in _VALUES]
+    in_hours = readings.withColumns(derived(hour=clock.slot("ts", 60)))
     return (
-        readings.groupBy("user_id", "ts")
+        spread(in_hours, readings.count(), "user_id", "hour")
+        .groupBy("user_id", "hour", "ts")
         .agg(
             *named(
                 kept=f"min(struct(ts - received_at AS earliness, {nulls_last}))",
