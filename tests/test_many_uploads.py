@@ -4,6 +4,7 @@ import pytest
 
 from tests.odd_tables import HEADER
 from tests.support import tuples
+from vitalframe.ingest.loading import load_csv_folder
 from vitalframe.streaming.uploads import LiveUploads
 
 
@@ -24,3 +25,9 @@ def test_a_live_batch_reads_many_uploads_in_a_task(spark, tmp_path, uploads):
     assert tuples(job.result(), "row_count") == [(uploads,)]
     assert len(list((tmp_path / "lines").rglob("part-*"))) <= uploads / 50
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_load_reads_many_uploads_in_a_task(spark, tmp_path, uploads):
+    loaded = load_csv_folder(spark, str(tmp_path / "landing"), str(tmp_path))
+    assert tuples(loaded.readings, "line_no", "steps") == [(2, n) for n in range(uploads)]
+    assert len(list((tmp_path / "lines").rglob("part-*"))) <= uploads / 50

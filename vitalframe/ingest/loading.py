@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.ingest import lines
 from vitalframe.sources.datasets import Dataset
-from vitalframe.sources.uploads import read_upload_files, steady_splits
+from vitalframe.sources.uploads import many_small_files, read_upload_files, steady_splits
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def load_csv_folder(
     spark: SparkSession, raw_folder: str, folder: str, by_name: bool = False
 ) -> LoadedUploads:
     """Load every CSV file in and below ``raw_folder``; see ``lines`` for what is accepted."""
-    with steady_splits(spark):
+    with steady_splits(spark), many_small_files(spark):
         judged = lines.judge_file_lines(read_upload_files(spark, raw_folder), by_name)
         return store_uploads(judged, folder)
 
