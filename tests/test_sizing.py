@@ -1,8 +1,17 @@
 """Work that must stay in proportion: the tasks of a shuffle, and the rows that pass through it."""
 
-from tests.support import assert_same_rows, plan_of, steady_readings, tuples
+from tests.support import (
+    assert_same_rows,
+    column,
+    counting_input,
+    minute,
+    plan_of,
+    readings,
+    steady_readings,
+    tuples,
+)
 from vitalframe.operators import sizing
-from vitalframe.quality.repairs import latest_deliveries
+from vitalframe.quality.repairs import latest_deliveries, minute_grid
 from vitalframe.tiers.cleaning import clean
 
 
@@ -19,3 +28,12 @@ def test_deliveries_are_neither_sorted_nor_widened_before_their_shuffle(spark):
     _, before_shuffle = plan_of(kept).split("Exchange")
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
     assert tuples(kept, "copies", "conflict") == [(1, False)] * 178 + [(2, False)] * 2
+
+
+def test_the_minute_grid_shuffles_once_and_fills_across_midnights_and_silent_days(spark):
+    sparse = readings(spark, ts=[minute(1439), minute(3 * 1440 + 1)], heart_rate=[60, 80])
+    rows = steady_readings(spark, 5000).unionByName(sparse)
+    with counting_input(spark) as counted:
+        rates = column(minute_grid(rows), "heart_rate", "user_id", "minute_ts")
+    assert rates[10_000:] == [60] * 6 + [None] * 2871 + [80] * 6
+    assert counted.shuffled < 1.2 * rows.count()

@@ -43,14 +43,15 @@ def minute_grid(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """One row for every minute from a user's first reading to their last.
 
     A minute without a plausible value borrows the nearest earlier mean within ``fill_rows``
-    minutes, or else the nearest later one. Only minutes with readings are shuffled and sorted:
-    each looks up its neighbours and then spawns the empty minutes that follow it.
+    minutes, or else the nearest later one. Readings are shuffled once, by user and day, and those
+    near midnight are lent to the other day. Each minute with readings looks up its neighbours and
+    then spawns the empty minutes that follow it.
     """
     ranges = {"heart_rate": settings.heart_rate_range, "spo2": settings.spo2_range}
     reach = settings.fill_rows
-    series = "PARTITION BY user_id ORDER BY minute"
+    series = "PARTITION BY user_id, day ORDER BY minute"
     earlier = f"IGNORE NULLS OVER ({series} ROWS UNBOUNDED PRECEDING)"
-    later = f"IGNORE NULLS OVER ({series} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING)"
+    later = f"IGNORE NULLS OVER ({series})"
 
     means, neighbours, filled = {}, {}, {}
     for sensor, bounds in ranges.items():
@@ -59,23 +60,27 @@ def minute_grid(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         neighbours |= {
             f"{sensor}_before": f"last({sensor}) {earlier}",
             f"{sensor}_before_at": f"last({measured_at}) {earlier}",
-            f"{sensor}_after": f"first({sensor}) {later}",
-            f"{sensor}_after_at": f"first({measured_at}) {later}",
+            f"{sensor}_after": f"lead({sensor}) {later}",
+            f"{sensor}_after_at": f"lead({measured_at}) {later}",
         }
         filled[sensor] = f"""
             CASE WHEN cell - {sensor}_before_at <= {reach} THEN {sensor}_before
                  WHEN {sensor}_after_at - cell <= {reach} THEN {sensor}_after END"""
 
-    # A silence is unrolled a day at a time, so that even one of years builds no large array.
-    day_end = f"least(day + {MINUTES_PER_DAY - 1}, last_cell)"
+    timed = readings.select("user_id", *ranges, *named(minute=clock.slot("ts"), is_reading="true"))
+    lent = max(reach, 1)
+    days = f"sequence({_day(f'minute - {lent}')}, {_day(f'minute + {lent}')})"
+    placed = timed.unionByName(_midnights(timed), allowMissingColumns=True)
+    placed = placed.withColumns(derived(day=f"explode({days})"))
     return (
-        readings.groupBy("user_id", *named(minute=clock.slot("ts")))
-        .agg(*named(samples="count(1)", **means))
+        spread(placed, readings.count(), "user_id", "day")
+        .groupBy("user_id", "day", "minute")
+        .agg(*named(samples="count(is_reading)", **means))
         .withColumns(
             derived(last_cell=f"coalesce(lead(minute) OVER ({series}) - 1, minute)", **neighbours)
         )
-        .selectExpr("*", f"explode(sequence(minute, last_cell, {MINUTES_PER_DAY})) AS day")
-        .selectExpr("*", f"explode(sequence(day, {day_end})) AS cell")
+        .where(f"day = {_day('minute')}")
+        .selectExpr("*", "explode(sequence(minute, last_cell)) AS cell")
         .select(
             "user_id",
             *named(minute_ts=clock.slot_start("cell"), samples="IF(cell = minute, samples, 0)"),
@@ -108,3 +113,19 @@ def wear_per_day(readings: DataFrame, wearers: DataFrame, device_models: DataFra
             f"IF(asleep IS NULL, NULL, {slept}) AS sleep_mins",
         )
     )
+
+
+def _day(minute: str) -> str:
+    return f"({minute}) div {MINUTES_PER_DAY}"
+
+
+def _midnights(timed: DataFrame) -> DataFrame:
+    """Every midnight inside a user's history, from which even a silent day is unrolled."""
+    spans = named(first=_day("min(minute)"), last=_day("max(minute)"))
+    return (
+        timed.groupBy("user_id")
+        .agg(*spans)
+        .where("first < last")
+        .selectExpr("user_id", "explode(sequence(first + 1, last)) AS day")
+        .selectExpr("user_id", f"day * {MINUTES_PER_DAY} AS minute")
+    )
