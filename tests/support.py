@@ -187,7 +187,8 @@ def losing_shuffle_output(spark):
 def counting_input(spark):
     """Count, from the scheduler's events, the ``rows`` that stages read from files meanwhile.
 
-    ``shuffled`` is the number of rows that they passed on to other stages.
+    ``shuffled`` is the number of rows that they passed on to other stages, and ``written`` the
+    bytes that they stored.
     """
     context, tally, group = spark.sparkContext, SimpleNamespace(rows=0), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -201,6 +202,7 @@ def counting_input(spark):
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     tally.rows = sum(events.lastStageAttempt(stage).inputRecords() for stage in stages)
     tally.shuffled = sum(events.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tally.written = sum(events.lastStageAttempt(stage).outputBytes() for stage in stages)
 
 
 def land(folder, name, rows):

@@ -1,5 +1,6 @@
 """Loading real CSV files. All uploads here, the corrupted ones included, are made up."""
 
+import gzip
 import os
 import time
 from collections import Counter
@@ -8,10 +9,21 @@ from datetime import datetime
 import pytest
 
 from tests.odd_tables import FAULTY_LINES, HEADER
-from tests.support import Stopped, column, minute, readings, stopped_inside, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    column,
+    counting_input,
+    minute,
+    readings,
+    steady_readings,
+    stopped_inside,
+    tuples,
+)
 from vitalframe.ingest.loading import load_csv_folder, load_export
 from vitalframe.plans.exports import export_readings
 from vitalframe.plans.processing import process_csv_folder
+from vitalframe.plans.queries import reload_exported_readings
 from vitalframe.schemas import SAMPLES
 from vitalframe.sources.uploads import HiddenUploadError, read_upload_files
 from vitalframe.streaming.uploads import LiveUploads
@@ -141,3 +153,27 @@ def test_a_damaged_line_of_an_export_spoils_no_other(spark, upload, folder):
     loaded = load_export(spark, raw, folder)
     assert tuples(loaded.readings, "line_no", "user_id") == [(3, "ann"), (4, "two\nlines")]
     assert column(loaded.quarantine, "reason", "line_no") == ["wrong_width", "blank", "wrong_width"]
+
+
+def test_a_whole_reload_stores_less_than_one_plain_copy(spark, folder):
+    rows = steady_readings(spark, 10_000)
+    rows.write.parquet(f"{folder}/readings.parquet")
+    with counting_input(spark) as counted:
+        reloaded = reload_exported_readings(spark, folder)
+    assert_same_rows(reloaded, rows.select(*SAMPLES.names))
+    assert 0 < counted.written < len(GOOD) * rows.count()
+
+
+def test_a_gzipped_export_has_every_header_and_line_checked(spark, upload, folder):
+    raw = upload("plain.csv", HEADER, GOOD)
+    files = {"a": [HEADER, '"two', 'lines"' + GOOD[3:], GOOD[:-2]], "b": ["user,time", GOOD]}
+    for name, lines in files.items():
+        with gzip.open(f"{raw}/{name}.csv.gz", "wt") as file:
+            file.writelines(f"{line}\n" for line in lines)
+    loaded = load_export(spark, raw, folder)
+    assert tuples(loaded.readings, "line_no", "user_id") == [(2, "ann"), (2, "two\nlines")]
+    assert tuples(loaded.quarantine, "line_no", "line_text", "reason") == [
+        (1, "user,time", "bad_header"),
+        (2, GOOD, "bad_header"),
+        (4, GOOD[:-2], "wrong_width"),
+    ]

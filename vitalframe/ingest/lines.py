@@ -93,11 +93,12 @@ def judge_file_lines(lines: DataFrame, by_name: bool = False, exported: bool = F
     """
     lines = lines.withColumns(derived(serial="monotonically_increasing_id()"))
     in_file = "OVER (PARTITION BY file_id ORDER BY split ROWS UNBOUNDED PRECEDING)"
+    # Beside a set, Spark keeps the ``top`` text in a hash table. Otherwise it sorts every line.
     extents = named(
         start="min(serial)",
         size="count(1)",
         top="min_by(line_text, serial)",
-        ragged=f"bool_or({_ODD_QUOTES})" if exported else "false",
+        ragged=f"array_max(collect_set({_ODD_QUOTES}))" if exported else "false",
     )
     splits = materialize(
         lines.groupBy("file_id", "split")

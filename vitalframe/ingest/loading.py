@@ -6,11 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.ingest import lines
-from vitalframe.sources.datasets import Dataset
+from vitalframe.session import preferring
+from vitalframe.sources.datasets import UNSORTED_WRITES, Dataset
 from vitalframe.sources.uploads import many_small_files, read_upload_files, steady_splits
 
 log = logging.getLogger(__name__)
 
+# Line numbers and times mostly rise in small steps, which these pages store as differences.
+_DELTA_PAGES = {"parquet.writer.version": "v2"}
+
+# Gzipped lines unpack to several times their size, so a task is given fewer bytes than usual.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 class LoadedUploads(NamedTuple):
     """What a load stored, and how many lines went where."""
@@ -25,13 +32,15 @@ def store_uploads(judged: DataFrame, folder: str) -> LoadedUploads:
     """Write readings and quarantine to ``<folder>/lines``, replacing earlier output.
 
     They are the two partitions ``rejected=false`` and ``rejected=true`` of one write, so lines
-    are parsed once and neither table can be stored without the other.
+    are parsed once and neither table can be stored without the other. A task fills both at once, and
+    so has no lines to sort or spill, however many its compressed files hold.
     """
     rows = judged.where("outcome <> 'header'").selectExpr(
         *lines.JUDGED_FILE_LINES.names, f"{lines.REJECTED} AS rejected"
     )
     dataset = Dataset(judged.sparkSession, f"{folder}/lines", rows.schema)
-    dataset.write(rows, partition_by=["rejected"])
+    with preferring(judged.sparkSession, UNSORTED_WRITES | _DELTA_PAGES):
+        dataset.write(rows, partition_by=["rejected"])
 
     stored = dataset.read()
     loaded, rejected = stored.selectExpr("count_if(NOT rejected)", "count_if(rejected)").first()
@@ -50,7 +59,7 @@ def load_csv_folder(
 
 
 def load_export(spark: SparkSession, export_folder: str, folder: str) -> LoadedUploads:
-    """Load a CSV export of readings without loss. Only damaged lines are quarantined."""
-    with steady_splits(spark):
+    """Load a plain or gzipped CSV export without loss. Only damaged lines are quarantined."""
+    with steady_splits(spark), preferring(spark, _SMALL_SPLITS):
         text = read_upload_files(spark, export_folder, line_end="\n")
         return store_uploads(lines.judge_file_lines(text, exported=True), folder)

@@ -16,11 +16,14 @@ from vitalframe.sources.datasets import Dataset
 USER_FOLDER = "'u' || sha2(user_id, 256)"
 
 
-def export_readings(readings: DataFrame, folder: str) -> dict[str, Dataset]:
+def export_readings(
+    readings: DataFrame, folder: str, compression: str | None = None
+) -> dict[str, Dataset]:
     """Write the readings as headed CSV: ``per_user`` in a folder for each, and ``combined``.
 
     Rows are spread by ranges of user and time, so a very large user is written by many tasks,
     into files whose names sort in time order. Exact copies are parted by their input split.
+    With the ``compression`` ``gzip``, the same text goes into ``.csv.gz`` files.
     """
     spark = readings.sparkSession
     rows = conform(readings, SAMPLES, "readings").toDF(*CSV_COLUMNS)
@@ -31,12 +34,13 @@ def export_readings(readings: DataFrame, folder: str) -> dict[str, Dataset]:
         .sortWithinPartitions("user", "timestamp")
         .withColumns(derived(timestamp=text.iso_time("timestamp")))
     )
-    Dataset(spark, f"{folder}/per_user", ordered.schema, "csv").write(ordered, ["user"])
+    per_user = Dataset(spark, f"{folder}/per_user", ordered.schema, "csv", compression)
+    per_user.write(ordered, ["user"])
 
     # Fields are carried over as text, which spares parsing and printing them again.
     verbatim = struct(**dict.fromkeys(CSV_COLUMNS, STRING))
     united = Dataset(spark, f"{folder}/per_user", verbatim, "csv").read()
-    Dataset(spark, f"{folder}/combined", verbatim, "csv").write(united)
+    Dataset(spark, f"{folder}/combined", verbatim, "csv", compression).write(united)
     return {
         copy: Dataset(spark, f"{folder}/{copy}", rows.schema, "csv")
         for copy in ("per_user", "combined")

@@ -70,9 +70,9 @@ def export_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_exported_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings as CSV, and return them as loaded again from the combined copy."""
+    """Export the readings as gzipped CSV, and return them as loaded again from the combined copy."""
     folder = work_folder(spark, "reload")
-    copies = exports.export_readings(read_table(spark, data_dir, "readings"), folder)
+    copies = exports.export_readings(read_table(spark, data_dir, "readings"), folder, "gzip")
     return load_export(spark, copies["combined"].path, folder).readings.select(*SAMPLES.names)
 
 

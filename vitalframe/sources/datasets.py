@@ -31,6 +31,7 @@ _READING = {"mode": "FAILFAST", "nullValue": "\0"}
 _WRITING = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "zlib.compress.level": "BEST_SPEED",
 }
 
 # A task writes to so many partition folders at once, and sorts its rows only if it meets more.
@@ -39,12 +40,16 @@ UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 48}
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet, headed CSV or JSON-lines files with a declared schema."""
+    """A folder of Parquet, headed CSV or JSON-lines files with a declared schema.
+
+    ``compression`` replaces the format's usual codec in writing. Readers tell it from the files.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "parquet"
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -91,6 +96,8 @@ class Dataset:
         if found != declared:
             raise SchemaError(f"{self.path} is declared as {declared}, but got {found}")
         options = FORMATS[self.file_format] | _WRITING | {"partitionOverwriteMode": overwrite}
+        if self.compression:
+            options["compression"] = self.compression
         writer = rows.write.format(self.file_format).mode("overwrite").options(**options)
         writer.save(self.path, partitionBy=list(partition_by) or None)
 
