@@ -1,5 +1,7 @@
 """Work that must stay in proportion: the tasks of a shuffle, and the rows that pass through it."""
 
+from pathlib import Path
+
 from tests.support import (
     assert_same_rows,
     column,
@@ -11,7 +13,9 @@ from tests.support import (
     tuples,
 )
 from vitalframe.operators import sizing
+from vitalframe.plans.refresh import IncrementalMinuteTier
 from vitalframe.quality.repairs import latest_deliveries, minute_grid
+from vitalframe.session import preferring
 from vitalframe.tiers.cleaning import clean
 
 
@@ -37,3 +41,23 @@ def test_the_minute_grid_shuffles_once_and_fills_across_midnights_and_silent_day
         rates = column(minute_grid(rows), "heart_rate", "user_id", "minute_ts")
     assert rates[10_000:] == [60] * 6 + [None] * 2871 + [80] * 6
     assert counted.shuffled < 1.2 * rows.count()
+
+
+def test_a_refresh_shuffles_a_reading_once_and_writes_few_files(spark, folder, monkeypatch):
+    rows, tier = steady_readings(spark, 1000, users=60), IncrementalMinuteTier(spark, folder)
+    expected = clean(rows).toArrow()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4000)
+    with counting_input(spark) as counted:
+        tier.apply(rows, 1)
+    assert_same_rows(tier.minute.read(), expected)
+    assert counted.shuffled < 1.2 * rows.count()
+    folders = [file.parent for file in Path(folder, "minute").rglob("part-*")]
+    assert len(folders) == len(set(folders))
+
+
+def test_cleaning_is_the_same_wherever_arrow_batches_end(spark):
+    rows = steady_readings(spark, 12, users=5)
+    expected = clean(rows).toArrow()
+    for size in (1, 4, 7, 30):
+        with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": size}):
+            assert_same_rows(clean(rows), expected)

@@ -1,7 +1,5 @@
 """Per-row expressions on sensor values."""
 
-from collections.abc import Sequence
-
 from vitalframe.settings import Range
 
 SLEEP_HOURS = "bround(sleep_mins / 60, 2)"
@@ -22,15 +20,6 @@ def plausible(value: str, bounds: Range) -> str:
     return f"IF({within(value, bounds)}, {value}, NULL)"
 
 
-def median_of(values: Sequence[str]) -> str:
-    """The median of the non-null ``values`` of one row; an even count averages the middle two."""
-    descending = f"sort_array(array({', '.join(values)}), false)"
-    present = " + ".join(f"CAST({value} IS NOT NULL AS INT)" for value in values)
-    upper = f"get({descending}, shiftright({present} - 1, 1))"
-    lower = f"get({descending}, shiftright({present}, 1))"
-    return f"({upper} + {lower}) / 2"
-
-
 def severity(critical: str) -> str:
     """``critical`` where the condition holds, else ``warning``."""
     return f"IF({critical}, 'critical', 'warning')"

@@ -9,15 +9,19 @@ real rows, so between a cut and the sampled row ``reach`` places away lie at lea
 rows. Lending that stretch is therefore always enough, and the data is still shuffled only once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalframe.functions import derived, named
 from vitalframe.operators.sizing import spread, task_count
+from vitalframe.schemas import struct
 from vitalframe.sources.folders import materialize
 
 # Several blocks share a shuffle partition, so that hashing balances them.
@@ -36,6 +40,60 @@ _MAX_COPIES_PER_PIECE = 1_000_000
 # Returns the rows that it is given, with an observation attached.
 Watch = Callable[[DataFrame], DataFrame]
 
+# Gets whole series in order, and for each row the places of its series' first and last row.
+# Returns further columns.
+ArrayFunction = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Sequence[pa.Array]]
+
+
+class Series(NamedTuple):
+    """The columns that part and order rows. As text, this is their window specification."""
+
+    partition: Sequence[str]
+    order: Sequence[str]
+
+    def __str__(self) -> str:
+        order = ", ".join(f"{name} NULLS LAST" for name in self.order)
+        return f"PARTITION BY {', '.join(self.partition)} ORDER BY {order}"
+
+    def with_arrays(self, rows: DataFrame, compute: ArrayFunction, added: StructType) -> DataFrame:
+        """Compute ``added`` columns from arrays, for rows whose series each lie in one task.
+
+        Spark only brings the rows of a series together, by a radix sort of its hash. They are put
+        in order as arrays, so a task holds one series and one Arrow batch at a time.
+        """
+        partition, order = self
+        columns, names = rows.columns, rows.columns + added.names
+
+        def extended(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+            (batch,) = pa.Table.from_batches(pieces).select(columns).combine_chunks().to_batches()
+            number = np.zeros(len(batch), np.int64)
+            for name in partition:
+                coded = batch[name].dictionary_encode(null_encoding="encode")
+                number = number * len(coded.dictionary) + coded.indices.to_numpy()
+            keys = pa.record_batch([number, *batch.select(order).columns], ["_number", *order])
+            places = pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names])
+            batch = batch.take(places)
+            starts = np.flatnonzero(np.diff(number[places.to_numpy()], prepend=-1))
+            sizes = np.diff(starts, append=len(batch))
+            first, last = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
+            return pa.record_batch([*batch.columns, *compute(batch, first, last)], names)
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, held_hash = [], None
+            for batch in filter(len, batches):
+                hashes = batch["_hash"].to_numpy()
+                ended = int(np.searchsorted(hashes, hashes[-1]))
+                if ended or (held and held_hash != hashes[-1]):
+                    yield extended([*held, batch.slice(0, ended)])
+                    held = []
+                held.append(batch.slice(ended))
+                held_hash = hashes[-1]
+            if held:
+                yield extended(held)
+
+        hashed = rows.withColumns(derived(_hash=f"hash({', '.join(partition)})"))
+        return hashed.sortWithinPartitions("_hash").mapInArrow(per_task, struct(rows.schema, added))
+
 
 class _Marks(NamedTuple):
     """Per long series, its sorted ``_cuts`` and its ``_crowded`` rows."""
@@ -50,26 +108,33 @@ def over_series(
     key: str,
     order: Sequence[str],
     reach: int,
-    compute: Callable[[DataFrame, str], DataFrame],
+    compute: Callable[[DataFrame, Series], DataFrame],
     *,
     row_count: int | None = None,
+    counts: DataFrame | None = None,
     block_rows: int | None = None,
+    buckets: int = 1,
     watch: Watch | None = None,
 ) -> DataFrame:
     """Apply window expressions to each ``key``'s rows, sorted by ``order`` with nulls last.
 
-    ``compute`` receives the ``key`` and ``order`` columns and the text of a window specification.
+    ``compute`` receives the ``key`` and ``order`` columns and the ``Series`` that they form.
     It adds or replaces columns, looking at most ``reach`` rows to either side in total.
     ``row_count`` saves counting the rows, and ``block_rows`` overrides the size of a block.
+    ``counts`` saves the search for long series too, where each key's ``count`` is known already.
+    With ``buckets``, a task gets short series from few buckets of the key's hash, and so can write
+    them into few files. That suits ``Series.with_arrays``; a window would shuffle them again.
     ``watch`` is applied to the input of the returned plan, but not to what is counted or sampled.
     """
     rows = rows.selectExpr(key, *order)
     watched = watch(rows) if watch else rows
-    row_count = rows.count() if row_count is None else row_count
+    if row_count is None:
+        row_count = rows.count() if counts is None else counts.agg(F.sum("count")).first()[0] or 0
+    counts = rows.groupBy(key).count() if counts is None else counts
     block_rows = block_rows or default_block_rows(rows, row_count)
-    long_keys = _long_keys(rows, key, block_rows) if row_count > block_rows else []
+    long_keys = _long_keys(counts, key, block_rows) if row_count > block_rows else []
     if not long_keys:
-        return compute(spread(watched, row_count, key), _window(key, order))
+        return compute(spread(watched, row_count, key, multiple=buckets), Series([key], order))
 
     is_long = F.col(key).isin(long_keys)
     marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
@@ -79,17 +144,18 @@ def over_series(
         order = [*order, "_copy"]
         marks = _find_marks(rows.where(is_long), key, order, reach, block_rows)
     if not marks.most_cuts:
-        return compute(spread(watched, row_count, key), _window(key, order)).drop("_copy")
-
-    blocks = spread(_into_blocks(watched, key, order, marks), row_count, key, "_block")
-    computed = compute(blocks, _window(f"{key}, _block", order))
+        whole = spread(watched, row_count, key, multiple=buckets)
+        return compute(whole, Series([key], order)).drop("_copy")
+
+    series = Series([key, "_block"], order)
+    # A short series has only block 0, which is dealt out as the key alone would be.
+    like_key = F.expr(f"concat_ws('/', {key}, nullif(_block, 0))")
+    dealt_by = [like_key] if buckets > 1 else series.partition
+    blocks = _into_blocks(watched, key, order, marks)
+    computed = compute(spread(blocks, row_count, *dealt_by, multiple=buckets), series)
     return computed.where("_block = _home").drop("_block", "_home", "_copy")
 
 
-def _window(partition: str, order: Sequence[str]) -> str:
-    return f"PARTITION BY {partition} ORDER BY {', '.join(f'{name} NULLS LAST' for name in order)}"
-
-
 def _place(order: Sequence[str]) -> str:
     """A struct that compares the way the window sorts. On its own, a struct puts nulls first."""
     return f"struct({', '.join(f'{name} IS NULL AS no_{name}, {name}' for name in order)})"
@@ -105,9 +171,9 @@ def default_block_rows(rows: DataFrame, row_count: int) -> int:
     return max(MIN_BLOCK_ROWS, row_count // min(wanted, MAX_BLOCKS))
 
 
-def _long_keys(rows: DataFrame, key: str, block_rows: int) -> list:
-    """The keys with more rows than a block, read from their column alone. Blocks outnumber them."""
-    return [row[key] for row in rows.groupBy(key).count().where(f"count > {block_rows}").collect()]
+def _long_keys(counts: DataFrame, key: str, block_rows: int) -> list:
+    """The keys with more rows than a block. Blocks outnumber them."""
+    return [row[key] for row in counts.where(f"count > {block_rows}").collect()]
 
 
 def _find_marks(

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 ROWS_PER_TASK = 1_000_000
 
@@ -13,10 +13,15 @@ def task_count(rows: DataFrame, row_count: int) -> int:
     return max(configured, math.ceil(row_count / ROWS_PER_TASK))
 
 
-def spread(rows: DataFrame, row_count: int, *keys: str, by_range: bool = False) -> DataFrame:
-    """Partition about ``row_count`` rows by ``keys``. Spark may merge the tasks of a few rows."""
+def spread(
+    rows: DataFrame, row_count: int, *keys: str | Column, by_range: bool = False, multiple: int = 1
+) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``. Spark may merge the tasks of a few rows.
+
+    For many rows, the number of tasks is rounded up to a ``multiple``.
+    """
     repartition = rows.repartitionByRange if by_range else rows.repartition
     at_once = min(task_count(rows, 0), rows.sparkSession.sparkContext.defaultParallelism)
     if row_count <= at_once * ROWS_PER_TASK:
         return repartition(*keys)
-    return repartition(task_count(rows, row_count), *keys)
+    return repartition(math.ceil(task_count(rows, row_count) / multiple) * multiple, *keys)

@@ -2,7 +2,8 @@
 
 A reading changes the cleaned rows within a few rows of it, those change their hours, and an hour
 changes the baselines of the week of hours after it. Each step stores its batch before the next
-begins, so a load that was stopped resumes where it was.
+begins, so a load that was stopped resumes where it was. A reading is shuffled only once, to be
+cleaned: the raw copy is written as it arrives, and the minute tier as the cleaning leaves it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from vitalframe.schemas import (
     struct,
     without,
 )
+from vitalframe.session import preferring
 from vitalframe.settings import DEFAULTS, Settings
 from vitalframe.sources.batch_tables import GroupedTable, GrowingTable, KeyedTable, matching
 from vitalframe.sources.folders import materialize
@@ -39,12 +41,25 @@ _HOUR_INDEX = struct(
     rewritten=BOOLEAN,
 )
 
+_FOR_NARROW_ROWS = {
+    # Splits of a few million readings keep all tasks busy, even if a load or a very large account
+    # lies in a small part of the files.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Times are stored as differences, which costs less than a dictionary.
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#ts": "false",
+    "parquet.size.statistics.enabled": "false",
+    # Its number of rows bounds an Arrow batch. Any lower limit has Spark measure it row by row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1,
+}
+
 
 class IncrementalMinuteTier:
     """The raw readings so far, an ``index`` of their number per user and hour, and the tier."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.settings = settings
+        self._spark, self.settings = spark, settings
         self.raw = GrowingTable(spark, f"{folder}/raw", without(MINUTE_TIER, "weekday"))
         self.index = KeyedTable(spark, f"{folder}/index", _HOUR_INDEX, USER_HOUR)
         self.minute = GroupedTable(spark, f"{folder}/minute", MINUTE_TIER, USER_HOUR)
@@ -62,23 +77,28 @@ class IncrementalMinuteTier:
         Load numbers must rise, and a load that is applied again changes nothing.
         """
         self._finish_pending()
-        self.raw.append(load, with_calendar(conform(readings, SAMPLES, "readings")))
+        rows = with_calendar(conform(readings, SAMPLES, "readings"))
+        with preferring(rows.sparkSession, _FOR_NARROW_ROWS):
+            self.raw.append(load, rows, gather=False)
         self._finish_pending()
 
     def _finish_pending(self) -> None:
         newest = self.raw.last_batch()
         if newest != self._written_last.last_batch():
-            self._propagate(newest)
+            with preferring(self._spark, _FOR_NARROW_ROWS):
+                self._propagate(newest)
 
     def _propagate(self, load: int) -> None:
         self.index.upsert(load, self._hours_to_read(load))
         arrived = self.raw.written_by(load).selectExpr(*SAMPLES.names, "true AS rewritten")
         nearby = arrived.unionByName(self._earlier_readings_near(load))
+        counts = self.index.written_by(load).groupBy("user_id").agg(*named(count="sum(samples)"))
+        buckets = self.minute.bucket_count()
 
         # Stretches of hours that are not adjacent get cleaned as if they were. That only
         # touches their outermost rows, which serve as context and are not rewritten.
-        cleaned = clean(nearby, self.settings, keep=["rewritten"])
-        self.minute.upsert(load, cleaned.where("rewritten"))
+        cleaned = clean(nearby, self.settings, keep=["rewritten"], counts=counts, buckets=buckets)
+        self.minute.upsert(load, cleaned.where("rewritten"), gather=False)
 
     def _earlier_readings_near(self, load: int) -> DataFrame:
         """The readings of earlier loads in the hours that this load rewrites or needs."""

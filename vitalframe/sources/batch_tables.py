@@ -178,13 +178,17 @@ class KeyedTable:
         """The number of the last batch that was applied, if any was."""
         return self._changes.last_batch()
 
+    def bucket_count(self) -> int:
+        """The number of buckets that rows are written into."""
+        return self._buckets.fix()
+
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """Add the ``bucket`` that each row would be stored in."""
         return rows.withColumns(derived(bucket=_user_bucket(self._buckets.fix())))
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
+    def upsert(self, batch: int, rows: DataFrame, gather: bool = True) -> None:
         """Let ``rows`` replace what is stored under their keys, unless the batch was applied."""
-        self.commit(batch, rows.withColumns(derived(deleted="false")))
+        self.commit(batch, rows.withColumns(derived(deleted="false")), gather)
 
     def apply_changes(self, batch: int, changes: DataFrame) -> None:
         """Carry out the result of ``compare``, unless the batch was applied."""

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalframe.functions import derived, named
-from vitalframe.functions.values import clamp, median_of
-from vitalframe.operators.series import Watch, over_series
-from vitalframe.schemas import SAMPLES, conform, struct
+from vitalframe.functions.values import clamp
+from vitalframe.operators.series import ArrayFunction, Watch, over_series
+from vitalframe.schemas import DOUBLE, SAMPLES, conform, struct
 from vitalframe.settings import DEFAULTS, Settings
 
 # Readings of one moment are ordered by their values, so input order never matters.
@@ -17,44 +19,49 @@ READING_ORDER = ("ts", "heart_rate", "spo2", "steps", "is_sleep")
 SLEEP_PERIOD_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 ACTIVE_PERIOD_HOURS = (7, 8, 9, 17, 18, 19)
 
+_STAGES = struct(
+    heart_rate_forward=DOUBLE,
+    heart_rate_filled=DOUBLE,
+    spo2_forward=DOUBLE,
+    spo2_filled=DOUBLE,
+    heart_rate_smoothed=DOUBLE,
+)
+
+
+def _fill_and_smooth(fill_rows: int, median_rows: int) -> ArrayFunction:
+    """The function that gives the ``_STAGES``. Inside it, NaN stands for a missing value."""
+
+    def fill(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        """Gaps filled from up to ``fill_rows`` rows before, and then from as many after."""
+        place, missing = np.arange(len(values)), np.isnan(values)
+        before = np.maximum.accumulate(np.where(missing, -1, place))
+        after = np.minimum.accumulate(np.where(missing, len(values), place)[::-1])[::-1]
+        forward = np.where(before >= np.maximum(first, place - fill_rows), values[before], np.nan)
+        backward = np.isnan(forward) & (after <= np.minimum(last, place + fill_rows))
+        return [forward, np.where(backward, values.take(after, mode="clip"), forward)]
+
+    def median(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The median of the values among ``median_rows`` rows centred on each row."""
+        place = np.arange(len(values))
+        frames, present = np.empty((len(values), median_rows)), np.zeros_like(place)
+        for column in range(median_rows):
+            other = place + column - median_rows // 2
+            inside = (first <= other) & (other <= last)
+            frames[:, column] = found = np.where(inside, values.take(other, mode="clip"), np.nan)
+            present += ~np.isnan(found)
+        frames.sort()
+        middle = (frames[place, (present - 1) // 2] + frames[place, present // 2]) / 2
+        return pa.array(middle, mask=present == 0)
+
+    def stages(rows: pa.RecordBatch, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
+        heart, oxygen = (
+            fill(rows[sensor].to_numpy(zero_copy_only=False), first, last)
+            for sensor in ("heart_rate", "spo2")
+        )
+        filled = [pa.array(each, mask=np.isnan(each)) for each in heart + oxygen]
+        return [*filled, median(heart[-1], first, last)]
 
-def forward_fill(value: str, series: str, rows: int) -> str:
-    """``value``, or else the nearest non-null one up to ``rows`` rows before."""
-    nearest = f"last({value}) IGNORE NULLS OVER ({series} ROWS UNBOUNDED PRECEDING)"
-    return f"IF({_any_value(value, series, -rows, 0)}, {nearest}, NULL)"
-
-
-def backward_fill(value: str, series: str, rows: int) -> str:
-    """``value``, or else the nearest non-null one up to ``rows`` rows after."""
-    nearest = f"lead({value}) IGNORE NULLS OVER ({series})"
-    return f"coalesce({value}, IF({_any_value(value, series, 1, rows)}, {nearest}, NULL))"
-
-
-def _any_value(value: str, series: str, first: int, last: int) -> str:
-    """Whether a value is non-null between two row offsets, both included.
-
-    Two running counts cost less than one sliding frame, which Spark scans anew for every row.
-    """
-
-    def count_to(offset: int) -> str:
-        end = f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end if offset else 'CURRENT ROW'}"
-        return f"count({value}) OVER ({series} {frame})"
-
-    return f"{count_to(last)} > {count_to(first - 1)}"
-
-
-def with_rolling_median(
-    rows: DataFrame, name: str, value: str, series: str, width: int
-) -> DataFrame:
-    """Add the median of the non-null values among ``width`` rows centred on each row."""
-    neighbours = {
-        f"_{side}_{distance}": f"{side}({value}, {distance}) OVER ({series})"
-        for side in ("lag", "lead")
-        for distance in range(1, width // 2 + 1)
-    }
-    median = derived(**{name: median_of([value, *neighbours])})
-    return rows.select("*", *named(**neighbours)).withColumns(median).drop(*neighbours)
+    return stages
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:
@@ -70,42 +77,28 @@ def cleaning_stages(
     *,
     keep: Sequence[str] = (),
     row_count: int | None = None,
+    counts: DataFrame | None = None,
     block_rows: int | None = None,
+    buckets: int = 1,
     watch: Watch | None = None,
 ) -> DataFrame:
     """Every reading with its raw values and their state after each cleaning stage.
 
     The stages of a sensor are the columns ``<sensor>_forward``, ``_filled``, ``_smoothed`` and
     ``_clean``. Only heart rate is really smoothed: one low oxygen sample is worth an alert.
-    ``keep`` names further columns to carry along; ``row_count``, ``block_rows`` and ``watch`` are
-    passed on to ``over_series``.
+    ``keep`` names further columns to carry along; the arguments after it go to ``over_series``.
     """
-
-    def fill_and_smooth(rows: DataFrame, series: str) -> DataFrame:
-        nearest = derived(
-            heart_rate_forward=forward_fill("heart_rate", series, settings.fill_rows),
-            heart_rate_backward=backward_fill("heart_rate", series, settings.fill_rows),
-            spo2_forward=forward_fill("spo2", series, settings.fill_rows),
-            spo2_backward=backward_fill("spo2", series, settings.fill_rows),
-        )
-        filled = rows.withColumns(nearest).withColumns(
-            derived(
-                heart_rate_filled="coalesce(heart_rate_forward, heart_rate_backward)",
-                spo2_filled="coalesce(spo2_forward, spo2_backward)",
-            )
-        )
-        return with_rolling_median(
-            filled, "heart_rate_smoothed", "heart_rate_filled", series, settings.median_rows
-        )
-
+    stages = _fill_and_smooth(settings.fill_rows, settings.median_rows)
     smoothed = over_series(
         conform(readings, struct(SAMPLES, (readings.schema[name] for name in keep)), "readings"),
         "user_id",
         [*READING_ORDER, *keep],
         settings.cleaning_reach,
-        fill_and_smooth,
+        lambda rows, series: series.with_arrays(rows, stages, _STAGES),
         row_count=row_count,
+        counts=counts,
         block_rows=block_rows,
+        buckets=buckets,
         watch=watch,
     )
     return smoothed.withColumns(
@@ -124,12 +117,21 @@ def clean(
     *,
     keep: Sequence[str] = (),
     row_count: int | None = None,
+    counts: DataFrame | None = None,
     block_rows: int | None = None,
+    buckets: int = 1,
     watch: Watch | None = None,
 ) -> DataFrame:
     """The minute tier: one cleaned row per reading, repeats included, with calendar fields."""
     stages = cleaning_stages(
-        readings, settings, keep=keep, row_count=row_count, block_rows=block_rows, watch=watch
+        readings,
+        settings,
+        keep=keep,
+        row_count=row_count,
+        counts=counts,
+        block_rows=block_rows,
+        buckets=buckets,
+        watch=watch,
     )
     values = named(heart_rate="heart_rate_clean", spo2="spo2_clean", steps="steps_clean")
     return with_calendar(stages.select("user_id", "ts", *values, "is_sleep", *keep))
