@@ -79,3 +79,10 @@ def test_any_query_runs_by_name(spark, raw, folder):
     assert all(query.__doc__ for query in named_queries().values())
     main(["query", "validate_readings", "--input", raw, "--output", folder], spark)
     assert pq.read_table(Path(folder, "validate_readings"))["row_count"].to_pylist() == [90]
+
+
+def test_a_gzipped_export_is_reloaded(spark, raw, folder):
+    main(["export-readings", "--input", raw, "--output", folder, "--compression", "gzip"], spark)
+    assert {part.suffix for part in Path(folder, "combined").glob("part-*")} == {".gz"}
+    main(["reload", "--input", f"{folder}/combined", "--output", folder], spark)
+    assert pq.read_table(f"{folder}/lines/rejected=false")["steps"].to_pylist() == [10] * 90

@@ -1,7 +1,9 @@
 """Work that must stay in proportion: the tasks of a shuffle, and the rows that pass through it."""
 
+import gzip
 from pathlib import Path
 
+from tests.odd_tables import HEADER
 from tests.support import (
     assert_same_rows,
     column,
@@ -13,6 +15,8 @@ from tests.support import (
     tuples,
 )
 from vitalframe.operators import sizing
+from vitalframe.plans.exports import export_readings
+from vitalframe.plans.queries import export_by_user
 from vitalframe.plans.refresh import IncrementalMinuteTier
 from vitalframe.quality.repairs import latest_deliveries, minute_grid
 from vitalframe.session import preferring
@@ -61,3 +65,25 @@ def test_cleaning_is_the_same_wherever_arrow_batches_end(spark):
     for size in (1, 4, 7, 30):
         with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": size}):
             assert_same_rows(clean(rows), expected)
+
+
+def test_both_exports_together_are_smaller_than_one_plain_copy(spark, folder):
+    rows = steady_readings(spark, 10_000)
+    rows.write.parquet(f"{folder}/readings.parquet")
+    plain = Path(export_readings(rows, f"{folder}/plain")["combined"].path)
+    with counting_input(spark) as counted:
+        manifest = tuples(export_by_user(spark, folder), "copy", "user_id", "row_count")
+    assert manifest == [(copy, user, 10_000) for copy in ("combined", "per_user") for user in "01"]
+    assert 0 < counted.written < sum(file.stat().st_size for file in plain.glob("*.csv"))
+
+
+def test_an_export_takes_more_tasks_for_more_rows_and_keeps_time_order(spark, folder, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    export_readings(steady_readings(spark, 2000, users=1), folder, "gzip")
+    parts, times = sorted(Path(folder).glob("per_user/user=*/*.csv.gz")), []
+    for part in parts:
+        header, *lines = gzip.decompress(part.read_bytes()).decode().splitlines()
+        assert header == HEADER
+        times += [line.split(",")[1] for line in lines]
+    assert len(parts) == 20
+    assert times == [minute(each).isoformat() for each in range(2000)]

@@ -155,7 +155,7 @@ def _show(spark: SparkSession, args: Arguments) -> None:
 
 def _export_readings(spark: SparkSession, args: Arguments) -> None:
     """Export Parquet readings as CSV, per user and combined, with a manifest of both copies."""
-    copies = exports.export_readings(spark.read.parquet(args.input), args.output)
+    copies = exports.export_readings(spark.read.parquet(args.input), args.output, args.compression)
     manifest = exports.export_manifest(copies)
     Dataset(spark, f"{args.output}/manifest", manifest.schema, "csv").write(manifest)
 
@@ -308,7 +308,8 @@ def _parser() -> Parser:
     show.add_argument("--limit", type=int, default=DEFAULT_PAGE_SIZE)
     show.add_argument("--days", type=int, default=users.DEFAULT_RECENT_DAYS)
 
-    command("export-readings", _export_readings, target)
+    export = command("export-readings", _export_readings, target)
+    export.add_argument("--compression", choices=["gzip"], help="without it, files are plain text")
     command("export-documents", _export_documents, figures, target, tuned)
     publish = command("publish", _publish, figures, target, numbered, tuned)
     publish.add_argument("--today", type=date.fromisoformat, default=date.today())

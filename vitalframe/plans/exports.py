@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from vitalframe.figures import Figures
 from vitalframe.functions import derived, named, text
 from vitalframe.ingest.lines import CSV_COLUMNS
+from vitalframe.operators.sizing import spread
 from vitalframe.schemas import SAMPLES, STRING, conform, struct
 from vitalframe.serving import documents
 from vitalframe.sources.datasets import Dataset
@@ -23,13 +24,14 @@ def export_readings(
 
     Rows are spread by ranges of user and time, so a very large user is written by many tasks,
     into files whose names sort in time order. Exact copies are parted by their input split.
+    The ranges grow in number with the rows, so that each is sorted without spilling to disk.
     With the ``compression`` ``gzip``, the same text goes into ``.csv.gz`` files.
     """
     spark = readings.sparkSession
     rows = conform(readings, SAMPLES, "readings").toDF(*CSV_COLUMNS)
+    marked = rows.withColumns(derived(origin="spark_partition_id()"))
     ordered = (
-        rows.withColumns(derived(origin="spark_partition_id()"))
-        .repartitionByRange(*CSV_COLUMNS, "origin")
+        spread(marked, rows.count(), *CSV_COLUMNS, "origin", by_range=True)
         .selectExpr(*CSV_COLUMNS, f"{USER_FOLDER} AS user")
         .sortWithinPartitions("user", "timestamp")
         .withColumns(derived(timestamp=text.iso_time("timestamp")))

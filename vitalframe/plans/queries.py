@@ -64,9 +64,10 @@ def generate_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings per user and combined, and return the manifest of both copies."""
+    """Export the readings as gzipped CSV, per user and combined, and return their manifest."""
     readings = read_table(spark, data_dir, "readings")
-    return exports.export_manifest(exports.export_readings(readings, work_folder(spark, "export")))
+    copies = exports.export_readings(readings, work_folder(spark, "export"), "gzip")
+    return exports.export_manifest(copies)
 
 
 def reload_exported_readings(spark: SparkSession, data_dir: str) -> DataFrame:
